@@ -14,6 +14,16 @@ import numpy as np
 _ROW_BLOCK = 512
 _LEAF_BLOCK = 64
 
+# The element type of each of a forest's arrays when it is stored as a row.
+FOREST_TYPES = {
+    "feature": "smallint",
+    "threshold": "float",
+    "missing_right": "boolean",
+    "gain": "float",
+    "value": "float",
+    "cover": "float",
+}
+
 
 class Forest(NamedTuple):
     """One row per tree; the first four arrays describe inner nodes, the last two leaves."""

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from roomtide.errors import EmptyRunError
 from roomtide.functions.text import column_token, prefixed
+from roomtide.operators.joins import salted_join
 from roomtide.settings import EVERY_HOTEL
 
-# Parts into which the nights of one competitor are spread when they are routed to hotels.
-_ROUTING_SALTS = 16
-
 
 def is_active() -> Column:
     """Whether a hotel's status is 'active' in any case, with no space around it."""
@@ -99,8 +97,5 @@ def route_to_hotels(competitor_nights: DataFrame, listings: DataFrame) -> DataFr
     One competitor may be listed by a large part of the portfolio, so the join is salted by stay
     date. That repeats the listings, which are few beside the rows that come out.
     """
-    nights = competitor_nights.withColumn("salt", F.pmod(F.unix_date("stay_date"), _ROUTING_SALTS))
-    listers = listings.selectExpr(
-        "hotel_id", "competitor_id", f"explode(sequence(0, {_ROUTING_SALTS - 1})) AS salt"
-    )
-    return nights.join(listers, ["competitor_id", "salt"]).drop("salt")
+    listers = listings.select("hotel_id", "competitor_id")
+    return salted_join(competitor_nights, listers, ["competitor_id"], F.unix_date("stay_date"))

@@ -1,4 +1,4 @@
-"""What the two panel plans have in common."""
+"""What all plans, and the two panel plans, have in common."""
 
 from __future__ import annotations
 
@@ -13,19 +13,24 @@ from roomtide.settings import IntervalSettings, PanelSettings
 from roomtide.sources.tables import Sources
 
 
-class PanelPlan:
-    """The tables of one panel run, as lazy DataFrames that build on each other."""
+class Plan:
+    """Tables that build on each other, each declared the first time it is asked for."""
+
+    def compute_once(self, *tables: str) -> None:
+        """Materialize the named tables, so that all tables asked for afterwards share the work."""
+        frames = [getattr(self, name) for name in tables]
+        actions = [partial(materialize, frame) for frame in frames]
+        for name, frame in zip(tables, run_together(frames[0].sparkSession, actions)):
+            setattr(self, name, frame)
+
+
+class PanelPlan(Plan):
+    """The hotel scope of a panel run."""
 
     def __init__(self, sources: Sources, settings: PanelSettings | IntervalSettings):
         self.settings = settings
         self.sources = select_hotels(sources, settings.hotels, settings.strict_hotels)
 
-    def compute_once(self, *tables: str) -> None:
-        """Materialize the named tables, so that all tables built afterwards share the work."""
-        actions = [partial(materialize, getattr(self, name)) for name in tables]
-        for name, frame in zip(tables, run_together(self.sources.spark, actions)):
-            setattr(self, name, frame)
-
     @cached_property
     def hotels(self) -> DataFrame:
         """The active hotels in scope."""

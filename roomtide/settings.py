@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 # A night is looked at on the day itself and on each of the seven days before it.
@@ -91,13 +91,16 @@ class SplitRule:
     def __post_init__(self) -> None:
         _require(self.folds >= 2, "cross-validation needs at least two folds")
         _require(self.min_train_rows >= 2, "a fold needs at least two training rows")
-        _require(self.min_test_rows >= 1, "a fold needs at least one test row")
 
     @property
     def min_rows(self) -> int:
         """Size below which a dataset cannot have a usable fold."""
         return self.min_train_rows + self.min_test_rows
 
+    def untested(self) -> SplitRule:
+        """The same rule for fits that hold nothing out."""
+        return replace(self, min_test_rows=0)
+
 
 @dataclass(frozen=True)
 class GlmSettings:
@@ -169,5 +172,6 @@ class ModelSettings:
 
     def __post_init__(self) -> None:
         _require(self.stay_start <= self.stay_end, "stay_start lies after stay_end")
+        _require(self.primary_target != self.secondary_target, "the two targets must differ")
         _require(0 < len(self.seeds) == len(set(self.seeds)), "seeds must be given and distinct")
         _require(all(0 <= seed <= 20_000_000 for seed in self.seeds), "a seed is out of range")

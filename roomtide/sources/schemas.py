@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from roomtide.functions.calendar import LEAD_TIME_DUMMIES, SEASONAL_TERMS
+from roomtide.functions.lead_times import DAY, NIGHT
+from roomtide.settings import BOOKINGS_TARGET, ROOMS_TARGET
+
 COLUMNS: dict[str, dict[str, str]] = {
     "hotels": {"global_id": "string", "status": "string", "hotel_settings": "string"},
     "reservations": {
@@ -49,3 +53,33 @@ FEEDS = ["reservations", "rate_amounts", "ota_rates", "inventories"]
 def schema_of(table: str) -> str:
     """The table's schema as DDL text."""
     return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
+
+
+# The headers of the two CSV tables that preprocessing hands to modelling.
+MODEL_INPUT_COLUMNS = [
+    *DAY,
+    "dba",
+    "dba_norm_7",
+    *LEAD_TIME_DUMMIES,
+    "total_rooms",
+    "own_price_selected",
+    "log_own_price_selected",
+    "own_price_selected_type",
+    "own_price_selection_reason",
+    "comp_count_available",
+    "stay_dow",
+    "stay_month",
+    *SEASONAL_TERMS,
+    "own_price_selected_missing",
+    ROOMS_TARGET,
+    BOOKINGS_TARGET,
+]
+COMPETITOR_PRICE_COLUMNS = [
+    *NIGHT,
+    "lead_time",
+    "competitor_id",
+    "token",
+    "comp_price_raw",
+    "log_comp_price_raw",
+    "is_missing",
+]

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from roomtide.session import build_session
+from tests.builders import odd_model_input, odd_portfolio, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,13 @@ def tiny_tables():
 @pytest.fixture(scope="session")
 def small_tables():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_portfolio() | {"model_input": odd_model_input()}
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory, odd_rows):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
