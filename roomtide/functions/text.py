@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,8 +57,14 @@ def is_price_term(name: str) -> Column:
     return (F.col(name) == LOG_OWN_PRICE) | F.col(name).startswith(LOG_COMP_PRICE_PREFIX)
 
 
-def csv_cell(value: Column) -> Column:
-    """A value as one CSV cell: empty for null, quoted if the text would otherwise be misread."""
-    text = value.cast("string")
-    quoted = prefixed('"', F.replace(text, F.lit('"'), F.lit('""')), '"')
-    return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(F.coalesce(text, F.lit("")))
+def csv_line(columns: Sequence[tuple[str, str]]) -> Column:
+    """The columns, given by name and type, as one CSV line: empty for null, quoted where needed."""
+
+    def cell(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        if kind == "string":
+            quoted = prefixed('"', F.replace(text, F.lit('"'), F.lit('""')), '"')
+            text = F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+        return F.coalesce(text, F.lit(""))
+
+    return F.concat_ws(",", *(cell(name, kind) for name, kind in columns))

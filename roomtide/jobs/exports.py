@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import DAY, NIGHT, to_days
-from roomtide.functions.text import csv_cell, folder_name
+from roomtide.functions.text import csv_line, folder_name
 from roomtide.operators import wide_export
 from roomtide.plans.asof import AsOfPlan
 from roomtide.session import materialize
@@ -17,7 +17,6 @@ from roomtide.sources.tables import Sources
 # Competitors up to which the stacked export is a CSV with a column for each of them.
 MAX_CSV_COMPETITORS = 1000
 _LINES_PER_FILE = 25_000
-_LINE_ORDER = ["hotel_id", "stay_date", "decision_date"]
 
 
 def export_by_hotel(
@@ -25,17 +24,13 @@ def export_by_hotel(
 ) -> DataFrame:
     """Write one CSV per hotel with its own competitors' columns, and list the price columns."""
     prices = materialize(wide_export.token_prices(AsOfPlan(sources, settings).competitors_clipped))
-    nights = wide_export.night_cells(prices).withColumn(HOTEL_FOLDER, folder_name("hotel_id"))
-    write_csv_lines(
-        to_days(nights.repartition(HOTEL_FOLDER)),
-        f"{output}/competitor_prices_wide",
-        HOTEL_FOLDER,
-        _LINE_ORDER,
-        header=F.concat(F.lit(",".join(DAY)), wide_export.header_text(F.col("cells.token"))),
-        line=F.concat(
-            F.concat_ws(",", csv_cell(F.col("hotel_id")), *DAY[1:]), wide_export.cells_text()
-        ),
+    tokens = F.sort_array(F.collect_set("token"))
+    headers = prices.groupBy(folder_name("hotel_id").alias(HOTEL_FOLDER)).agg(
+        wide_export.header_text(DAY, tokens).alias("text")
     )
+    days = to_days(wide_export.night_cells(prices).withColumn(HOTEL_FOLDER, folder_name("hotel_id")))
+    lines = days.withColumn("text", F.concat(csv_line(days.select(DAY).dtypes), wide_export.cells_text()))
+    write_csv_lines(headers, lines, f"{output}/competitor_prices_wide", HOTEL_FOLDER)
     return wide_export.price_columns(prices)
 
 
@@ -86,20 +81,15 @@ def export_stacked(
 def _write_stacked_csv(
     model_input: DataFrame, prices: DataFrame, tokens: list[str], file_count: int, path: str
 ) -> None:
+    spark = model_input.sparkSession
     all_tokens = F.array_remove(F.split(F.lit(",".join(tokens)), ","), "")
-    numbers = model_input.sparkSession.tvf.posexplode(all_tokens).selectExpr(
-        "col AS token", "pos + 1 AS token_no"
-    )
+    numbers = spark.tvf.posexplode(all_tokens).selectExpr("col AS token", "pos + 1 AS token_no")
     cells = wide_export.night_cells(prices.join(F.broadcast(numbers), "token"), "token_no")
-    fixed = [
-        csv_cell(F.col(name)) if kind == "string" else F.expr(f"coalesce(string({name}), '')")
-        for name, kind in model_input.dtypes
-    ]
-    write_csv_lines(
-        model_input.join(cells, NIGHT, "left").withColumn("part", F.pmod(F.xxhash64("hotel_id"), file_count)),
-        path,
-        "part",
-        _LINE_ORDER,
-        header=F.concat(F.lit(",".join(model_input.columns)), wide_export.header_text(all_tokens)),
-        line=F.concat(F.concat_ws(",", *fixed), wide_export.spaced_cells_text(len(tokens))),
+    header = wide_export.header_text(model_input.columns, all_tokens)
+    lines = model_input.join(cells.hint("merge"), NIGHT, "left").withColumns(
+        {
+            "part": F.pmod(F.xxhash64("hotel_id"), file_count),
+            "text": F.concat(csv_line(model_input.dtypes), wide_export.spaced_cells_text(len(tokens))),
+        }
     )
+    write_csv_lines(spark.range(file_count).toDF("part").withColumn("text", header), lines, path, "part")

@@ -12,7 +12,7 @@ import numpy as np
 
 # Rows and leaves handled at a time, so that intermediate arrays stay in the processor's cache.
 _ROW_BLOCK = 512
-_LEAF_BLOCK = 64
+_LEAF_BLOCK = 128
 
 # The element type of each of a forest's arrays when it is stored as a row.
 FOREST_TYPES = {
@@ -46,30 +46,27 @@ def _row_blocks(x: np.ndarray) -> list[np.ndarray]:
 
 def _paths_followed(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Per leaf and row, one bit for each split above the leaf that would send the row its way."""
-    values = np.ascontiguousarray(x.T)
-    missing = np.isnan(values)
-    by_side = np.stack([np.where(missing, -np.inf, values), np.where(missing, np.nan, values)])
-    splits = np.stack([forest.missing_right, forest.feature, forest.threshold], axis=-1)
-    distinct, which = np.unique(splits.reshape(-1, 3), axis=0, return_inverse=True)
-    side, feature = distinct[:, :2].T.astype(int)
-    left = by_side[side, feature] <= distinct[:, 2:]
-    turns = np.stack([left, ~left], axis=1).view(np.uint8)
-    which = which.reshape(forest.feature.shape)
+    # Each feature is laid out twice: with missing values going left, and with them going right.
+    values = np.concatenate([np.where(np.isnan(x.T), -np.inf, x.T), x.T])
+    column = (forest.feature + forest.missing_right * x.shape[1]).ravel()
+    threshold = forest.threshold.astype(np.float32).ravel()
+    _, first, which = np.unique(column << 32 | threshold.view(np.uint32), True, True)
+    left = values[column[first]] <= threshold[first, None]
+    turns, which = np.stack([left, ~left], axis=1).view(np.uint8), which.reshape(forest.feature.shape)
     followed = np.zeros((len(which), 1, len(x)), np.uint8)
     for level in range(forest.depth):
-        nodes = which[:, 2**level - 1 : 2 ** (level + 1) - 1]
-        followed = (followed[:, :, None] | (turns << level)[nodes]).reshape(len(which), -1, len(x))
+        children = (turns << level).take(which[:, 2**level - 1 : 2 ** (level + 1) - 1], axis=0)
+        children |= followed[:, :, None]
+        followed = children.reshape(len(which), -1, len(x))
     return followed[forest.cover > 0]
 
 
 def leaf_sums(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Sum of the values of the leaves that each row ends in."""
-    value = forest.value[forest.cover > 0].astype(float)
-    sums = []
+    value, sums = forest.value[forest.cover > 0], []
     for block in _row_blocks(x):
-        leaf, row = np.divmod(
-            np.flatnonzero(_paths_followed(forest, block) == 2**forest.depth - 1), len(block)
-        )
+        arrives = _paths_followed(forest, block) == 2**forest.depth - 1
+        leaf, row = np.divmod(np.flatnonzero(arrives), len(block))
         sums.append(np.bincount(row, value[leaf], minlength=len(block)))
     return np.concatenate(sums)
 
@@ -88,10 +85,11 @@ def _leaf_players(forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     tree, leaf = np.nonzero(forest.cover > 0)
     levels = np.arange(forest.depth)
-    feature = forest.feature[tree[:, None], 2**levels - 1 + (leaf[:, None] >> forest.depth - levels)]
+    above = leaf[:, None] >> (forest.depth - levels)
+    feature = forest.feature[tree[:, None], 2**levels - 1 + above]
     cover = forest.cover.astype(float)
     weight_at = [
-        cover.reshape(len(cover), 2**level, -1).sum(axis=2)[tree, leaf >> forest.depth - level]
+        cover.reshape(len(cover), 2**level, -1).sum(axis=2)[tree, leaf >> (forest.depth - level)]
         for level in range(forest.depth + 1)
     ]
     bits, share = np.zeros(feature.shape, np.uint8), np.ones(feature.shape)
@@ -102,7 +100,7 @@ def _leaf_players(forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return feature, bits, share
 
 
-def _leaf_payoffs(bits: np.ndarray, share: np.ndarray) -> np.ndarray:
+def _leaf_payoffs(bits: np.ndarray, share: np.ndarray, quadrature: list[list[float]]) -> np.ndarray:
     """Shapley values of "the row reaches this leaf", by leaf, followed path and player.
 
     The game is a product with one factor per player: 0 or 1 if the feature is known, its weight
@@ -110,30 +108,30 @@ def _leaf_payoffs(bits: np.ndarray, share: np.ndarray) -> np.ndarray:
     along the diagonal (Owen, 1972), a polynomial that Gauss quadrature integrates exactly.
     """
     depth = bits.shape[1]
-    paths = np.arange(2**depth, dtype=np.uint8)[:, None]
-    bits, share = bits.T[:, None], share.T[:, None]
-    change = ((paths & bits) == bits) - share
-    payoff = np.zeros(change.shape)
-    for point, weight in zip(*np.polynomial.legendre.leggauss((depth + 1) // 2)):
+    paths = np.arange(2**depth, dtype=np.uint8)
+    bits, share = bits.T[:, :, None], share.T[:, :, None].astype(np.float32).repeat(len(paths), axis=2)
+    change = np.ascontiguousarray((paths & bits) == bits, np.float32) - share
+    payoff = np.zeros_like(change)
+    for point, weight in quadrature:
         factors = share + change * ((point + 1) / 2)
         payoff += factors.prod(axis=0) * (weight / 2) / factors
-    return (payoff * change).T
+    return np.stack(payoff * change, axis=-1)
 
 
 def shapley_values(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Exact path-dependent Shapley values (Lundberg et al., 2020), by row and feature."""
     feature, bits, share = _leaf_players(forest)
-    payoff = _leaf_payoffs(bits, share).reshape(-1, forest.depth)
-    value = forest.value[forest.cover > 0].astype(float)
-    first_payoff = np.arange(len(value)) * 2**forest.depth
+    value = forest.value[forest.cover > 0].astype(np.float32)
+    quadrature = np.transpose(np.polynomial.legendre.leggauss((forest.depth + 1) // 2)).tolist()
+    one_hot = np.eye(x.shape[1], dtype=np.float32)
     blocks = []
     for block in _row_blocks(x):
-        followed = _paths_followed(forest, block)
-        total = np.zeros(block.shape)
+        followed, total = _paths_followed(forest, block), np.zeros(block.shape)
         for start in range(0, len(value), _LEAF_BLOCK):
             leaves = slice(start, start + _LEAF_BLOCK)
-            earned = payoff.take(followed[leaves].T + first_payoff[leaves], axis=0)
-            credit = (feature[leaves, :, None] == np.arange(x.shape[1])) * value[leaves, None, None]
-            total += earned.reshape(len(block), -1) @ credit.reshape(-1, x.shape[1])
+            payoff = _leaf_payoffs(bits[leaves], share[leaves], quadrature) * value[leaves, None, None]
+            place = np.ascontiguousarray(followed[leaves].T) + np.arange(len(payoff)) * 2**forest.depth
+            earned = payoff.reshape(-1, forest.depth).take(place, axis=0)
+            total += earned.reshape(len(block), -1) @ one_hot[feature[leaves].ravel()]
         blocks.append(total)
     return np.concatenate(blocks)

@@ -51,6 +51,15 @@ def _thresholds(values: np.ndarray, weight: np.ndarray, max_bins: int) -> np.nda
     return steps[:-1][np.diff(bin_no) > 0] / GRID
 
 
+def _binned(sets: list[TrainingSet], feature: int, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each stacked row's bin, and each model's upper bin limits. The last bin is for missing values."""
+    found = [_thresholds(data.x[:, feature], data.weight, max_bins) for data in sets]
+    size = max(map(len, found)) + 1
+    limits = np.array([np.pad(own, (0, size - len(own)), constant_values=np.inf) for own in found])
+    bins = [own.searchsorted(data.x[:, feature]) for own, data in zip(limits, sets)]
+    return np.concatenate(bins), np.pad(limits, [(0, 0), (0, 1)], constant_values=-np.inf)
+
+
 class _Candidates:
     """Every possible split of the stacked training rows, laid out along one axis.
 
@@ -60,125 +69,138 @@ class _Candidates:
     """
 
     def __init__(self, sets: list[TrainingSet], max_bins: int):
-        cells, places, runs = [], [], []
+        self.model = np.repeat(np.arange(len(sets)), [len(data.y) for data in sets])
+        self.rows = np.arange(len(self.model))
         self.cell_count = self.count = 0
+        cells, places, runs = [], [], []
         for feature in range(sets[0].x.shape[1]):
-            found = [_thresholds(s.x[:, feature], s.weight, max_bins) for s in sets]
-            size = max(map(len, found)) + 2
-            limits = np.array([np.pad(t, (0, size - len(t)), constant_values=np.inf) for t in found])
-            bins = np.concatenate([t[:-1].searchsorted(s.x[:, feature]) for t, s in zip(limits, sets)])
+            bins, limits = _binned(sets, feature, max_bins)
+            size = limits.shape[1]
             cells.append(self.cell_count + bins)
-            for missing_left in range(1 + (bins == size - 1).any()):
-                order = np.roll(np.arange(size), missing_left)
-                threshold = np.where(order == size - 1, -np.inf, limits[:, order])
-                runs.append((feature, not missing_left, self.cell_count + order, threshold))
-                places.append((self.count + (bins + missing_left) % size).astype(np.int32))
+            for missing_first in (0, 1) if bins.max() == size - 1 else (0,):
+                order = np.roll(np.arange(size), missing_first)
+                runs.append((feature, not missing_first, self.cell_count + order, limits[:, order]))
+                places.append(self.count + (bins + missing_first) % size)
                 self.count += size
             self.cell_count += size
         features, missing_right, cell_order, thresholds = zip(*runs)
         sizes = list(map(len, cell_order))
-        self.cells, self.places = np.stack(cells, axis=1), np.concatenate(places)
-        self.rows = np.arange(len(self.cells))
-        self.cell_order, self.run_ends = np.concatenate(cell_order), np.cumsum(sizes) - 1
-        self.first_place = np.repeat(np.arange(len(runs)) * len(self.rows), sizes)
         self.feature = np.repeat(features, sizes)
         self.missing_right = np.repeat(missing_right, sizes)
         self.threshold = np.concatenate(thresholds, axis=1)
+        self._cells, self._cell_order = np.stack(cells, axis=1), np.concatenate(cell_order)
+        self._places = np.concatenate(places).astype(np.min_scalar_type(self.count))
+        self._first_place = np.repeat(np.arange(len(runs)) * len(self.rows), sizes)
+        self._run_ends = np.cumsum(sizes) - 1
+        self.root_cells = self.cells_of(self.rows, self.model)
 
     def cells_of(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Histogram cells that the given rows add to, one per feature."""
-        cells = self.cells.take(rows, axis=0).ravel()
-        cells += (node * self.cell_count).repeat(self.cells.shape[1])
+        cells = self._cells.take(rows, axis=0).ravel()
+        cells += (node * self.cell_count).repeat(self._cells.shape[1])
         return cells
 
-    def left_sums(self, cells: np.ndarray, pull: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Per node and candidate, the gradient and curvature of the rows that would go left."""
+    def left_sums(self, cells: np.ndarray, pull: np.ndarray, totals: np.ndarray, out: np.ndarray) -> None:
+        """Per node and candidate, sum up gradient and curvature of the rows that would go left."""
         histogram = np.zeros((len(totals), self.cell_count), complex)
-        np.add.at(histogram.ravel(), cells, pull.repeat(self.cells.shape[1]))
-        sums = histogram.take(self.cell_order, axis=1)
-        sums[:, self.run_ends] -= totals[:, None]
-        return sums.cumsum(axis=1, out=sums)
-
-    def goes_right(self, split: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Whether each row goes right at the candidate that its node is split on."""
-        return self.places.take(self.first_place[split].take(node) + self.rows) > split.take(node)
-
-
-def _best_splits(left, totals, allowed, params: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the first candidate with the highest gain, and that gain (0 for no split)."""
-    parts = np.empty((2, 2, *left.shape), np.float32)
-    gradient, curvature = parts
-    gradient[0], curvature[0] = left.real, left.imag
-    np.subtract(totals.real.astype(np.float32)[:, None], gradient[0], out=gradient[1])
-    np.subtract(totals.imag.astype(np.float32)[:, None], curvature[0], out=curvature[1])
-    valid = (np.minimum(*curvature) >= params.min_child_weight).reshape(-1, *allowed.shape) & allowed
+        np.add.at(histogram.ravel(), cells, pull.repeat(self._cells.shape[1]))
+        sums = histogram.take(self._cell_order, axis=1)
+        sums[:, self._run_ends] -= totals[:, None]
+        sums.cumsum(axis=1, out=out)
+
+    def on_side(self, right: np.ndarray, split: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The rows that their node's split sends to the side given for that node."""
+        place = self._places.take(self._first_place[split].take(node) + self.rows)
+        limit = split.astype(place.dtype).take(node)
+        return ((place > limit) == right.take(node)).nonzero()[0]
+
+
+def _best_splits(
+    left: np.ndarray, totals: np.ndarray, allowed: np.ndarray, params: TreeSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the first candidate with the highest gain, and that gain (0 for no split).
+
+    Scores are worked out in single precision, so the order of summing cannot break a tie.
+    """
+    right = totals[:, None] - left
+    gradient, curvature = np.empty((2, 2, *left.shape), np.float32)
+    gradient[0], curvature[0], gradient[1], curvature[1] = left.real, left.imag, right.real, right.imag
+    valid = np.minimum(curvature[0], curvature[1]) >= params.min_child_weight
+    valid.reshape(-1, *allowed.shape)[:] &= allowed
     gradient *= gradient
     curvature += params.l2_penalty
     gradient /= curvature
-    score = np.add(*gradient, out=gradient[0])
-    score *= valid.reshape(score.shape)
+    score = gradient[0] + gradient[1]
+    score *= valid
     best = score.argmax(axis=1)
     gain = score[np.arange(len(best)), best] - totals.real**2 / (totals.imag + params.l2_penalty)
     return best, np.where(gain > MIN_GAIN, gain, 0.0)
 
 
-def grow_forests(sets: list[TrainingSet], params: TreeSettings) -> list[Forest]:
-    """Train one Poisson forest per training set; all sets have the same features."""
-    models, leaves = len(sets), 2**params.max_depth
-    candidates = _Candidates(sets, params.max_bins)
-    model = np.repeat(np.arange(models), [len(s.y) for s in sets])
-    y, weight, ticket = map(np.concatenate, zip(*((s.y, s.weight, s.ticket) for s in sets)))
-    draws = (tree_draws(s.seed, s.x.shape[1], params) for s in sets)
-    multiplier, usable = (np.stack(part, axis=1) for part in zip(*draws))
-    mean = np.exp([s.intercept for s in sets])[model]
-    root_cells = candidates.cells_of(candidates.rows, model)
-    owner = np.tile(np.arange(models), leaves)
-    split, gain = (np.zeros((models, params.trees, leaves - 1), kind) for kind in (int, np.float32))
-    value, cover = np.zeros((2, models, params.trees, leaves), np.float32)
+def _grow_trees(
+    candidates: _Candidates, pull: np.ndarray, allowed: np.ndarray, params: TreeSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One tree per model: candidates and gains by inner node, sums by leaf, and each row's leaf.
+
+    The lighter side of a split moves to a new node while the heavier side keeps the old one, so
+    only moved rows are counted again and the rest follows by subtraction. ``position`` tells where
+    each node lies within its tree's level.
+    """
+    models, leaves = len(allowed), 2**params.max_depth
+    node, position = candidates.model.copy(), np.arange(models)
+    totals = np.add.reduceat(pull, node.searchsorted(position))
     left = np.empty((models * leaves // 2, candidates.count), complex)
+    candidates.left_sums(candidates.root_cells, pull, totals, out=left[:models])
+    splits, gains = [], []
+    for level in range(params.max_depth):
+        width, in_order = len(totals), position.argsort().reshape(models, -1)
+        best, gain = _best_splits(left[:width], totals, allowed, params)
+        splits.append(best[in_order])
+        gains.append(gain[in_order])
+        to_left = np.where(gain > 0, left[np.arange(width), best], totals)
+        right_moves = 2 * to_left.imag >= totals.imag
+        moved_totals = np.where(right_moves, totals - to_left, to_left)
+        moved = candidates.on_side(right_moves, np.where(gain > 0, best, candidates.count - 1), node)
+        origin = node.take(moved)
+        node[moved] = origin + width
+        totals = np.concatenate([totals - moved_totals, moved_totals])
+        position = np.concatenate([2 * position + ~right_moves, 2 * position + right_moves])
+        if level + 1 < params.max_depth:
+            cells, added = candidates.cells_of(moved, origin), left[width : 2 * width]
+            candidates.left_sums(cells, pull.take(moved), moved_totals, out=added)
+            left[:width] -= added
+    return np.hstack(splits), np.hstack(gains), totals[position.argsort()], position.take(node)
 
-    for tree in range(params.trees):
-        drawn = ticket * multiplier[tree].take(model) & DRAW_RANGE - 1
+
+def grow_forests(sets: list[TrainingSet], params: TreeSettings) -> list[Forest]:
+    """Train one Poisson forest per training set; all sets have the same features.
+
+    The curvature is overstated by ``exp(max_delta_step)`` and steps are capped at that size, the
+    usual guard against overshooting where the predicted mean is small.
+    """
+    candidates = _Candidates(sets, params.max_bins)
+    y, weight, ticket = map(np.concatenate, zip(*((data.y, data.weight, data.ticket) for data in sets)))
+    draws = (tree_draws(data.seed, data.x.shape[1], params) for data in sets)
+    mean = np.exp([data.intercept for data in sets])[candidates.model]
+    trees = []
+    for multiplier, usable in zip(*(np.stack(part, axis=1) for part in zip(*draws))):
+        drawn = (ticket * multiplier.take(candidates.model)) & (DRAW_RANGE - 1)
         pull = mean * (1 + 1j * np.exp(params.max_delta_step)) - y
         pull *= weight * (drawn < params.row_share * DRAW_RANGE)
-        allowed = usable[tree].take(candidates.feature, axis=1)
-        node, position = model.copy(), np.zeros(models, int)
-        totals = np.add.reduceat(pull, model.searchsorted(np.arange(models)))
-        left[:models] = candidates.left_sums(root_cells, pull, totals)
-        for level in range(params.max_depth):
-            width = len(totals)
-            best, best_gain = _best_splits(left[:width], totals, allowed, params)
-            split[owner[:width], tree, position] = best
-            gain[owner[:width], tree, position] = best_gain
-            # The lighter side of a split moves to a new node and the heavier side keeps the old
-            # one, so only moved rows are counted again; the rest follows by subtraction.
-            to_left = np.where(best_gain > 0, left[np.arange(width), best], totals)
-            best[best_gain == 0] = candidates.count - 1
-            right_moves = 2 * to_left.imag >= totals.imag
-            moved_totals = np.where(right_moves, totals - to_left, to_left)
-            moved = np.flatnonzero(candidates.goes_right(best, node) == right_moves.take(node))
-            origin = node.take(moved)
-            node[moved] = origin + width
-            totals = np.concatenate([totals - moved_totals, moved_totals])
-            position = np.concatenate([2 * position + 2 - right_moves, 2 * position + 1 + right_moves])
-            if level + 1 < params.max_depth:
-                cells = candidates.cells_of(moved, origin)
-                left[width : 2 * width] = candidates.left_sums(cells, pull.take(moved), moved_totals)
-                left[:width] -= left[width : 2 * width]
-        step = -totals.real / (totals.imag + params.l2_penalty)
+        split, gain, sums, leaf = _grow_trees(candidates, pull, usable.take(candidates.feature, 1), params)
+        step = -sums.real / (sums.imag + params.l2_penalty)
         step = params.learning_rate * step.clip(-params.max_delta_step, params.max_delta_step)
-        leaf = owner, tree, position - (leaves - 1)
-        value[leaf], cover[leaf] = step, totals.imag
-        mean *= np.exp(step).take(node)
-
+        mean *= np.exp(step).take(leaf)
+        trees.append((split, gain, step.reshape(len(sets), -1), sums.imag.reshape(len(sets), -1)))
+    by_model = zip(candidates.threshold, *(np.stack(part, axis=1) for part in zip(*trees)))
     return [
         Forest(
-            feature=np.where(gain[m] > 0, candidates.feature[split[m]], 0).astype(np.int32),
-            threshold=np.where(gain[m] > 0, candidates.threshold[m][split[m]], np.inf).astype(np.float32),
-            missing_right=(gain[m] > 0) & candidates.missing_right[split[m]],
-            gain=gain[m],
-            value=value[m],
-            cover=cover[m],
+            feature=np.where(gain > 0, candidates.feature[split], 0),
+            threshold=np.where(gain > 0, threshold[split], np.inf),
+            missing_right=(gain > 0) & candidates.missing_right[split],
+            gain=gain,
+            value=value,
+            cover=cover,
         )
-        for m in range(models)
+        for threshold, split, gain, value, cover in by_model
     ]

@@ -136,12 +136,15 @@ def _best_splits(rows: DataFrame, params: TreeSettings) -> DataFrame:
         sides[f"left_{part}"] = F.sum(part).over(whole.orderBy(F.asc_nulls_last("threshold")))
         sides[f"right_{part}"] = sides[f"all_{part}"] - sides[f"left_{part}"]
 
-    def score(side: str) -> Column:
-        return F.col(f"{side}_gradient") ** 2 / (F.col(f"{side}_curvature") + params.l2_penalty)
+    def worth(side: str) -> str:
+        square = f"float({side}_gradient) * float({side}_gradient)"
+        return f"float({square} / (float({side}_curvature) + float({params.l2_penalty})))"
 
-    # Scores are compared in single precision, so that the order of summing cannot break a tie.
+    # Scores are worked out in single precision, so the order of summing cannot break a tie.
+    score = F.expr(f"{worth('left')} + {worth('right')}")
+    unsplit = F.col("all_gradient") ** 2 / (F.col("all_curvature") + params.l2_penalty)
     best_first = Window.partitionBy(_NODE).orderBy(
-        (score("left") + score("right")).cast("float").desc(), "feature", F.desc("missing_right"), "threshold"
+        score.desc(), "feature", F.desc("missing_right"), "threshold"
     )
     return (
         rows.where("curvature > 0")
@@ -154,7 +157,7 @@ def _best_splits(rows: DataFrame, params: TreeSettings) -> DataFrame:
         .selectExpr("*", "coalesce(top, if(missing_right, NULL, double('-infinity'))) AS threshold")
         .withColumns(sides)
         .where(F.least("left_curvature", "right_curvature") >= params.min_child_weight)
-        .withColumn("gain", score("left") + score("right") - score("all"))
+        .withColumn("gain", score - unsplit)
         .withColumn("place", F.row_number().over(best_first))
         .where(f"place = 1 AND gain > {MIN_GAIN}")
         .select(*_NODE, "feature", "threshold", "missing_right", "gain")

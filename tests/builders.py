@@ -165,10 +165,16 @@ def odd_portfolio(seed=7):
         rooms(pick(nights), pick(names), is_active=generator.random() < 0.9, total_qty=pick([5, 8, 0, -1]))
         for _ in range(900)
     ]
+    steady = 'Hôtel "Süd", A'
+    hotels[names.index(steady) - 1] = hotel(steady, ['a,"b"', "two\nlines"])
+    quotes += [rate(price(), 20, None, rival, night) for rival in rivals[4:6] for night in nights]
+    own_rates = rates([name for name in names if name != "Inn "], 700)
+    own_rates += [rate(price(), 20, None, steady, night) for night in nights]
+    stock += [rooms(night, steady) for night in nights]
     return {
         "hotels": hotels,
         "reservations": _roughen(generator, bookings, keep=["row_uid"]),
-        "rate_amounts": _roughen(generator, rates([name for name in names if name != "Inn "], 700)),
+        "rate_amounts": _roughen(generator, own_rates),
         "ota_rates": _roughen(generator, quotes),
         "inventories": _roughen(generator, stock),
     }

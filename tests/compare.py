@@ -1,5 +1,6 @@
 """Comparing results without regard to row order or rounding."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -17,6 +18,15 @@ def run_sql(sql, folder):
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def csv_rows(folder):
+    """The lines of all CSV files under a folder, read without Spark."""
+    rows = []
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def rows_of(result):
     """A DataFrame's rows as dictionaries."""
     return result if isinstance(result, list) else result.toArrow().to_pylist()
