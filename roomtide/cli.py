@@ -24,8 +24,8 @@ from roomtide.jobs.validation import run_validation
 from roomtide.session import build_session
 from roomtide.settings import IntervalSettings, ModelSettings, PanelSettings, parse_hotel_list
 from roomtide.sources.database import Connection, database_sources
-from roomtide.sources.model_lines import read_wide_export
-from roomtide.sources.tables import Sources, read_parquet
+from roomtide.sources.model_lines import read_model_table, read_wide_export
+from roomtide.sources.tables import Sources
 from roomtide.streaming.prices import LiveCompetitorLows, LiveMarket, LiveOwnPrices
 from roomtide.streaming.reservations import LiveDemand, LiveReservations
 
@@ -143,7 +143,7 @@ def _export(spark: SparkSession, options: Options) -> DataFrame:
 def _model(spark: SparkSession, options: Options) -> DataFrame:
     """Cross-validate the demand models and write all result tables."""
     if options.layout == "table":
-        lines = read_parquet(spark, options.model_input, "model_input")
+        lines = read_model_table(spark, options.model_input)
     elif options.layout == "wide-csv":
         lines = read_wide_export(spark, options.model_input)
     else:

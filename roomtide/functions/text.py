@@ -21,9 +21,8 @@ _MAX_NAME_LENGTH = 80
 
 
 def parse_number(cell: Column) -> Column:
-    """The finite decimal that a cell spells out, else null."""
-    number = cell.try_cast("double")
-    return F.when(cell.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    """The decimal that a cell spells out, else null. A decimal beyond a double's range is infinite."""
+    return F.when(cell.rlike(_DECIMAL), cell).try_cast("double")
 
 
 def parse_day(cell: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.lead_times import DAY, NIGHT, to_days
 from roomtide.functions.text import csv_line, folder_name
 from roomtide.operators import wide_export
+from roomtide.operators.joins import shuffle_join
 from roomtide.plans.asof import AsOfPlan
 from roomtide.session import materialize
 from roomtide.settings import LEAD_TIMES, PanelSettings
@@ -61,7 +62,7 @@ def export_stacked(
         tokens = sorted(row.token for row in first_tokens)
         _write_stacked_csv(plan.model_input, prices, tokens, line_count // _LINES_PER_FILE + 1, path)
     else:
-        rows = plan.model_input.join(wide_export.night_cells(prices), NIGHT, "left")
+        rows = shuffle_join(plan.model_input, wide_export.night_cells(prices), NIGHT, "left")
         rows = rows.withColumn("competitor_columns", wide_export.cells_map()).drop("cells")
         rows.write.parquet(path, mode="overwrite")
     return (
@@ -86,7 +87,7 @@ def _write_stacked_csv(
     numbers = spark.tvf.posexplode(all_tokens).selectExpr("col AS token", "pos + 1 AS token_no")
     cells = wide_export.night_cells(prices.join(F.broadcast(numbers), "token"), "token_no")
     header = wide_export.header_text(model_input.columns, all_tokens)
-    lines = model_input.join(cells.hint("merge"), NIGHT, "left").withColumns(
+    lines = shuffle_join(model_input, cells, NIGHT, "left").withColumns(
         {
             "part": F.pmod(F.xxhash64("hotel_id"), file_count),
             "text": F.concat(csv_line(model_input.dtypes), wide_export.spaced_cells_text(len(tokens))),

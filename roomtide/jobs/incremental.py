@@ -84,7 +84,7 @@ def extend_panel(sources: Sources, store: KeyedTable, settings: PanelSettings) -
         ELSE 'unchanged' END"""
     return (
         store.read()
-        .join(previous, PANEL_KEY, "left")
+        .join(previous.hint("merge"), PANEL_KEY, "left")
         .selectExpr(
             *PANEL_KEY,
             "gross_rooms_pickup",
@@ -148,7 +148,7 @@ def merge_reservations(store: KeyedTable, extract: DataFrame, extract_no: int) -
     same_night = F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in BOOKED_NIGHT))
     store.commit(
         incoming.alias("new")
-        .join(stored.alias("old"), same_night, "left")
+        .join(stored.hint("merge").alias("old"), same_night, "left")
         .where(F.isnull("old.rank") | (version_rank() > F.col("old.rank")))
         .select(
             "new.*",

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.operators.joins import salted_join
+from roomtide.operators.joins import salted_join, shuffle_join
+from roomtide.session import task_count
 from roomtide.settings import SplitRule
 
 HOTEL = ["hotel_id"]
@@ -31,6 +32,7 @@ def calendars(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(*keys, "stay_date")
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
+        .repartition(task_count(rows.sparkSession), *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("stay_date", *totals))).alias("nights"))
     )
@@ -51,14 +53,16 @@ def _shuffled_folds(night_count: Column, seed: Column, folds: int) -> Column:
     return deal(night_count, seed)
 
 
-def with_sides(folds: DataFrame, rule: SplitRule) -> DataFrame:
-    """Cut ``nights`` at ``test_dates``, size both sides and tell whether the fold is ``usable``.
+def with_sides(
+    folds: DataFrame, rule: SplitRule, held_out: str = "array_contains(test_dates, night.stay_date)"
+) -> DataFrame:
+    """Cut ``nights`` in two, size both sides and tell whether the fold is ``usable``.
 
-    ``nights`` is left holding the training side, described by ``target_mean`` and
-    ``target_variance``; the other side goes to ``test_nights``.
+    ``held_out`` is a condition on a ``night`` at position ``i``. ``nights`` is left holding the
+    training side, described by ``target_mean`` and ``target_variance``; the other side goes to
+    ``test_nights`` and ``test_dates``.
     """
-    held_out = "array_contains(test_dates, night.stay_date)"
-    sides = f"filter(nights, night -> NOT {held_out}), filter(nights, night -> {held_out})"
+    sides = f"filter(nights, (night, i) -> NOT ({held_out})), filter(nights, (night, i) -> {held_out})"
     sums = {
         "train_rows": "train_nights.row_count, 0L",
         "test_rows": "test_nights.row_count, 0L",
@@ -67,14 +71,14 @@ def with_sides(folds: DataFrame, rule: SplitRule) -> DataFrame:
     }
     figures = {
         "nights": "train_nights",
+        "test_dates": "test_nights.stay_date",
         "target_mean": "try_divide(total, train_rows)",
         "target_variance": "try_divide(abs(squares - try_divide(total * total, train_rows)), train_rows - 1)",
         "usable": f"train_rows >= {rule.min_train_rows} AND test_rows >= {rule.min_test_rows}",
     }
     # Made by a generator, the sides are cut once; as a projection, every later filter would repeat it.
     return (
-        folds.drop("test_nights")
-        .selectExpr("*", f"inline(array(struct({sides}))) AS (train_nights, test_nights)")
+        folds.selectExpr("*", f"inline(array(struct({sides}))) AS (train_nights, test_nights)")
         .withColumns({name: F.expr(f"aggregate({of}, (a, b) -> a + b)") for name, of in sums.items()})
         .withColumns({name: F.expr(sql) for name, sql in figures.items()})
         .drop("train_nights", "total", "squares")
@@ -83,35 +87,20 @@ def with_sides(folds: DataFrame, rule: SplitRule) -> DataFrame:
 
 def split(calendar: DataFrame, rule: SplitRule, seed: Column, name: str = "fold") -> DataFrame:
     """One row per calendar and fold, numbered from 1; none with fewer nights than folds."""
-    in_fold = f"filter(nights.stay_date, (day, i) -> dealt[i] = {name})"
     folds = (
         calendar.where(F.size("nights") >= rule.folds)
         .withColumn("dealt", _shuffled_folds(F.size("nights"), seed, rule.folds))
         .withColumn(name, F.expr(f"explode(sequence(1, {rule.folds}))"))
-        .withColumn("test_dates", F.expr(in_fold))
     )
-    return with_sides(folds.drop("dealt"), rule)
+    return with_sides(folds, rule, f"dealt[i] = {name}").drop("dealt")
 
 
 def restrict(folds: DataFrame, subsets: DataFrame, keys: Sequence[str], rule: SplitRule) -> DataFrame:
     """Carry folds over to the calendars of row subsets, and keep those that are still usable."""
-    joined = folds.drop("nights").join(subsets.hint("merge"), list(keys))
-    return with_sides(joined, rule).where("usable")
+    return with_sides(shuffle_join(folds, subsets, keys), rule).where("usable").drop("test_nights")
 
 
 def rows_in_folds(rows: DataFrame, folds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row once per fold of its key, with ``is_test`` telling its side."""
     paired = salted_join(rows, folds, keys, F.col("ticket"))
     return paired.withColumn("is_test", F.expr("array_contains(test_dates, stay_date)"))
-
-
-def distinct_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Merge rows that agree in ``columns``, date, features ``x`` and target into weighted rows.
-
-    The new ticket depends on date and features alone, not on line numbers, targets or row order.
-    """
-    return (
-        rows.groupBy(*columns, "stay_date", "x", "target")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("ticket", F.xxhash64("stay_date", "x"))
-    )

@@ -18,118 +18,98 @@ from pyspark.sql import functions as F
 from roomtide.models.glm import newton
 from roomtide.models.glm.design import DESIGN
 from roomtide.models.glm.newton import CONVERGED, RUNNING, Rows, Search
-from roomtide.models.tasks import apply_to_groups, ddl, fit_by_size, matrix, on_dates, with_columns
+from roomtide.models.tasks import Examples, Record, apply_to_groups, ddl, matrix, vector
 from roomtide.session import materialize
-from roomtide.settings import GlmSettings
 
 _PROBLEM = [*DESIGN, "problem"]
-_RESULT_TYPES = "beta array<double>, std_error array<double>, test_mae double"
-_TASKS_PER_CORE = 3
+_TASKS_PER_CORE = 4
 
 
-def fit_glms(examples: DataFrame, problems: DataFrame, settings: GlmSettings) -> DataFrame:
+def fit_glms(examples: Examples, problems: DataFrame) -> DataFrame:
     """Minimise mean negative log-likelihood plus ``alpha / 2`` times the squared coefficients.
 
     A problem is a fold of a design with a ``dispersion`` (0 for Poisson) and a list of ``alphas``.
     It trains on the examples of its ``nights``. The result has its other columns once per ``alpha``
     that has a unique finite optimum, with ``beta``, ``test_mae`` and, if unpenalised, ``std_error``.
     """
-    start = "array_prepend(array_repeat(0D, size(terms) - 1), ln(greatest(target_mean, 1e-3)))"
-    problems = problems.selectExpr("*", "nights.stay_date AS train_dates", f"{start} AS start")
-    problems = problems.drop("nights")
-    kept = ddl(problems.drop("train_dates", "start", "alphas"))
-    schema = f"{kept}, alpha double, {_RESULT_TYPES}"
-    return fit_by_size(
-        examples,
-        problems,
-        DESIGN,
-        F.count("*") / settings.max_task_rows,
+    results = "alpha double, beta array<double>, std_error array<double>, test_mae double"
+    schema = f"{ddl(problems.drop('nights', 'alphas'))}, {results}"
+    return examples.fit(
+        problems.selectExpr("*", "nights.stay_date AS train_dates").drop("nights"),
         partial(apply_to_groups, _solve, keys=DESIGN, schema=schema, tasks_per_core=_TASKS_PER_CORE),
         partial(_solve_in_shards, schema=schema),
     )
 
 
-def _sides(examples: pa.Table, problems: pa.Table) -> Iterator[tuple[pa.Table, Rows, Rows]]:
+def _sides(examples: pa.Table, problems: list[Record]) -> Iterator[tuple[Record, Rows, Rows]]:
     """Each problem with its training and test rows, in an order that no shuffle can alter."""
     examples = examples.sort_by([("ticket", "ascending"), ("target", "ascending")])
-    columns = matrix(examples["x"]), examples["target"].to_numpy(), examples["weight"].to_numpy() * 1.0
-    for index in range(len(problems)):
-        masks = (on_dates(examples["stay_date"], problems[s][index]) for s in ("train_dates", "test_dates"))
-        train, test = (Rows(*(np.asfortranarray(c[mask]) for c in columns)) for mask in masks)
-        yield problems.slice(index, 1), train, test
+    terms, days = np.ascontiguousarray(matrix(examples["x"]).T), vector(examples["stay_date"])
+    y, weight = vector(examples["target"]), vector(examples["weight"]).astype(float)
 
+    def side(dates: np.ndarray) -> Rows:
+        rows = np.flatnonzero(np.isin(days, dates))
+        return Rows(terms.take(rows, axis=1), y[rows], weight[rows])
 
-def _value(problem: pa.Table, name: str):
-    cell = problem[name][0]
-    return cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py()
+    return ((problem, side(problem["train_dates"]), side(problem["test_dates"])) for problem in problems)
 
 
-def _first_search(problem: pa.Table) -> Search:
-    fits = len(_value(problem, "alphas"))
-    start = np.tile(_value(problem, "start"), (fits, 1))
+def _search_of(problem: Record) -> Search:
+    """The search stored in a problem's row, or a new one that starts from the training mean."""
+    fits, terms = len(problem["alphas"]), len(problem["terms"])
+    if "status" in problem:
+        beta, loss, trial, status = (problem[name].copy() for name in Search._fields)
+        return Search(beta.reshape(fits, terms), loss, trial.reshape(fits, terms), status)
+    start = np.zeros((fits, terms))
+    start[:, 0] = np.log(max(problem["target_mean"], 1e-3))
     return Search(start, np.full(fits, np.inf), start.copy(), np.full(fits, RUNNING))
 
 
-def _step(problem: pa.Table, search: Search, sums: np.ndarray) -> None:
-    """Advance a problem's running fits in place, given the derivatives at their trials."""
+def _derivatives(problem: Record, search: Search, train: Rows, test: Rows) -> np.ndarray:
+    return newton.derivatives(train, search.trial[search.status == RUNNING], problem["dispersion"])
+
+
+def _step(problem: Record, search: Search, sums: np.ndarray) -> list[Record]:
+    """Advance a problem's running fits in place, and return its row with the search stored in it."""
     running = search.status == RUNNING
     advanced = newton.advance(
         Search(*(part[running] for part in search)),
-        sums.reshape(running.sum(), -1) / _value(problem, "train_rows"),
-        _value(problem, "alphas")[running],
+        sums.reshape(running.sum(), -1) / problem["train_rows"],
+        problem["alphas"][running],
     )
     for part, values in zip(search, advanced):
         part[running] = values
+    return [problem | {name: part.ravel() for name, part in zip(Search._fields, search)}]
 
 
-def _derivatives(problem: pa.Table, search: Search, train: Rows, test: Rows) -> np.ndarray:
-    trials = search.trial[search.status == RUNNING]
-    return newton.derivatives(train, trials, _value(problem, "dispersion"))
-
+def _assessment(problem: Record, search: Search, train: Rows, test: Rows) -> np.ndarray:
+    """The test errors of all fits, followed by the information matrices of the unpenalised ones."""
+    information = newton.information(train, search.beta[problem["alphas"] == 0], problem["dispersion"])
+    return np.append(newton.absolute_errors(test, search.beta), information)
 
-def _assessment(problem: pa.Table, search: Search, train: Rows, test: Rows) -> np.ndarray:
-    return newton.assessment(train, test, search.beta, _value(problem, "dispersion"))
 
-
-def _results(problem: pa.Table, search: Search, sums: np.ndarray) -> pa.Table:
-    """One row per converged fit of a problem, given the assessment of all its fits."""
-    converged = search.status == CONVERGED
-    alpha, beta = _value(problem, "alphas")[converged], search.beta[converged]
-    sums, terms = sums.reshape(len(converged), -1)[converged], beta.shape[1]
-    std_error = np.full(beta.shape, np.nan)
-    std_error[alpha == 0] = newton.standard_errors(sums[alpha == 0, 1:].reshape(-1, terms, terms))
-    return with_columns(
-        problem.take(np.zeros(len(alpha), int)),
-        alpha=alpha,
-        beta=beta,
-        std_error=std_error,
-        test_mae=sums[:, 0] / _value(problem, "test_rows"),
-    )
+def _results(problem: Record, search: Search, assessed: np.ndarray) -> list[Record]:
+    (fits, terms), rows = search.beta.shape, []
+    matrices = iter(assessed[fits:].reshape(-1, terms, terms))
+    for alpha, beta, status, error in zip(problem["alphas"], search.beta, search.status, assessed):
+        information = None if alpha else next(matrices)
+        if status == CONVERGED:
+            std_error = None if alpha else np.sqrt(np.linalg.inv(information).diagonal())
+            outcome = {"beta": beta, "std_error": std_error, "test_mae": error / problem["test_rows"]}
+            rows.append(problem | outcome | {"alpha": alpha})
+    return rows
 
 
-def _solve(examples: pa.Table, problems: pa.Table) -> pa.Table:
+def _solve(examples: pa.Table, problems: list[Record]) -> list[Record]:
     results = []
     for problem, train, test in _sides(examples, problems):
-        search = _first_search(problem)
+        search = _search_of(problem)
         for _ in range(newton.MAX_STEPS):
             _step(problem, search, _derivatives(problem, search, train, test))
             if RUNNING not in search.status:
                 break
-        results.append(_results(problem, search, _assessment(problem, search, train, test)))
-    return pa.concat_tables(results)
-
-
-def _stored_search(problem: pa.Table) -> Search:
-    """The search that a problem's row carries from one distributed step to the next."""
-    if not problem["status"][0].is_valid:
-        return _first_search(problem)
-    beta, loss, trial, status = (_value(problem, name).copy() for name in Search._fields)
-    return Search(beta.reshape(len(loss), -1), loss, trial.reshape(len(loss), -1), status)
-
-
-def _stored_step(problem: pa.Table, search: Search, sums: np.ndarray) -> pa.Table:
-    _step(problem, search, sums)
-    return with_columns(problem, **{name: part.reshape(1, -1) for name, part in search._asdict().items()})
+        results += _results(problem, search, _assessment(problem, search, train, test))
+    return results
 
 
 def _pass_over_shards(
@@ -137,14 +117,15 @@ def _pass_over_shards(
 ) -> DataFrame:
     """``measure`` every problem on every shard, add the measurements up, and ``conclude`` from them."""
 
-    def measure_shard(examples: pa.Table, group: pa.Table) -> pa.Table:
-        return pa.concat_tables(
-            with_columns(p, sums=measure(p, _stored_search(p), train, test).reshape(1, -1))
-            for p, train, test in _sides(examples, group)
-        )
+    def measure_shard(examples: pa.Table, group: list[Record]) -> list[Record]:
+        return [
+            problem | {"sums": measure(problem, _search_of(problem), train, test).ravel()}
+            for problem, train, test in _sides(examples, group)
+        ]
 
-    def conclude_problem(totals: pa.Table, problem: pa.Table) -> pa.Table:
-        return conclude(problem, _stored_search(problem), totals.sort_by("pos")["total"].to_numpy())
+    def conclude_problem(totals: pa.Table, group: list[Record]) -> list[Record]:
+        (problem,) = group
+        return conclude(problem, _search_of(problem), totals.sort_by("pos")["total"].to_numpy())
 
     per_shard = problems.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     sums_schema = f"{ddl(problems.select(_PROBLEM))}, sums array<double>"
@@ -159,11 +140,11 @@ def _pass_over_shards(
 
 def _solve_in_shards(examples: DataFrame, problems: DataFrame, schema: str) -> DataFrame:
     shards = materialize(examples.selectExpr("*", "int(pmod(ticket, shards)) AS shard"))
-    unstarted = {name: F.lit(None).cast("array<double>") for name in Search._fields}
-    running = materialize(problems.withColumns(unstarted | {"problem": F.monotonically_increasing_id()}))
+    running = materialize(problems.withColumn("problem", F.monotonically_increasing_id()))
+    state_schema = ", ".join([ddl(running), *(f"{name} array<double>" for name in Search._fields)])
     settled = []
     for _ in range(newton.MAX_STEPS):
-        state = materialize(_pass_over_shards(shards, running, _derivatives, _stored_step, ddl(running)))
+        state = materialize(_pass_over_shards(shards, running, _derivatives, _step, state_schema))
         is_running = F.array_contains("status", float(RUNNING))
         settled.append(state.where(~is_running))
         running = state.where(is_running)

@@ -13,15 +13,16 @@ from roomtide.models.glm.design import DESIGN, FIXED_TERMS
 from roomtide.models.glm.fit import fit_glms
 from roomtide.models.glm.ridge import FIT, as_problems, linear_predictor
 from roomtide.models.ranking import top_lists
+from roomtide.models.tasks import Examples
 from roomtide.settings import GlmSettings
 
 # The standard normal quantile of a two-sided 95 % interval.
 Z_95 = 1.959964
 
 
-def maximum_likelihood(examples: DataFrame, folds: DataFrame, settings: GlmSettings) -> DataFrame:
+def maximum_likelihood(examples: Examples, folds: DataFrame) -> DataFrame:
     """Fit every fold without penalty. A fold whose maximum is not unique and finite gives no row."""
-    return fit_glms(examples, as_problems(folds, F.lit([0.0])), settings)
+    return fit_glms(examples, as_problems(folds, F.lit([0.0])))
 
 
 def _interval(estimate: str) -> list[Column]:
@@ -84,7 +85,7 @@ def _log_likelihood(link: str) -> Column:
 
 
 def diagnostics(
-    examples: DataFrame, fits: DataFrame, penalties: DataFrame, settings: GlmSettings
+    rows: DataFrame, fits: DataFrame, penalties: DataFrame, settings: GlmSettings
 ) -> DataFrame:
     """Deviance, pseudo R-squared and information criteria of every fit on its training rows.
 
@@ -97,7 +98,7 @@ def diagnostics(
     constant = F.coalesce(negbin_part, F.lit(0.0)) - log_gamma(target + 1)
     saturated = F.coalesce(_log_likelihood("ln(target)"), F.lit(0.0))
     return (
-        rows_in_folds(examples, fits, DESIGN)
+        rows_in_folds(rows, fits, DESIGN)
         .where("NOT is_test")
         .withColumn("link", linear_predictor(settings))
         .groupBy(*per_fit, "target_mean", "target")

@@ -22,9 +22,9 @@ _FLAT = 1e-13
 
 
 class Rows(NamedTuple):
-    """Term vectors, targets and weights."""
+    """Terms, with one array row per term, and the targets and weights."""
 
-    x: np.ndarray
+    terms: np.ndarray
     y: np.ndarray
     weight: np.ndarray
 
@@ -38,20 +38,27 @@ class Search(NamedTuple):
     status: np.ndarray
 
 
-def _gram(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return ((x.T * weights[:, None]) @ x).reshape(len(weights), -1)
+def _gram(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    products = np.empty((len(weights), len(terms) ** 2))
+    for fit, root in enumerate(np.sqrt(weights)):
+        scaled = terms * root
+        products[fit] = (scaled @ scaled.T).ravel()
+    return products
 
 
 def derivatives(rows: Rows, beta: np.ndarray, dispersion: float) -> np.ndarray:
     """Per fit, the negative log-likelihood (up to a constant), its gradient and its Hessian."""
-    x, y, weight = rows
-    link = beta @ x.T
-    mean = np.exp(link)
-    damping = 1 + dispersion * mean
-    cost = (y + 1 / dispersion) * np.log1p(dispersion * mean) if dispersion else mean
-    slope = weight * (mean - y) / damping
-    curvature = weight * (1 + dispersion * y) * mean / damping**2
-    return np.column_stack([(cost - y * link) @ weight, slope @ x, _gram(x, curvature)])
+    if len(beta) > 1 and (beta == beta[0]).all():
+        return derivatives(rows, beta[:1], dispersion).repeat(len(beta), axis=0)
+    terms, y, weight = rows
+    link = beta @ terms
+    cost = mean = np.exp(link)
+    slope, curvature = weight * (mean - y), weight * mean
+    if dispersion:
+        damping = 1 / (1 + dispersion * mean)
+        cost = (y + 1 / dispersion) * np.log1p(dispersion * mean)
+        slope, curvature = slope * damping, curvature * (1 + dispersion * y) * damping**2
+    return np.column_stack([(cost - y * link) @ weight, slope @ terms.T, _gram(terms, curvature)])
 
 
 def advance(search: Search, mean_derivatives: np.ndarray, alpha: np.ndarray) -> Search:
@@ -79,14 +86,12 @@ def advance(search: Search, mean_derivatives: np.ndarray, alpha: np.ndarray) ->
     )
 
 
-def assessment(train: Rows, test: Rows, beta: np.ndarray, dispersion: float) -> np.ndarray:
-    """Per fit, the absolute error on the test rows and the expected information of the training rows."""
-    errors = abs(np.exp(beta @ test.x.T).clip(MIN_PREDICTION) - test.y) @ test.weight
-    mean = np.exp(beta @ train.x.T)
-    return np.column_stack([errors, _gram(train.x, train.weight * mean / (1 + dispersion * mean))])
+def absolute_errors(rows: Rows, beta: np.ndarray) -> np.ndarray:
+    """Per fit, the summed absolute error of its predictions."""
+    return abs(np.exp(beta @ rows.terms).clip(MIN_PREDICTION) - rows.y) @ rows.weight
 
 
-def standard_errors(information: np.ndarray) -> np.ndarray:
-    """Square roots of the diagonals of the inverted information matrices."""
-    spectrum, axes = np.linalg.eigh(information)
-    return np.sqrt((axes**2 / spectrum[:, None]).sum(axis=2))
+def information(rows: Rows, beta: np.ndarray, dispersion: float) -> np.ndarray:
+    """Per fit, the expected information matrix."""
+    mean = np.exp(beta @ rows.terms)
+    return _gram(rows.terms, rows.weight * mean / (1 + dispersion * mean))

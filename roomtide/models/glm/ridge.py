@@ -11,6 +11,7 @@ from roomtide.models.folds import FOLD, FOLD_SIZES, rows_in_folds, split
 from roomtide.models.glm.design import DESIGN, dispersion, term_places
 from roomtide.models.glm.fit import fit_glms
 from roomtide.models.metrics import score
+from roomtide.models.tasks import Examples
 from roomtide.settings import GlmSettings, SplitRule
 
 POISSON, NEGBIN = FAMILIES = ("poisson", "negbin")
@@ -41,10 +42,10 @@ def linear_predictor(settings: GlmSettings) -> Column:
     return F.expr(" + ".join(products))
 
 
-def coefficient_paths(examples: DataFrame, folds: DataFrame, settings: GlmSettings) -> DataFrame:
+def coefficient_paths(examples: Examples, folds: DataFrame, settings: GlmSettings) -> DataFrame:
     """The coefficient of every term at every penalty."""
     grid = penalty_grid(settings)
-    return fit_glms(examples, as_problems(folds, grid), settings).select(
+    return fit_glms(examples, as_problems(folds, grid)).select(
         *FIT,
         F.array_position(grid, F.col("alpha")).cast("int").alias("alpha_no"),
         "alpha",
@@ -53,7 +54,7 @@ def coefficient_paths(examples: DataFrame, folds: DataFrame, settings: GlmSettin
 
 
 def penalty_search(
-    examples: DataFrame, folds: DataFrame, rule: SplitRule, settings: GlmSettings
+    examples: Examples, folds: DataFrame, rule: SplitRule, settings: GlmSettings
 ) -> DataFrame:
     """Score every penalty on inner folds of the training nights, and mark the ``selected`` one.
 
@@ -63,7 +64,7 @@ def penalty_search(
     inner_seed = F.expr(f"seed + fold + if(model = '{NEGBIN}', 100, 0)")
     inner = split(folds, rule, inner_seed, "inner_fold").where("usable")
     errors = (
-        fit_glms(examples, as_problems(inner, grid), settings)
+        fit_glms(examples, as_problems(inner, grid))
         .groupBy(*FIT, "alpha")
         .agg(F.count("*").cast("int").alias("inner_folds"), F.avg("test_mae").alias("inner_mae"))
     )
@@ -82,11 +83,11 @@ def penalty_search(
     )
 
 
-def holdout(examples: DataFrame, tuned_folds: DataFrame, settings: GlmSettings) -> DataFrame:
+def holdout(examples: Examples, tuned_folds: DataFrame, settings: GlmSettings) -> DataFrame:
     """Fit each fold at its ``alpha_selected`` and score it on its complete test rows."""
-    fits = fit_glms(examples, as_problems(tuned_folds, F.array("alpha_selected")), settings)
+    fits = fit_glms(examples, as_problems(tuned_folds, F.array("alpha_selected")))
     predictions = (
-        rows_in_folds(examples, fits.withColumnRenamed("alpha", "alpha_selected"), DESIGN)
+        rows_in_folds(examples.rows, fits.withColumnRenamed("alpha", "alpha_selected"), DESIGN)
         .where("is_test")
         .withColumn("prediction", F.exp(linear_predictor(settings)))
     )

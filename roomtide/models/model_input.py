@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.errors import EmptyRunError
+from roomtide.functions.stats import is_price
 from roomtide.functions.text import parse_day, parse_number
-from roomtide.settings import MAX_LEAD_TIME, ModelSettings
+from roomtide.settings import LEAD_TIMES, ModelSettings
 from roomtide.sources.tables import require_columns
 
 _REQUIRED_COLUMNS = {"line_id": "bigint", "hotel_id": "string", "stay_date": "string"}
@@ -23,7 +24,8 @@ _OPTIONAL_COLUMNS = {
 def _declared_cells(lines: DataFrame, settings: ModelSettings) -> DataFrame:
     required = _REQUIRED_COLUMNS | {settings.primary_target: "string"}
     require_columns(lines, required, "model_input")
-    declared, present = required | _OPTIONAL_COLUMNS | {settings.secondary_target: "string"}, lines.columns
+    declared = required | _OPTIONAL_COLUMNS | {settings.secondary_target: "string"}
+    present = lines.columns
     return lines.select(
         *(
             (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
@@ -37,7 +39,11 @@ def _quotes(cells: Column) -> Column:
     parsed = F.transform(
         cells, lambda c: F.struct(c["token"].alias("token"), parse_number(c["price"]).alias("price"))
     )
-    return F.sort_array(F.filter(parsed, lambda q: q["token"].isNotNull() & (q["price"] > 0)))
+    return F.sort_array(F.filter(parsed, lambda q: q["token"].isNotNull() & is_price(q["price"])))
+
+
+def _is_count(name: str) -> Column:
+    return (F.col(name) >= 0) & (F.col(name) < float("inf"))
 
 
 def parse_lines(lines: DataFrame, settings: ModelSettings) -> DataFrame:
@@ -51,27 +57,27 @@ def parse_lines(lines: DataFrame, settings: ModelSettings) -> DataFrame:
         cells = cells.where(F.col("hotel_id").isin(*settings.hotels))
     numbers = ["dba", "own_price_selected", primary, secondary]
     first_of_token = "(quote, i) -> quote.token IS DISTINCT FROM get(quotes, i - 1).token"
+    dba, own_price = F.col("dba"), F.col("own_price_selected")
     return (
         cells.withColumns(
             {name: parse_day(F.col(name)) for name in ["stay_date", "decision_date"]}
             | {name: parse_number(F.col(name)) for name in numbers}
             | {"quotes": _quotes(F.col("comp_prices"))}
         )
-        .where(F.col("stay_date").between(settings.stay_start, settings.stay_end))
-        .where(F.col(primary) >= 0)
+        .where(F.col("stay_date").between(settings.stay_start, settings.stay_end) & _is_count(primary))
         .withColumn("comp_prices", F.expr(f"coalesce(filter(quotes, {first_of_token}), array())"))
-        .selectExpr(
+        .select(
             "line_id",
             "hotel_id",
             "stay_date",
             "decision_date",
-            f"if(dba BETWEEN 0 AND {MAX_LEAD_TIME} AND dba = rint(dba), try_cast(dba AS int), NULL) AS dba",
-            "if(own_price_selected > 0, own_price_selected, NULL) AS own_price_selected",
+            F.when(dba.isin(*LEAD_TIMES), dba).cast("int").alias("dba"),
+            F.when(is_price(own_price), own_price).alias("own_price_selected"),
             "own_price_selected_type",
             "comp_prices",
-            "size(comp_prices) AS comp_count_available",
-            f"`{primary}`",
-            f"if(`{secondary}` >= 0, `{secondary}`, NULL) AS `{secondary}`",
+            F.size("comp_prices").alias("comp_count_available"),
+            primary,
+            F.when(_is_count(secondary), F.col(secondary)).alias(secondary),
         )
     )
 

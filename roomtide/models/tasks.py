@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,10 @@ from pyspark.sql.types import StructType
 
 import roomtide
 from roomtide.operators.joins import salted_join
-from roomtide.session import materialize
+from roomtide.session import materialize, task_count
+
+Record = dict[str, Any]
+Fitter = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Task code travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(roomtide)
@@ -27,22 +32,26 @@ def ddl(frame: DataFrame) -> str:
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix, with NaN for null."""
-    values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(column), -1)
+    return vector(column.combine_chunks().flatten()).reshape(len(column), -1)
 
 
-def array_column(rows: np.ndarray) -> pa.ListArray:
-    """A matrix as a column of arrays."""
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+def vector(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Values as a numpy array, with dates as day numbers."""
+    numbers = values.cast("int32") if pa.types.is_date(values.type) else values
+    return numbers.to_numpy(zero_copy_only=False)
 
 
-def on_dates(days: pa.ChunkedArray, dates: pa.ListScalar) -> np.ndarray:
-    """Which of ``days`` are among ``dates``."""
-    return np.isin(days.cast("int32").to_numpy(), dates.values.cast("int32").to_numpy())
+def _records(table: pa.Table) -> list[Record]:
+    """A table's rows as dictionaries whose arrays are vectors."""
+    columns = [
+        [vector(cell.values) for cell in column] if pa.types.is_list(column.type) else column.to_pylist()
+        for column in table.columns
+    ]
+    return [dict(zip(table.column_names, row)) for row in zip(*columns)]
 
 
 def apply_to_groups(
-    function: Callable[[pa.Table, pa.Table], pa.Table],
+    function: Callable[[pa.Table, list[Record]], pa.Table | list[Record]],
     rows: DataFrame,
     models: DataFrame,
     keys: Sequence[str],
@@ -51,55 +60,53 @@ def apply_to_groups(
 ) -> DataFrame:
     """Call ``function`` with the rows and the models of every key that has both.
 
-    Such work is heavy for its bytes, so the number of tasks is set here: adaptive execution would
-    merge the small partitions and leave most cores idle.
+    The caller must have chosen the keys so that a key's rows are bounded.
     """
-    spark = rows.sparkSession
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        tasks_per_core * spark.sparkContext.defaultParallelism,
-    )
 
     def call(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not (len(left) and len(right)):
-            return arrow_schema.empty_table()
         with np.errstate(all="ignore"):
-            return function(left, right).select(arrow_schema.names).cast(arrow_schema)
-
-    left, right = (
-        side.toDF(*side.columns).repartition(partitions, *keys).groupBy(*keys) for side in (rows, models)
-    )
-    return left.cogroup(right).applyInArrow(call, result_type)
+            result = function(left, _records(right)) if len(left) and len(right) else []
+        if isinstance(result, list):
+            return pa.Table.from_pylist(result, arrow_schema)
+        return result.select(arrow_schema.names).cast(arrow_schema)
 
+    tasks = task_count(rows.sparkSession, tasks_per_core)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *keys) for side in (rows, models))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(call, result_type)
 
-def with_columns(table: pa.Table, **columns: np.ndarray) -> pa.Table:
-    """Add or replace columns of a table; a matrix becomes a column of arrays."""
-    table = table.drop_columns([name for name in columns if name in table.column_names])
-    for name, values in columns.items():
-        table = table.append_column(name, array_column(values) if values.ndim == 2 else pa.array(values))
-    return table
 
+class Examples:
+    """Training rows per key, with repeats merged and each key's size measured.
 
-def fit_by_size(
-    examples: DataFrame,
-    models: DataFrame,
-    keys: Sequence[str],
-    tasks_needed: Column,
-    in_one_task: Callable[[DataFrame, DataFrame], DataFrame],
-    across_tasks: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Fit the models of each key in one task if its examples fit there, and else across tasks.
-
-    ``tasks_needed`` aggregates a key's examples into the number of tasks that they would fill.
-    ``across_tasks`` finds that number, rounded up, in the column ``shards`` of both its inputs.
+    Rows that agree in ``keys``, ``also``, date, features ``x`` and target become one weighted row.
+    Its ticket depends on date and features alone, not on line numbers, targets or row order.
+    ``tasks_needed`` aggregates a key's rows into the number of tasks that they would fill.
     """
-    sizes = examples.groupBy(*keys).agg(F.ceil(tasks_needed).cast("int").alias("shards"))
-    large = materialize(sizes.where("shards > 1"))
-    if large.isEmpty():
-        return in_one_task(examples, models)
-    examples = salted_join(examples, large, keys, F.col("ticket"), "left")
-    models = models.join(large, list(keys), "left")
-    small = in_one_task(*(side.where("shards IS NULL").drop("shards") for side in (examples, models)))
-    return small.unionByName(across_tasks(*(side.where("shards > 1") for side in (examples, models))))
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks_needed: Column, *also: str):
+        self.keys = list(keys)
+        self.rows = materialize(
+            rows.groupBy(*keys, *also, "stay_date", "x", "target")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("ticket", F.xxhash64("stay_date", "x"))
+        )
+        sizes = self.rows.groupBy(*keys).agg(F.ceil(tasks_needed).cast("int").alias("shards"))
+        self.large_keys = sizes.where("shards > 1")
+
+    @cached_property
+    def all_fit_in_a_task(self) -> bool:
+        return self.large_keys.isEmpty()
+
+    def fit(self, models: DataFrame, in_one_task: Fitter, across_tasks: Fitter) -> DataFrame:
+        """Fit the models of each key in one task if its rows fit there, and else across tasks.
+
+        ``across_tasks`` finds the number of tasks in the column ``shards`` of both its inputs.
+        """
+        if self.all_fit_in_a_task:
+            return in_one_task(self.rows, models)
+        rows = salted_join(self.rows, self.large_keys, self.keys, F.col("ticket"), "left")
+        sides = rows, models.join(self.large_keys, self.keys, "left")
+        small = in_one_task(*(side.where("shards IS NULL").drop("shards") for side in sides))
+        return small.unionByName(across_tasks(*(side.where("shards > 1") for side in sides)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomtide.models.folds import FOLD_SIZES, rows_in_folds
 from roomtide.models.metrics import score
-from roomtide.models.tasks import apply_to_groups, ddl, matrix, with_columns
+from roomtide.models.tasks import Record, apply_to_groups, ddl, matrix
 from roomtide.models.trees.features import DATASET
 from roomtide.models.trees.forest import Forest, expected_sum, leaf_sums, shapley_values
 from roomtide.models.trees.train import MODEL
@@ -58,20 +58,20 @@ def score_held_out(
     )
 
 
-def _score(rows: pa.Table, model: pa.Table, trees: int, explain: bool) -> pa.Table:
-    forest = Forest(*(matrix(model[name]).reshape(trees, -1) for name in Forest._fields))
-    intercept = model["intercept"][0].as_py()
-    x = np.ascontiguousarray(matrix(rows["x"])[:, : len(model["features"][0])])
+def _score(rows: pa.Table, models: list[Record], trees: int, explain: bool) -> pa.Table:
+    (model,) = models
+    forest, features = Forest.from_columns(model, trees), model["features"]
+    x = np.ascontiguousarray(matrix(rows["x"])[:, : len(features)])
     distinct, which = np.unique(x.view(np.int64), axis=0, return_inverse=True)
     x = distinct.view(float)
-    rows = with_columns(rows, prediction=np.exp(intercept + leaf_sums(forest, x))[which])
-    if not explain:
-        return rows
-    return with_columns(
-        rows.append_column("features", model["features"].take(np.zeros(len(rows), int))),
-        base_value=np.full(len(rows), intercept + expected_sum(forest)),
-        contributions=shapley_values(forest, x)[which],
-    )
+    columns = {"prediction": np.exp(model["intercept"] + leaf_sums(forest, x))[which]}
+    if explain:
+        columns |= {
+            "base_value": pa.repeat(model["intercept"] + expected_sum(forest), len(rows)),
+            "features": pa.repeat(list(features), len(rows)),
+            "contributions": list(shapley_values(forest, x)[which]),
+        }
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)
 
 
 def flag_trial(datasets: DataFrame, predictions: DataFrame) -> DataFrame:

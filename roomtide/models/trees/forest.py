@@ -39,6 +39,15 @@ class Forest(NamedTuple):
     def depth(self) -> int:
         return self.feature.shape[-1].bit_length()
 
+    def as_columns(self) -> dict[str, np.ndarray]:
+        """The arrays flattened, in the types in which they are stored."""
+        stored = {"smallint": np.int16, "float": np.float32, "boolean": bool}
+        return {name: part.astype(stored[FOREST_TYPES[name]]).ravel() for name, part in self._asdict().items()}
+
+    @classmethod
+    def from_columns(cls, row: dict[str, np.ndarray], trees: int) -> Forest:
+        return cls(*(row[name].reshape(trees, -1) for name in cls._fields))
+
 
 def _row_blocks(x: np.ndarray) -> list[np.ndarray]:
     return [x[start : start + _ROW_BLOCK] for start in range(0, len(x), _ROW_BLOCK)]

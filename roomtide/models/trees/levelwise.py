@@ -76,7 +76,7 @@ def _training_rows(examples: DataFrame, models: DataFrame) -> DataFrame:
             "slice(x, 1, size(features)) AS x",
             "target",
             "weight",
-            "ticket",
+            f"pmod(ticket, {DRAW_RANGE}) AS ticket",
             "exp(intercept) AS mean",
         )
     )

@@ -12,15 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roomtide.models.folds import FOLD, FOLD_SIZES, SPLIT_ITER
 from roomtide.models.metrics import MIN_PREDICTION
-from roomtide.models.tasks import apply_to_groups, ddl, fit_by_size, matrix, on_dates, with_columns
+from roomtide.models.tasks import Examples, Record, apply_to_groups, ddl, matrix, vector
 from roomtide.models.trees.features import DATASET
-from roomtide.models.trees.forest import FOREST_TYPES, Forest
+from roomtide.models.trees.forest import FOREST_TYPES
 from roomtide.models.trees.histogram import DRAW_RANGE, TrainingSet, grow_forests
 from roomtide.models.trees.levelwise import train_levelwise
+from roomtide.operators.joins import shuffle_join
 from roomtide.settings import TreeSettings
 
 MODEL = [*FOLD, "dataset_used", "with_flags"]
@@ -43,36 +43,31 @@ def as_models(folds: DataFrame) -> DataFrame:
     )
 
 
-def train_forests(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
+def train_forests(examples: Examples, models: DataFrame, params: TreeSettings) -> DataFrame:
     """Add to each model the forest that it learns from the examples outside its ``test_dates``."""
-    return fit_by_size(
-        examples.withColumn("ticket", F.pmod("ticket", F.lit(DRAW_RANGE))),
-        models,
-        DATASET,
-        F.sum(F.size("x")) / params.max_task_cells,
-        partial(_train_in_tasks, params=params),
-        partial(train_levelwise, params=params),
+    return examples.fit(
+        models, partial(_train_in_tasks, params=params), partial(train_levelwise, params=params)
     )
 
 
 def _train_in_tasks(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
     batch = [*DATASET, "seed", "with_flags"]
-    rows = examples.join(models.select(batch).distinct().hint("merge"), DATASET)
+    rows = shuffle_join(examples, models.select(batch).distinct(), DATASET)
     schema = ", ".join([ddl(models), *(f"{n} array<{kind}>" for n, kind in FOREST_TYPES.items())])
     return apply_to_groups(partial(_train, params=params), rows, models, batch, schema, _TASKS_PER_CORE)
 
 
-def _train(examples: pa.Table, models: pa.Table, params: TreeSettings) -> pa.Table:
-    examples = examples.sort_by([(name, "ascending") for name in ("ticket", "stay_date", "target")])
-    x = matrix(examples["x"])[:, : len(models["features"][0])]
-    columns = [x, *(examples[name].to_numpy() for name in ("target", "weight", "ticket"))]
+def _train(examples: pa.Table, models: list[Record], params: TreeSettings) -> list[Record]:
+    examples = examples.sort_by([(name, "ascending") for name in ("ticket", "target")])
+    days, y, weight, ticket = (vector(examples[n]) for n in ("stay_date", "target", "weight", "ticket"))
+    x = matrix(examples["x"])[:, : len(models[0]["features"])]
 
-    def training_set(index: int) -> TrainingSet:
-        rows = ~on_dates(examples["stay_date"], models["test_dates"][index])
-        start = (models[name][index].as_py() for name in ("random_seed", "intercept"))
-        return TrainingSet(*(column[rows] for column in columns), *start)
+    def training_set(model: Record) -> TrainingSet:
+        rows = ~np.isin(days, model["test_dates"])
+        start = model["random_seed"], model["intercept"]
+        return TrainingSet(x[rows], y[rows], weight[rows], ticket[rows] % DRAW_RANGE, *start)
 
-    stacks = np.array_split(range(len(models)), min(len(models), len(models) * x.size // _STACKED_CELLS + 1))
-    forests = [f for stack in stacks for f in grow_forests([training_set(i) for i in stack], params)]
-    arrays = (np.stack(parts).reshape(len(models), -1) for parts in zip(*forests))
-    return with_columns(models, **dict(zip(Forest._fields, arrays)))
+    forests, stack = [], max(1, _STACKED_CELLS // x.size)
+    for first in range(0, len(models), stack):
+        forests += grow_forests([training_set(model) for model in models[first : first + stack]], params)
+    return [model | forest.as_columns() for model, forest in zip(models, forests)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import NIGHT, to_days
 from roomtide.functions.text import COMP_PRICE_PREFIX, column_token, prefixed
+from roomtide.operators.joins import shuffle_join
 
 # Reason labels, for a competitor with a price on no, every or some panel row.
 NO_COVERAGE = "no_valid_quote_in_window_or_mapping_gap"
@@ -17,7 +18,7 @@ PARTIAL_COVERAGE = "intermittent_quote_gaps"
 def coverage_by_row(nights: DataFrame, competitor_counts: DataFrame, listings: DataFrame) -> DataFrame:
     """For every panel row, the priced competitors against all that the hotel lists."""
     listed = listings.groupBy("hotel_id").agg(F.count("*").cast("int").alias("expected_comp_count"))
-    counted = nights.join(competitor_counts, NIGHT, "left").join(listed, "hotel_id", "left")
+    counted = shuffle_join(nights, competitor_counts, NIGHT, "left").join(listed, "hotel_id", "left")
     counts = ["comp_count_available", "expected_comp_count"]
     return (
         to_days(counted, "comp_count_available")

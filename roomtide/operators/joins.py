@@ -1,4 +1,4 @@
-"""A join for keys that may be hot."""
+"""Joins between tables that both grow with the portfolio."""
 
 from __future__ import annotations
 
@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join, which can spill and reuses the partitioning of aggregated inputs.
+
+    Left to choose, Spark would judge the sides by the size of their compressed source files, and
+    broadcast tables of arrays that are many times larger than that.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
 ) -> DataFrame:
     """Join many ``rows`` to a few ``lookup`` rows per key, with each key cut into several parts.
 
     ``spread_by`` is a whole number that varies among the rows of a key. The lookup side is repeated
-    once per part; adaptive execution splits a part further if it is still too large. The join is
-    pinned to a shuffle because Spark's size estimate does not count the repeats.
+    once per part; adaptive execution splits a part further if it is still too large.
     """
     salted = rows.withColumn("salt", F.pmod(spread_by, SALTS).cast("int"))
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
-    return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return shuffle_join(salted, repeated, [*keys, "salt"], how).drop("salt")

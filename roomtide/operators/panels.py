@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import DAY, NIGHT, to_days
+from roomtide.operators.joins import shuffle_join
 from roomtide.operators.prices import MARKET_MEASURES, with_market_measures
 from roomtide.operators.reservations import CURVE_MEASURES, PAID_MEASURES, pickup_curve
 
@@ -24,7 +25,7 @@ OWN_PRICE_LABELS = {
 
 
 def _attach(nights: DataFrame, *others: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.join(right, NIGHT, "left"), others, nights)
+    return reduce(lambda left, right: shuffle_join(left, right, NIGHT, "left"), others, nights)
 
 
 def assemble_pickup_panel(rooms: DataFrame, demand: DataFrame, own_prices: DataFrame) -> DataFrame:

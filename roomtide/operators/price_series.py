@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import NIGHT, per_lead_time
 from roomtide.functions.stats import sorted_percentile
+from roomtide.operators.joins import shuffle_join
 from roomtide.settings import LEAD_TIMES
 
 SERIES = ["hotel_id", "series_id"]
@@ -19,7 +20,7 @@ SERIES = ["hotel_id", "series_id"]
 
 def own_series(nights: DataFrame, prices: DataFrame) -> DataFrame:
     """Every night on sale with the hotel's own night row of prices, if there is one."""
-    return nights.select(NIGHT).join(prices, NIGHT, "left").withColumn("series_id", F.col("hotel_id"))
+    return shuffle_join(nights.selectExpr(*NIGHT, "hotel_id AS series_id"), prices, NIGHT, "left")
 
 
 def competitor_series(nights: DataFrame, listings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -27,12 +28,9 @@ def competitor_series(nights: DataFrame, listings: DataFrame, prices: DataFrame)
 
     Prices are joined by competitor and night, which spreads a widely listed competitor out.
     """
-    return (
-        nights.select(NIGHT)
-        .join(listings.select("hotel_id", "competitor_id"), "hotel_id")
-        .join(prices, ["competitor_id", "stay_date"], "left")
-        .withColumnRenamed("competitor_id", "series_id")
-    )
+    listed = shuffle_join(nights.select(NIGHT), listings.drop("token"), ["hotel_id"])
+    series = shuffle_join(listed, prices, ["competitor_id", "stay_date"], "left")
+    return series.withColumnRenamed("competitor_id", "series_id")
 
 
 def fill_forward(series: DataFrame, enabled: bool = True) -> DataFrame:

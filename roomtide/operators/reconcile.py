@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import NIGHT, to_days
+from roomtide.operators.joins import shuffle_join
 
 
 def demand_gap(paid_nights: DataFrame, uncancelled_nights: DataFrame) -> DataFrame:
@@ -31,9 +32,8 @@ def demand_gap(paid_nights: DataFrame, uncancelled_nights: DataFrame) -> DataFra
 
 def price_method_gap(nights: DataFrame, by_interval: DataFrame, by_observation: DataFrame) -> DataFrame:
     """Coverage and disagreement of the two own prices, per hotel and lead time."""
-    both = nights.join(by_interval.selectExpr(*NIGHT, "price AS live"), NIGHT, "left").join(
-        by_observation.selectExpr(*NIGHT, "price AS observed"), NIGHT, "left"
-    )
+    both = shuffle_join(nights, by_interval.selectExpr(*NIGHT, "price AS live"), NIGHT, "left")
+    both = shuffle_join(both, by_observation.selectExpr(*NIGHT, "price AS observed"), NIGHT, "left")
     has_live, has_observed = F.isnotnull("live"), F.isnotnull("observed")
     gap = F.abs(F.col("live") - F.col("observed"))
     return (

@@ -15,6 +15,7 @@ from roomtide.functions.text import column_token
 from roomtide.operators import panels, prices, quality, reservations
 from roomtide.operators.hotels import route_to_hotels
 from roomtide.operators.inventory import rooms_by_night
+from roomtide.operators.joins import shuffle_join
 from roomtide.plans.base import PanelPlan
 from roomtide.settings import IntervalSettings
 from roomtide.sources.tables import Sources
@@ -80,7 +81,7 @@ class IntervalPlan(PanelPlan):
     @cached_property
     def panel_competitor_prices(self) -> DataFrame:
         """The single competitor prices behind the market measures of each panel row."""
-        nights = self.routed_prices.join(self.nights, NIGHT, "left_semi")
+        nights = shuffle_join(self.routed_prices, self.nights, NIGHT, "left_semi")
         return (
             prices.interval_price_days(nights.withColumn("token", column_token("competitor_id")))
             .where(F.col("decision_date") >= self.settings.decision_start)

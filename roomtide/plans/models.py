@@ -16,11 +16,13 @@ from roomtide.models import baseline, comparison, folds, model_input
 from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL
 from roomtide.models.glm import design, inference, ridge
 from roomtide.models.metrics import score
+from roomtide.models.tasks import Examples
 from roomtide.models.trees import apply, features, importance, train
+from roomtide.operators.joins import shuffle_join
 from roomtide.plans.base import Plan
 from roomtide.session import materialize, run_together
 from roomtide.settings import ModelSettings
-from roomtide.sources.tables import read_parquet
+from roomtide.sources.model_lines import read_model_table
 
 
 class FoldPlan(Plan):
@@ -35,7 +37,7 @@ class FoldPlan(Plan):
         cls, spark: SparkSession, folder: str, settings: ModelSettings = ModelSettings()
     ) -> FoldPlan:
         """A plan over the ``model_input`` table of a folder."""
-        return cls(read_parquet(spark, folder, "model_input"), settings)
+        return cls(read_model_table(spark, folder), settings)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -55,15 +57,14 @@ class FoldPlan(Plan):
     @cached_property
     def folds(self) -> DataFrame:
         """The folds that are large enough to use."""
-        return materialize(self.all_folds.drop("nights")).where("usable")
+        return materialize(self.all_folds.drop("nights", "test_nights")).where("usable")
 
     @cached_property
     def whole_history(self) -> DataFrame:
         """One fold per hotel that trains on every night and holds nothing out."""
-        untested = folds.calendars(self.rows, HOTEL).selectExpr(
-            "*", "0 AS seed", "0 AS fold", "CAST(array() AS array<date>) AS test_dates"
-        )
-        return materialize(folds.with_sides(untested, self.settings.outer).drop("nights"))
+        calendars = folds.calendars(self.rows, HOTEL).selectExpr("*", "0 AS seed", "0 AS fold")
+        untested = folds.with_sides(calendars, self.settings.outer, held_out="false")
+        return materialize(untested.drop("nights", "test_nights"))
 
     @cached_property
     def baseline_holdout(self) -> DataFrame:
@@ -106,14 +107,15 @@ class GlmPlan(Plan):
         return design.complete_rows(self.rows, self.fold_terms)
 
     @cached_property
-    def examples(self) -> DataFrame:
+    def examples(self) -> Examples:
         """The same with repeated rows merged."""
-        return materialize(folds.distinct_examples(self.complete_rows, [*design.DESIGN, "dba"]))
+        tasks_needed = F.count("*") / self.settings.max_task_rows
+        return Examples(self.complete_rows, design.DESIGN, tasks_needed, "dba")
 
     @cached_property
     def folds(self) -> DataFrame:
         """The folds that have enough complete rows."""
-        nights = folds.calendars(self.examples, design.DESIGN)
+        nights = folds.calendars(self.examples.rows, design.DESIGN)
         return materialize(folds.restrict(self.fold_terms, nights, design.DESIGN, self.outer))
 
     @cached_property
@@ -135,18 +137,18 @@ class GlmPlan(Plan):
     @cached_property
     def holdout(self) -> DataFrame:
         """Scores of the tuned ridge fits."""
-        tuned = self.family_folds.join(self.penalties.hint("merge"), ridge.FIT)
+        tuned = shuffle_join(self.family_folds, self.penalties, ridge.FIT)
         return ridge.holdout(self.examples, tuned, self.settings)
 
     @cached_property
     def matched_baseline(self) -> DataFrame:
         """Scores of the baseline on the regressions' own rows."""
-        return baseline.holdout(self.examples, self.folds, design.DESIGN)
+        return baseline.holdout(self.examples.rows, self.folds, design.DESIGN)
 
     @cached_property
     def unpenalised(self) -> DataFrame:
         """The maximum-likelihood fits."""
-        return inference.maximum_likelihood(self.examples, self.family_folds, self.settings)
+        return inference.maximum_likelihood(self.examples, self.family_folds)
 
     @cached_property
     def coefficients(self) -> DataFrame:
@@ -161,7 +163,7 @@ class GlmPlan(Plan):
     @cached_property
     def diagnostics(self) -> DataFrame:
         """Their goodness of fit."""
-        return inference.diagnostics(self.examples, self.unpenalised, self.penalties, self.settings)
+        return inference.diagnostics(self.examples.rows, self.unpenalised, self.penalties, self.settings)
 
 
 class TreePlan(Plan):
@@ -193,24 +195,24 @@ class TreePlan(Plan):
         return materialize(features.feature_rows(self.candidates, self.datasets))
 
     @cached_property
-    def examples(self) -> DataFrame:
+    def examples(self) -> Examples:
         """The same with repeated rows merged."""
-        return materialize(folds.distinct_examples(self.rows, features.DATASET))
+        return Examples(self.rows, features.DATASET, F.sum(F.size("x")) / self.params.max_task_cells)
 
     @cached_property
     def calendars(self) -> DataFrame:
         """The nights of every dataset."""
-        return folds.calendars(self.examples, features.DATASET)
+        return folds.calendars(self.examples.rows, features.DATASET)
 
     @cached_property
     def flag_trial(self) -> DataFrame:
         """The datasets, each with the verdict on its missing-price flags."""
         contested = self.datasets.where("plain_features > 0 AND flag_features > 0")
-        seeded = self.calendars.join(contested.hint("merge"), features.DATASET).withColumn(
-            "seed", F.lit(self.settings.seeds[0])
-        )
-        trials = folds.split(seeded, self.settings.inner, F.col("seed")).where("usable")
-        models = materialize(train.as_models(trials.withColumn("with_flags", F.explode(F.lit([False, True])))))
+        seeded = contested.withColumn("seed", F.lit(self.settings.seeds[0]))
+        calendars = shuffle_join(self.calendars, seeded, features.DATASET)
+        trials = folds.split(calendars, self.settings.inner, F.col("seed")).where("usable")
+        both_ways = trials.withColumn("with_flags", F.explode(F.lit([False, True])))
+        models = materialize(train.as_models(both_ways))
         forests = train.train_forests(self.examples, models, self.params)
         predictions = apply.score_held_out(self.rows, models, forests, self.params)
         return materialize(apply.flag_trial(self.datasets, predictions))
@@ -219,7 +221,7 @@ class TreePlan(Plan):
     def models(self) -> DataFrame:
         """One row per outer fold and dataset that has enough features and rows."""
         eligible = self.flag_trial.where(F.col("plain_features") >= self.params.min_features)
-        datasets = self.calendars.join(eligible.hint("merge"), features.DATASET)
+        datasets = shuffle_join(self.calendars, eligible, features.DATASET)
         usable = folds.restrict(self.data.folds, datasets, HOTEL, self.settings.outer)
         return materialize(train.as_models(usable.withColumnRenamed("flags_used", "with_flags")))
 

@@ -19,6 +19,10 @@ _SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feeds compress very well, so even small files and partitions are worth a task of their own.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,6 +60,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """Partitions for work that is heavy for its bytes.
+
+    Left alone, adaptive execution would merge such small partitions and leave most cores idle.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, per_core * spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -1,4 +1,4 @@
-"""Model input from CSV exports, in the shape of the ``model_input`` table.
+"""The model input: as a Parquet table, or from CSV exports brought into the shape of that table.
 
 Cells stay text here; the modelling side parses them by one set of rules wherever they come from.
 """
@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 
 from roomtide.errors import InputError
 from roomtide.functions.text import COMP_PRICE_PREFIX, MISSING_SUFFIX
+from roomtide.operators.joins import shuffle_join
 from roomtide.sources.csv_tables import read_csv
 from roomtide.sources.schemas import COMPETITOR_PRICE_COLUMNS, MODEL_INPUT_COLUMNS
+from roomtide.sources.tables import read_parquet
 
 _LINE = ["hotel_id", "stay_date", "lead_time"]
 
 
+def read_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's ``model_input`` table, spread over all cores if it is stored in too few pieces.
+
+    Parsing text cells costs far more than the bytes that they take on disk suggest.
+    """
+    lines, cores = read_parquet(spark, folder, "model_input"), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def _as_text(names: list[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
@@ -30,7 +41,7 @@ def read_long_export(spark: SparkSession, features_path: str, competitors_path:
         .groupBy(_LINE)
         .agg(F.expr("collect_list(struct(competitor_id token, comp_price_raw price)) AS comp_prices"))
     )
-    return features.join(competitors.hint("merge"), _LINE, "left").withColumn("line_id", F.xxhash64(*_LINE))
+    return shuffle_join(features, competitors, _LINE, "left").withColumn("line_id", F.xxhash64(*_LINE))
 
 
 def read_wide_export(spark: SparkSession, path: str) -> DataFrame:

@@ -140,7 +140,7 @@ def test_designs_too_large_for_one_task_get_the_same_fits(spark, odd_tables, exp
     hotels = ("many rivals", "fixed price", "borderline")
     settings = ModelSettings(hotels=hotels, seeds=(42,), glm=GlmSettings(max_task_rows=190))
     sharded = GlmPlan(FoldPlan.from_folder(spark, odd_tables, settings))
-    sizes = [row["count"] for row in sharded.examples.groupBy(design.DESIGN).count().collect()]
+    sizes = [row["count"] for row in sharded.examples.rows.groupBy(design.DESIGN).count().collect()]
     assert min(sizes) <= 190 < max(sizes)
 
     def in_scope(rows):

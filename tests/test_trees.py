@@ -192,7 +192,7 @@ def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables):
     scope = {"hotels": ("many rivals", "no price"), "inner": SplitRule(3, 10_000, 20)}
     whole = tree_plan(spark, odd_tables, trees, **scope)
     spread = tree_plan(spark, odd_tables, replace(trees, max_task_cells=5000), **scope)
-    cells = whole.examples.selectExpr("hotel_id", "dataset_used", "size(x) AS cells")
+    cells = whole.examples.rows.selectExpr("hotel_id", "dataset_used", "size(x) AS cells")
     sizes = [row[2] for row in cells.groupBy("hotel_id", "dataset_used").sum().collect()]
     assert min(sizes) <= 5000 < max(sizes)
     assert_same_rows(spread.row_contributions, whole.row_contributions, 1e-6)
