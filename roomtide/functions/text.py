@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ def parse_day(cell: Column) -> Column:
 
 def column_token(identifier: Column | str) -> Column:
     """An id reduced to lower-case letters, digits and underscores. Different ids may share one."""
-    token = F.lower(F.btrim(F.regexp_replace(identifier, "[^A-Za-z0-9]+", "_"), F.lit("_")))
+    plain = F.btrim(F.regexp_replace(identifier, "[^A-Za-z0-9]+", "_"), F.lit("_"))
+    # Only ASCII is left, and lower() would make every executor load the Unicode case tables first.
+    token = F.translate(plain, ascii_uppercase, ascii_lowercase)
     return F.coalesce(F.nullif(token, F.lit("")), F.lit("unknown"))
 
 

@@ -21,7 +21,7 @@ from roomtide.settings import TreeSettings
 SHARD_ROWS = 100_000
 # The flags must lower the mean absolute error by more than this to be used.
 _MIN_IMPROVEMENT = 1e-6
-_TASKS_PER_CORE = 3
+_TASKS_PER_CORE = 6
 
 
 def score_held_out(

@@ -12,6 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roomtide.models.folds import FOLD, FOLD_SIZES, SPLIT_ITER
 from roomtide.models.metrics import MIN_PREDICTION
@@ -26,7 +27,7 @@ from roomtide.settings import TreeSettings
 MODEL = [*FOLD, "dataset_used", "with_flags"]
 
 # Models are grown side by side up to this many feature values, beyond which the cache overflows.
-_STACKED_CELLS = 400_000
+_STACKED_CELLS = 250_000
 _TASKS_PER_CORE = 24
 
 
@@ -44,17 +45,27 @@ def as_models(folds: DataFrame) -> DataFrame:
 
 
 def train_forests(examples: Examples, models: DataFrame, params: TreeSettings) -> DataFrame:
-    """Add to each model the forest that it learns from the examples outside its ``test_dates``."""
-    return examples.fit(
-        models, partial(_train_in_tasks, params=params), partial(train_levelwise, params=params)
+    """Add to each model the forest that it learns from the examples outside its ``test_dates``.
+
+    If all of a hotel's rows are model-ready, its two datasets are the same and are trained once.
+    """
+    distinct = models.groupBy(models.drop("dataset_used").columns).agg(
+        F.min("dataset_used").alias("dataset_used"), F.collect_list("dataset_used").alias("serves")
+    )
+    forests = examples.fit(
+        distinct, partial(_train_in_tasks, params=params), partial(train_levelwise, params=params)
     )
+    return forests.withColumn("dataset_used", F.explode("serves")).drop("serves")
 
 
 def _train_in_tasks(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
-    batch = [*DATASET, "seed", "with_flags"]
-    rows = shuffle_join(examples, models.select(batch).distinct(), DATASET)
+    """The folds of one seed share a task while they are small, and get one each when they are not."""
+    side_by_side = f"greatest({_STACKED_CELLS} DIV (dataset_rows * size(features)), 1)"
+    stacked = models.withColumn("stack", F.expr(f"(fold - 1) DIV {side_by_side}"))
+    task = [*DATASET, "seed", "with_flags", "stack"]
+    rows = shuffle_join(examples, stacked.select(task).distinct(), DATASET)
     schema = ", ".join([ddl(models), *(f"{n} array<{kind}>" for n, kind in FOREST_TYPES.items())])
-    return apply_to_groups(partial(_train, params=params), rows, models, batch, schema, _TASKS_PER_CORE)
+    return apply_to_groups(partial(_train, params=params), rows, stacked, task, schema, _TASKS_PER_CORE)
 
 
 def _train(examples: pa.Table, models: list[Record], params: TreeSettings) -> list[Record]:
@@ -67,7 +78,5 @@ def _train(examples: pa.Table, models: list[Record], params: TreeSettings) -> li
         start = model["random_seed"], model["intercept"]
         return TrainingSet(x[rows], y[rows], weight[rows], ticket[rows] % DRAW_RANGE, *start)
 
-    forests, stack = [], max(1, _STACKED_CELLS // x.size)
-    for first in range(0, len(models), stack):
-        forests += grow_forests([training_set(model) for model in models[first : first + stack]], params)
+    forests = grow_forests([training_set(model) for model in models], params)
     return [model | forest.as_columns() for model, forest in zip(models, forests)]

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.errors import EmptyRunError
 from roomtide.functions.text import column_token, prefixed
 from roomtide.operators.joins import salted_join
-from roomtide.settings import EVERY_HOTEL
+from roomtide.settings import parse_hotel_list
 
 
 def is_active() -> Column:
@@ -27,35 +31,29 @@ def require_active(active: DataFrame) -> None:
         raise EmptyRunError("No hotel is active.")
 
 
-def resolve_requests(active: DataFrame, requests: DataFrame) -> DataFrame:
-    """Resolve many hotel lists (``request_no``, ``hotel_list``) into the hotels they select.
+def named_hotels(active: DataFrame, requested: Sequence[str]) -> DataFrame | None:
+    """The ids of the requested hotels that are active; None if there is no such hotel."""
+    named = active.select("hotel_id").where(F.col("hotel_id").isin(list(requested)))
+    return named if requested and not named.isEmpty() else None
+
 
-    A list that names no active hotel selects all of them and is marked ``fell_back``. Every
-    active hotel answers to its id and to the empty name, which no list can hold, so one equi-join
-    serves both the named hotels and the lists that select everything.
+def resolve_requests(active: DataFrame, hotel_lists: Sequence[str | None]) -> DataFrame:
+    """The hotels that each of several runs' hotel lists selects, with ``request_no`` from 1.
+
+    A list that names hotels but no active one selects all of them and is marked ``fell_back``.
     """
     require_active(active)
-    names = F.array_distinct(F.transform(F.split("hotel_list", ","), lambda name: _stripped(name)))
-    requests = requests.withColumn(
-        "wants_all", F.upper(_stripped(F.coalesce("hotel_list", F.lit("")))).isin(*EVERY_HOTEL)
-    )
-    named = (
-        requests.where("NOT wants_all")
-        .select("request_no", F.explode(F.array_remove(names, "")).alias("name"))
-        .join(active, F.col("name") == F.col("hotel_id"), "left_semi")
-        .withColumn("fell_back", F.lit(False))
-    )
-    unnamed = requests.join(named, "request_no", "left_anti").selectExpr(
-        "request_no", "'' AS name", "NOT wants_all AS fell_back"
-    )
-    known_as = active.selectExpr("hotel_id", "explode(array_distinct(array(hotel_id, ''))) AS name")
-    return known_as.join(named.unionByName(unnamed), "name").select(
-        "request_no", "hotel_id", "fell_back"
-    )
 
+    def resolve(number: int, text: str | None) -> DataFrame:
+        requested = parse_hotel_list(text)
+        named = named_hotels(active, requested)
+        return (active if named is None else named).select(
+            F.lit(number).alias("request_no"),
+            "hotel_id",
+            F.lit(bool(requested) and named is None).alias("fell_back"),
+        )
 
-def _stripped(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A\s+|\s+\z", "")
+    return reduce(DataFrame.unionByName, starmap(resolve, enumerate(hotel_lists, start=1)))
 
 
 def competitor_listings(active: DataFrame) -> DataFrame:

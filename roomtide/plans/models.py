@@ -301,5 +301,9 @@ class ComparisonPlan(Plan):
     @cached_property
     def configuration(self) -> DataFrame:
         """What each fold's models were given."""
-        record = comparison.glm_configuration(self.glm.fold_terms, self.glm.folds, self.glm.penalties)
-        return comparison.with_tree_configuration(record, self.trees.flag_trial) if self.trees else record
+        penalties, trial = run_together(
+            self.data.rows.sparkSession,
+            [lambda: self.glm.penalties, lambda: self.trees and self.trees.flag_trial],
+        )
+        record = comparison.glm_configuration(self.glm.fold_terms, self.glm.folds, penalties)
+        return comparison.with_tree_configuration(record, trial) if self.trees else record

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.errors import EmptyRunError
-from roomtide.operators.hotels import active_hotels, competitor_listings
+from roomtide.operators.hotels import active_hotels, competitor_listings, named_hotels
 from roomtide.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -53,9 +53,9 @@ def select_hotels(sources: Sources, requested: Sequence[str], strict: bool = Fal
     """
     if not requested:
         return sources
-    named = active_hotels(sources["hotels"]).where(F.col("hotel_id").isin(*requested))
-    if not named.isEmpty():
-        return narrow_to(sources, named.select("hotel_id"))
+    named = named_hotels(active_hotels(sources["hotels"]), requested)
+    if named is not None:
+        return narrow_to(sources, named)
     if strict:
         raise EmptyRunError(f"None of the requested hotels is active: {', '.join(requested)}")
     log.warning("None of the requested hotels is active; running for all active hotels.")

@@ -18,13 +18,13 @@ ROOMS_TARGET = "target_gross_rooms_pickup"
 BOOKINGS_TARGET = "target_gross_bookings"
 
 # Hotel lists that stand for the whole portfolio, after trimming and upper-casing.
-EVERY_HOTEL = ("", "*", "ALL")
+_EVERY_HOTEL = ("", "*", "ALL")
 
 
 def parse_hotel_list(text: str | None) -> tuple[str, ...]:
     """Turn a comma-separated hotel list into ids; no ids means every hotel."""
     text = (text or "").strip()
-    if text.upper() in EVERY_HOTEL:
+    if text.upper() in _EVERY_HOTEL:
         return ()
     return tuple(sorted(set(map(str.strip, text.split(","))) - {""}))
 
@@ -113,7 +113,7 @@ class GlmSettings:
     min_competitors: int = 3
     max_competitors: int = 5
     min_coverage: float = 0.55
-    max_task_rows: int = 100_000
+    max_task_rows: int = 20_000
 
     def __post_init__(self) -> None:
         _require(min(self.penalties, default=0) > 0, "penalties must be given and be above 0")

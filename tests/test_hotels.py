@@ -62,11 +62,10 @@ def mixed_statuses(spark, tmp_path):
     return sources_of(spark, tmp_path, hotels=[hotel(name, status=s) for name, s in statuses.items()])
 
 
-def test_requests_fall_back_to_all_hotels_only_if_they_name_no_active_one(spark, mixed_statuses):
-    lists = [" All", "a, c,a", "c", "A", ",", None]
-    requests = spark.createDataFrame(list(enumerate(lists)), "request_no int, hotel_list string")
-    resolved = resolve_requests(active_hotels(mixed_statuses["hotels"]), requests)
-    fell_back = {0: False, 2: True, 3: True, 4: True, 5: False}
+def test_requests_fall_back_to_all_hotels_only_if_they_name_no_active_one(mixed_statuses):
+    lists = ["a, c,a", " All", "c", "A", None]
+    resolved = resolve_requests(active_hotels(mixed_statuses["hotels"]), lists)
+    fell_back = {2: False, 3: True, 4: True, 5: False}
     expected = [(1, "a", False)] + [(no, name, fell) for no, fell in fell_back.items() for name in "ab"]
     assert sorted(map(tuple, resolved.collect())) == sorted(expected)
 
@@ -80,7 +79,7 @@ def test_a_strict_run_refuses_to_fall_back(mixed_statuses):
 def test_requests_fail_without_an_active_hotel(spark, tmp_path):
     sources = sources_of(spark, tmp_path, hotels=[hotel(status="trial")])
     with pytest.raises(EmptyRunError):
-        resolve_requests(active_hotels(sources["hotels"]), spark.sql("SELECT 1 request_no, '' hotel_list"))
+        resolve_requests(active_hotels(sources["hotels"]), [""])
 
 
 def test_a_hotels_panel_does_not_depend_on_the_scope(spark, odd_tables):

@@ -13,7 +13,6 @@ from roomtide.session import shared_folder
 from roomtide.sources.csv_tables import read_csv, write_csv_by_hotel
 from roomtide.sources.keyed_table import KeyedTable
 from roomtide.sources.tables import Sources
-from tests.compare import assert_same_rows
 
 # Ids made up to trip CSV quoting and folder names.
 AWKWARD_IDS = ["a", "A", " a ", "", 'b&b, "c"', "back\\slash", "x/y=z", "#1", "霧", "雲", "y" * 400]
