@@ -65,7 +65,11 @@ _OPTIONS = {
     "split-scheme": {"help": "label for the results"},
     "no-trees": {"dest": "with_trees", "action": "store_false", "help": "skip the boosted trees"},
     "resume": {"action": "store_true", "help": "reuse a finished preprocessing run"},
-    "stacked": {"action": "store_true", "help": "one file set for all hotels' model input"},
+    "shape": {
+        "choices": ["by-hotel", "stacked", "interval"],
+        "default": "by-hotel",
+        "help": "competitor prices per hotel, all hotels' model input, or the interval panel per hotel",
+    },
     "changed-since": {"type": datetime.fromisoformat, "help": "only hotels with newer reservations"},
     "extract-no": {"type": int, "required": True, "help": "number to record for this extract"},
     "table": {
@@ -136,8 +140,12 @@ def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Write wide tables with one set of columns per competitor."""
-    export = exports.export_stacked if options.stacked else exports.export_by_hotel
-    return export(_sources(spark, options), options.output, _settings(PanelSettings, options))
+    export, settings = {
+        "by-hotel": (exports.export_by_hotel, PanelSettings),
+        "stacked": (exports.export_stacked, PanelSettings),
+        "interval": (exports.export_interval_by_hotel, IntervalSettings),
+    }[options.shape]
+    return export(_sources(spark, options), options.output, _settings(settings, options))
 
 
 def _model(spark: SparkSession, options: Options) -> DataFrame:
@@ -193,7 +201,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
     "validate": (_validate, _SOURCES),
     "interval": (_interval, [*_SOURCES, "hotels", "strict-hotels", "decision-start", "price-start"]),
     "preprocess": (_preprocess, _PANEL),
-    "export": (_export, [*_PANEL, "stacked"]),
+    "export": (_export, [*_PANEL, "decision-start", "shape"]),
     "model": (
         _model,
         ["model-input", "layout", "output", "hotels", "stay-start", "stay-end", "realized-cutoff"]

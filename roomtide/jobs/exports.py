@@ -7,32 +7,58 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import DAY, NIGHT, to_days
 from roomtide.functions.text import csv_line, folder_name
-from roomtide.operators import wide_export
 from roomtide.operators.joins import shuffle_join
+from roomtide.operators.price_series import competitor_series
+from roomtide.operators.wide_export import (
+    INTERVAL_LAYOUT,
+    MODEL_LAYOUT,
+    WideLayout,
+    night_cells,
+    token_prices,
+)
 from roomtide.plans.asof import AsOfPlan
+from roomtide.plans.interval import IntervalPlan
 from roomtide.session import materialize
-from roomtide.settings import LEAD_TIMES, PanelSettings
+from roomtide.settings import LEAD_TIMES, IntervalSettings, PanelSettings
 from roomtide.sources.csv_tables import HOTEL_FOLDER, write_csv_lines
 from roomtide.sources.tables import Sources
 
-# Competitors up to which the stacked export is a CSV with a column for each of them.
+STACKED_TABLE = "model_input_wide"
+# Competitors up to which the stacked export is a CSV with columns for each of them.
 MAX_CSV_COMPETITORS = 1000
 _LINES_PER_FILE = 25_000
 
 
-def export_by_hotel(
-    sources: Sources, output: str, settings: PanelSettings = PanelSettings()
+def export_by_hotel(sources: Sources, output: str, settings: PanelSettings = PanelSettings()) -> DataFrame:
+    """Write one CSV per hotel with its kept competitors' cleaned prices, and list the price columns."""
+    prices = materialize(token_prices(AsOfPlan(sources, settings).competitors_clipped, "clipped_price"))
+    days = to_days(night_cells(prices)).select(*DAY, "cells")
+    _write_by_hotel(days, prices, MODEL_LAYOUT, output, "competitor_prices_wide")
+    return MODEL_LAYOUT.price_columns(to_days(prices, "price"))
+
+
+def export_interval_by_hotel(
+    sources: Sources, output: str, settings: IntervalSettings = IntervalSettings()
 ) -> DataFrame:
-    """Write one CSV per hotel with its own competitors' columns, and list the price columns."""
-    prices = materialize(wide_export.token_prices(AsOfPlan(sources, settings).competitors_clipped))
-    tokens = F.sort_array(F.collect_set("token"))
-    headers = prices.groupBy(folder_name("hotel_id").alias(HOTEL_FOLDER)).agg(
-        wide_export.header_text(DAY, tokens).alias("text")
-    )
-    days = to_days(wide_export.night_cells(prices).withColumn(HOTEL_FOLDER, folder_name("hotel_id")))
-    lines = days.withColumn("text", F.concat(csv_line(days.select(DAY).dtypes), wide_export.cells_text()))
-    write_csv_lines(headers, lines, f"{output}/competitor_prices_wide", HOTEL_FOLDER)
-    return wide_export.price_columns(prices)
+    """Write each hotel's interval panel with a column per quoted competitor, and list those columns."""
+    plan = IntervalPlan(sources, settings)
+    plan.compute_once("nights", "competitor_prices", "listings")
+    series = competitor_series(plan.nights, plan.quoted_listings, plan.competitor_prices)
+    prices = materialize(token_prices(series, "price"))
+    days = shuffle_join(plan.panel, night_cells(prices), NIGHT, "left")
+    tokens = prices.unionByName(plan.nights.select("hotel_id"), allowMissingColumns=True)
+    _write_by_hotel(days, tokens, INTERVAL_LAYOUT, output, "long_with_competitors")
+    exported = to_days(prices, "price").where(F.col("decision_date") >= settings.decision_start)
+    return INTERVAL_LAYOUT.price_columns(exported)
+
+
+def _write_by_hotel(days: DataFrame, tokens: DataFrame, layout: WideLayout, output: str, table: str) -> None:
+    fixed = days.drop("cells")
+    header = layout.header(fixed.columns, F.sort_array(F.collect_set("token")))
+    headers = tokens.groupBy("hotel_id").agg(header.alias("text"))
+    lines = days.withColumn("text", layout.line(csv_line(fixed.dtypes)))
+    headers, lines = (part.withColumn(HOTEL_FOLDER, folder_name("hotel_id")) for part in (headers, lines))
+    write_csv_lines(headers, lines, tokens, HOTEL_FOLDER, output, table)
 
 
 def export_stacked(
@@ -53,20 +79,19 @@ def export_stacked(
     plan = AsOfPlan(sources, settings)
     plan.compute_once("nights")
     plan.compute_once("competitors_kept", "demand", "own_clipped")
-    prices = materialize(wide_export.token_prices(plan.competitors_clipped))
+    prices = materialize(token_prices(plan.competitors_clipped, "clipped_price"))
     first_tokens = prices.select("token").distinct().take(max_csv_competitors + 1)
     line_count = plan.nights.count() * len(LEAD_TIMES)
-    path = f"{output}/model_input_wide"
     as_csv = len(first_tokens) <= max_csv_competitors
     if as_csv:
         tokens = sorted(row.token for row in first_tokens)
-        _write_stacked_csv(plan.model_input, prices, tokens, line_count // _LINES_PER_FILE + 1, path)
+        _write_stacked_csv(plan, prices, tokens, line_count // _LINES_PER_FILE + 1, output)
     else:
-        rows = shuffle_join(plan.model_input, wide_export.night_cells(prices), NIGHT, "left")
-        rows = rows.withColumn("competitor_columns", wide_export.cells_map()).drop("cells")
-        rows.write.parquet(path, mode="overwrite")
+        rows = shuffle_join(plan.model_input, night_cells(prices), NIGHT, "left")
+        rows = rows.withColumn("competitor_columns", MODEL_LAYOUT.as_map()).drop("cells")
+        rows.write.parquet(f"{output}/{STACKED_TABLE}", mode="overwrite")
     return (
-        wide_export.price_columns(prices)
+        MODEL_LAYOUT.price_columns(to_days(prices, "price"))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("hotels"),
@@ -79,18 +104,18 @@ def export_stacked(
     )
 
 
-def _write_stacked_csv(
-    model_input: DataFrame, prices: DataFrame, tokens: list[str], file_count: int, path: str
-) -> None:
-    spark = model_input.sparkSession
+def _write_stacked_csv(plan: AsOfPlan, prices: DataFrame, tokens: list[str], files: int, output: str) -> None:
+    spark, fixed = plan.sources.spark, plan.model_input
     all_tokens = F.array_remove(F.split(F.lit(",".join(tokens)), ","), "")
     numbers = spark.tvf.posexplode(all_tokens).selectExpr("col AS token", "pos + 1 AS token_no")
-    cells = wide_export.night_cells(prices.join(F.broadcast(numbers), "token"), "token_no")
-    header = wide_export.header_text(model_input.columns, all_tokens)
-    lines = shuffle_join(model_input, cells, NIGHT, "left").withColumns(
+    cells = night_cells(prices.join(F.broadcast(numbers), "token"), "token_no")
+    headers = spark.range(files).select(
+        F.col("id").alias("part"), MODEL_LAYOUT.header(fixed.columns, all_tokens).alias("text")
+    )
+    lines = shuffle_join(fixed, cells, NIGHT, "left").withColumns(
         {
-            "part": F.pmod(F.xxhash64("hotel_id"), file_count),
-            "text": F.concat(csv_line(model_input.dtypes), wide_export.spaced_cells_text(len(tokens))),
+            "part": F.pmod(F.xxhash64("hotel_id"), files),
+            "text": MODEL_LAYOUT.spaced_line(csv_line(fixed.dtypes), len(tokens)),
         }
     )
-    write_csv_lines(spark.range(file_count).toDF("part").withColumn("text", header), lines, path, "part")
+    write_csv_lines(headers, lines, plan.nights, "part", output, STACKED_TABLE)

@@ -17,7 +17,9 @@ from roomtide.functions.calendar import (
 )
 from roomtide.functions.text import LOG_COMP_PRICE_PREFIX, LOG_OWN_PRICE
 from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, rows_in_folds
+from roomtide.models.tasks import merge_repeats
 from roomtide.operators.joins import salted_join
+from roomtide.session import materialize
 from roomtide.settings import GlmSettings
 
 DESIGN = ["hotel_id", "design"]
@@ -79,10 +81,11 @@ def with_terms(folds: DataFrame, choice: DataFrame) -> DataFrame:
 
 
 def complete_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
-    """For each design, the hotel's rows in which no term is missing, with their term vector ``x``."""
+    """Per design, the hotel's merged rows in which no term is missing, with their term vector ``x``."""
     fixed = [F.lit(1.0), F.ln("own_price_selected")]
     fixed += [*lead_time_dummies().values(), *seasonal_terms().values()]
-    candidates = rows.where("dba IS NOT NULL AND own_price_selected IS NOT NULL")
+    own = ["dba", "own_price_selected"]
+    candidates = merge_repeats(rows.dropna(subset=own), HOTEL, [*own, "comp_prices"])
     return (
         salted_join(candidates, folds.select(*DESIGN, "tokens").distinct(), HOTEL, F.col("ticket"))
         .withColumn("prices", F.expr("filter(comp_prices, c -> array_contains(tokens, c.token)).price"))
@@ -92,21 +95,31 @@ def complete_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
     )
 
 
-def term_summary(complete: DataFrame, folds: DataFrame, settings: GlmSettings) -> DataFrame:
-    """Mean and sample standard deviation of every term over each fold's unweighted training rows."""
+def term_summary(rows: DataFrame, folds: DataFrame, settings: GlmSettings) -> DataFrame:
+    """Mean and sample standard deviation of every term over each fold's training rows.
 
-    def per_term(aggregate: str) -> Column:
-        values = ", ".join(f"{aggregate}(get(x, {place}))" for place in term_places(settings))
-        return F.expr(f"array({values})")
+    Deviations are summed in a second pass; a sum of squares would leave noise in a constant term.
+    """
 
-    return (
-        rows_in_folds(complete, folds.select(*FOLD, "design", "test_dates"), DESIGN)
-        .where("NOT is_test")
-        .groupBy(FOLD)
-        .agg(per_term("avg").alias("means"), per_term("stddev_samp").alias("sds"))
-        .join(folds.select(*FOLD, *FOLD_SIZES, "terms"), FOLD)
-        .select("*", F.posexplode("terms").alias("place", "term"))
-        .selectExpr(*FOLD, "term", *FOLD_SIZES, "means[place] AS train_mean", "sds[place] AS train_sd")
+    def with_totals(described: DataFrame, name: str, term: str) -> DataFrame:
+        totals = ", ".join(f"sum(weight * {term.format(place)})" for place in term_places(settings))
+        sums = (
+            rows_in_folds(rows, described.drop("terms"), DESIGN)
+            .where("NOT is_test")
+            .groupBy(FOLD)
+            .agg(F.expr(f"array({totals}) AS {name}"))
+        )
+        return materialize(described.join(sums, FOLD))
+
+    described = folds.select(*FOLD, *FOLD_SIZES, "design", "terms", "test_dates")
+    described = with_totals(described, "totals", "get(x, {0})")
+    described = with_totals(described, "deviations", "pow(get(x, {0}) - totals[{0}] / train_rows, 2)")
+    return described.select("*", F.posexplode("terms").alias("place", "term")).selectExpr(
+        *FOLD,
+        "term",
+        *FOLD_SIZES,
+        "totals[place] / train_rows AS train_mean",
+        "sqrt(deviations[place] / (train_rows - 1)) AS train_sd",
     )
 
 

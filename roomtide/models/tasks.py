@@ -77,21 +77,27 @@ def apply_to_groups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(call, result_type)
 
 
-class Examples:
-    """Training rows per key, with repeats merged and each key's size measured.
+def merge_repeats(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Merge the rows of a key that agree in date, ``features`` and target into one weighted row.
 
-    Rows that agree in ``keys``, ``also``, date, features ``x`` and target become one weighted row.
     Its ticket depends on date and features alone, not on line numbers, targets or row order.
+    """
+    return (
+        rows.groupBy(*keys, "stay_date", *features, "target")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("ticket", F.xxhash64("stay_date", *features))
+    )
+
+
+class Examples:
+    """Training rows with a feature vector ``x``, stored once, with the size of each key measured.
+
     ``tasks_needed`` aggregates a key's rows into the number of tasks that they would fill.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks_needed: Column, *also: str):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks_needed: Column):
         self.keys = list(keys)
-        self.rows = materialize(
-            rows.groupBy(*keys, *also, "stay_date", "x", "target")
-            .agg(F.sum("weight").alias("weight"))
-            .withColumn("ticket", F.xxhash64("stay_date", "x"))
-        )
+        self.rows = materialize(rows)
         sizes = self.rows.groupBy(*keys).agg(F.ceil(tasks_needed).cast("int").alias("shards"))
         self.large_keys = sizes.where("shards > 1")
 

@@ -42,7 +42,7 @@ class Forest(NamedTuple):
     def as_columns(self) -> dict[str, np.ndarray]:
         """The arrays flattened, in the types in which they are stored."""
         stored = {"smallint": np.int16, "float": np.float32, "boolean": bool}
-        return {name: part.astype(stored[FOREST_TYPES[name]]).ravel() for name, part in self._asdict().items()}
+        return {name: getattr(self, name).astype(stored[kind]).ravel() for name, kind in FOREST_TYPES.items()}
 
     @classmethod
     def from_columns(cls, row: dict[str, np.ndarray], trees: int) -> Forest:

@@ -62,7 +62,8 @@ def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings
         leaves = materialize(_leaves(placed, params))
         nodes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels, leaves)
         store(nodes.hint("rebalance"), f"nodes/tree={tree}")
-        rows = attach(placed, leaves, _NODE).withColumn("mean", F.expr("mean * exp(value)")).select(rows.columns)
+        stepped = attach(placed, leaves, _NODE).withColumn("mean", F.expr("mean * exp(value)"))
+        rows = stepped.select(rows.columns)
     forests = _as_arrays(spark.read.parquet(f"{folder}/nodes"), params)
     return models.join(forests.hint("merge"), "model_id").drop("model_id")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import NIGHT, per_lead_time, to_days
 from roomtide.functions.stats import is_price
-from roomtide.settings import MAX_LEAD_TIME
+from roomtide.settings import LEAD_TIMES, MAX_LEAD_TIME
 
 # The booking number leads because a sort tells rows apart by it soonest.
 BOOKED_NIGHT = ["reservation_id", "stay_date", "hotel_id"]
@@ -101,11 +101,9 @@ def pickup_curve(nights: DataFrame, decision_start: date, *other_measures: str)
 
     The totals start at the longest lead time; bookings made before that are not in them.
     """
-    since_first_day = f"lead_time + 1, {MAX_LEAD_TIME + 1} - lead_time"
     totals = {
-        total: F.expr(f"aggregate(slice({total}, {since_first_day}), 0L, (a, b) -> a + b)")
-        for total in _RUNNING_TOTALS
+        total: per_lead_time(" + ".join(f"if({day} >= {{lead}}, {daily}[{day}], 0)" for day in LEAD_TIMES))
+        for total, daily in _RUNNING_TOTALS.items()
     }
-    nights = nights.withColumns({total: F.col(daily) for total, daily in _RUNNING_TOTALS.items()})
-    days = to_days(nights, *UNCANCELLED_MEASURES, *other_measures)
-    return days.where(F.col("decision_date") >= decision_start).withColumns(totals)
+    days = to_days(nights.withColumns(totals), *CURVE_MEASURES, *other_measures)
+    return days.where(F.col("decision_date") >= decision_start)

@@ -56,6 +56,11 @@ class IntervalPlan(PanelPlan):
         rates = prices.valid_rates(self.sources["ota_rates"], self.settings.price_start)
         return prices.as_competitors(prices.interval_prices(rates, "avg"))
 
+    @cached_property
+    def quoted_listings(self) -> DataFrame:
+        """The listed competitors that have a price on any day."""
+        return self.listings.join(self.competitor_prices.select("competitor_id").distinct(), "competitor_id")
+
     @cached_property
     def routed_prices(self) -> DataFrame:
         """Competitor prices, once for each hotel that lists the competitor."""
@@ -91,8 +96,7 @@ class IntervalPlan(PanelPlan):
     @cached_property
     def quality_by_hotel(self) -> DataFrame:
         """One quality row per hotel that has a panel."""
-        quoted = self.competitor_prices.select("competitor_id").distinct()
-        return quality.interval_by_hotel(self.panel, self.listings.join(quoted, "competitor_id"))
+        return quality.interval_by_hotel(self.panel, self.quoted_listings)
 
     @cached_property
     def quality_portfolio(self) -> DataFrame:

@@ -16,7 +16,7 @@ from roomtide.models import baseline, comparison, folds, model_input
 from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL
 from roomtide.models.glm import design, inference, ridge
 from roomtide.models.metrics import score
-from roomtide.models.tasks import Examples
+from roomtide.models.tasks import Examples, merge_repeats
 from roomtide.models.trees import apply, features, importance, train
 from roomtide.operators.joins import shuffle_join
 from roomtide.plans.base import Plan
@@ -101,16 +101,11 @@ class GlmPlan(Plan):
         """The outer folds with their terms."""
         return materialize(design.with_terms(self.outer_folds, self.competitor_choice))
 
-    @cached_property
-    def complete_rows(self) -> DataFrame:
-        """The rows of every design."""
-        return design.complete_rows(self.rows, self.fold_terms)
-
     @cached_property
     def examples(self) -> Examples:
-        """The same with repeated rows merged."""
-        tasks_needed = F.count("*") / self.settings.max_task_rows
-        return Examples(self.complete_rows, design.DESIGN, tasks_needed, "dba")
+        """The rows of every design."""
+        complete = design.complete_rows(self.rows, self.fold_terms)
+        return Examples(complete, design.DESIGN, F.count("*") / self.settings.max_task_rows)
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -197,7 +192,8 @@ class TreePlan(Plan):
     @cached_property
     def examples(self) -> Examples:
         """The same with repeated rows merged."""
-        return Examples(self.rows, features.DATASET, F.sum(F.size("x")) / self.params.max_task_cells)
+        merged = merge_repeats(self.rows, features.DATASET, ["x"])
+        return Examples(merged, features.DATASET, F.sum(F.size("x")) / self.params.max_task_cells)
 
     @cached_property
     def calendars(self) -> DataFrame:

@@ -111,7 +111,7 @@ def model_ready_rows(spark: SparkSession, data_dir: str, output: str | None = No
     plan = _plan(spark, data_dir)
     plan.compute_once("panel")
     ready = features.model_ready(plan.model_input)
-    write_csv_by_hotel(ready, f"{output or new_work_folder(spark, 'model-ready')}/model_ready")
+    write_csv_by_hotel(ready, output or new_work_folder(spark, "model-ready"), "model_ready")
     return ready.select(
         *DAY,
         "total_rooms",
@@ -126,7 +126,7 @@ def model_ready_rows(spark: SparkSession, data_dir: str, output: str | None = No
 def model_input_first_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each hotel's first hundred model-input rows for review, and return their main columns."""
     rows = materialize(features.first_rows(_plan(spark, data_dir).model_input))
-    write_csv(rows, f"{output or new_work_folder(spark, 'first-rows')}/first_rows")
+    write_csv(rows, output or new_work_folder(spark, "first-rows"), "first_rows")
     return rows.select(
         "hotel_id",
         "row_no",

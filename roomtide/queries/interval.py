@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.lead_times import DAY, NIGHT
+from roomtide.jobs.exports import export_interval_by_hotel
 from roomtide.jobs.interval import run_interval_job
 from roomtide.operators import night_features, prices, reservations
 from roomtide.plans.interval import IntervalPlan
@@ -73,6 +74,12 @@ def interval_portfolio_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     return _plan(spark, data_dir).quality_portfolio
 
 
+def interval_wide_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each hotel's long panel as a CSV with a column per competitor, and list what those hold."""
+    output = output or new_work_folder(spark, "interval-by-hotel")
+    return export_interval_by_hotel(Sources.from_folder(spark, data_dir), output)
+
+
 def interval_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the long, wide and feature tables, and return each hotel's quality summary."""
     output = output or new_work_folder(spark, "interval")

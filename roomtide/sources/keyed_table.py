@@ -16,7 +16,8 @@ class KeyedTable:
 
     A commit writes only what changed and counts once its marker file exists, so a writer that
     stops midway leaves the table as it was. After ``compact_every`` commits the table is written
-    out whole, which bounds what a reader has to merge. There must be one writer at a time.
+    out whole, which bounds what a reader has to merge. There must be one writer at a time, and the
+    keys must include ``stay_date``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
@@ -24,24 +25,23 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.compact_every = compact_every
-
-    def _committed(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/committed")
+        self._markers = f"{path}/committed"
 
     def _live(self) -> list[str]:
-        parts = self._committed()
-        snapshots = [index for index, name in enumerate(parts) if name.endswith("snapshot")]
-        return parts[max(snapshots, default=0) :]
+        """The latest snapshot and the commits since."""
+        names = files.list_names(self.spark, self._markers)
+        snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
+        return names[max(snapshots, default=0) :]
 
     def _publish(self, rows: DataFrame, deleted: Column, number: int, kind: str) -> None:
         name = f"{number:010d}-{kind}"
         rows = rows.withColumns({"_commit": F.lit(number).cast("long"), "_deleted": deleted})
         rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
-        files.write_text(self.spark, f"{self.path}/committed/{name}", "")
+        files.write_text(self.spark, f"{self._markers}/{name}", "")
 
     def last_commit(self) -> int:
         """The number of the latest commit; -1 for a table that has none."""
-        return max((int(name.partition("-")[0]) for name in self._committed()), default=-1)
+        return max((int(name.partition("-")[0]) for name in self._live()), default=-1)
 
     def commit(self, rows: DataFrame, number: int | None = None, deleted: Column | None = None) -> bool:
         """Upsert ``rows``, which have distinct keys; those that meet ``deleted`` remove their key.
@@ -59,9 +59,11 @@ class KeyedTable:
         return True
 
     def compact(self) -> None:
-        """Write the current rows as one plain Parquet folder that later reads start from."""
+        """Write the current rows, ranged by stay date, as one Parquet folder that reads start from."""
         if len(self._live()) > 1:
-            self._publish(self.read(), F.lit(False), self.last_commit(), "snapshot")
+            order = ["stay_date", *self.keys]
+            rows = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
+            self._publish(rows, F.lit(False), self.last_commit(), "snapshot")
 
     def read(self) -> DataFrame:
         """The rows as of now; later commits do not alter the returned frame."""
@@ -74,12 +76,18 @@ class KeyedTable:
             rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
         return rows.where("NOT _deleted").drop("_age", "_commit", "_deleted")
 
+    def read_period_of(self, update: DataFrame) -> DataFrame:
+        """The rows from an update's first night to its last. Files of other nights are skipped."""
+        first, last = update.agg(F.min("stay_date"), F.max("stay_date")).first()
+        return self.read().where(F.col("stay_date").between(first, last))
+
     def changes(self, number: int) -> DataFrame:
         """The rows that one commit wrote or deleted."""
         rows = self.spark.read.parquet(f"{self.path}/{number:010d}-changes")
         return rows.drop("_commit", "_deleted")
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer need, for the storage's retention policy to remove."""
-        live = set(self._live())
-        return [f"{self.path}/{name}" for name in self._committed() if name not in live]
+        """Folders and markers that new readers do not need, for a retention policy to remove."""
+        oldest_live = min(self._live(), default="")
+        names = [name for name in files.list_names(self.spark, self._markers) if name < oldest_live]
+        return [f"{folder}/{name}" for name in names for folder in (self.path, self._markers)]

@@ -79,5 +79,5 @@ class LiveMarket(LiveTable):
         repriced = self.competitor_prices.changes(batch)
         touched = route_to_hotels(repriced, self.listings).select(NIGHT).distinct()
         watched = shuffle_join(touched, self.listings, ["hotel_id"])
-        routed = shuffle_join(watched, self.competitor_prices.read(), _COMPETITOR_NIGHT)
+        routed = shuffle_join(watched, self.competitor_prices.read_period_of(repriced), _COMPETITOR_NIGHT)
         self.table.commit(prices.market_days(prices.market_by_night(routed)), batch)

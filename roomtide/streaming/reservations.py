@@ -51,8 +51,10 @@ class LiveDemand(LiveTable):
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         commit_batch(self.versions, changed, batch)
-        touched = self.versions.changes(batch).select(NIGHT).distinct()
-        bookings = paid_bookings(self.versions.read().join(touched, NIGHT, "left_semi"))
+        written = self.versions.changes(batch)
+        touched = written.select(NIGHT).distinct()
+        current = self.versions.read_period_of(written).join(touched, NIGHT, "left_semi")
+        bookings = paid_bookings(current)
         days = to_days(touched).join(
             demand_by_day(bookings, PAID_MEASURES), [*self.keys, "lead_time"], "left"
         )

@@ -29,17 +29,15 @@ def holdout(spark):
         ("a", 1, "boosted", "full_input", 10, 2.0, 0.4),
         ("a", 1, "poisson", "complete_case", 8, 2.0, 0.1),
     ]
-    frame = spark.createDataFrame(
-        rows,
-        "hotel_id string, fold int, model string, dataset_used string, test_rows long, mae double, wape double",
-    )
+    frame = spark.createDataFrame(rows, "hotel_id fold model dataset_used test_rows mae wape".split())
     copies = (f"mae AS {name}" for name in ("rmse", "poisson_deviance", "bias"))
     return frame.selectExpr("*", "1 AS seed", "100 + fold AS split_iter", "50L AS train_rows", *copies)
 
 
 def test_a_null_score_keeps_its_weight_and_halves_round_to_even(holdout):
     by_split = comparison.portfolio_by_split(holdout.where("model = 'baseline'"))
-    assert {r.fold: (r.weighted_mae, r.weighted_wape) for r in by_split.collect()} == {1: (2.5, 0.125), 2: (2, 0)}
+    weighted = {row.fold: (row.weighted_mae, row.weighted_wape) for row in by_split.collect()}
+    assert weighted == {1: (2.5, 0.125), 2: (2, 0)}
     (row,) = comparison.portfolio(by_split).collect()
     assert (row.iters, row.hotels_count, row.total_test_rows, row.weighted_mae) == (2, 2, 22, 2.25)
     assert row.weighted_mae_sd == pytest.approx(statistics.stdev([2.5, 2]))
@@ -103,7 +101,8 @@ def test_the_hand_over_changes_nothing_and_modelling_can_resume_from_it(spark, o
         if row[brute_force.ROOMS] >= 0
     ]
     tables = brute_force.expected_tables(lines, seeds=(42,))
-    scores = tables["glm_holdout"] + [row | {"model": "baseline"} for row in tables["baseline_holdout_metrics"]]
+    scores = [row | {"model": "baseline"} for row in tables["baseline_holdout_metrics"]]
+    scores += tables["glm_holdout"]
     expected = [
         key
         | {"iters": len(rows), "test_rows": sum(row["test_rows"] for row in rows)}
@@ -116,7 +115,8 @@ def test_the_hand_over_changes_nothing_and_modelling_can_resume_from_it(spark, o
     with pytest.raises(InputError, match="preprocessing first"):
         modelling.read_preprocessed(spark, f"{output}/preprocessing")
     for folder in (odd_tables, f"{output}/sources that are gone"):
-        result = modelling.run_end_to_end(Sources.from_folder(spark, folder), output, models=settings, resume=True)
+        sources = Sources.from_folder(spark, folder)
+        result = modelling.run_end_to_end(sources, output, models=settings, resume=True)
         assert_same_rows(result.drop("dataset_used"), expected, 1e-6)
 
 

@@ -120,6 +120,17 @@ def test_each_hotels_wide_file_has_its_own_columns_in_date_order(sources, wide_c
         assert rows == sorted(rows, key=lambda row: (row["stay_date"], row["decision_date"]))
 
 
+def test_the_interval_export_has_a_line_per_panel_row_and_holds_what_it_lists(sources, odd_tables, tmp_path):
+    listed = exports.export_interval_by_hotel(sources, str(tmp_path)).collect()
+    lines = csv_rows(tmp_path)
+    assert len(lines) == len(run_sql(standalone_sql("interval_long_panel"), odd_tables))
+    assert all(None not in row and None not in row.values() for row in lines)
+    for column in listed:
+        cells = [row[column.column_name] for row in lines if row["hotel_id"] == column.hotel_id]
+        assert len(cells) == column.line_count
+        assert sum(float(cell or 0) for cell in cells) == pytest.approx(column.price_sum or 0)
+
+
 def test_the_stacked_file_is_null_in_other_hotels_columns(spark, sources, odd_tables, wide_cells, tmp_path):
     columns = exports.export_stacked(sources, str(tmp_path)).collect()
     lines = csv_rows(tmp_path)
@@ -169,7 +180,7 @@ def test_a_rerun_replaces_the_changed_hotels_and_no_others(spark, tmp_path):
     store = incremental.panel_store(spark, f"{tmp_path}/store")
     incremental.refresh_panel(sources_of(spark, tmp_path / "old", hotels=hotels, inventories=stock), store)
     bookings = [booking(pms_updated_at=before(1)), booking(hotel_id="other", pms_updated_at=None)]
-    sources = sources_of(spark, tmp_path / "new", hotels=hotels, inventories=stock[::2], reservations=bookings)
+    sources = sources_of(spark, tmp_path, hotels=hotels, inventories=stock[::2], reservations=bookings)
 
     assert incremental.rerun_changed_hotels(sources, store, datetime(2030, 1, 1)).where("rerun").isEmpty()
     assert store.last_commit() == 0

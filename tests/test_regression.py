@@ -81,7 +81,7 @@ def test_query_equals_brute_force(spark, odd_tables, expected, query):
 
 
 def test_term_summary(plan, expected):
-    summary = design.term_summary(plan.complete_rows, plan.folds, plan.settings)
+    summary = design.term_summary(plan.examples.rows, plan.folds, plan.settings)
     assert_same_rows(summary, expected["glm_design_summary"])
 
 
@@ -129,10 +129,8 @@ def test_coefficient_summary_and_top_terms(plan, expected):
 def test_matched_baseline_uses_the_regressions_rows(plan, expected):
     assert_same_rows(plan.matched_baseline, expected["matched_baseline"])
     for row in versus_matched_baseline(plan.holdout, plan.matched_baseline).collect():
-        own, matched = (
-            mean(r["mae"] for r in rows if r["hotel_id"] == row.hotel_id and r.get("model", row.model) == row.model)
-            for rows in (expected["glm_holdout"], expected["matched_baseline"])
-        )
+        matched = mean(r["mae"] for r in expected["matched_baseline"] if r["hotel_id"] == row.hotel_id)
+        own = mean(r["mae"] for r in expected["glm_holdout"] if (r["hotel_id"], r["model"]) == row[:2])
         assert row.mae_improvement == pytest.approx(matched - own, abs=1e-6)
 
 

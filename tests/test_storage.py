@@ -1,6 +1,7 @@
 """CSV tables, the keyed table and the shared folder."""
 
 import csv
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
@@ -22,10 +23,10 @@ AWKWARD_IDS += ["line\nbreak", "dos\r\nbreak", "mac\rbreak", "..", "null", '""']
 def test_csv_changes_no_id_null_or_number(spark, tmp_path):
     rows = [(name, date(2025, 7, 1), name, 0.1 + 0.2) for name in AWKWARD_IDS] + [("a", None, None, 1e-300)]
     frame = spark.createDataFrame(rows, "hotel_id string, stay_date date, label string, price double")
-    write_csv_by_hotel(frame, str(tmp_path))
-    assert set(read_csv(spark, str(tmp_path), frame.schema).collect()) == set(frame.collect())
+    write_csv_by_hotel(frame, str(tmp_path), "table")
+    assert set(read_csv(spark, f"{tmp_path}/table", frame.schema).collect()) == set(frame.collect())
     ids_by_file = []
-    for path in tmp_path.glob("hotel=*/*.csv"):
+    for path in tmp_path.glob("table/hotel=*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             ids_by_file.append(sorted({row["hotel_id"] for row in csv.DictReader(file)}))
     assert sorted(ids_by_file) == [[name] for name in sorted(AWKWARD_IDS)]
@@ -38,32 +39,37 @@ def test_a_missing_source_column_is_an_error(spark, odd_tables, tmp_path):
         Sources.from_folder(spark, str(tmp_path))["ota_rates"]
 
 
-def pairs(spark, values):
-    return spark.createDataFrame(list(values.items()), "key int, value int").coalesce(1)
+def frame_of(spark, values):
+    rows = [(key, date(2025, 7, 1), value) for key, value in values.items()]
+    return spark.createDataFrame(rows, "key int, stay_date date, value int").coalesce(1)
+
+
+def contents(rows):
+    return Counter((row.key, row.value) for row in rows.collect())
 
 
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key", "stay_date"], compact_every=2), {}
     for change in [{1: 1, 2: 2, None: 3}, {1: None, None: 4}, {}, {1: 5, 2: None, 9: None}, {2: 6}]:
-        table.commit(pairs(spark, change), deleted=F.isnull("value"))
+        table.commit(frame_of(spark, change), deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | change).items() if value is not None}
-        assert sorted(table.read().collect(), key=lambda r: r[1]) == sorted(expected.items(), key=lambda r: r[1])
-    assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
-    assert len(table.superseded()) == 6
+        assert contents(table.read()) == Counter(expected.items())
+    assert not any(path in file for path in table.superseded() for file in table.read().inputFiles())
+    assert len(table.superseded()) == 2 * (len(list(tmp_path.glob("0*"))) - 1)
 
 
 def test_a_failed_commit_leaves_the_table_as_it_was_and_a_repeated_one_is_skipped(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key", "stay_date"])
     with pytest.raises(InputError):
         table.read()
-    table.commit(pairs(spark, {1: 1}))
+    table.commit(frame_of(spark, {1: 1}))
     earlier = table.read()
     with pytest.raises(PySparkException):
-        table.commit(pairs(spark, {1: 2, 2: 0}).selectExpr("key", "int(4 / value) AS value"))
-    assert dict(table.read().collect()) == {1: 1}
-    assert table.commit(pairs(spark, {1: 2}), number=1)
-    assert not table.commit(pairs(spark, {1: 3}), number=1)
-    assert (dict(earlier.collect()), dict(table.read().collect())) == ({1: 1}, {1: 2})
+        table.commit(frame_of(spark, {1: 2, 2: 0}).withColumn("value", F.expr("int(4 / value)")))
+    assert contents(table.read()) == {(1, 1): 1}
+    assert table.commit(frame_of(spark, {1: 2}), number=1)
+    assert not table.commit(frame_of(spark, {1: 3}), number=1)
+    assert (contents(earlier), contents(table.read())) == ({(1, 1): 1}, {(1, 2): 1})
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
