@@ -19,7 +19,7 @@ from roomtide.models.glm import newton
 from roomtide.models.glm.design import DESIGN
 from roomtide.models.glm.newton import CONVERGED, RUNNING, Rows, Search
 from roomtide.models.tasks import Examples, Record, apply_to_groups, ddl, matrix, vector
-from roomtide.session import materialize
+from roomtide.session import LoopState, materialize
 
 _PROBLEM = [*DESIGN, "problem"]
 _TASKS_PER_CORE = 4
@@ -139,16 +139,17 @@ def _pass_over_shards(
 
 
 def _solve_in_shards(examples: DataFrame, problems: DataFrame, schema: str) -> DataFrame:
+    state = LoopState(examples.sparkSession, "newton")
     shards = materialize(examples.selectExpr("*", "int(pmod(ticket, shards)) AS shard"))
     running = materialize(problems.withColumn("problem", F.monotonically_increasing_id()))
-    state_schema = ", ".join([ddl(running), *(f"{name} array<double>" for name in Search._fields)])
-    settled = []
-    for _ in range(newton.MAX_STEPS):
-        state = materialize(_pass_over_shards(shards, running, _derivatives, _step, state_schema))
-        is_running = F.array_contains("status", float(RUNNING))
-        settled.append(state.where(~is_running))
-        running = state.where(is_running)
+    step_schema = ", ".join([ddl(running), *(f"{name} array<double>" for name in Search._fields)])
+    is_running, settled = F.array_contains("status", float(RUNNING)), []
+    for step in range(newton.MAX_STEPS):
+        stepped = _pass_over_shards(shards, running, _derivatives, _step, step_schema)
+        stepped = state.store(stepped, f"step-{step}")
+        settled.append(stepped.where(~is_running))
+        running = stepped.where(is_running)
         if running.isEmpty():
             break
-    finished = materialize(reduce(DataFrame.unionByName, settled, running))
+    finished = state.store(reduce(DataFrame.unionByName, settled), "finished")
     return _pass_over_shards(shards, finished, _assessment, _results, schema)

@@ -70,7 +70,8 @@ def advance(search: Search, mean_derivatives: np.ndarray, alpha: np.ndarray) ->
     hessian = hessian + alpha[:, None, None] * np.eye(terms)
 
     accepted = np.isfinite(mean_derivatives).all(axis=1) & (loss <= search.loss + 1e-12 * (1 + abs(loss)))
-    flat = accepted & (alpha <= _FLAT * np.einsum("fii->f", hessian))
+    # Any penalty that is not lost in rounding makes the optimum unique.
+    flat = accepted & (alpha <= np.finfo(float).eps * np.einsum("fii->f", hessian))
     if flat.any():
         spectrum = np.linalg.eigvalsh(hessian[flat])
         flat[flat] = spectrum[:, 0] <= _FLAT * spectrum[:, -1]

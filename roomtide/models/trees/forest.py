@@ -16,7 +16,7 @@ _LEAF_BLOCK = 128
 
 # The element type of each of a forest's arrays when it is stored as a row.
 FOREST_TYPES = {
-    "feature": "smallint",
+    "feature": "int",
     "threshold": "float",
     "missing_right": "boolean",
     "gain": "float",
@@ -41,11 +41,12 @@ class Forest(NamedTuple):
 
     def as_columns(self) -> dict[str, np.ndarray]:
         """The arrays flattened, in the types in which they are stored."""
-        stored = {"smallint": np.int16, "float": np.float32, "boolean": bool}
+        stored = {"int": np.int32, "float": np.float32, "boolean": bool}
         return {name: getattr(self, name).astype(stored[kind]).ravel() for name, kind in FOREST_TYPES.items()}
 
     @classmethod
     def from_columns(cls, row: dict[str, np.ndarray], trees: int) -> Forest:
+        """The forest stored in a row."""
         return cls(*(row[name].reshape(trees, -1) for name in cls._fields))
 
 
@@ -59,7 +60,9 @@ def _paths_followed(forest: Forest, x: np.ndarray) -> np.ndarray:
     values = np.concatenate([np.where(np.isnan(x.T), -np.inf, x.T), x.T])
     column = (forest.feature + forest.missing_right * x.shape[1]).ravel()
     threshold = forest.threshold.astype(np.float32).ravel()
-    _, first, which = np.unique(column << 32 | threshold.view(np.uint32), True, True)
+    # The trees repeat the same few hundred splits, so each distinct one is evaluated once.
+    split_code = (column << 32) | threshold.view(np.uint32)
+    _, first, which = np.unique(split_code, return_index=True, return_inverse=True)
     left = values[column[first]] <= threshold[first, None]
     turns, which = np.stack([left, ~left], axis=1).view(np.uint8), which.reshape(forest.feature.shape)
     followed = np.zeros((len(which), 1, len(x)), np.uint8)

@@ -18,7 +18,7 @@ from roomtide.models.trees.features import DATASET
 from roomtide.models.trees.forest import FOREST_TYPES
 from roomtide.models.trees.histogram import DRAW_RANGE, GRID, MIN_GAIN, tree_draws
 from roomtide.operators.joins import salted_join
-from roomtide.session import materialize, new_work_folder
+from roomtide.session import LoopState, materialize
 from roomtide.settings import TreeSettings
 
 _NODE = ["model_id", "node"]
@@ -33,7 +33,7 @@ Attach = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
     """Add its forest to each model, growing the same tree of all models at once."""
     spark = examples.sparkSession
-    folder = new_work_folder(spark, "boosting")
+    state = LoopState(spark, "boosting")
     models = materialize(models.drop("shards").withColumn("model_id", F.monotonically_increasing_id()))
     features = models.agg(F.sum(F.size("features"))).first()[0]
     if features is None:
@@ -45,15 +45,11 @@ def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings
             return rows.join(F.broadcast(lookup), keys, "left")
         return salted_join(rows, lookup, keys, F.col("ticket"), "left")
 
-    def store(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-
     rows = _binned(_training_rows(examples, models), params.max_bins, attach)
     draws = materialize(_draws(models, params))
     for tree in range(params.trees):
         # Two folders take turns, so a long run keeps two copies of its rows rather than hundreds.
-        rows = store(rows, f"rows-{tree % 2}")
+        rows = state.store(rows, f"rows-{tree % 2}")
         drawn = draws.selectExpr("model_id", f"multiplier[{tree}] multiplier", f"usable[{tree}] usable")
         placed, levels = _with_gradients(attach(rows, drawn, ["model_id"]), params), []
         for _ in range(params.max_depth):
@@ -61,10 +57,10 @@ def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings
             placed = _descend(attach(placed, levels[-1], _NODE))
         leaves = materialize(_leaves(placed, params))
         nodes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels, leaves)
-        store(nodes.hint("rebalance"), f"nodes/tree={tree}")
+        state.store(nodes.hint("rebalance"), f"nodes/tree={tree}")
         stepped = attach(placed, leaves, _NODE).withColumn("mean", F.expr("mean * exp(value)"))
         rows = stepped.select(rows.columns)
-    forests = _as_arrays(spark.read.parquet(f"{folder}/nodes"), params)
+    forests = _as_arrays(spark.read.parquet(f"{state.folder}/nodes"), params)
     return models.join(forests.hint("merge"), "model_id").drop("model_id")
 
 

@@ -47,7 +47,8 @@ def as_models(folds: DataFrame) -> DataFrame:
 def train_forests(examples: Examples, models: DataFrame, params: TreeSettings) -> DataFrame:
     """Add to each model the forest that it learns from the examples outside its ``test_dates``.
 
-    If all of a hotel's rows are model-ready, its two datasets are the same and are trained once.
+    If all of a hotel's rows are model-ready, its two datasets are the same and are trained once. A
+    model whose sums overflow is left out.
     """
     distinct = models.groupBy(models.drop("dataset_used").columns).agg(
         F.min("dataset_used").alias("dataset_used"), F.collect_list("dataset_used").alias("serves")
@@ -79,4 +80,5 @@ def _train(examples: pa.Table, models: list[Record], params: TreeSettings) -> li
         return TrainingSet(x[rows], y[rows], weight[rows], ticket[rows] % DRAW_RANGE, *start)
 
     forests = grow_forests([training_set(model) for model in models], params)
-    return [model | forest.as_columns() for model, forest in zip(models, forests)]
+    trained = (model | forest.as_columns() for model, forest in zip(models, forests))
+    return [row for row in trained if all(np.isfinite(row[part]).all() for part in ("gain", "cover"))]

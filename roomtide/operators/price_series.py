@@ -38,17 +38,13 @@ def fill_forward(series: DataFrame, enabled: bool = True) -> DataFrame:
 
     ``source_stay_date`` tells which night each price is from; ``unfilled_price`` keeps the input.
     """
-    earliest = Window.unboundedPreceding if enabled else Window.currentRow
-    so_far = Window.partitionBy(SERIES).orderBy("stay_date").rowsBetween(earliest, Window.currentRow)
-
-    def latest(template: str) -> Column:
-        values = (F.expr(f"last({template.format(lead=lead)}, true)") for lead in LEAD_TIMES)
-        return F.array(*(value.over(so_far) for value in values))
-
+    earliest = "UNBOUNDED PRECEDING" if enabled else "CURRENT ROW"
+    so_far = f"IGNORE NULLS OVER (PARTITION BY {', '.join(SERIES)} ORDER BY stay_date ROWS {earliest})"
+    price = "unfilled_price[{lead}]"
     return series.withColumnRenamed("price", "unfilled_price").withColumns(
         {
-            "price": latest("unfilled_price[{lead}]"),
-            "source_stay_date": latest("nvl2(unfilled_price[{lead}], stay_date, NULL)"),
+            "price": per_lead_time(f"last({price}) {so_far}"),
+            "source_stay_date": per_lead_time(f"last(nvl2({price}, stay_date, NULL)) {so_far}"),
         }
     )
 

@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_SESSION_OPTIONS = {
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,17 +28,36 @@ _SESSION_OPTIONS = {
     # The feeds compress very well, so even small files and partitions are worth a task of their own.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CONCURRENT_ACTIONS = 6
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions; one per core where a single machine has left them unset."""
+    if _on_one_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Set the shuffle partitions and ``defaults`` where the user has not; return the names set."""
+    defaults = defaults | {_SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended options; without ``master``, spark-submit decides where."""
-    builder = SparkSession.builder.appName("roomtide").config(map=_SESSION_OPTIONS | (options or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("roomtide").config(map=_STARTUP_OPTIONS | (options or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, _SQL_DEFAULTS)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roomtide-"))
     return context.getCheckpointDir()
@@ -60,13 +85,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class LoopState:
+    """Written tables that carry an iterative job from one step to the next.
+
+    Unlike a checkpoint, a written table also resets Spark's size estimate, which would otherwise
+    be multiplied by itself at every step.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.folder = new_work_folder(spark, label)
+
+    def store(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write a frame, in place of what this job last stored under that name, and read it back."""
+        frame.write.parquet(f"{self.folder}/{name}", mode="overwrite")
+        return frame.sparkSession.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for work that is heavy for its bytes.
 
     Left alone, adaptive execution would merge such small partitions and leave most cores idle.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, per_core * spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), per_core * spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.session import new_work_folder
+from roomtide.session import apply_defaults, new_work_folder
 from roomtide.sources.keyed_table import KeyedTable
 from roomtide.sources.schemas import schema_of
 from roomtide.sources.tables import Sources
@@ -25,19 +23,6 @@ _STATE_OPTIONS = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Apply those options that the session has not set; a stream copies them when it starts."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def commit_batch(table: KeyedTable, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
     """Commit the output of a micro-batch exactly once.
 
@@ -77,15 +62,20 @@ class LiveTable(ABC):
         reader = self.spark.readStream.schema(schema_of(self.feed))
         feed = reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, _STATE_OPTIONS):
-            return (
-                self.aggregate(feed)
-                .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .foreachBatch(self.apply)
-                .trigger(**trigger)
-                .start()
-            )
+        writer = (
+            self.aggregate(feed)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self.apply)
+            .trigger(**trigger)
+        )
+        # A stream copies the session's options when it starts, so they need not stay set.
+        applied = apply_defaults(self.spark, _STATE_OPTIONS)
+        try:
+            return writer.start()
+        finally:
+            for name in applied:
+                self.spark.conf.unset(name)
 
     def catch_up(self, landing: str, files_per_batch: int = 1000) -> DataFrame:
         """Take in the files that have landed since the last run, and return the table."""

@@ -9,11 +9,13 @@ from roomtide import cli
 from roomtide.errors import EmptyRunError, InputError
 from roomtide.jobs import modelling
 from roomtide.models import comparison
+from roomtide.plans.models import ComparisonPlan, FoldPlan
 from roomtide.queries.sql import standalone_sql
 from roomtide.settings import ModelSettings, TreeSettings
 from roomtide.sources.tables import Sources, read_parquet
 from tests import brute_force
-from tests.brute_force import grouped, mean
+from tests.brute_force import ROOMS, grouped, mean
+from tests.builders import demand_lines, write_tables
 from tests.compare import assert_same_rows, csv_rows, run_sql
 
 QUICK = ModelSettings(seeds=(42,), trees=TreeSettings(trees=5))
@@ -83,6 +85,14 @@ def test_the_comparison_is_the_roll_up_of_the_written_scores(spark, odd_tables,
         assert int(record["glm_feature_count"]) == 14 + record["glm_comp_features"].count("log_comp")
 
 
+def test_a_fit_that_overflows_loses_only_its_own_rows(spark, tmp_path):
+    absurd = [row | {ROOMS: row[ROOMS] + "e306"} for row in demand_lines("absurd", 30)]
+    tables = write_tables(tmp_path, model_input=absurd + demand_lines("inn", 30))
+    scores = ComparisonPlan(FoldPlan.from_folder(spark, tables, QUICK)).holdout
+    scored = {(row.hotel_id, row.model) for row in scores.where("model != 'baseline'").collect()}
+    assert scored == {("inn", model) for model in ("poisson", "negbin", "boosted")}
+
+
 def test_a_run_in_which_no_model_completes_fails(spark, odd_tables, tmp_path):
     lines = read_parquet(spark, odd_tables, "model_input")
     with pytest.raises(EmptyRunError, match="No model could"):
@@ -98,7 +108,7 @@ def test_the_hand_over_changes_nothing_and_modelling_can_resume_from_it(spark, o
     lines = [
         row | {"line_id": 0, "comp_prices": prices.get((row["hotel_id"], row["stay_date"], row["dba"]), [])}
         for row in run_sql(standalone_sql("model_input_features"), odd_tables)
-        if row[brute_force.ROOMS] >= 0
+        if row[ROOMS] >= 0
     ]
     tables = brute_force.expected_tables(lines, seeds=(42,))
     scores = [row | {"model": "baseline"} for row in tables["baseline_holdout_metrics"]]

@@ -135,7 +135,7 @@ def test_matched_baseline_uses_the_regressions_rows(plan, expected):
 
 
 def test_designs_too_large_for_one_task_get_the_same_fits(spark, odd_tables, expected):
-    hotels = ("many rivals", "fixed price", "borderline")
+    hotels = ("many rivals", "fixed price", "idle at 3", "borderline")
     settings = ModelSettings(hotels=hotels, seeds=(42,), glm=GlmSettings(max_task_rows=190))
     sharded = GlmPlan(FoldPlan.from_folder(spark, odd_tables, settings))
     sizes = [row["count"] for row in sharded.examples.rows.groupBy(design.DESIGN).count().collect()]
