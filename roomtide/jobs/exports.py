@@ -72,7 +72,7 @@ def export_stacked(
     A hotel's rows are null in the columns of competitors that it lacks, the missing flag included.
     Spelled out as CSV, those nulls grow with the square of the portfolio. So beyond
     ``max_csv_competitors`` the same table is written as Parquet, with the competitor columns in a
-    map that yields null for a column a hotel lacks.
+    map by token, which yields null for a competitor that a hotel lacks.
 
     Returns one row per price column, with the hotels and lines that fill it.
     """
@@ -88,7 +88,7 @@ def export_stacked(
         _write_stacked_csv(plan, prices, tokens, line_count // _LINES_PER_FILE + 1, output)
     else:
         rows = shuffle_join(plan.model_input, night_cells(prices), NIGHT, "left")
-        rows = rows.withColumn("competitor_columns", MODEL_LAYOUT.as_map()).drop("cells")
+        rows = rows.withColumn("competitors", MODEL_LAYOUT.as_map()).drop("cells")
         rows.write.parquet(f"{output}/{STACKED_TABLE}", mode="overwrite")
     return (
         MODEL_LAYOUT.price_columns(to_days(prices, "price"))

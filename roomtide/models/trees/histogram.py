@@ -100,12 +100,14 @@ class _Candidates:
         cells += (node * self.cell_count).repeat(self._cells.shape[1])
         return cells
 
-    def left_sums(self, cells: np.ndarray, pull: np.ndarray, totals: np.ndarray, out: np.ndarray) -> None:
+    def left_sums(self, cells: np.ndarray, pull: np.ndarray, out: np.ndarray) -> None:
         """Per node and candidate, sum up gradient and curvature of the rows that would go left."""
-        histogram = np.zeros((len(totals), self.cell_count), complex)
+        histogram = np.zeros((len(out), self.cell_count), complex)
         np.add.at(histogram.ravel(), cells, pull.repeat(self._cells.shape[1]))
         sums = histogram.take(self._cell_order, axis=1)
-        sums[:, self._run_ends] -= totals[:, None]
+        # Every run adds up to the node's total, so taking that off restarts the running sum. The total
+        # must come from this histogram: one handed down would multiply its rounding error by the runs.
+        sums[:, self._run_ends] -= sums[:, : self._run_ends[0] + 1].sum(axis=1, keepdims=True)
         sums.cumsum(axis=1, out=out)
 
     def on_side(self, right: np.ndarray, split: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -150,7 +152,7 @@ def _grow_trees(
     node, position = candidates.model.copy(), np.arange(models)
     totals = np.add.reduceat(pull, node.searchsorted(position))
     left = np.empty((models * leaves // 2, candidates.count), complex)
-    candidates.left_sums(candidates.root_cells, pull, totals, out=left[:models])
+    candidates.left_sums(candidates.root_cells, pull, out=left[:models])
     splits, gains = [], []
     for level in range(params.max_depth):
         width, in_order = len(totals), position.argsort().reshape(models, -1)
@@ -167,7 +169,7 @@ def _grow_trees(
         position = np.concatenate([2 * position + ~right_moves, 2 * position + right_moves])
         if level + 1 < params.max_depth:
             cells, added = candidates.cells_of(moved, origin), left[width : 2 * width]
-            candidates.left_sums(cells, pull.take(moved), moved_totals, out=added)
+            candidates.left_sums(cells, pull.take(moved), out=added)
             left[:width] -= added
     return np.hstack(splits), np.hstack(gains), totals[position.argsort()], position.take(node)
 

@@ -23,7 +23,7 @@ from roomtide.settings import TreeSettings
 
 _NODE = ["model_id", "node"]
 # What is looked up per model is a few hundred bytes a feature; up to this many it is broadcast.
-_MAX_BROADCAST_FEATURES = 100_000
+MAX_BROADCAST_FEATURES = 100_000
 # What a node that was not split, or a leaf that no row reaches, holds.
 _BLANK = {"feature": 0, "threshold": float("inf"), "missing_right": False, "gain": 0, "value": 0, "cover": 0}
 
@@ -41,7 +41,7 @@ def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings
         return models.withColumns(no_forest).drop("model_id")
 
     def attach(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-        if features <= _MAX_BROADCAST_FEATURES:
+        if features <= MAX_BROADCAST_FEATURES:
             return rows.join(F.broadcast(lookup), keys, "left")
         return salted_join(rows, lookup, keys, F.col("ticket"), "left")
 

@@ -60,12 +60,11 @@ def assemble_asof_panel(
 
 
 def assemble_interval_panel(
-    demand: DataFrame, own_prices: DataFrame, market: DataFrame, rooms: DataFrame, decision_start: date
+    demand: DataFrame, own_prices: DataFrame, market: DataFrame, rooms: DataFrame | None, decision_start: date
 ) -> DataFrame:
     """Every booked night by decision day, with running demand, unfilled prices and today's rooms."""
-    own = own_prices.selectExpr(*NIGHT, "price AS own_price")
-    days = pickup_curve(_attach(demand, own, market, rooms), decision_start, "own_price", "market")
-    inventory = ["total_rooms", "rooms_sold", "rooms_available", "occupancy"]
-    return with_market_measures(days).select(
-        *DAY, *CURVE_MEASURES, "own_price", *MARKET_MEASURES, *inventory
-    )
+    nights = _attach(demand, own_prices.selectExpr(*NIGHT, "price AS own_price"), market)
+    columns = [*DAY, *CURVE_MEASURES, "own_price", *MARKET_MEASURES]
+    if rooms is not None:
+        nights, columns = _attach(nights, rooms), columns + rooms.drop(*NIGHT).columns
+    return with_market_measures(pickup_curve(nights, decision_start, "own_price", "market")).select(columns)

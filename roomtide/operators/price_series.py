@@ -26,11 +26,14 @@ def own_series(nights: DataFrame, prices: DataFrame) -> DataFrame:
 def competitor_series(nights: DataFrame, listings: DataFrame, prices: DataFrame) -> DataFrame:
     """Every night on sale, once per listed competitor, with that competitor's prices if any.
 
-    Prices are joined by competitor and night, which spreads a widely listed competitor out.
+    Prices are joined by competitor and night, which spreads a widely listed competitor out. The
+    night is matched as a day number so that both sides come fresh from a shuffle: only then can
+    adaptive execution split the nights of a competitor that a great many hotels list.
     """
     listed = shuffle_join(nights.select(NIGHT), listings.drop("token"), ["hotel_id"])
-    series = shuffle_join(listed, prices, ["competitor_id", "stay_date"], "left")
-    return series.withColumnRenamed("competitor_id", "series_id")
+    listed, prices = (side.withColumn("day", F.unix_date("stay_date")) for side in (listed, prices))
+    series = shuffle_join(listed, prices.drop("stay_date"), ["competitor_id", "day"], "left")
+    return series.drop("day").withColumnRenamed("competitor_id", "series_id")
 
 
 def fill_forward(series: DataFrame, enabled: bool = True) -> DataFrame:

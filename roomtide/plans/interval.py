@@ -22,10 +22,16 @@ from roomtide.sources.tables import Sources
 
 
 class IntervalPlan(PanelPlan):
-    """Every table of the interval panel, from the sources to the quality reports."""
+    """Every table of the interval panel, from the sources to the quality reports.
 
-    def __init__(self, sources: Sources, settings: IntervalSettings = IntervalSettings()):
+    Without ``with_rooms``, the panel has no inventory columns and that table is not needed.
+    """
+
+    def __init__(
+        self, sources: Sources, settings: IntervalSettings = IntervalSettings(), with_rooms: bool = True
+    ):
         super().__init__(sources, settings)
+        self.with_rooms = with_rooms
 
     @cached_property
     def bookings(self) -> DataFrame:
@@ -71,16 +77,12 @@ class IntervalPlan(PanelPlan):
         """Night rows of the competitor prices that each hotel faces."""
         return prices.market_by_night(self.routed_prices)
 
-    @cached_property
-    def rooms(self) -> DataFrame:
-        """Today's rooms and occupancy per night."""
-        return rooms_by_night(self.sources["inventories"])
-
     @cached_property
     def panel(self) -> DataFrame:
         """The long panel."""
+        rooms = rooms_by_night(self.sources["inventories"]) if self.with_rooms else None
         return panels.assemble_interval_panel(
-            self.nights, self.own_prices, self.market, self.rooms, self.settings.decision_start
+            self.nights, self.own_prices, self.market, rooms, self.settings.decision_start
         )
 
     @cached_property

@@ -13,8 +13,8 @@ from roomtide.session import new_work_folder
 from roomtide.sources.tables import Sources
 
 
-def _plan(spark: SparkSession, data_dir: str) -> IntervalPlan:
-    return IntervalPlan(Sources.from_folder(spark, data_dir))
+def _plan(spark: SparkSession, data_dir: str, with_rooms: bool = True) -> IntervalPlan:
+    return IntervalPlan(Sources.from_folder(spark, data_dir), with_rooms=with_rooms)
 
 
 def demand_uncancelled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,12 @@ def interval_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, spread and trend of prices and demand over each booked night's last week."""
-    return night_features.window_features(_plan(spark, data_dir).panel)
+    return night_features.window_features(_plan(spark, data_dir, with_rooms=False).panel)
 
 
 def interval_portfolio_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotels, rows and the typical share of missing prices of an interval run."""
-    return _plan(spark, data_dir).quality_portfolio
+    return _plan(spark, data_dir, with_rooms=False).quality_portfolio
 
 
 def interval_wide_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roomtide.errors import InputError
 from roomtide.functions.text import COMP_PRICE_PREFIX, MISSING_SUFFIX
 from roomtide.operators.joins import shuffle_join
+from roomtide.sources import files
 from roomtide.sources.csv_tables import read_csv
 from roomtide.sources.schemas import COMPETITOR_PRICE_COLUMNS, MODEL_INPUT_COLUMNS
 from roomtide.sources.tables import read_parquet
@@ -45,9 +46,19 @@ def read_long_export(spark: SparkSession, features_path: str, competitors_path:
 
 
 def read_wide_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV that has a ``comp_price_raw__<token>`` column per competitor, for all hotels."""
-    lines = read_csv(spark, path)
-    names = {name for name in lines.columns if name.startswith(COMP_PRICE_PREFIX)}
+    """Read all hotels' model input with its competitors beside it: in CSV columns or a Parquet map."""
+    if any(name.endswith(".parquet") for name in files.list_names(spark, path)):
+        lines = spark.read.parquet(path)
+        cells = "transform(map_entries(competitors), c -> struct(c.key token, c.value.comp_price_raw price))"
+    else:
+        lines = read_csv(spark, path)
+        cells = _price_cells(lines.columns)
+    return lines.selectExpr("*", f"{cells} AS comp_prices", "monotonically_increasing_id() AS line_id")
+
+
+def _price_cells(columns: list[str]) -> str:
+    """SQL for the filled ones among a line's ``comp_price_raw__<token>`` cells."""
+    names = {name for name in columns if name.startswith(COMP_PRICE_PREFIX)}
     prices = sorted(name for name in names if not _is_flag(name, names))
     if unsafe := [name for name in prices if not re.fullmatch(r"\w+", name, re.ASCII)]:
         raise InputError(f"These competitor columns are not named by a token: {', '.join(unsafe)}")
@@ -55,9 +66,7 @@ def read_wide_export(spark: SparkSession, path: str) -> DataFrame:
         f"nvl2({name}, struct('{name.removeprefix(COMP_PRICE_PREFIX)}' token, {name} price), NULL)"
         for name in prices
     )
-    return lines.selectExpr(
-        "*", f"array_compact(array({cells})) AS comp_prices", "monotonically_increasing_id() AS line_id"
-    )
+    return f"array_compact(array({cells}))"
 
 
 def _is_flag(name: str, names: set[str]) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.functions.lead_times import DAY, NIGHT
 from roomtide.operators import prices
 from roomtide.operators.hotels import active_hotels, competitor_listings, route_to_hotels
-from roomtide.operators.joins import shuffle_join
+from roomtide.operators.price_series import competitor_series
 from roomtide.session import materialize
 from roomtide.settings import IntervalSettings, PanelSettings
 from roomtide.sources.keyed_table import KeyedTable
@@ -78,6 +78,5 @@ class LiveMarket(LiveTable):
         commit_batch(self.competitor_prices, changed, batch)
         repriced = self.competitor_prices.changes(batch)
         touched = route_to_hotels(repriced, self.listings).select(NIGHT).distinct()
-        watched = shuffle_join(touched, self.listings, ["hotel_id"])
-        routed = shuffle_join(watched, self.competitor_prices.read_period_of(repriced), _COMPETITOR_NIGHT)
+        routed = competitor_series(touched, self.listings, self.competitor_prices.read_period_of(repriced))
         self.table.commit(prices.market_days(prices.market_by_night(routed)), batch)

@@ -12,6 +12,7 @@ from roomtide.jobs import exports, incremental
 from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import run_preprocessing
 from roomtide.jobs.validation import run_validation
+from roomtide.plans.models import FoldPlan
 from roomtide.queries import asof
 from roomtide.queries.sql import standalone_sql
 from roomtide.settings import PanelSettings
@@ -157,8 +158,14 @@ def test_wide_lines_keep_any_hotel_id(spark, tmp_path, name):
 def test_too_many_columns_for_csv_are_stacked_as_a_map(spark, sources, wide_cells, tmp_path):
     assert exports.export_stacked(sources, str(tmp_path), max_csv_competitors=2).first()[-1] == "parquet"
     rows = rows_of(spark.read.parquet(f"{tmp_path}/model_input_wide"))
-    lines = [row | dict(row["competitor_columns"] or []) for row in rows]
-    assert filled_cells(lines) == pytest.approx(wide_cells)
+    for row in rows:
+        for token, values in row["competitors"] or []:
+            row |= {name.replace("raw", f"raw__{token}"): value for name, value in values.items()}
+    assert filled_cells(rows) == pytest.approx(wide_cells)
+    parsed = FoldPlan(read_wide_export(spark, f"{tmp_path}/model_input_wide")).parsed
+    line = ["hotel_id", "string(stay_date)", "string(dba)"]
+    quotes = parsed.selectExpr(*line, "inline(comp_prices)").collect()
+    assert quotes and all(wide_cells[q[:3], f"comp_price_raw__{q.token}"] == q.price for q in quotes)
 
 
 def test_extending_the_window_inserts_new_nights_and_revises_old_ones(spark, odd_tables):

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide.operators.joins import salted_join
+from roomtide.operators.price_series import competitor_series
 from roomtide.plans.asof import AsOfPlan
 from roomtide.queries import asof, interval
+from roomtide.session import materialize
 from roomtide.settings import PanelSettings
 from roomtide.sources.tables import Sources
 
@@ -59,3 +61,18 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("label"), F.sum("id")).collect()
     assert [sum(row[column] for row in sizes) for column in (1, 2)] == [300_000, 299_990]
     assert max(row[1] for row in sizes) < 150_000
+
+
+def test_the_night_of_a_competitor_that_everyone_lists_is_split_across_tasks(spark, explain):
+    session = spark.newSession()
+    for option in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{option}", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hotels = session.range(50_000).selectExpr("string(id) AS hotel_id")
+    nights = hotels.selectExpr("*", "DATE '2025-07-01' AS stay_date")
+    prices = session.sql("VALUES ('tower', DATE '2025-07-01', 9), ('hut', DATE '2025-07-01', 1)")
+    prices = prices.toDF("competitor_id", "stay_date", "price").groupBy("competitor_id", "stay_date").min()
+    listings = hotels.selectExpr("*", "if(hotel_id = '0', 'hut', 'tower') AS competitor_id")
+    series = competitor_series(materialize(nights), listings, prices)
+    assert len(series.collect()) == 50_000
+    assert "skew=true" in explain(series)

@@ -9,7 +9,7 @@ import pytest
 
 from roomtide.models import baseline
 from roomtide.models.metrics import score
-from roomtide.models.trees import apply, importance
+from roomtide.models.trees import apply, importance, levelwise
 from roomtide.models.trees.forest import expected_sum, leaf_sums, shapley_values
 from roomtide.models.trees.histogram import DRAW_RANGE, TrainingSet, grow_forests, tree_draws
 from roomtide.plans.models import FoldPlan, TreePlan
@@ -65,6 +65,15 @@ def test_stacked_histogram_training_equals_plain_recursion(min_child_weight):
         assert data.intercept + leaf_sums(forest, data.x) == pytest.approx(link, abs=1e-5)
 
 
+def test_leaf_weights_stay_exact_in_deep_trees_over_many_features():
+    data = training_set(5)._replace(x=np.random.default_rng(5).random((300, 400)))
+    params = replace(FEW_TREES, trees=1, max_depth=6, row_share=1.0)
+    (forest,) = grow_forests([data], params)
+    leaf = leaf_sums(forest._replace(value=np.arange(64.0)[None]), data.x).astype(int)
+    curvature = data.weight * math.exp(data.intercept + params.max_delta_step)
+    assert forest.cover[0] == pytest.approx(np.bincount(leaf, curvature, minlength=64), rel=1e-9, abs=1e-9)
+
+
 def test_each_tree_draws_its_share_of_rows_and_features():
     multiplier, usable = tree_draws(4201, 20, TreeSettings())
     ticket = training_set(1, rows=2000).ticket
@@ -187,8 +196,12 @@ def test_neither_row_order_nor_a_folds_test_targets_reach_its_predictions(spark,
     assert {row.line_id: row.prediction for row in second.where("fold = 1").collect()} == before
 
 
-def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables):
-    trees = TreeSettings(trees=3, max_depth=3, learning_rate=0.3)
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables, monkeypatch, may_broadcast):
+    trees = TreeSettings(trees=3, learning_rate=0.3)
+    if not may_broadcast:
+        monkeypatch.setattr(levelwise, "MAX_BROADCAST_FEATURES", 0)
+        trees = replace(trees, trees=2, max_depth=2)
     scope = {"hotels": ("many rivals", "no price"), "inner": SplitRule(3, 10_000, 20)}
     whole = tree_plan(spark, odd_tables, trees, **scope)
     spread = tree_plan(spark, odd_tables, replace(trees, max_task_cells=5000), **scope)
