@@ -10,22 +10,17 @@ from pyspark.sql import functions as F
 from roomtide.operators.profiling import ACCEPTED, verdict_counts, with_verdict
 from roomtide.session import run_together
 from roomtide.sources.schemas import FEEDS
-from roomtide.sources.tables import Sources, table_path
+from roomtide.sources.tables import Sources, write_parquet
 
 
 def run_validation(sources: Sources, output: str) -> DataFrame:
-    """Write each feed's ``accepted`` rows and ``quarantine`` the rest; count the rows by verdict."""
-    writes, verdicts = [], []
-    for table in FEEDS:
-        checked = with_verdict(sources[table], table)
-        parts = {
-            "accepted": checked.where(F.col("verdict") == ACCEPTED).drop("verdict"),
-            "quarantine": checked.where(F.col("verdict") != ACCEPTED),
-        }
-        writes += [
-            partial(rows.write.parquet, table_path(f"{output}/{part}", table), mode="overwrite")
-            for part, rows in parts.items()
-        ]
-        verdicts.append(checked.select(F.lit(table).alias("source_table"), "verdict", "hotel_id"))
-    run_together(sources.spark, writes)
-    return verdict_counts(reduce(DataFrame.unionByName, verdicts))
+    """Write each feed's ``accepted`` rows, ``quarantine`` the rest, and count what was written."""
+    checked = {table: with_verdict(sources[table], table) for table in FEEDS}
+    sides = {"accepted": F.col("verdict") == ACCEPTED, "quarantine": F.col("verdict") != ACCEPTED}
+
+    def write(table: str, side: str) -> DataFrame:
+        written = write_parquet(checked[table].where(sides[side]), f"{output}/{side}", table)
+        return written.select(F.lit(table).alias("source_table"), "verdict", "hotel_id")
+
+    parts = run_together(sources.spark, [partial(write, table, side) for side in sides for table in FEEDS])
+    return verdict_counts(reduce(DataFrame.unionByName, parts))

@@ -103,6 +103,7 @@ class Examples:
 
     @cached_property
     def all_fit_in_a_task(self) -> bool:
+        """Whether no key needs more than one task."""
         return self.large_keys.isEmpty()
 
     def fit(self, models: DataFrame, in_one_task: Fitter, across_tasks: Fitter) -> DataFrame:

@@ -37,6 +37,7 @@ class Forest(NamedTuple):
 
     @property
     def depth(self) -> int:
+        """The number of splits above every leaf."""
         return self.feature.shape[-1].bit_length()
 
     def as_columns(self) -> dict[str, np.ndarray]:

@@ -11,7 +11,7 @@ from roomtide.functions.text import LOG_OWN_PRICE, OWN_PRICE_MISSING, column_tok
 from roomtide.operators.panels import OWN_PRICE_LABELS
 from roomtide.settings import BOOKINGS_TARGET, MAX_LEAD_TIME, ROOMS_TARGET
 
-REVIEW_ROWS = 100
+SPOT_CHECK_ROWS = 100
 
 
 def model_features(panel: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def model_ready(features: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(features: DataFrame, rows: int = REVIEW_ROWS) -> DataFrame:
+def first_rows(features: DataFrame, rows: int = SPOT_CHECK_ROWS) -> DataFrame:
     """Each hotel's earliest rows for a person to look through, numbered by ``row_no``."""
     in_order = Window.partitionBy("hotel_id").orderBy("stay_date", "decision_date")
     return features.withColumn("row_no", F.row_number().over(in_order)).where(F.col("row_no") <= rows)

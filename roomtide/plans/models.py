@@ -1,7 +1,7 @@
 """The model comparison: folds, then baseline, regressions and trees on those same folds.
 
-Tables that several later steps read are materialized when first asked for, so that no parsing and
-no fit is ever repeated.
+Rows, folds and tuning results are read by many later steps and are materialized when first asked
+for. Final fits stay lazy; a caller that reads them several times uses ``compute_once``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.models import baseline, comparison, folds, model_input
-from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL
+from roomtide.models import baseline, comparison, model_input
+from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, calendars, restrict, split, with_sides
 from roomtide.models.glm import design, inference, ridge
 from roomtide.models.metrics import score
 from roomtide.models.tasks import Examples, merge_repeats
@@ -51,8 +51,8 @@ class FoldPlan(Plan):
     def all_folds(self) -> DataFrame:
         """Every hotel's folds under every seed, usable or not."""
         seeds = F.explode(F.lit(list(self.settings.seeds)))
-        seeded = folds.calendars(self.rows, HOTEL).withColumn("seed", seeds)
-        return folds.split(seeded, self.settings.outer, F.col("seed"))
+        seeded = calendars(self.rows, HOTEL).withColumn("seed", seeds)
+        return split(seeded, self.settings.outer, F.col("seed"))
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -62,8 +62,8 @@ class FoldPlan(Plan):
     @cached_property
     def whole_history(self) -> DataFrame:
         """One fold per hotel that trains on every night and holds nothing out."""
-        calendars = folds.calendars(self.rows, HOTEL).selectExpr("*", "0 AS seed", "0 AS fold")
-        untested = folds.with_sides(calendars, self.settings.outer, held_out="false")
+        hotels = calendars(self.rows, HOTEL).selectExpr("*", "0 AS seed", "0 AS fold")
+        untested = with_sides(hotels, self.settings.outer, held_out="false")
         return materialize(untested.drop("nights", "test_nights"))
 
     @cached_property
@@ -110,8 +110,8 @@ class GlmPlan(Plan):
     @cached_property
     def folds(self) -> DataFrame:
         """The folds that have enough complete rows."""
-        nights = folds.calendars(self.examples.rows, design.DESIGN)
-        return materialize(folds.restrict(self.fold_terms, nights, design.DESIGN, self.outer))
+        nights = calendars(self.examples.rows, design.DESIGN)
+        return materialize(restrict(self.fold_terms, nights, design.DESIGN, self.outer))
 
     @cached_property
     def family_folds(self) -> DataFrame:
@@ -196,17 +196,17 @@ class TreePlan(Plan):
         return Examples(merged, features.DATASET, F.sum(F.size("x")) / self.params.max_task_cells)
 
     @cached_property
-    def calendars(self) -> DataFrame:
+    def dataset_nights(self) -> DataFrame:
         """The nights of every dataset."""
-        return folds.calendars(self.examples.rows, features.DATASET)
+        return calendars(self.examples.rows, features.DATASET)
 
     @cached_property
     def flag_trial(self) -> DataFrame:
         """The datasets, each with the verdict on its missing-price flags."""
         contested = self.datasets.where("plain_features > 0 AND flag_features > 0")
         seeded = contested.withColumn("seed", F.lit(self.settings.seeds[0]))
-        calendars = shuffle_join(self.calendars, seeded, features.DATASET)
-        trials = folds.split(calendars, self.settings.inner, F.col("seed")).where("usable")
+        nights = shuffle_join(self.dataset_nights, seeded, features.DATASET)
+        trials = split(nights, self.settings.inner, F.col("seed")).where("usable")
         both_ways = trials.withColumn("with_flags", F.explode(F.lit([False, True])))
         models = materialize(train.as_models(both_ways))
         forests = train.train_forests(self.examples, models, self.params)
@@ -217,8 +217,8 @@ class TreePlan(Plan):
     def models(self) -> DataFrame:
         """One row per outer fold and dataset that has enough features and rows."""
         eligible = self.flag_trial.where(F.col("plain_features") >= self.params.min_features)
-        datasets = shuffle_join(self.calendars, eligible, features.DATASET)
-        usable = folds.restrict(self.data.folds, datasets, HOTEL, self.settings.outer)
+        datasets = shuffle_join(self.dataset_nights, eligible, features.DATASET)
+        usable = restrict(self.data.folds, datasets, HOTEL, self.settings.outer)
         return materialize(train.as_models(usable.withColumnRenamed("flags_used", "with_flags")))
 
     @cached_property

@@ -124,7 +124,7 @@ def model_ready_rows(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def model_input_first_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each hotel's first hundred model-input rows for review, and return their main columns."""
+    """Write each hotel's first hundred model-input rows for spot checks, and return their main columns."""
     rows = materialize(features.first_rows(_plan(spark, data_dir).model_input))
     write_csv(rows, output or new_work_folder(spark, "first-rows"), "first_rows")
     return rows.select(

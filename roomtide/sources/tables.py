@@ -11,7 +11,7 @@ from roomtide.errors import InputError
 from roomtide.sources.schemas import COLUMNS
 
 
-def table_path(folder: str, table: str) -> str:
+def _table_path(folder: str, table: str) -> str:
     """Where a folder of Parquet tables keeps one of them, as a file or a folder of files."""
     return f"{folder}/{table}.parquet"
 
@@ -19,11 +19,17 @@ def table_path(folder: str, table: str) -> str:
 def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A Parquet table as it is stored."""
     try:
-        return spark.read.parquet(table_path(folder, table))
+        return spark.read.parquet(_table_path(folder, table))
     except AnalysisException as error:
         raise InputError(f"Cannot read table {table} from {folder}.") from error
 
 
+def write_parquet(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write a table into a folder, in place of an earlier one of that name, and read it back."""
+    rows.write.parquet(_table_path(folder, table), mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(_table_path(folder, table))
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
     """Fail on a missing column, which a reader given a schema would silently fill with nulls."""
     present = set(frame.columns)
