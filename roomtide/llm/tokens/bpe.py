@@ -15,10 +15,7 @@ from roomtide.llm.common.frames import ids_and_texts
 from roomtide.llm.common.texts import flatten, small_batches
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
-from roomtide.llm.tokens.words import ID, WordEncoder
-
-# The split pattern of the byte-level vocabularies: no token spans two of its matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from roomtide.llm.tokens.words import ID, SPLIT_PATTERN, WordEncoder
 
 _BATCH_BYTES = 4 << 20
 _TOKENS_PER_FEED = 512
@@ -35,7 +32,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 def _word_encoder(ranks: dict[bytes, int]) -> WordEncoder:
     encode, split = Transducer(ranks).encode, regex.compile(SPLIT_PATTERN).findall
-    return WordEncoder(lambda words: (b"".join([encode(piece.encode()) for piece in split(word)]) for word in words))
+    return WordEncoder(lambda word: b"".join([encode(piece.encode()) for piece in split(word)]))
 
 
 def encode_texts(

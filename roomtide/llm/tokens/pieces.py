@@ -3,56 +3,68 @@
 from __future__ import annotations
 
 import json
-import os
+import struct
 from collections.abc import Callable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from roomtide.llm.common.arrays import offsets_of, ranges
 from roomtide.llm.common.frames import ids_and_texts
 from roomtide.llm.common.texts import binary_column, flatten, small_batches
-from roomtide.llm.tokens.words import ID, WordEncoder
+from roomtide.llm.tokens.words import ID, SPLIT_PATTERN, WordEncoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BATCH_BYTES = 8 << 20
-_TEXTS_PER_CALL = 512
-
-
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, where a word's ids do not depend on its surroundings."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and all(token["special"] for token in definition["added_tokens"])
-    )
+_BATCH_BYTES = 4 << 20
+
+# Byte-level vocabularies write these bytes as themselves, and the others as the characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF_CHARACTER = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
+
 
+def equivalent_ranks(definition: str) -> dict[bytes, int] | None:
+    """A tokenizer's vocabulary as ranks, if merging by rank provably gives the same ids.
 
-def _column_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    That holds for plain byte-level BPE whose ids follow its merges and whose tokens all encode to themselves.
+    """
+    settings = json.loads(definition)
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+    if (
+        (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True)
+        or any([settings["normalizer"], splitter["add_prefix_space"], *map(model.get, options)])
+        or not all(token["special"] for token in settings["added_tokens"])
+    ):
+        return None
+    special = {token["content"] for token in settings["added_tokens"]}
+    ids = {token: number for token, number in model["vocab"].items() if token not in special}
+    merged = [ids["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    tokenize = Tokenizer.from_str(definition).model.tokenize
+    if len(ids) != 256 + len(merged) or merged != sorted(merged) or any(len(tokenize(t)) != 1 for t in ids):
+        return None
+    return {token.translate(_BYTE_OF_CHARACTER).encode("latin-1"): number for token, number in ids.items()}
+
+
+def _column_encoder(vocabulary: dict[bytes, int] | str) -> Callable[[pa.Array], pa.Array]:
+    """Encodes by ranks and word by word, which is ten times faster, or else by a tokenizer's definition."""
+    if isinstance(vocabulary, dict):
+        by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        return WordEncoder(lambda word: _packed(by_rank.encode_ordinary(word))).encode
+    tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return lambda column: pa.array(
+        _packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in column.to_pylist()
+    )
 
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(ids), ID).tobytes()
-            yield from binary_column(packed, offsets_of(list(map(len, ids))) * ID.itemsize).to_numpy(False)
 
-    if _encodes_words_alone(json.loads(definition)):
-        return WordEncoder(encode).encode
-    return lambda column: pa.array(encode(column.to_pylist()), pa.binary())
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -84,12 +96,12 @@ def cut_into_pieces(
     also with a null or repeated id, and no other column is read.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": equivalent_ranks(definition) or definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept with the worker's copy of the broadcast, so that later tasks find the words already met.
         if "encode" not in shared.value:
-            shared.value["encode"] = _column_encoder(shared.value["definition"])
+            shared.value["encode"] = _column_encoder(shared.value["vocabulary"])
         for batch in small_batches(batches, target_bytes=_BATCH_BYTES):
             yield _cut(batch["doc_id"], shared.value["encode"](batch["text"]), capacity, end_id)
 

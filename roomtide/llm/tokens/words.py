@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +11,9 @@ import pyarrow as pa
 
 from roomtide.llm.common.texts import Texts, binary_column, flatten
 
+# The split pattern of the byte-level vocabularies: no token spans two of its matches.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Token ids travel as one binary value of little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
@@ -33,8 +36,8 @@ class WordEncoder:
     byte-level BPE always cuts there and never looks across, so the ids are those of the whole text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_word: Callable[[str], bytes]):
+        self._encode_word = encode_word
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> pa.Array:
@@ -53,9 +56,9 @@ class WordEncoder:
     def _encode_distinct(self, words: list[bytes]) -> list[bytes]:
         known = self._known
         encoded = list(map(known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place].decode(errors="replace") for place in new])):
-            encoded[place] = ids
-        if len(known) < _REMEMBERED_WORDS:
-            known.update((words[at], encoded[at]) for at in new if len(words[at]) <= _LONGEST_REMEMBERED)
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            word = words[place]
+            encoded[place] = self._encode_word(word.decode(errors="replace"))
+            if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+                known[word] = encoded[place]
         return encoded

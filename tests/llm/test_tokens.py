@@ -1,6 +1,7 @@
 """Encoding against the tokenizer libraries, decoding as a round trip, and packing against its rules."""
 
 import hashlib
+import json
 import math
 import random
 import zlib
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from roomtide.llm import queries
 from roomtide.llm.tokens.bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from roomtide.llm.tokens.packing import assemble_sequences, pack_pieces, plan_patterns
-from roomtide.llm.tokens.pieces import cut_into_pieces
+from roomtide.llm.tokens.pieces import cut_into_pieces, equivalent_ranks
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
 from roomtide.llm.tokens.words import vocabulary_file
@@ -156,6 +157,13 @@ def test_odd_documents_are_cut_packed_and_assembled(spark, odd_documents, name):
     assert tuples(assemble_sequences(placed), "sequence_id", "ids") == in_order(expected)
 
 
+def test_only_a_vocabulary_whose_ids_follow_its_merges_is_encoded_by_rank(ranks):
+    definition = json.loads(vocabulary_file("byte_bpe_50k.json").read_text("utf-8"))
+    assert equivalent_ranks(json.dumps(definition)) == ranks
+    definition["model"]["merges"].reverse()
+    assert equivalent_ranks(json.dumps(definition)) is None
+
+
 def test_packing_query_comes_close_to_the_lower_bound(spark, small_tables):
     rows = queries.sequence_packing(spark, small_tables).collect()
     pieces = plain_pieces(read_documents(small_tables), "byte_bpe_50k.json", 1024)
