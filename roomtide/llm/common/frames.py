@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomtide.operators.joins import shuffle_join
-from roomtide.session import materialize, task_count
+from roomtide.session import apply_defaults, materialize, task_count
+
+Batches = Iterator[pa.RecordBatch]
 
 _ROW_BYTES = 64
 _BATCH_BYTES = 4 << 20
@@ -55,11 +57,20 @@ def measure_parts(docs: DataFrame, text_column: str, part_bytes: int) -> tuple[i
     return parts, total // parts
 
 
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for wide rows. Unless the user has set one, it gives the session a smaller batch limit.
+
+    At Spark's default of 64 MB, the copies of a batch outside the heap take hundreds of megabytes a task.
+    """
+    apply_defaults(frame.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+    return frame.mapInArrow(function, schema)
+
+
 def map_rows(frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Stream each partition through ``function`` as dictionaries, in Arrow batches of bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stream(batches: Batches) -> Batches:
         pieces = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         rows, size = [], 0
         for row in function(row for piece in pieces for row in piece.to_pylist()):
@@ -70,4 +81,4 @@ def map_rows(frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[dic
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return frame.mapInArrow(stream, schema)
+    return map_batches(frame, stream, schema)

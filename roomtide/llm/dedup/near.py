@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 from roomtide.llm.common import parcels
 from roomtide.llm.common.arrays import mix, offsets_of, records
 from roomtide.llm.common.components import connected_components
-from roomtide.llm.common.frames import ids_and_texts, join_summary, keep_rows, map_rows, measure_parts, row_key
+from roomtide.llm.common.frames import (
+    ids_and_texts,
+    join_summary,
+    keep_rows,
+    map_batches,
+    map_rows,
+    measure_parts,
+    row_key,
+)
 from roomtide.llm.common.texts import small_batches
 from roomtide.llm.dedup.shingles import band_pairs_needed, link_sets, min_max_buckets, shingle_sets
 from roomtide.operators.joins import shuffle_join
@@ -87,7 +95,7 @@ def _signatures(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
             yield pa.record_batch(columns)
 
     key_type = texts.schema["row_key"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"row_key {key_type}, n_shingles long, set_digest binary, buckets array<long>")
+    return map_batches(texts, sign, f"row_key {key_type}, n_shingles long, set_digest binary, buckets array<long>")
 
 
 def _neighbourhoods(distinct_sets: DataFrame, settings: NearCopySettings) -> DataFrame:
@@ -155,7 +163,7 @@ def _private_shingles(members: DataFrame, settings: NearCopySettings) -> DataFra
         owners, groups = np.unique(tallies["member"], return_inverse=True)
         return pa.table({"member": owners, "private": np.bincount(groups, tallies["private"]).astype(np.int64)})
 
-    shingles = members.select("pivot", "member", "text").mapInArrow(send, parcels.schema(_SHINGLE))
+    shingles = map_batches(members.select("pivot", "member", "text"), send, parcels.schema(_SHINGLE))
     tallies = parcels.deliver(shingles, shards, tally, parcels.schema(_TALLY))
     return parcels.deliver(tallies, shards, total, "member long, private long")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roomtide.llm.common import parcels
 from roomtide.llm.common.arrays import GOLDEN, look_up, mix, offsets_of, ranges, records, sums_between
 from roomtide.llm.common.blocks import Block, TextBlocks
-from roomtide.llm.common.frames import ids_and_texts, measure_parts
+from roomtide.llm.common.frames import ids_and_texts, map_batches, measure_parts
 from roomtide.llm.common.texts import Texts, small_batches
 from roomtide.llm.scoring.bloom import build_filter, expected_counts, probe_levels
 from roomtide.session import materialize
@@ -183,7 +183,7 @@ class LanguageModel:
         piece = F.expr(f"int(bigint(part) * {pieces} div {self.shards})")
         rows = self.table.repartitionById(pieces, piece).sortWithinPartitions("part").toLocalIterator()
         loaded = docs.sparkSession.sparkContext.broadcast(_load(rows, self.shards))
-        return texts.mapInArrow(lambda rows: scorer.score(rows, lambda keys: _probe(loaded.value, keys)), _SCORES)
+        return map_batches(texts, lambda rows: scorer.score(rows, lambda keys: _probe(loaded.value, keys)), _SCORES)
 
     def _score_by_shuffle(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
         blocks, shards = TextBlocks(texts, "doc_id", "text"), self.shards
@@ -227,7 +227,7 @@ def fit_language_model(
         raise ValueError("order must be at least 1.")
     texts = docs.select(F.col(text_column).alias("text"))
     shards, _ = measure_parts(texts, "text", shard_text_bytes // max(1, order - 1))
-    counts = texts.mapInArrow(lambda batches: _count(batches, order, shards), parcels.schema(_WORD, _GRAM))
+    counts = map_batches(texts, lambda batches: _count(batches, order, shards), parcels.schema(_WORD, _GRAM))
     table = materialize(parcels.deliver(counts, shards, _build_shard, _SHARD))
     sizes = "sum(tokens)", "sum(length(words) div 8)", "sum(length(cells) + length(words) + length(counts))"
     return LanguageModel(table, shards, order, *(size or 0 for size in table.selectExpr(*sizes).first()))

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.common.frames import ids_and_texts
+from roomtide.llm.common.frames import ids_and_texts, map_batches
 from roomtide.llm.common.texts import flatten, small_batches
 from roomtide.llm.scoring.network import Network, fit_network
 from roomtide.llm.scoring.word_vectors import FEATURES, learn_word_vectors, pool
@@ -54,10 +54,9 @@ def _examples(texts: DataFrame, sample: DataFrame, vectors: Broadcast) -> tuple[
             features = pa.array([row.tobytes() for row in pool(batch["text"], vectors.value)])
             yield batch.drop_columns("text").append_column("features", features)
 
+    labelled = texts.join(F.broadcast(sample), "doc_id").select("ticket", "label", "text")
     rows = (
-        texts.join(F.broadcast(sample), "doc_id")
-        .select("ticket", "label", "text")
-        .mapInArrow(describe, "ticket long, label int, features binary")
+        map_batches(labelled, describe, "ticket long, label int, features binary")
         .groupBy("ticket", "label")
         .agg(F.min("features").alias("features"))
         .toArrow()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.common.arrays import constants, offsets_of
+from roomtide.llm.common.frames import map_batches
 from roomtide.llm.common.texts import Texts, small_batches
 
 SLOTS = 1 << 15
@@ -70,7 +71,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def learn_word_vectors(texts: DataFrame) -> np.ndarray:
     """A unit vector for each slot, half its context in all of ``texts`` and half its own index vector."""
-    shares = texts.select("text").mapInArrow(_context_sums, "slot long, context array<int>")
+    shares = map_batches(texts.select("text"), _context_sums, "slot long, context array<int>")
     totals = shares.groupBy("slot").agg(*(F.sum(F.col("context")[place]) for place in range(DIMENSIONS)))
     slots, *columns = (column.to_numpy() for column in totals.toArrow().columns)
     contexts, indexes = np.zeros((2, SLOTS, DIMENSIONS))

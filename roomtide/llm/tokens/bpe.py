@@ -11,7 +11,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from roomtide.llm.common.frames import ids_and_texts
+from roomtide.llm.common.frames import ids_and_texts, map_batches
 from roomtide.llm.common.texts import flatten, small_batches
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
@@ -53,7 +53,7 @@ def encode_texts(
         for batch in small_batches(batches, target_bytes=_BATCH_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value["encoder"].encode(batch["text"])})
 
-    return ids_and_texts(docs, id_column, text_column).mapInArrow(encode, "doc_id long, ids binary")
+    return map_batches(ids_and_texts(docs, id_column, text_column), encode, "doc_id long, ids binary")
 
 
 def _decode(column: pa.Array, tokens: pa.Array) -> Iterator[str]:
@@ -78,4 +78,4 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in small_batches(batches, "ids"):
             yield batch.append_column("text", pa.array(_decode(batch["ids"], tokens.value), pa.string()))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
+    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, text string")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from roomtide.llm.common.arrays import offsets_of, ranges
-from roomtide.llm.common.frames import ids_and_texts
+from roomtide.llm.common.frames import ids_and_texts, map_batches
 from roomtide.llm.common.texts import binary_column, flatten, small_batches
 from roomtide.llm.tokens.words import ID, SPLIT_PATTERN, WordEncoder
 
@@ -105,4 +105,4 @@ def cut_into_pieces(
         for batch in small_batches(batches, target_bytes=_BATCH_BYTES):
             yield _cut(batch["doc_id"], shared.value["encode"](batch["text"]), capacity, end_id)
 
-    return ids_and_texts(docs, id_column, text_column).mapInArrow(cut, _PIECES)
+    return map_batches(ids_and_texts(docs, id_column, text_column), cut, _PIECES)
