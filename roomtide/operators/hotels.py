@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from roomtide.errors import EmptyRunError
 from roomtide.functions.text import column_token, prefixed
-from roomtide.operators.joins import salted_join
+from roomtide.operators.joins import salted_join, shuffle_join
+from roomtide.session import materialize
 from roomtide.settings import parse_hotel_list
 
+LISTERS_PER_PART = 20_000
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
 
 def is_active() -> Column:
     """Whether a hotel's status is 'active' in any case, with no space around it."""
@@ -60,19 +64,24 @@ def competitor_listings(active: DataFrame) -> DataFrame:
     """One row per hotel and competitor named in its JSON settings, with a column-safe token.
 
     An entry names its ``hotel_id``, or failing that its ``name``. Settings that are broken or
-    shaped differently list nobody, and entries that are not objects are skipped.
+    shaped differently list nobody, and entries that are not objects are skipped. Of a repeated
+    member, the last counts.
     """
-    # Spark's JSON reader forgives text after a document and keeps what it read before an error.
-    # A member placed behind the settings is reached only if they are well formed.
+    # Read as text, a string could pass for a number or an object, so every string gets a mark.
+    # Spark's reader also forgives text after a document; the unmarked member placed behind the
+    # settings comes second only if they are one well-formed value.
+    marked = F.regexp_replace("hotel_settings", _JSON_STRING, '"_$1')
     document = F.from_json(
-        prefixed('{"settings":', "hotel_settings", ',"well_formed":true}'),
-        "settings struct<competitors: array<variant>>, well_formed boolean",
+        prefixed("[", marked, ',{"is_end":true}]'),
+        "array<struct<_competitors: array<string>, is_end: boolean>>",
         {"allowSingleQuotes": "false"},
     )
-    ids = F.transform(
-        F.when(F.col("document.well_formed"), F.col("document.settings.competitors")),
-        lambda entry: F.coalesce(_member_as_id(entry, "hotel_id"), _member_as_id(entry, "name")),
+    entries = F.expr("if(get(document, 1).is_end, get(document, 0)._competitors, NULL)")
+    objects = F.transform(
+        F.filter(entries, lambda entry: entry.startswith("{")),
+        lambda entry: F.from_json(entry, "_hotel_id string, _name string"),
     )
+    ids = F.transform(objects, lambda entry: F.coalesce(_as_id(entry["_hotel_id"]), _as_id(entry["_name"])))
     return (
         active.select("hotel_id", document.alias("document"))
         .select("hotel_id", F.explode(F.array_distinct(F.array_compact(ids))).alias("competitor_id"))
@@ -80,20 +89,30 @@ def competitor_listings(active: DataFrame) -> DataFrame:
     )
 
 
-def _member_as_id(entry: Column, member: str) -> Column:
-    """The member's text if it is a non-empty string or a non-zero integer, else null."""
-    kind = F.schema_of_variant(F.try_variant_get(entry, f"$.{member}", "variant"))
-    text = F.try_variant_get(entry, f"$.{member}", "string")
-    # Integers beyond 64 bits are typed as decimals of 19 digits or more.
-    is_integer = kind.rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$")
-    return F.when(((kind == "STRING") & (text != "")) | (is_integer & (text != "0")), text)
+def _as_id(marked: Column) -> Column:
+    """A member's text if it is a non-empty string or a non-zero integer, else null."""
+    return F.when(marked.rlike(r"(?s)\A(_.|-?[1-9][0-9]*\z)"), F.regexp_replace(marked, r"\A_", ""))
 
 
-def route_to_hotels(competitor_nights: DataFrame, listings: DataFrame) -> DataFrame:
+def route_to_hotels(
+    competitor_nights: DataFrame, listings: DataFrame, listers_per_part: int = LISTERS_PER_PART
+) -> DataFrame:
     """Give each (``competitor_id``, ``stay_date``) row to every hotel that lists the competitor.
 
-    One competitor may be listed by a large part of the portfolio, so the join is salted by stay
-    date. That repeats the listings, which are few beside the rows that come out.
+    The join is salted by stay date. One competitor may be listed by a large part of the portfolio;
+    its listers are also cut into parts, so the rows that one key puts out stay bounded.
     """
     listers = listings.select("hotel_id", "competitor_id")
-    return salted_join(competitor_nights, listers, ["competitor_id"], F.unix_date("stay_date"))
+    parts = F.ceil(F.count("*") / listers_per_part).alias("parts")
+    widely_listed = materialize(listers.groupBy("competitor_id").agg(parts).where("parts > 1"))
+    keys = ["competitor_id"]
+    if not widely_listed.isEmpty():
+        listers, competitor_nights = (
+            shuffle_join(side, widely_listed, keys, "left").withColumn("part", F.expr(part)).drop("parts")
+            for side, part in [
+                (listers, "pmod(xxhash64(hotel_id), coalesce(parts, 1))"),
+                (competitor_nights, "explode(sequence(0, coalesce(parts, 1) - 1))"),
+            ]
+        )
+        keys = [*keys, "part"]
+    return salted_join(competitor_nights, listers, keys, F.unix_date("stay_date")).drop("part")

@@ -3,7 +3,7 @@
 import pytest
 
 from roomtide.errors import EmptyRunError
-from roomtide.operators.hotels import active_hotels, competitor_listings, resolve_requests
+from roomtide.operators.hotels import active_hotels, competitor_listings, resolve_requests, route_to_hotels
 from roomtide.plans.asof import AsOfPlan
 from roomtide.plans.scope import narrow_to, select_hotels
 from roomtide.settings import PanelSettings, parse_hotel_list
@@ -22,6 +22,11 @@ SETTINGS = {
     '{"competitors": [{"hotel_id": ["a"]}, {"hotel_id": {"name": "a"}}, {"Name": "a"}, {}]}': [],
     '{"competitors": ["a", 1, null, [{"name": "a"}], "{\\"name\\": \\"a\\"}", {"name": " b"}]}': [" b"],
     '{"floor": NaN, "floor": 1, "competitors": [{"name": "\\u9727"}]}': ["霧"],
+    '{"competitors":[{"hotel_id":"a"},{"hotel_id":"b","x":1,"x":2}]}': ["a", "b"],
+    '{"competitors": [{"name": "a", "name": "_b"}, {"name": "\\n"}]}': ["\n", "_b"],
+    '{"competitors":[{"hotel_id":"a"}]},"x":1': [],
+    '{"competitors":[{"hotel_id":"a"}]},{"is_end":true}]': [],
+    '{"competitors":[{"hotel_id":"a"}]},{}': [],
     '{"competitors": [{"name": "a"}]': [],
     '{"competitors": [{"name": "a"}]} and more': [],
     '{"competitors": [{"name": "a"}]}}': [],
@@ -43,6 +48,12 @@ def test_competitors_are_read_from_well_formed_settings_only(spark, tmp_path):
         assert sorted(r.competitor_id for r in rows if r.hotel_id == str(index)) == expected, text
 
 
+def test_a_widely_listed_competitor_is_routed_in_parts_and_reaches_every_lister(spark):
+    listings = spark.range(50).selectExpr("string(id) AS hotel_id", "if(id < 48, 'tower', 'hut') competitor_id")
+    nights = spark.sql("SELECT explode(array('tower', 'hut', 'x')) competitor_id, DATE '2025-07-01' stay_date")
+    assert_same_rows(route_to_hotels(nights, listings, 5), nights.join(listings, "competitor_id"))
+
+
 def test_ids_that_share_a_token_stay_apart(spark, tmp_path):
     tokens = {"--Le Café--": "le_caf", "le_caf": "le_caf", "霧": "unknown", "A__1": "a_1"}
     sources = sources_of(spark, tmp_path, hotels=[hotel("inn", tokens)])
