@@ -144,7 +144,7 @@ def merge_reservations(store: KeyedTable, extract: DataFrame, extract_no: int) -
     if store.last_commit() < 0:
         store.commit(incoming.withColumns({"inserted_by": F.lit(extract_no), "writes": F.lit(1)}))
         return
-    stored = store.read_period_of(extract).select(
+    stored = store.read_matching(extract.select(BOOKED_NIGHT).distinct()).select(
         *BOOKED_NIGHT, "inserted_by", "writes", version_rank().alias("rank")
     )
     same_night = F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in BOOKED_NIGHT))

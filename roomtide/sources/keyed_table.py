@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomtide.errors import InputError
+from roomtide.session import task_count
 from roomtide.sources import files
 
+_NIGHT = "stored_night"
+_NIGHT_NAME = "coalesce(string(stay_date), 'none')"
+# A night is written in one more file for each so many tasks, so that any cluster is kept busy.
+_TASKS_PER_FILE = 128
+
 
 class KeyedTable:
-    """Numbered folders of changed rows, of which a reader takes the latest row per key.
+    """Numbered commits of changed rows, stored by night, of which a reader takes the latest row per key.
 
-    A commit writes only what changed and counts once its marker file exists, so a writer that
-    stops midway leaves the table as it was. After ``compact_every`` commits the table is written
-    out whole, which bounds what a reader has to merge. There must be one writer at a time, and the
-    keys must include ``stay_date``.
+    A commit counts once its marker file exists, so a writer that stops midway leaves the table as it
+    was. Its state file lists, for every night, the commits that a reader needs. A night that has more than
+    ``compact_every`` of them is written out whole; other nights are left alone. There must be one writer
+    at a time, and the keys must include ``stay_date``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
@@ -27,21 +35,53 @@ class KeyedTable:
         self.compact_every = compact_every
         self._markers = f"{path}/committed"
 
-    def _live(self) -> list[str]:
-        """The latest snapshot and the commits since."""
+    def _state(self) -> dict:
+        """The ``schema``, and the commits of all ``nights``, as of the latest commit."""
         names = files.list_names(self.spark, self._markers)
-        snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
-        return names[max(snapshots, default=0) :]
+        if not names:
+            raise InputError(f"There is no stored table at {self.path}.")
+        return json.loads(files.read_text(self.spark, f"{self.path}/{names[-1]}/_state.json"))
+
+    def _nights_in(self, name: str) -> list[str]:
+        folders = files.list_names(self.spark, f"{self.path}/{name}")
+        return [folder.partition("=")[2] for folder in folders if folder.startswith(_NIGHT)]
+
+    def _folder(self, name: str, night: str) -> str:
+        return f"{self.path}/{name}/{_NIGHT}={night}"
+
+    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
 
-    def _publish(self, rows: DataFrame, deleted: Column, number: int, kind: str) -> None:
-        name = f"{number:010d}-{kind}"
+    def _publish(self, rows: DataFrame, deleted: Column, number: int, replaces: Sequence[str] = ()) -> None:
+        name = f"{number:010d}-{'snapshot' if replaces else 'changes'}"
         rows = rows.withColumns({"_commit": F.lit(number).cast("long"), "_deleted": deleted})
-        rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
+        tasks = task_count(self.spark)
+        file_no = F.pmod(F.xxhash64(*self.keys), tasks // _TASKS_PER_FILE + 1)
+        by_night = rows.withColumn(_NIGHT, F.expr(_NIGHT_NAME)).repartition(tasks, _NIGHT, file_no)
+        by_night.write.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy=_NIGHT)
+        earlier = self._state()["nights"] if self.last_commit() >= 0 else {}
+        nights = {night: commits for night, commits in earlier.items() if night not in replaces}
+        nights |= {night: [*nights.get(night, []), name] for night in self._nights_in(name)}
+        state = {"schema": rows.schema.jsonValue(), "nights": nights}
+        files.write_text(self.spark, f"{self.path}/{name}/_state.json", json.dumps(state))
         files.write_text(self.spark, f"{self._markers}/{name}", "")
 
+    def _read(self, nights: Iterable[str] | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        state = self._state()
+        commits = state["nights"] if nights is None else {n: state["nights"].get(n, []) for n in nights}
+        rows = self._scan(state, [self._folder(name, night) for night in commits for name in commits[night]])
+        if wanted is not None:
+            same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
+            rows = rows.alias("stored").join(wanted.alias("wanted"), same, "semi")
+        if any(len(names) > 1 for names in commits.values()):
+            latest_first = Window.partitionBy(self.keys).orderBy(F.desc("_commit"))
+            rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
+        return rows.where("NOT _deleted").drop("_age", "_commit", "_deleted")
+
     def last_commit(self) -> int:
         """The number of the latest commit; -1 for a table that has none."""
-        return max((int(name.partition("-")[0]) for name in self._live()), default=-1)
+        names = files.list_names(self.spark, self._markers)
+        return int(names[-1].partition("-")[0]) if names else -1
 
     def commit(self, rows: DataFrame, number: int | None = None, deleted: Column | None = None) -> bool:
         """Upsert ``rows``, which have distinct keys; those that meet ``deleted`` remove their key.
@@ -53,41 +93,31 @@ class KeyedTable:
         number = last + 1 if number is None else number
         if number <= last:
             return False
-        self._publish(rows, F.lit(False) if deleted is None else deleted, number, "changes")
-        if len(self._live()) > self.compact_every:
-            self.compact()
+        self._publish(rows, F.lit(False) if deleted is None else deleted, number)
+        if due := [night for night, names in self._state()["nights"].items() if len(names) > self.compact_every]:
+            self._publish(self._read(due), F.lit(False), number, replaces=due)
         return True
 
-    def compact(self) -> None:
-        """Write the current rows, ranged by stay date, as one Parquet folder that reads start from."""
-        if len(self._live()) > 1:
-            order = ["stay_date", *self.keys]
-            rows = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
-            self._publish(rows, F.lit(False), self.last_commit(), "snapshot")
-
     def read(self) -> DataFrame:
         """The rows as of now; later commits do not alter the returned frame."""
-        live = self._live()
-        if not live:
-            raise InputError(f"There is no stored table at {self.path}.")
-        rows = self.spark.read.parquet(*(f"{self.path}/{name}" for name in live))
-        if len(live) > 1:
-            latest_first = Window.partitionBy(self.keys).orderBy(F.desc("_commit"))
-            rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
-        return rows.where("NOT _deleted").drop("_age", "_commit", "_deleted")
+        return self._read()
 
-    def read_period_of(self, update: DataFrame) -> DataFrame:
-        """The rows from an update's first night to its last. Files of other nights are skipped."""
-        first, last = update.agg(F.min("stay_date"), F.max("stay_date")).first()
-        return self.read().where(F.col("stay_date").between(first, last))
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, whose columns are ``stay_date`` and other keys.
+
+        Only the files of its nights are opened, and other rows are dropped before versions are merged.
+        """
+        return self._read((row[0] for row in wanted.selectExpr(_NIGHT_NAME).distinct().collect()), wanted)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one commit wrote or deleted."""
-        rows = self.spark.read.parquet(f"{self.path}/{number:010d}-changes")
-        return rows.drop("_commit", "_deleted")
+        name = f"{number:010d}-changes"
+        folders = [self._folder(name, night) for night in self._nights_in(name)]
+        return self._scan(self._state(), folders).drop("_commit", "_deleted")
 
     def superseded(self) -> list[str]:
-        """Folders and markers that new readers do not need, for a retention policy to remove."""
-        oldest_live = min(self._live(), default="")
-        names = [name for name in files.list_names(self.spark, self._markers) if name < oldest_live]
-        return [f"{folder}/{name}" for name in names for folder in (self.path, self._markers)]
+        """Folders of earlier commits that new readers do not need, for a retention policy to remove."""
+        needed, latest = self._state()["nights"], f"{self.last_commit():010d}"
+        names = [name for name in files.list_names(self.spark, self._markers) if name < latest]
+        stored = ((name, night) for name in names for night in self._nights_in(name))
+        return [self._folder(name, night) for name, night in stored if name not in needed.get(night, [])]

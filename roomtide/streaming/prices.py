@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.functions.lead_times import DAY, NIGHT
 from roomtide.operators import prices
 from roomtide.operators.hotels import active_hotels, competitor_listings, route_to_hotels
+from roomtide.operators.joins import shuffle_join
 from roomtide.operators.price_series import competitor_series
 from roomtide.session import materialize
 from roomtide.settings import IntervalSettings, PanelSettings
@@ -77,6 +78,7 @@ class LiveMarket(LiveTable):
     def apply(self, changed: DataFrame, batch: int) -> None:
         commit_batch(self.competitor_prices, changed, batch)
         repriced = self.competitor_prices.changes(batch)
-        touched = route_to_hotels(repriced, self.listings).select(NIGHT).distinct()
-        routed = competitor_series(touched, self.listings, self.competitor_prices.read_period_of(repriced))
+        touched = materialize(route_to_hotels(repriced, self.listings).select(NIGHT).distinct())
+        needed = shuffle_join(touched, self.listings, ["hotel_id"]).select(_COMPETITOR_NIGHT).distinct()
+        routed = competitor_series(touched, self.listings, self.competitor_prices.read_matching(needed))
         self.table.commit(prices.market_days(prices.market_by_night(routed)), batch)

@@ -14,6 +14,7 @@ from roomtide.operators.reservations import (
     demand_by_day,
     paid_bookings,
 )
+from roomtide.session import materialize
 from roomtide.settings import PanelSettings
 from roomtide.sources.keyed_table import KeyedTable
 from roomtide.streaming.live_table import LiveTable, commit_batch
@@ -51,10 +52,8 @@ class LiveDemand(LiveTable):
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         commit_batch(self.versions, changed, batch)
-        written = self.versions.changes(batch)
-        touched = written.select(NIGHT).distinct()
-        current = self.versions.read_period_of(written).join(touched, NIGHT, "left_semi")
-        bookings = paid_bookings(current)
+        touched = materialize(self.versions.changes(batch).select(NIGHT).distinct())
+        bookings = paid_bookings(self.versions.read_matching(touched))
         days = to_days(touched).join(
             demand_by_day(bookings, PAID_MEASURES), [*self.keys, "lead_time"], "left"
         )

@@ -55,7 +55,26 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
         expected = {key: value for key, value in (expected | change).items() if value is not None}
         assert contents(table.read()) == Counter(expected.items())
     assert not any(path in file for path in table.superseded() for file in table.read().inputFiles())
-    assert len(table.superseded()) == 2 * (len(list(tmp_path.glob("0*"))) - 1)
+    needed = {path.parent.name for path in tmp_path.glob("0*/*=*") if str(path) not in table.superseded()}
+    assert needed == {"0000000003-snapshot", "0000000004-changes"}
+
+
+def test_a_batch_reads_and_compacts_only_the_nights_that_it_touches(spark, tmp_path):
+    def files_by_night(rows):
+        return sorted((path.split("=")[-1][:10], path) for path in rows.inputFiles())
+
+    table = KeyedTable(spark, str(tmp_path), ["key", "stay_date"], compact_every=2)
+    month = spark.range(60).selectExpr("id % 2 AS key", "DATE '2025-07-01' + int(id / 2) AS stay_date")
+    batch, touched = month.where("key = 0 AND day(stay_date) IN (1, 30)"), ["2025-07-01", "2025-07-30"]
+    table.commit(month.withColumn("value", F.lit(0)))
+    assert [night for night, _ in files_by_night(table.read_matching(batch))] == touched
+    before = files_by_night(table.read())
+    for value in (1, 2):
+        table.commit(batch.withColumn("value", F.lit(value)))
+    after = files_by_night(table.read())
+    assert after[1:-1] == before[1:-1] and all("snapshot" in after[end][1] for end in (0, -1))
+    assert contents(table.read_matching(batch)) == {(0, 2): 2}
+    assert contents(table.read()) == {(0, 2): 2, (0, 0): 28, (1, 0): 30}
 
 
 def test_a_failed_commit_leaves_the_table_as_it_was_and_a_repeated_one_is_skipped(spark, tmp_path):
