@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.errors import InputError
 from roomtide.functions.lead_times import DAY, NIGHT, to_days
-from roomtide.functions.text import csv_line, folder_name
+from roomtide.functions.text import COMP_PRICE_PREFIX, csv_line, folder_name
 from roomtide.operators.joins import shuffle_join
 from roomtide.operators.price_series import competitor_series
 from roomtide.operators.wide_export import (
@@ -24,8 +27,9 @@ from roomtide.sources.csv_tables import HOTEL_FOLDER, write_csv_lines
 from roomtide.sources.tables import Sources
 
 STACKED_TABLE = "model_input_wide"
-# Competitors up to which the stacked export is a CSV with columns for each of them.
-MAX_CSV_COMPETITORS = 1000
+STACKED_COLUMNS = "model_input_wide_columns"
+# A competitor has three columns, and spreadsheets end at 16,384.
+MAX_DENSE_COMPETITORS = 5400
 _LINES_PER_FILE = 25_000
 
 
@@ -58,39 +62,33 @@ def _write_by_hotel(days: DataFrame, tokens: DataFrame, layout: WideLayout, outp
     headers = tokens.groupBy("hotel_id").agg(header.alias("text"))
     lines = days.withColumn("text", layout.line(csv_line(fixed.dtypes)))
     headers, lines = (part.withColumn(HOTEL_FOLDER, folder_name("hotel_id")) for part in (headers, lines))
-    write_csv_lines(headers, lines, tokens, HOTEL_FOLDER, output, table)
+    write_csv_lines(headers, lines, HOTEL_FOLDER, output, table)
 
 
 def export_stacked(
-    sources: Sources,
-    output: str,
-    settings: PanelSettings = PanelSettings(),
-    max_csv_competitors: int = MAX_CSV_COMPETITORS,
+    sources: Sources, output: str, settings: PanelSettings = PanelSettings(), dense: bool = False
 ) -> DataFrame:
     """Write all hotels' model input as one file set with the union of their competitor columns.
 
     A hotel's rows are null in the columns of competitors that it lacks, the missing flag included.
-    Spelled out as CSV, those nulls grow with the square of the portfolio. So beyond
-    ``max_csv_competitors`` the same table is written as Parquet, with the competitor columns in a
-    map by token, which yields null for a competitor that a hotel lacks.
+    Those nulls grow with the square of the portfolio, so they are not stored: the table is Parquet
+    with a map by token, beside a table that lists the union, and ``read_stacked`` spells columns out.
+    ``dense`` asks for CSV with every cell instead, which is refused if no spreadsheet could open it.
 
-    Returns one row per price column, with the hotels and lines that fill it.
+    Returns that list: one row per price column, with the hotels and lines that fill it.
     """
     plan = AsOfPlan(sources, settings)
     plan.compute_once("nights")
     plan.compute_once("competitors_kept", "demand", "own_clipped")
     prices = materialize(token_prices(plan.competitors_clipped, "clipped_price"))
-    first_tokens = prices.select("token").distinct().take(max_csv_competitors + 1)
     line_count = plan.nights.count() * len(LEAD_TIMES)
-    as_csv = len(first_tokens) <= max_csv_competitors
-    if as_csv:
-        tokens = sorted(row.token for row in first_tokens)
-        _write_stacked_csv(plan, prices, tokens, line_count // _LINES_PER_FILE + 1, output)
+    if dense:
+        _write_stacked_csv(plan, prices, line_count // _LINES_PER_FILE + 1, output)
     else:
         rows = shuffle_join(plan.model_input, night_cells(prices), NIGHT, "left")
         rows = rows.withColumn("competitors", MODEL_LAYOUT.as_map()).drop("cells")
         rows.write.parquet(f"{output}/{STACKED_TABLE}", mode="overwrite")
-    return (
+    columns = materialize(
         MODEL_LAYOUT.price_columns(to_days(prices, "price"))
         .groupBy("column_name")
         .agg(
@@ -99,13 +97,30 @@ def export_stacked(
             (F.sum("line_count") - F.sum("priced_lines")).alias("flagged_lines"),
             (line_count - F.sum("line_count")).alias("absent_lines"),
             F.sum("price_sum").alias("price_sum"),
-            F.lit("csv" if as_csv else "parquet").alias("file_format"),
         )
+        .withColumn("token", F.substr("column_name", F.lit(len(COMP_PRICE_PREFIX) + 1)))
     )
+    columns.write.parquet(f"{output}/{STACKED_COLUMNS}", mode="overwrite")
+    return columns
+
+
+def _all_tokens(rows: DataFrame) -> list[str]:
+    tokens = rows.select("token").distinct().take(MAX_DENSE_COMPETITORS + 1)
+    if len(tokens) > MAX_DENSE_COMPETITORS:
+        raise InputError(f"More than {MAX_DENSE_COMPETITORS} competitors cannot all be spelled out.")
+    return sorted(row.token for row in tokens)
+
+
+def read_stacked(spark: SparkSession, folder: str, tokens: Sequence[str] | None = None) -> DataFrame:
+    """A stacked export with the columns of the given competitors, or of all, spelled out."""
+    if tokens is None:
+        tokens = _all_tokens(spark.read.parquet(f"{folder}/{STACKED_COLUMNS}"))
+    columns = [column for token in tokens for column in MODEL_LAYOUT.spelled_out(token)]
+    return spark.read.parquet(f"{folder}/{STACKED_TABLE}").select("*", *columns).drop("competitors")
 
 
-def _write_stacked_csv(plan: AsOfPlan, prices: DataFrame, tokens: list[str], files: int, output: str) -> None:
-    spark, fixed = plan.sources.spark, plan.model_input
+def _write_stacked_csv(plan: AsOfPlan, prices: DataFrame, files: int, output: str) -> None:
+    spark, fixed, tokens = plan.sources.spark, plan.model_input, _all_tokens(prices)
     all_tokens = F.array_remove(F.split(F.lit(",".join(tokens)), ","), "")
     numbers = spark.tvf.posexplode(all_tokens).selectExpr("col AS token", "pos + 1 AS token_no")
     cells = night_cells(prices.join(F.broadcast(numbers), "token"), "token_no")
@@ -118,4 +133,4 @@ def _write_stacked_csv(plan: AsOfPlan, prices: DataFrame, tokens: list[str], fil
             "text": MODEL_LAYOUT.spaced_line(csv_line(fixed.dtypes), len(tokens)),
         }
     )
-    write_csv_lines(headers, lines, plan.nights, "part", output, STACKED_TABLE)
+    write_csv_lines(headers, lines, "part", output, STACKED_TABLE)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import DAY, to_days
 from roomtide.jobs import exports, incremental
+from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.preprocessing import run_preprocessing
 from roomtide.operators import features, prices, reservations
 from roomtide.operators.hotels import route_to_hotels
+from roomtide.operators.on_books import rooms_on_books
 from roomtide.plans.asof import AsOfPlan
 from roomtide.session import materialize, new_work_folder
 from roomtide.settings import BOOKINGS_TARGET, ROOMS_TARGET, PanelSettings
@@ -152,6 +154,18 @@ def all_hotels_wide_export(spark: SparkSession, data_dir: str, output: str | Non
     return exports.export_stacked(Sources.from_folder(spark, data_dir), output)
 
 
+def hotel_wide_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each hotel's panel, model input and model-ready rows with its competitors as columns."""
+    output = output or new_work_folder(spark, "hotel-files")
+    return export_hotel_files(Sources.from_folder(spark, data_dir), output)
+
+
+def rooms_on_books_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rooms booked as known on each decision day, beside what hindsight says."""
+    plan = _plan(spark, data_dir)
+    return rooms_on_books(plan.nights, plan.versions)
+
+
 def asof_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the panel, the model input and the quality reports, and return each hotel's summary."""
     output = output or new_work_folder(spark, "preprocessing")

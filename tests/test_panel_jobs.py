@@ -2,13 +2,16 @@
 
 import json
 import math
+import re
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from roomtide.errors import EmptyRunError
 from roomtide.jobs import exports, incremental
+from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import run_preprocessing
 from roomtide.jobs.validation import run_validation
@@ -20,7 +23,7 @@ from roomtide.sources.model_lines import read_wide_export
 from roomtide.sources.schemas import FEEDS
 from roomtide.sources.tables import Sources
 from tests.brute_force import grouped
-from tests.builders import before, booking, day, hotel, rooms, sources_of
+from tests.builders import before, booking, day, hotel, rate, rooms, sources_of
 from tests.compare import assert_same_rows, csv_rows, rows_of, run_sql
 
 LINE = ("hotel_id", "stay_date", "lead_time")
@@ -133,7 +136,7 @@ def test_the_interval_export_has_a_line_per_panel_row_and_holds_what_it_lists(so
 
 
 def test_the_stacked_file_is_null_in_other_hotels_columns(spark, sources, odd_tables, wide_cells, tmp_path):
-    columns = exports.export_stacked(sources, str(tmp_path)).collect()
+    columns = exports.export_stacked(sources, str(tmp_path), dense=True).collect()
     lines = csv_rows(tmp_path)
     assert len(lines) == len(run_sql(standalone_sql("inventory_scaffold"), odd_tables))
     assert all(None not in row and None not in row.values() for row in lines)
@@ -147,21 +150,94 @@ def test_the_stacked_file_is_null_in_other_hotels_columns(spark, sources, odd_ta
     }
 
 
-@pytest.mark.parametrize("name", [' #a\\b "c", ', "a\r\nb\x01"])
-def test_wide_lines_keep_any_hotel_id(spark, tmp_path, name):
-    sources = sources_of(spark, tmp_path, hotels=[hotel(name)], inventories=[rooms(hotel_id=name)])
-    assert exports.export_stacked(sources, f"{tmp_path}/out").isEmpty()
-    lines = read_wide_export(spark, f"{tmp_path}/out/model_input_wide").collect()
-    assert [row.hotel_id for row in lines] == [name] * 8
-
-
-def test_too_many_columns_for_csv_are_stacked_as_a_map(spark, sources, wide_cells, tmp_path):
-    assert exports.export_stacked(sources, str(tmp_path), max_csv_competitors=2).first()[-1] == "parquet"
-    rows = rows_of(spark.read.parquet(f"{tmp_path}/model_input_wide"))
-    for row in rows:
-        for token, values in row["competitors"] or []:
-            row |= {name.replace("raw", f"raw__{token}"): value for name, value in values.items()}
-    assert filled_cells(rows) == pytest.approx(wide_cells)
+def portfolio_of(spark, folder, names, rivals):
+    night = rooms()["stay_date"]
+    return sources_of(
+        spark,
+        folder,
+        hotels=[hotel(name, rivals) for name in names],
+        inventories=[rooms(night, name) for name in names],
+        reservations=[booking(hotel_id=name) for name in names],
+        ota_rates=[rate(90.0, 20, None, rival, night) for rival in rivals],
+    )
+
+
+@pytest.mark.parametrize(
+    "export",
+    [exports.export_by_hotel, exports.export_interval_by_hotel, partial(exports.export_stacked, dense=True)],
+)
+def test_wide_lines_keep_any_hotel_id(spark, tmp_path, export):
+    # Ids made up to trip CSV writers.
+    names = ["plain", "#1 Inn", "tab\there", ' #a\\b "c", ', "a\r\nb\x01", "line\nbreak\x02"]
+    export(portfolio_of(spark, tmp_path, names, ["rival"]), f"{tmp_path}/out")
+    lines = csv_rows(tmp_path / "out")
+    assert Counter(row["hotel_id"] for row in lines) == dict.fromkeys(names, 8)
+    assert {list(row.values())[-1] for row in lines} <= {"0", "90.0"}
+    assert not list(tmp_path.rglob("*.txt"))
+    read_back = read_wide_export(spark, str(next(tmp_path.rglob("*.csv")).parents[1])).collect()
+    assert Counter(row.hotel_id for row in read_back) == dict.fromkeys(names, 8)
+
+
+def test_the_stacked_layout_does_not_depend_on_the_number_of_competitors(spark, tmp_path):
+    schemas = []
+    for count in (3, 1100):
+        folder = tmp_path / str(count)
+        sources = portfolio_of(spark, folder, ["inn"], [f"r{number}" for number in range(count)])
+        assert exports.export_stacked(sources, f"{folder}/out").count() == count
+        schemas.append(spark.read.parquet(f"{folder}/out/model_input_wide").schema)
+        spelled = exports.read_stacked(spark, f"{folder}/out", ["r2", "other"]).first()
+        assert spelled[-6:] == (90, pytest.approx(math.log(90)), 0, None, None, None)
+    assert schemas[0] == schemas[1]
+
+
+def test_each_hotels_complete_files_hold_its_rows_and_its_competitors(sources, odd_tables, wide_cells, tmp_path):
+    listed = rows_of(export_hotel_files(sources, str(tmp_path)))
+    panel, features, ready = (
+        run_sql(standalone_sql(name), odd_tables)
+        for name in ("asof_long_panel", "model_input_features", "model_ready_rows")
+    )
+
+    def line_of(row):
+        return tuple(str(row[name]) for name in LINE)
+
+    ready = set(map(line_of, ready))
+    tables = {"panel": panel, "model_input": features}
+    tables["model_ready"] = [row for row in features if line_of(row) in ready]
+    for kind, expected in tables.items():
+        lines = {line_of(row): row for row in csv_rows(tmp_path / kind)}
+        assert lines.keys() == set(map(line_of, expected))
+        for row in expected:
+            for name, value in row.items():
+                cell = lines[line_of(row)][name]
+                if isinstance(value, float):
+                    assert math.isclose(float(cell), value, abs_tol=1e-9)
+                else:
+                    assert cell == ("" if value is None else str(value))
+        cells = {key: value for key, value in wide_cells.items() if key[1] in lines.get(key[0], ())}
+        assert filled_cells(lines.values()) == pytest.approx(wide_cells if kind == "model_input" else cells)
+
+        files = [row for row in listed if row["file_kind"] == kind]
+        headers = [path.read_text("utf-8").split("\n")[0] for path in (tmp_path / kind).rglob("*.csv")]
+        assert sorted(headers) == sorted(file["header"] for file in files)
+        assert len(files) == len(grouped(panel, "hotel_id"))
+        for file in files:
+            own = [(name, value) for (line, name), value in cells.items() if line[0] == file["hotel_id"]]
+            logs = [value for name, value in own if name.startswith("log_")]
+            flags = [value for name, value in own if name.endswith("_missing")]
+            assert file["priced_cells"] == len(own) - len(logs) - len(flags)
+            assert (file["comp_log_sum"], file["comp_flag_sum"]) == pytest.approx((sum(logs), sum(flags)))
+            assert file["comp_price_sum"] == pytest.approx(sum(value for _, value in own) - sum(logs + flags))
+            assert file["line_count"] == sum(line[0] == file["hotel_id"] for line in lines)
+            price = r"comp_price_raw__\w+(?<!_missing),"
+            others = rf"(log_{price})*(comp_price_raw__\w+_missing,)*target_gross_rooms_pickup"
+            block = rf",({price})*" + ("comp_count_available" if kind == "panel" else others)
+            assert "comp_price_raw" not in re.sub(block, "", file["header"])
+    assert csv_rows(tmp_path / "reports") == [{"hotel_id": "no rows", "reason": "no_inventory"}]
+
+
+def test_the_stacked_table_reads_back_with_every_column(spark, sources, wide_cells, tmp_path):
+    exports.export_stacked(sources, str(tmp_path))
+    assert filled_cells(rows_of(exports.read_stacked(spark, str(tmp_path)))) == pytest.approx(wide_cells)
     parsed = FoldPlan(read_wide_export(spark, f"{tmp_path}/model_input_wide")).parsed
     line = ["hotel_id", "string(stay_date)", "string(dba)"]
     quotes = parsed.selectExpr(*line, "inline(comp_prices)").collect()
