@@ -3,26 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _elementwise(function: Callable[[float], float], value: Column) -> Column:
+def log_gamma(value: Column) -> Column:
+    """The natural log of the gamma function of a positive value, worked out once per distinct value."""
+
     @F.pandas_udf("double")
     def apply(values: pd.Series) -> pd.Series:
-        return values.map(function, na_action="ignore")
+        return values.map({known: math.lgamma(known) for known in values.dropna().unique()})
 
     return apply(value)
-
-
-def log_gamma(value: Column) -> Column:
-    """The natural log of the gamma function of a positive value."""
-    return _elementwise(math.lgamma, value)
-
-
-def two_sided_normal_tail(score: Column) -> Column:
-    """The probability that a standard normal value lies further from 0 than ``score``."""
-    return _elementwise(math.erfc, F.abs(score) / math.sqrt(2))

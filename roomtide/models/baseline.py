@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import per_lead_time
-from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, rows_in_folds
+from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, held_out_rows
 from roomtide.models.metrics import score
 from roomtide.settings import SplitRule
 
@@ -32,15 +32,13 @@ def predict(rows: DataFrame, folds: DataFrame, keys: Sequence[str] = tuple(HOTEL
         .groupBy(model)
         .agg(per_lead_time("sum(totals[{lead}]) / sum(counts[{lead}])").alias("means"))
     )
-    return (
-        rows_in_folds(rows, means, keys)
-        .where("is_test")
-        .withColumns(
-            {
-                "prediction": F.expr("coalesce(means[dba], target_mean)"),
-                "used_fallback": F.expr("means[dba] IS NULL"),
-            }
-        )
+    return with_lead_time_mean(held_out_rows(rows, means, keys))
+
+
+def with_lead_time_mean(rows: DataFrame) -> DataFrame:
+    """Add ``prediction`` and ``used_fallback`` to rows that have their model's ``means`` beside them."""
+    return rows.selectExpr(
+        "*", "coalesce(means[dba], target_mean) AS prediction", "means[dba] IS NULL AS used_fallback"
     )
 
 

@@ -100,7 +100,12 @@ def restrict(folds: DataFrame, subsets: DataFrame, keys: Sequence[str], rule: Sp
     return with_sides(shuffle_join(folds, subsets, keys), rule).where("usable").drop("test_nights")
 
 
-def rows_in_folds(rows: DataFrame, folds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row once per fold of its key, with ``is_test`` telling its side."""
-    paired = salted_join(rows, folds, keys, F.col("ticket"))
-    return paired.withColumn("is_test", F.expr("array_contains(test_dates, stay_date)"))
+def held_out_rows(rows: DataFrame, folds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row once per fold that holds its night out. The nights spread a large hotel over tasks."""
+    nights = folds.withColumn("stay_date", F.explode("test_dates")).drop("test_dates")
+    return shuffle_join(rows, nights, [*keys, "stay_date"])
+
+
+def training_rows(rows: DataFrame, folds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row once per fold that trains on its night."""
+    return salted_join(rows, folds, keys, F.col("ticket")).where("NOT array_contains(test_dates, stay_date)")

@@ -16,7 +16,7 @@ from roomtide.functions.calendar import (
     seasonal_terms,
 )
 from roomtide.functions.text import LOG_COMP_PRICE_PREFIX, LOG_OWN_PRICE
-from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, rows_in_folds
+from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, training_rows
 from roomtide.models.tasks import merge_repeats
 from roomtide.operators.joins import salted_join
 from roomtide.session import materialize
@@ -80,21 +80,27 @@ def with_terms(folds: DataFrame, choice: DataFrame) -> DataFrame:
     )
 
 
-def complete_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
-    """Per design, the hotel's merged rows in which no term is missing, with their term vector ``x``."""
+def with_term_vector(rows: DataFrame) -> DataFrame:
+    """Add the terms ``x`` for the competitors in ``tokens``, and whether the row ``is_complete``."""
     fixed = [F.lit(1.0), F.ln("own_price_selected")]
     fixed += [*lead_time_dummies().values(), *seasonal_terms().values()]
-    own = ["dba", "own_price_selected"]
-    candidates = merge_repeats(rows.dropna(subset=own), HOTEL, [*own, "comp_prices"])
+    complete = "size(prices) = size(tokens) AND dba IS NOT NULL AND own_price_selected IS NOT NULL"
     return (
-        salted_join(candidates, folds.select(*DESIGN, "tokens").distinct(), HOTEL, F.col("ticket"))
-        .withColumn("prices", F.expr("filter(comp_prices, c -> array_contains(tokens, c.token)).price"))
-        .where("size(prices) = size(tokens)")
+        rows.withColumn("prices", F.expr("filter(comp_prices, c -> array_contains(tokens, c.token)).price"))
+        .withColumn("is_complete", F.expr(complete))
         .withColumn("x", F.concat(F.array(*fixed), F.expr("transform(prices, p -> ln(p))")))
-        .select(*DESIGN, "stay_date", "dba", "x", "target", "weight", "ticket")
     )
 
 
+def complete_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
+    """Per design, the hotel's merged rows in which no term is missing, with their term vector ``x``."""
+    own = ["dba", "own_price_selected"]
+    candidates = merge_repeats(rows.dropna(subset=own), HOTEL, [*own, "comp_prices"])
+    paired = salted_join(candidates, folds.select(*DESIGN, "tokens").distinct(), HOTEL, F.col("ticket"))
+    complete = with_term_vector(paired).where("is_complete")
+    return complete.select(*DESIGN, "stay_date", "dba", "x", "target", "weight", "ticket")
+
+
 def term_summary(rows: DataFrame, folds: DataFrame, settings: GlmSettings) -> DataFrame:
     """Mean and sample standard deviation of every term over each fold's training rows.
 
@@ -104,8 +110,7 @@ def term_summary(rows: DataFrame, folds: DataFrame, settings: GlmSettings) -> Da
     def with_totals(described: DataFrame, name: str, term: str) -> DataFrame:
         totals = ", ".join(f"sum(weight * {term.format(place)})" for place in term_places(settings))
         sums = (
-            rows_in_folds(rows, described.drop("terms"), DESIGN)
-            .where("NOT is_test")
+            training_rows(rows, described.drop("terms"), DESIGN)
             .groupBy(FOLD)
             .agg(F.expr(f"array({totals}) AS {name}"))
         )

@@ -7,6 +7,7 @@ task. A larger one is cut into shards, whose sums Spark adds up at every Newton
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -23,16 +24,24 @@ from roomtide.session import LoopState, materialize
 
 _PROBLEM = [*DESIGN, "problem"]
 _TASKS_PER_CORE = 4
+_OUTCOMES = {CONVERGED: "ok", newton.NO_MAXIMUM: "no_unique_maximum", newton.OVERFLOW: "overflow"}
 
 
 def fit_glms(examples: Examples, problems: DataFrame) -> DataFrame:
+    """The fits of ``attempt_glms`` that reached their optimum."""
+    return attempt_glms(examples, problems).where("outcome = 'ok'").drop("outcome")
+
+
+def attempt_glms(examples: Examples, problems: DataFrame) -> DataFrame:
     """Minimise mean negative log-likelihood plus ``alpha / 2`` times the squared coefficients.
 
-    A problem is a fold of a design with a ``dispersion`` (0 for Poisson) and a list of ``alphas``.
-    It trains on the examples of its ``nights``. The result has its other columns once per ``alpha``
-    that has a unique finite optimum, with ``beta``, ``test_mae`` and, if unpenalised, ``std_error``.
+    A problem is a fold of a design with a ``dispersion`` (0 for Poisson) and a list of ``alphas``,
+    either positive ones or a single 0. It trains on the examples of its ``nights``. The result has its
+    other columns once per ``alpha``, with an ``outcome``: 'ok', 'no_unique_maximum', 'overflow' or
+    'out_of_steps'. An 'ok' fit has ``beta``, ``test_mae`` and, if unpenalised, ``std_error`` and ``pvalue``.
     """
-    results = "alpha double, beta array<double>, std_error array<double>, test_mae double"
+    arrays = ", ".join(f"{name} array<double>" for name in ("beta", "std_error", "pvalue"))
+    results = f"alpha double, outcome string, {arrays}, test_mae double"
     schema = f"{ddl(problems.drop('nights', 'alphas'))}, {results}"
     return examples.fit(
         problems.selectExpr("*", "nights.stay_date AS train_dates").drop("nights"),
@@ -54,62 +63,88 @@ def _sides(examples: pa.Table, problems: list[Record]) -> Iterator[tuple[Record,
     return ((problem, side(problem["train_dates"]), side(problem["test_dates"])) for problem in problems)
 
 
-def _search_of(problem: Record) -> Search:
-    """The search stored in a problem's row, or a new one that starts from the training mean."""
-    fits, terms = len(problem["alphas"]), len(problem["terms"])
-    if "status" in problem:
-        beta, loss, trial, status = (problem[name].copy() for name in Search._fields)
-        return Search(beta.reshape(fits, terms), loss, trial.reshape(fits, terms), status)
-    start = np.zeros((fits, terms))
+def _is_penalised(problem: Record) -> bool:
+    return problem["alphas"][0] > 0
+
+
+def _start(problem: Record) -> np.ndarray:
+    """Coefficients that predict the training mean."""
+    start = np.zeros((len(problem["alphas"]), len(problem["terms"])))
     start[:, 0] = np.log(max(problem["target_mean"], 1e-3))
-    return Search(start, np.full(fits, np.inf), start.copy(), np.full(fits, RUNNING))
+    return start
+
+
+def _search_of(problem: Record) -> Search:
+    """The search stored in a problem's row, or a new one."""
+    start = _start(problem)
+    beta, status = (start, RUNNING) if _is_penalised(problem) else (np.zeros_like(start), newton.CENTRING)
+    loss, status = np.full(len(start), np.inf), np.full(len(start), status)
+    new = Search(beta, loss, beta.copy(), status, np.zeros_like(start), np.ones_like(start))
+    if "status" not in problem:
+        return new
+    return Search(*(problem[name].reshape(part.shape).copy() for name, part in new._asdict().items()))
+
+
+def _scaled(problem: Record, search: Search, rows: Rows) -> Rows:
+    if _is_penalised(problem):
+        return rows
+    return rows._replace(terms=(rows.terms - search.centre.T) / search.scale.T)
 
 
 def _derivatives(problem: Record, search: Search, train: Rows, test: Rows) -> np.ndarray:
-    return newton.derivatives(train, search.trial[search.status == RUNNING], problem["dispersion"])
+    train, trials = _scaled(problem, search, train), search.trial[search.status <= RUNNING]
+    if search.status[0] < RUNNING:
+        return newton.derivatives(train._replace(y=np.sign(train.y)), trials, dispersion=0)
+    return newton.derivatives(train, trials, problem["dispersion"])
 
 
 def _step(problem: Record, search: Search, sums: np.ndarray) -> list[Record]:
     """Advance a problem's running fits in place, and return its row with the search stored in it."""
-    running = search.status == RUNNING
-    advanced = newton.advance(
-        Search(*(part[running] for part in search)),
-        sums.reshape(running.sum(), -1) / problem["train_rows"],
-        problem["alphas"][running],
-    )
+    running = search.status <= RUNNING
+    current = Search(*(part[running] for part in search))
+    means = sums.reshape(running.sum(), -1) / problem["train_rows"]
+    if search.status[0] < RUNNING:
+        advanced = newton.prepare(current, means, _start(problem))
+    else:
+        advanced = newton.advance(current, means, problem["alphas"][running])
     for part, values in zip(search, advanced):
         part[running] = values
     return [problem | {name: part.ravel() for name, part in zip(Search._fields, search)}]
 
 
 def _assessment(problem: Record, search: Search, train: Rows, test: Rows) -> np.ndarray:
-    """The test errors of all fits, followed by the information matrices of the unpenalised ones."""
+    """The test errors of all fits, followed by the information matrix of an unpenalised one."""
+    train, test = (_scaled(problem, search, rows) for rows in (train, test))
     information = newton.information(train, search.beta[problem["alphas"] == 0], problem["dispersion"])
     return np.append(newton.absolute_errors(test, search.beta), information)
 
 
 def _results(problem: Record, search: Search, assessed: np.ndarray) -> list[Record]:
-    (fits, terms), rows = search.beta.shape, []
-    matrices = iter(assessed[fits:].reshape(-1, terms, terms))
+    rows = []
     for alpha, beta, status, error in zip(problem["alphas"], search.beta, search.status, assessed):
-        information = None if alpha else next(matrices)
+        row = problem | dict.fromkeys(Search._fields) | {"alpha": alpha}
         if status == CONVERGED:
-            std_error = None if alpha else np.sqrt(np.linalg.inv(information).diagonal())
-            outcome = {"beta": beta, "std_error": std_error, "test_mae": error / problem["test_rows"]}
-            rows.append(problem | outcome | {"alpha": alpha})
+            row |= {"beta": beta, "test_mae": error / problem["test_rows"]}
+        if status == CONVERGED and not alpha:
+            beta, std_error = newton.unscale(search, assessed[1:].reshape(len(beta), -1))
+            pvalue = [math.erfc(score) for score in abs(beta / std_error) / math.sqrt(2)]
+            row |= {"beta": beta, "std_error": std_error, "pvalue": pvalue}
+        rows.append(row | {"outcome": _OUTCOMES.get(status, "out_of_steps")})
     return rows
 
 
+def solve_problem(problem: Record, train: Rows, test: Rows) -> list[Record]:
+    """The result rows of a problem whose examples are all at hand."""
+    search = _search_of(problem)
+    for _ in range(newton.MAX_STEPS):
+        _step(problem, search, _derivatives(problem, search, train, test))
+        if search.status.min() > RUNNING:
+            break
+    return _results(problem, search, _assessment(problem, search, train, test))
+
+
 def _solve(examples: pa.Table, problems: list[Record]) -> list[Record]:
-    results = []
-    for problem, train, test in _sides(examples, problems):
-        search = _search_of(problem)
-        for _ in range(newton.MAX_STEPS):
-            _step(problem, search, _derivatives(problem, search, train, test))
-            if RUNNING not in search.status:
-                break
-        results += _results(problem, search, _assessment(problem, search, train, test))
-    return results
+    return [row for sides in _sides(examples, problems) for row in solve_problem(*sides)]
 
 
 def _pass_over_shards(
@@ -143,7 +178,7 @@ def _solve_in_shards(examples: DataFrame, problems: DataFrame, schema: str) -> D
     shards = materialize(examples.selectExpr("*", "int(pmod(ticket, shards)) AS shard"))
     running = materialize(problems.withColumn("problem", F.monotonically_increasing_id()))
     step_schema = ", ".join([ddl(running), *(f"{name} array<double>" for name in Search._fields)])
-    is_running, settled = F.array_contains("status", float(RUNNING)), []
+    is_running, settled = F.array_min("status") <= RUNNING, []
     for step in range(newton.MAX_STEPS):
         stepped = _pass_over_shards(shards, running, _derivatives, _step, step_schema)
         stepped = state.store(stepped, f"step-{step}")
@@ -151,5 +186,5 @@ def _solve_in_shards(examples: DataFrame, problems: DataFrame, schema: str) -> D
         running = stepped.where(is_running)
         if running.isEmpty():
             break
-    finished = state.store(reduce(DataFrame.unionByName, settled), "finished")
+    finished = state.store(reduce(DataFrame.unionByName, settled, running), "finished")
     return _pass_over_shards(shards, finished, _assessment, _results, schema)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.special import log_gamma, two_sided_normal_tail
+from roomtide.functions.special import log_gamma
 from roomtide.functions.stats import sd_or_zero
 from roomtide.functions.text import LOG_OWN_PRICE
-from roomtide.models.folds import FOLD_SIZES, rows_in_folds
+from roomtide.models.folds import FOLD_SIZES, training_rows
 from roomtide.models.glm.design import DESIGN, FIXED_TERMS
-from roomtide.models.glm.fit import fit_glms
+from roomtide.models.glm.fit import attempt_glms
 from roomtide.models.glm.ridge import FIT, as_problems, linear_predictor
 from roomtide.models.ranking import top_lists
 from roomtide.models.tasks import Examples
@@ -21,8 +21,8 @@ Z_95 = 1.959964
 
 
 def maximum_likelihood(examples: Examples, folds: DataFrame) -> DataFrame:
-    """Fit every fold without penalty. A fold whose maximum is not unique and finite gives no row."""
-    return fit_glms(examples, as_problems(folds, F.lit([0.0])))
+    """Try every fold without penalty; the ``outcome`` says why a fold has no coefficients."""
+    return attempt_glms(examples, as_problems(folds, F.lit([0.0])))
 
 
 def _interval(estimate: str) -> list[Column]:
@@ -32,9 +32,9 @@ def _interval(estimate: str) -> list[Column]:
 
 def coefficients(fits: DataFrame) -> DataFrame:
     """Estimate, standard error, p-value and 95 % interval of every term of every fit."""
-    terms = F.inline(F.arrays_zip("terms", "beta", "std_error")).alias("term", "beta", "std_error")
-    pvalue = two_sided_normal_tail(F.try_divide("beta", "std_error"))
-    return fits.select(*FIT, terms).select("*", pvalue.alias("pvalue"), *_interval("beta"))
+    figures = "beta", "std_error", "pvalue"
+    terms = F.inline(F.arrays_zip("terms", *figures)).alias("term", *figures)
+    return fits.select(*FIT, terms).select("*", *_interval("beta"))
 
 
 def coefficient_summary(by_fold: DataFrame) -> DataFrame:
@@ -98,8 +98,7 @@ def diagnostics(
     constant = F.coalesce(negbin_part, F.lit(0.0)) - log_gamma(target + 1)
     saturated = F.coalesce(_log_likelihood("ln(target)"), F.lit(0.0))
     return (
-        rows_in_folds(rows, fits, DESIGN)
-        .where("NOT is_test")
+        training_rows(rows, fits, DESIGN)
         .withColumn("link", linear_predictor(settings))
         .groupBy(*per_fit, "target_mean", "target")
         .agg(F.sum(weight).alias("weight"), F.sum(weight * _log_likelihood("link")).alias("fitted"))

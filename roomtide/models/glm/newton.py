@@ -2,6 +2,10 @@
 
 Whatever is computed from rows is a plain sum, so it can be taken over all rows of a design or
 over shards of them and added up. A dispersion of 0 stands for the Poisson model.
+
+An unpenalised fit first centres and scales its terms, so that their units do not matter. Whether its
+likelihood has a unique finite maximum depends only on which targets are zero. So that is then *probed*
+by fitting targets of 0 and 1, where no extreme count can blur the answer, before the real fit starts.
 """
 
 from __future__ import annotations
@@ -12,13 +16,17 @@ import numpy as np
 
 from roomtide.models.metrics import MIN_PREDICTION
 
-RUNNING, CONVERGED, FAILED = range(3)
-MAX_STEPS = 100
+CENTRING, SCALING, PROBING, RUNNING, CONVERGED, NO_MAXIMUM, OVERFLOW = range(7)
+MAX_STEPS = 500
 
 # Newton's error is about the square of its last step, so this leaves some twelve good digits.
 _LAST_STEP = 1e-6
-# Curvature this far below the greatest one counts as none: the optimum is not unique or not finite.
+# Curvature this far below the greatest one is lost in rounding.
 _FLAT = 1e-13
+# A term that varies less is not scaled up further, so that rounding noise still counts as constant.
+_MIN_SCALE = 1e-6
+# How far a coefficient of a scaled term may move in one step, beyond its own size.
+_LONGEST_STEP = 3.0
 
 
 class Rows(NamedTuple):
@@ -30,12 +38,17 @@ class Rows(NamedTuple):
 
 
 class Search(NamedTuple):
-    """Per fit: the best coefficients so far, their loss, the next ones to try, and the status."""
+    """Per fit: the best coefficients so far, their loss, the next ones to try, and the status.
+
+    The coefficients are those of the terms less ``centre`` and divided by ``scale``.
+    """
 
     beta: np.ndarray
     loss: np.ndarray
     trial: np.ndarray
     status: np.ndarray
+    centre: np.ndarray
+    scale: np.ndarray
 
 
 def _gram(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -70,23 +83,50 @@ def advance(search: Search, mean_derivatives: np.ndarray, alpha: np.ndarray) ->
     hessian = hessian + alpha[:, None, None] * np.eye(terms)
 
     accepted = np.isfinite(mean_derivatives).all(axis=1) & (loss <= search.loss + 1e-12 * (1 + abs(loss)))
-    # Any penalty that is not lost in rounding makes the optimum unique.
     flat = accepted & (alpha <= np.finfo(float).eps * np.einsum("fii->f", hessian))
     if flat.any():
         spectrum = np.linalg.eigvalsh(hessian[flat])
-        flat[flat] = spectrum[:, 0] <= _FLAT * spectrum[:, -1]
-    solvable = accepted & ~flat
+        floor = _FLAT * spectrum[:, -1] + np.finfo(float).tiny
+        hessian[flat] += (floor - spectrum[:, 0]).clip(min=0)[:, None, None] * np.eye(terms)
+        flat[flat] = spectrum[:, 0] <= floor
     step = (trial - search.beta) / 2
-    step[solvable] = np.linalg.solve(hessian[solvable], gradient[solvable, :, None])[..., 0]
-    arrived = solvable & (abs(step).max(axis=1) < _LAST_STEP * (1 + abs(trial).max(axis=1)))
-    return Search(
+    step[accepted] = np.linalg.solve(hessian[accepted], gradient[accepted, :, None])[..., 0]
+    length, size = abs(step).max(axis=1), abs(trial).max(axis=1)
+    step /= np.where(alpha == 0, (length / (_LONGEST_STEP + size)).clip(min=1), 1)[:, None]
+    arrived = accepted & (length < _LAST_STEP * (1 + size))
+    ends = flat & (search.status == PROBING), ~accepted & np.isinf(search.loss), arrived
+    return search._replace(
         beta=np.where(accepted[:, None], trial - step * arrived[:, None], search.beta),
         loss=np.where(accepted, loss, search.loss),
         trial=trial - step,
-        status=np.where(flat, FAILED, np.where(arrived, CONVERGED, RUNNING)),
+        status=np.select(ends, (NO_MAXIMUM, OVERFLOW, CONVERGED), search.status),
     )
 
 
+def prepare(search: Search, mean_derivatives: np.ndarray, start: np.ndarray) -> Search:
+    """Take one unpenalised fit a step towards the real search, which begins at ``start``."""
+    (status,), terms = search.status, start.shape[1]
+    # At coefficients of zero, the Hessian holds the terms' mean products, and its first row their means.
+    moments = mean_derivatives[0, 1 + terms :].reshape(terms, terms)
+    if status == CENTRING:
+        return search._replace(centre=np.append(0, moments[0, 1:])[None], status=[SCALING])
+    if status == SCALING:
+        return search._replace(scale=np.sqrt(moments.diagonal()).clip(_MIN_SCALE)[None], status=[PROBING])
+    probed = advance(search, mean_derivatives, np.zeros(1))
+    if probed.status[0] == CONVERGED:
+        return search._replace(beta=start, loss=[np.inf], trial=start, status=[RUNNING])
+    return probed
+
+
+def unscale(search: Search, information_matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An unpenalised fit's coefficients and standard errors, in the terms' own units."""
+    to_units = np.diag(1 / search.scale[0])
+    to_units[0] -= search.centre[0] / search.scale[0]
+    spectrum, axes = np.linalg.eigh(information_matrix)
+    variances = (to_units @ axes) ** 2 @ (1 / spectrum.clip(np.finfo(float).eps * spectrum[-1]))
+    return to_units @ search.beta[0], np.sqrt(variances)
+
+
 def absolute_errors(rows: Rows, beta: np.ndarray) -> np.ndarray:
     """Per fit, the summed absolute error of its predictions."""
     return abs(np.exp(beta @ rows.terms).clip(MIN_PREDICTION) - rows.y) @ rows.weight

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.models.folds import FOLD, FOLD_SIZES, rows_in_folds, split
+from roomtide.models.folds import FOLD, FOLD_SIZES, held_out_rows, split
 from roomtide.models.glm.design import DESIGN, dispersion, term_places
 from roomtide.models.glm.fit import fit_glms
 from roomtide.models.metrics import score
@@ -83,12 +83,14 @@ def penalty_search(
     )
 
 
-def holdout(examples: Examples, tuned_folds: DataFrame, settings: GlmSettings) -> DataFrame:
-    """Fit each fold at its ``alpha_selected`` and score it on its complete test rows."""
+def tuned_fits(examples: Examples, tuned_folds: DataFrame) -> DataFrame:
+    """Fit each fold at its ``alpha_selected``."""
     fits = fit_glms(examples, as_problems(tuned_folds, F.array("alpha_selected")))
-    predictions = (
-        rows_in_folds(examples.rows, fits.withColumnRenamed("alpha", "alpha_selected"), DESIGN)
-        .where("is_test")
-        .withColumn("prediction", F.exp(linear_predictor(settings)))
-    )
+    return fits.withColumnRenamed("alpha", "alpha_selected")
+
+
+def holdout(examples: Examples, fits: DataFrame, settings: GlmSettings) -> DataFrame:
+    """Score tuned fits on their complete test rows."""
+    rows = held_out_rows(examples.rows, fits, DESIGN)
+    predictions = rows.withColumn("prediction", F.exp(linear_predictor(settings)))
     return score(predictions, [*FIT, *FOLD_SIZES, "dispersion", "alpha_selected"])

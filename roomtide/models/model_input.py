@@ -51,6 +51,16 @@ def parse_lines(lines: DataFrame, settings: ModelSettings) -> DataFrame:
 
     A bad cell becomes null and never an error. A competitor named twice keeps its lowest price.
     """
+    in_window = F.col("stay_date").between(settings.stay_start, settings.stay_end)
+    return _parse(lines, settings, in_window & _is_count(settings.primary_target))
+
+
+def parse_unlabelled_lines(lines: DataFrame, settings: ModelSettings) -> DataFrame:
+    """The same for predicting: every line of a hotel in scope that has a night, with or without target."""
+    return _parse(lines.withColumn(settings.primary_target, F.lit(None)), settings, F.isnotnull("stay_date"))
+
+
+def _parse(lines: DataFrame, settings: ModelSettings, keep: Column) -> DataFrame:
     primary, secondary = settings.primary_target, settings.secondary_target
     cells = _declared_cells(lines, settings).where("hotel_id IS NOT NULL")
     if settings.hotels:
@@ -64,7 +74,7 @@ def parse_lines(lines: DataFrame, settings: ModelSettings) -> DataFrame:
             | {name: parse_number(F.col(name)) for name in numbers}
             | {"quotes": _quotes(F.col("comp_prices"))}
         )
-        .where(F.col("stay_date").between(settings.stay_start, settings.stay_end) & _is_count(primary))
+        .where(keep)
         .withColumn("comp_prices", F.expr(f"coalesce(filter(quotes, {first_of_token}), array())"))
         .select(
             "line_id",

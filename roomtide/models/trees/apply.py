@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.models.folds import FOLD_SIZES, rows_in_folds
+from roomtide.models.folds import FOLD_SIZES, held_out_rows
 from roomtide.models.metrics import score
 from roomtide.models.tasks import Record, apply_to_groups, ddl, matrix
 from roomtide.models.trees.features import DATASET
@@ -39,8 +39,7 @@ def score_held_out(
     """
     shards = f"int(ceil(dataset_rows / {shard_rows}))"
     tests = (
-        rows_in_folds(rows, models.select(*MODEL, *FOLD_SIZES, "test_dates"), DATASET)
-        .where("is_test")
+        held_out_rows(rows, models.select(*MODEL, *FOLD_SIZES, "test_dates"), DATASET)
         .selectExpr(
             "line_id", *MODEL, *FOLD_SIZES, "target", "weight", "x", f"int(pmod(ticket, {shards})) shard"
         )

@@ -77,8 +77,11 @@ def feature_lists(screened: DataFrame) -> DataFrame:
 
 
 def feature_rows(candidates: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The rows of every dataset with their feature vector ``x``. Missing values stay null."""
-    value = "if(f.is_flag, double(candidates[f.source] IS NULL), candidates[f.source])"
+    """The rows of every dataset with their feature vector ``x``. Missing values stay null.
+
+    Values are rounded to single precision, in which split thresholds are stored.
+    """
+    value = "if(f.is_flag, double(candidates[f.source] IS NULL), float(candidates[f.source]))"
     return salted_join(candidates, datasets, DATASET, F.col("ticket")).selectExpr(
         *DATASET,
         "dataset_rows",

@@ -1,7 +1,8 @@
 """A trained forest as arrays, and what scoring tasks compute from it.
 
 Trees are complete binary trees in breadth-first order: node ``i`` has the children ``2i + 1`` and
-``2i + 2``. A node that was not split has no gain and sends every row to the left.
+``2i + 2``. A node that was not split has no gain and sends every row to the left. Features and
+thresholds are compared in single precision.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def _row_blocks(x: np.ndarray) -> list[np.ndarray]:
 def _paths_followed(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Per leaf and row, one bit for each split above the leaf that would send the row its way."""
     # Each feature is laid out twice: with missing values going left, and with them going right.
-    values = np.concatenate([np.where(np.isnan(x.T), -np.inf, x.T), x.T])
+    values = np.concatenate([np.where(np.isnan(x.T), -np.inf, x.T), x.T], dtype=np.float32)
     column = (forest.feature + forest.missing_right * x.shape[1]).ravel()
     threshold = forest.threshold.astype(np.float32).ravel()
     # The trees repeat the same few hundred splits, so each distinct one is evaluated once.

@@ -15,8 +15,6 @@ import numpy as np
 from roomtide.models.trees.forest import Forest
 from roomtide.settings import TreeSettings
 
-# Split thresholds are multiples of 1 / GRID: about a thousandth of a price on the log scale.
-GRID = 1024
 # Row tickets, and the draws made from them, are whole numbers below this one.
 DRAW_RANGE = 2**31
 # A split must lower the loss by more than this.
@@ -43,20 +41,23 @@ def tree_draws(seed: int, features: int, params: TreeSettings) -> tuple[np.ndarr
 
 
 def _thresholds(values: np.ndarray, weight: np.ndarray, max_bins: int) -> np.ndarray:
-    """Thresholds that cut a feature into bins of about equal weight."""
+    """Values that cut a feature into a bin per distinct value, or into bins of about equal weight."""
     present = ~np.isnan(values)
-    steps, which = np.unique(np.ceil(values[present] * GRID), return_inverse=True)
+    distinct, which = np.unique(values[present], return_inverse=True)
+    if len(distinct) <= max_bins:
+        return distinct[:-1]
     mass = np.bincount(which, weight[present])
     bin_no = np.floor((mass.cumsum() - mass / 2) * max_bins / mass.sum())
-    return steps[:-1][np.diff(bin_no) > 0] / GRID
+    return distinct[:-1][np.diff(bin_no) > 0]
 
 
 def _binned(sets: list[TrainingSet], feature: int, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Each stacked row's bin, and each model's upper bin limits. The last bin is for missing values."""
-    found = [_thresholds(data.x[:, feature], data.weight, max_bins) for data in sets]
+    columns = [data.x[:, feature].astype(np.float32) for data in sets]
+    found = [_thresholds(values, data.weight, max_bins) for values, data in zip(columns, sets)]
     size = max(map(len, found)) + 1
     limits = np.array([np.pad(own, (0, size - len(own)), constant_values=np.inf) for own in found])
-    bins = [own.searchsorted(data.x[:, feature]) for own, data in zip(limits, sets)]
+    bins = [own.searchsorted(values) for own, values in zip(limits, columns)]
     return np.concatenate(bins), np.pad(limits, [(0, 0), (0, 1)], constant_values=-np.inf)
 
 

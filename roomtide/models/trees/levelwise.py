@@ -13,17 +13,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.models.folds import rows_in_folds
+from roomtide.models.folds import training_rows
 from roomtide.models.trees.features import DATASET
 from roomtide.models.trees.forest import FOREST_TYPES
-from roomtide.models.trees.histogram import DRAW_RANGE, GRID, MIN_GAIN, tree_draws
+from roomtide.models.trees.histogram import DRAW_RANGE, MIN_GAIN, tree_draws
 from roomtide.operators.joins import salted_join
 from roomtide.session import LoopState, materialize
 from roomtide.settings import TreeSettings
 
 _NODE = ["model_id", "node"]
-# What is looked up per model is a few hundred bytes a feature; up to this many it is broadcast.
-MAX_BROADCAST_FEATURES = 100_000
+# What is looked up per model is some eight bytes a feature and bin; up to this many it is broadcast.
+MAX_BROADCAST_BINS = 4_000_000
 # What a node that was not split, or a leaf that no row reaches, holds.
 _BLANK = {"feature": 0, "threshold": float("inf"), "missing_right": False, "gain": 0, "value": 0, "cover": 0}
 
@@ -41,11 +41,11 @@ def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings
         return models.withColumns(no_forest).drop("model_id")
 
     def attach(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-        if features <= MAX_BROADCAST_FEATURES:
+        if features * max(params.max_bins, 2**params.max_depth) <= MAX_BROADCAST_BINS:
             return rows.join(F.broadcast(lookup), keys, "left")
         return salted_join(rows, lookup, keys, F.col("ticket"), "left")
 
-    rows = _binned(_training_rows(examples, models), params.max_bins, attach)
+    rows = _binned(_starting_rows(examples, models), params.max_bins, attach)
     draws = materialize(_draws(models, params))
     for tree in range(params.trees):
         # Two folders take turns, so a long run keeps two copies of its rows rather than hundreds.
@@ -64,10 +64,9 @@ def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings
     return models.join(forests.hint("merge"), "model_id").drop("model_id")
 
 
-def _training_rows(examples: DataFrame, models: DataFrame) -> DataFrame:
+def _starting_rows(examples: DataFrame, models: DataFrame) -> DataFrame:
     return (
-        rows_in_folds(examples, models, DATASET)
-        .where("NOT is_test")
+        training_rows(examples, models, DATASET)
         .selectExpr(
             "model_id",
             "slice(x, 1, size(features)) AS x",
@@ -82,15 +81,17 @@ def _training_rows(examples: DataFrame, models: DataFrame) -> DataFrame:
 def _binned(rows: DataFrame, max_bins: int, attach: Attach) -> DataFrame:
     """Replace every feature value by the upper limit of its bin; the last bin has none."""
     feature = Window.partitionBy("model_id", "feature")
-    middle = F.sum("mass").over(feature.orderBy("step")) - F.col("mass") / 2
-    is_last = F.col("step") == F.max("step").over(feature)
+    middle = F.sum("mass").over(feature.orderBy("value")) - F.col("mass") / 2
+    is_last = F.col("value") == F.max("value").over(feature)
+    pooled = F.floor(middle * max_bins / F.sum("mass").over(feature))
+    bin_no = F.when(F.count("*").over(feature) > max_bins, pooled).otherwise(F.col("value"))
     limits = (
         rows.select("model_id", "weight", F.posexplode("x").alias("feature", "value"))
         .where("value IS NOT NULL")
-        .groupBy("model_id", "feature", F.ceil(F.col("value") * GRID).alias("step"))
+        .groupBy("model_id", "feature", "value")
         .agg(F.sum("weight").alias("mass"))
-        .withColumn("bin_no", F.floor(middle * max_bins / F.sum("mass").over(feature)))
-        .withColumn("top", F.when(is_last, float("inf")).otherwise(F.col("step") / GRID))
+        .withColumn("bin_no", bin_no)
+        .withColumn("top", F.when(is_last, float("inf")).otherwise(F.col("value")))
         .groupBy("model_id", "feature", "bin_no")
         .agg(F.max("top").alias("top"))
         .groupBy("model_id", "feature")

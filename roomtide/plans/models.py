@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.models import baseline, comparison, model_input
+from roomtide.models import audit, baseline, comparison, model_input
 from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, calendars, restrict, split, with_sides
 from roomtide.models.glm import design, inference, ridge
 from roomtide.models.metrics import score
@@ -30,6 +30,7 @@ class FoldPlan(Plan):
 
     def __init__(self, lines: DataFrame, settings: ModelSettings = ModelSettings()):
         self.settings = settings
+        self.lines = lines
         self.parsed = model_input.parse_lines(lines, settings)
 
     @classmethod
@@ -62,7 +63,7 @@ class FoldPlan(Plan):
     @cached_property
     def whole_history(self) -> DataFrame:
         """One fold per hotel that trains on every night and holds nothing out."""
-        hotels = calendars(self.rows, HOTEL).selectExpr("*", "0 AS seed", "0 AS fold")
+        hotels = calendars(self.rows, HOTEL).selectExpr("*", f"{self.settings.seeds[0]} AS seed", "0 AS fold")
         untested = with_sides(hotels, self.settings.outer, held_out="false")
         return materialize(untested.drop("nights", "test_nights"))
 
@@ -129,21 +130,30 @@ class GlmPlan(Plan):
         winners = self.penalty_search.where("selected")
         return materialize(winners.selectExpr(*ridge.FIT, "alpha AS alpha_selected"))
 
+    @cached_property
+    def tuned(self) -> DataFrame:
+        """The ridge fits at those penalties."""
+        return ridge.tuned_fits(self.examples, shuffle_join(self.family_folds, self.penalties, ridge.FIT))
+
     @cached_property
     def holdout(self) -> DataFrame:
-        """Scores of the tuned ridge fits."""
-        tuned = shuffle_join(self.family_folds, self.penalties, ridge.FIT)
-        return ridge.holdout(self.examples, tuned, self.settings)
+        """Their scores."""
+        return ridge.holdout(self.examples, self.tuned, self.settings)
 
     @cached_property
     def matched_baseline(self) -> DataFrame:
         """Scores of the baseline on the regressions' own rows."""
         return baseline.holdout(self.examples.rows, self.folds, design.DESIGN)
 
+    @cached_property
+    def unpenalised_attempts(self) -> DataFrame:
+        """Every try at a maximum-likelihood fit, with its outcome."""
+        return inference.maximum_likelihood(self.examples, self.family_folds)
+
     @cached_property
     def unpenalised(self) -> DataFrame:
         """The maximum-likelihood fits."""
-        return inference.maximum_likelihood(self.examples, self.family_folds)
+        return self.unpenalised_attempts.where("outcome = 'ok'").drop("outcome")
 
     @cached_property
     def coefficients(self) -> DataFrame:
@@ -303,3 +313,31 @@ class ComparisonPlan(Plan):
         )
         record = comparison.glm_configuration(self.glm.fold_terms, self.glm.folds, penalties)
         return comparison.with_tree_configuration(record, trial) if self.trees else record
+
+    @cached_property
+    def fit_audit(self) -> DataFrame:
+        """Every fit that the lines' hotels could get, with the first requirement that it fails, or 'ok'."""
+        data, settings = self.data, self.data.settings
+        hotels = data.lines.select("hotel_id").dropna().distinct()
+        if settings.hotels:
+            hotels = hotels.where(F.col("hotel_id").isin(*settings.hotels))
+        fits = audit.possible_fits(hotels, settings)
+        if data.parsed.isEmpty():
+            return fits.withColumn("outcome", F.lit("no_valid_rows"))
+        trees = self.trees or TreePlan(data)
+        large = restrict(data.folds, calendars(trees.candidates, features.DATASET), HOTEL, settings.outer)
+        varied = trees.datasets.where(F.col("plain_features") >= settings.trees.min_features)
+        model = f"model || '{audit.UNPENALISED}' AS model"
+        attempts = self.glm.unpenalised_attempts.selectExpr(*FOLD, model, "outcome AS verdict")
+        boosted = f"model = '{comparison.BOOSTED}'"
+        for requirement in [
+            (data.rows.select(HOTEL), "no_valid_rows"),
+            (data.all_folds.select(HOTEL), "few_dates"),
+            (data.folds.select(FOLD), "small_fold"),
+            (self.glm.folds.select(FOLD), "few_complete_rows", f"dataset_used = '{comparison.COMPLETE_CASE}'"),
+            (attempts, "no_unique_maximum", f"endswith(model, '{audit.UNPENALISED}')"),
+            (large.select(*FOLD, "dataset_used"), "small_dataset", boosted),
+            (varied.select(features.DATASET), "few_features", boosted),
+        ]:
+            fits = audit.require(fits, *requirement)
+        return fits

@@ -123,6 +123,8 @@ class GlmSettings:
 class TreeSettings:
     """Parameters of the boosted trees.
 
+    Every distinct training value of a feature is a split candidate as long as there are no more than
+    ``max_bins``; beyond that, values are pooled into that many bins of about equal weight.
     A dataset with more than ``max_task_cells`` distinct rows times features is trained across
     several tasks.
     """
@@ -135,13 +137,14 @@ class TreeSettings:
     row_share: float = 0.85
     feature_share: float = 0.85
     max_delta_step: float = 0.7
-    max_bins: int = 32
+    max_bins: int = 256
     min_features: int = 4
     max_task_cells: int = 8_000_000
 
     def __post_init__(self) -> None:
         _require(self.trees >= 1, "a model needs at least one tree")
         _require(1 <= self.max_depth <= 8, "max_depth must lie from 1 to 8")
+        _require(self.max_bins >= 2, "max_bins must be at least 2")
         _require(self.min_child_weight > 0, "min_child_weight must be above 0")
         _require(self.l2_penalty > 0, "l2_penalty must be above 0")
         _require(0 < self.row_share <= 1, "row_share must be above 0 and at most 1")

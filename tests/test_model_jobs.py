@@ -1,13 +1,15 @@
 """The roll-ups of the model comparison, the modelling jobs and the command line."""
 
 import json
+import math
 import statistics
+from datetime import date
 
 import pytest
 
 from roomtide import cli
 from roomtide.errors import EmptyRunError, InputError
-from roomtide.jobs import modelling
+from roomtide.jobs import forecast, modelling
 from roomtide.models import comparison
 from roomtide.plans.models import ComparisonPlan, FoldPlan
 from roomtide.queries.sql import standalone_sql
@@ -15,7 +17,7 @@ from roomtide.settings import ModelSettings, TreeSettings
 from roomtide.sources.tables import Sources, read_parquet
 from tests import brute_force
 from tests.brute_force import ROOMS, grouped, mean
-from tests.builders import demand_lines, write_tables
+from tests.builders import demand_lines, line, write_tables
 from tests.compare import assert_same_rows, csv_rows, run_sql
 
 QUICK = ModelSettings(seeds=(42,), trees=TreeSettings(trees=5))
@@ -84,6 +86,79 @@ def test_the_comparison_is_the_roll_up_of_the_written_scores(spark, odd_tables,
         assert int(record["full_feature_count"]) == given.count("full_input")
         assert int(record["glm_feature_count"]) == 14 + record["glm_comp_features"].count("log_comp")
 
+    audit = ComparisonPlan(FoldPlan(lines, QUICK)).fit_audit.collect()
+    made = {(row["hotel_id"], int(row["fold"]), row["model"], row["dataset_used"]) for row in scores}
+    for row in csv_rows(tmp_path / "glm/diagnostics"):
+        made.add((row["hotel_id"], int(row["split_iter"]) - 4200, f"{row['model']}_unpenalised", "complete_case"))
+    assert {(row.hotel_id, *row[2:5]) for row in audit if row.outcome == "ok"} == made
+    outcomes = {(row.hotel_id, *row[3:]) for row in audit}
+    assert outcomes >= {
+        ("three nights", "baseline", "full_input", "few_dates"),
+        ("no price", "poisson", "complete_case", "few_complete_rows"),
+        ("no price", "boosted", "model_ready", "small_dataset"),
+        ("fixed price", "negbin_unpenalised", "complete_case", "no_unique_maximum"),
+    }
+
+    rerun = ModelSettings(hotels=("borderline",), seeds=(42,), with_trees=False)
+    modelling.run_model_comparison(lines, str(tmp_path), rerun)
+    assert not csv_rows(tmp_path / "trees")
+    assert {row.get("hotel_id", "borderline") for row in csv_rows(tmp_path)} == {"borderline"}
+
+
+def test_hotels_are_labelled_by_their_earliest_line_and_those_without_fits_are_explained(spark, tmp_path):
+    def typed(name, kind, **cells):
+        return line(hotel_id=name, own_price_selected_type=kind, stay_date="2025-07-01", **cells)
+
+    lines = [row | {"own_price_selected_type": None} for name in "ab" for row in demand_lines(name, 30)]
+    lines += [typed("a", "undated", decision_date=None), typed("a", "later", decision_date="2025-06-30")]
+    lines += [typed("a", "first", decision_date="2025-06-29"), typed("a", "next", decision_date="2025-06-29")]
+    lines += [*demand_lines("small", 6), line(hotel_id="broken", stay_date="soon")]
+    settings = ModelSettings(seeds=(42,), with_trees=False)
+    plan = ComparisonPlan(FoldPlan.from_folder(spark, write_tables(tmp_path, model_input=lines), settings))
+    labels = plan.holdout.select("hotel_id", "own_price_selected_type").distinct()
+    assert sorted(labels.collect()) == [("a", "first"), ("b", "unknown")]
+    failed = plan.fit_audit.where("outcome != 'ok'").groupBy("hotel_id", "outcome").count()
+    assert sorted(failed.collect()) == [("broken", "no_valid_rows", 35), ("small", "small_fold", 35)]
+
+
+def plain_forecast(history, later):
+    """Model, penalty and prediction for each of a hotel's later rows."""
+    if not history:
+        return dict.fromkeys((row["line_id"] for row in later), ("none", None, None))
+    means = brute_force.lead_time_means(history, later)
+    result = {row["line_id"]: ("baseline", None, value) for row, (value, _) in zip(later, means)}
+    tokens = [row["token"] for row in brute_force.ranked_tokens(history, history) if row["chosen"]]
+    complete = brute_force.with_terms(history, tokens)
+
+    def predict(train, test, alpha):
+        beta = brute_force.regress(*brute_force.arrays(train), 0, alpha)
+        return [(row, math.exp(beta @ list(row["terms"].values()))) for row in test]
+
+    def inner_error(alpha):
+        folds = [(a, b) for _, a, b in brute_force.sides(complete, 42, 3) if len(a) >= 80 and len(b) >= 20]
+        return mean(mean(abs(row[ROOMS] - value) for row, value in predict(*fold, alpha)) for fold in folds)
+
+    if len(complete) >= 140:
+        alpha = min(brute_force.PENALTIES, key=inner_error)
+        scored = predict(complete, brute_force.with_terms(later, tokens), alpha)
+        result |= {row["line_id"]: ("poisson", alpha, value) for row, value in scored}
+    return result
+
+
+def test_stored_models_predict_later_lines_that_have_no_target(spark, odd_tables, tmp_path):
+    lines, hotels = read_parquet(spark, odd_tables, "model_input"), ("many rivals", "thin rivals", "no price")
+    forecast.train_models(lines, f"{tmp_path}/models", settings=ModelSettings(hotels=hotels))
+    predicted = forecast.predict_demand(lines.drop(ROOMS), f"{tmp_path}/models", str(tmp_path))
+    expected = {}
+    for key, rows in grouped(run_sql(standalone_sql("model_input_load"), odd_tables), "hotel_id"):
+        history = [row for row in rows if row["stay_date"] <= date(2026, 1, 31) and key["hotel_id"] in hotels]
+        expected |= plain_forecast(history, [row for row in rows if row["stay_date"] > date(2026, 1, 31)])
+    actual = {row.line_id: row[4:] for row in predicted.collect()}
+    assert {model for model, *_ in expected.values()} == {"poisson", "baseline", "none"}
+    assert all(actual[line_id] == pytest.approx(values, abs=1e-6) for line_id, values in expected.items())
+    later = lines.where("hotel_id IS NOT NULL AND stay_date > '2026-01-31'").count()
+    assert len(actual) == later == len(csv_rows(tmp_path / "predictions"))
+
 
 def test_a_fit_that_overflows_loses_only_its_own_rows(spark, tmp_path):
     absurd = [row | {ROOMS: row[ROOMS] + "e306"} for row in demand_lines("absurd", 30)]

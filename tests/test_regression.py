@@ -2,11 +2,13 @@
 
 import statistics
 
+import numpy as np
 import pytest
 
 from roomtide.errors import EmptyRunError, InputError
 from roomtide.models.comparison import versus_matched_baseline
-from roomtide.models.glm import design, inference, ridge
+from roomtide.models.glm import design, inference, newton, ridge
+from roomtide.models.glm.fit import solve_problem
 from roomtide.plans.models import FoldPlan, GlmPlan
 from roomtide.queries import folds, regression
 from roomtide.queries.sql import standalone_sql
@@ -159,3 +161,41 @@ def test_a_known_elasticity_is_recovered(spark, tmp_path):
     (row,) = regression.own_price_elasticity(spark, write_tables(tmp_path, model_input=lines)).collect()
     assert row.elasticity == pytest.approx(-1.2, abs=3 * row.std_error)
     assert row.std_error < 0.1
+
+
+def test_the_unit_of_prices_a_cent_apart_changes_no_elasticity(spark, tmp_path):
+    lines = [
+        row | {"own_price_selected": str((100 + index % 3 % 2 / 100) * unit)}
+        for unit in (0.01, 1, 100, 1e6)
+        for index, row in enumerate(demand_lines(str(unit), 40))
+    ]
+    rows = regression.own_price_elasticity(spark, write_tables(tmp_path, model_input=lines)).collect()
+    assert [row[3:5] for row in rows] == [pytest.approx(rows[0][3:5], rel=1e-7)] * 4
+
+
+def solve(y, terms, dispersion=0.0):
+    rows = newton.Rows(terms, y, np.ones(len(y)))
+    sizes = {"train_rows": len(y), "test_rows": len(y), "terms": terms, "target_mean": y.mean()}
+    with np.errstate(all="ignore"):
+        return solve_problem(sizes | {"alphas": np.zeros(1), "dispersion": dispersion}, rows, rows)[0]
+
+
+@pytest.mark.parametrize("dispersion", [0.0, 10.0])
+@pytest.mark.parametrize("absurd", [1e6, 1e9])
+def test_one_absurd_target_loses_no_fit_and_hides_no_missing_maximum(absurd, dispersion):
+    for seed in range(100):
+        generator, lead = np.random.default_rng(seed), np.arange(160) % 8
+        prices, seasons = generator.normal(4.6, 0.2, (6, 160)), np.sin(generator.random((6, 20)) * 7)
+        terms = np.vstack([lead >= 0, prices, lead == np.arange(1, 8)[:, None], seasons.repeat(8, axis=1)])
+        y = generator.poisson(0.5 + seed % 5, 160).astype(float)
+        y[:8], y[generator.integers(160)] = 1, absurd
+        fit = solve(y, terms, dispersion)
+        assert fit["outcome"] == "ok" and np.isfinite(fit["std_error"]).all()
+        fitted = np.exp(fit["beta"] @ terms)
+        assert abs(terms @ ((y - fitted) / (1 + dispersion * fitted))).max() < 1e-8 * absurd
+        assert solve(y * (lead != 3), terms, dispersion)["outcome"] == "no_unique_maximum"
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 3)
+    assert solve(np.arange(9.0), np.vander(np.arange(9.0), 2, True).T)["outcome"] == "out_of_steps"

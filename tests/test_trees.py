@@ -1,6 +1,7 @@
 """Boosted trees: the trainers against a plain recursion, Shapley values against their definition."""
 
 import math
+import statistics
 from dataclasses import replace
 from itertools import combinations
 
@@ -12,9 +13,9 @@ from roomtide.models.metrics import score
 from roomtide.models.trees import apply, importance, levelwise
 from roomtide.models.trees.forest import expected_sum, leaf_sums, shapley_values
 from roomtide.models.trees.histogram import DRAW_RANGE, TrainingSet, grow_forests, tree_draws
-from roomtide.plans.models import FoldPlan, TreePlan
+from roomtide.plans.models import ComparisonPlan, FoldPlan, TreePlan
 from roomtide.settings import ModelSettings, SplitRule, TreeSettings
-from tests.brute_force import errors, grouped, mean
+from tests.brute_force import errors, grouped, mean, sides
 from tests.builders import demand_lines, write_tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -22,11 +23,14 @@ FEW_TREES = TreeSettings(trees=12, learning_rate=0.3)
 
 
 def training_set(seed, rows=300):
-    """Few enough distinct values that each has its own bin; two features have gaps."""
+    """The last feature has over a hundred prices a cent apart; two features have gaps."""
     generator = np.random.default_rng(seed)
     x = generator.integers(0, 8, (rows, 5)).astype(float)
+    cents = generator.integers(0, 200, rows)
+    x[:, 4] = np.log(100 + cents / 100)
     x[:, 3:][generator.random((rows, 2)) < 0.25] = np.nan
-    y = generator.poisson(np.exp(0.2 * x[:, 0] - 0.1 * x[:, 1] + np.isnan(x[:, 3]))).astype(float)
+    link = 0.2 * x[:, 0] - 0.1 * x[:, 1] + np.isnan(x[:, 3]) + (cents < 77)
+    y = generator.poisson(np.exp(link)).astype(float)
     weight, ticket = generator.integers(1, 3, rows), generator.integers(DRAW_RANGE, size=rows)
     return TrainingSet(x, y, weight, ticket, seed, math.log(np.average(y, weights=weight)))
 
@@ -40,7 +44,7 @@ def plain_tree(x, gradient, curvature, rows, features, depth, params):
     best_gain, best_sides = 1e-6, None
     for feature in features if depth else ():
         for gaps in (False, np.isnan(x[:, feature])):
-            for limit in [-np.inf, *range(8)]:
+            for limit in [-np.inf, *np.unique(x[:, feature])]:
                 left = rows & ((x[:, feature] <= limit) | gaps)
                 sides = left, rows & ~left
                 heavy = min(curvature[side].sum() for side in sides) >= params.min_child_weight
@@ -148,6 +152,35 @@ def test_flags_are_used_only_where_they_lower_the_error(plan):
         assert row.flags_used == bool(row.trial_folds and row.mae_with_flags + 1e-6 < row.mae_base)
 
 
+def test_the_flag_trial_scores_three_seeded_folds_and_is_recorded(plan):
+    chosen = "hotel_id = 'many rivals' AND dataset_used = 'model_ready'"
+    examples = rows_of(plan.examples.rows.where(chosen))
+    flags = [row.is_flag for row in plan.screen.where(chosen).collect()]
+
+    def error(width, fold, train, test):
+        x, y, weight, ticket = (np.array([r[n] for r in train]) for n in ("x", "target", "weight", "ticket"))
+        start = 4200 + fold, math.log(np.average(y, weights=weight))
+        data = TrainingSet(x.astype(float)[:, :width], y, weight, ticket % DRAW_RANGE, *start)
+        x, y, weight = (np.array([row[name] for row in test], float) for name in ("x", "target", "weight"))
+        link = data.intercept + leaf_sums(grow_forests([data], FEW_TREES)[0], x[:, :width])
+        return np.average(abs(np.exp(link) - y), weights=weight)
+
+    widths = flags.count(False), len(flags)
+    plain, flagged = (mean(error(width, *fold) for fold in sides(examples, 42, 3)) for width in widths)
+    comparison = ComparisonPlan(plan.data)
+    comparison.trees = plan
+    records = {row.hotel_id: row for row in comparison.configuration.collect()}
+    record, used = records["many rivals"], flagged + 1e-6 < plain
+    assert (record.ready_mae_base, record.ready_mae_with_flags) == pytest.approx((plain, flagged), abs=1e-5)
+    assert (record.ready_flags_used, record.ready_feature_count) == (used, widths[used])
+    assert (record.ready_comp_feature_count, records["no price"].ready_feature_count) == (7, 0)
+
+
+def spread_of(rows, name):
+    values = [row[name] for row in rows if row[name] is not None]
+    return statistics.stdev(values) if len(values) > 1 else 0.0
+
+
 def test_contributions_add_up_to_the_prediction_and_roll_up_to_the_top_lists(plan):
     by_row = rows_of(plan.row_contributions)
     for key, rows in grouped(by_row, "line_id", "dataset_used", "base_value", "prediction"):
@@ -157,8 +190,15 @@ def test_contributions_add_up_to_the_prediction_and_roll_up_to_the_top_lists(pla
         key | {"mean_abs_shap": mean(abs(row["contribution"]) for row in rows)}
         for key, rows in grouped(by_row, "hotel_id", "dataset_used", "feature", "fold")
     ]
+    for _, rows in grouped(by_fold, "hotel_id", "dataset_used", "fold"):
+        total = sum(row["mean_abs_shap"] for row in rows)
+        for row in rows:
+            row["shap_share"] = row["mean_abs_shap"] / total if total else None
     summary = [
-        key | {"folds": len(rows), "mean_abs_shap": mean(row["mean_abs_shap"] for row in rows)}
+        key
+        | {name: mean(row[name] for row in rows) for name in ("mean_abs_shap", "shap_share")}
+        | {"sd_abs_shap": spread_of(rows, "mean_abs_shap"), "sd_shap_share": spread_of(rows, "shap_share")}
+        | {"folds": len(rows)}
         for key, rows in grouped(by_fold, "hotel_id", "dataset_used", "feature")
     ]
     assert_same_rows(plan.contribution_summary.select(*summary[0]), summary)
@@ -176,9 +216,14 @@ def test_gain_is_the_mean_over_a_features_splits(plan):
         for place, name in enumerate(forest["features"])
     ]
     expected = [
-        key | {"folds": len(rows), "mean_gain": mean(row["mean_gain"] for row in rows)}
+        key
+        | {"folds": len(rows), "mean_gain": mean(row["mean_gain"] for row in rows)}
+        | {"sd_gain": spread_of(rows, "mean_gain")}
         for key, rows in grouped(by_fold, "hotel_id", "dataset_used", "name")
     ]
+    for _, rows in grouped(expected, "hotel_id", "dataset_used"):
+        for rank, row in enumerate(sorted(rows, key=lambda row: (-row["mean_gain"], row["name"])), 1):
+            row["rank_no"] = rank
     assert_same_rows(plan.gain_summary.withColumnRenamed("feature", "name").select(*expected[0]), expected)
 
 
@@ -200,7 +245,7 @@ def test_neither_row_order_nor_a_folds_test_targets_reach_its_predictions(spark,
 def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables, monkeypatch, may_broadcast):
     trees = TreeSettings(trees=3, learning_rate=0.3)
     if not may_broadcast:
-        monkeypatch.setattr(levelwise, "MAX_BROADCAST_FEATURES", 0)
+        monkeypatch.setattr(levelwise, "MAX_BROADCAST_BINS", 0)
         trees = replace(trees, trees=2, max_depth=2)
     scope = {"hotels": ("many rivals", "no price"), "inner": SplitRule(3, 10_000, 20)}
     whole = tree_plan(spark, odd_tables, trees, **scope)
@@ -213,6 +258,11 @@ def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables, m
 
 def test_default_trees_beat_the_baseline_on_held_out_nights(spark, tiny_tables):
     plan = tree_plan(spark, tiny_tables, TreeSettings())
-    to_beat = score(baseline.predict(plan.data.rows, plan.data.folds), []).first().poisson_deviance
-    deviances = [row.poisson_deviance for row in score(plan.predictions, ["dataset_used"]).collect()]
-    assert len(deviances) == 2 and max(deviances) < to_beat
+    plan.compute_once("predictions")
+    scored = plan.predictions.select("line_id", "dataset_used")
+    on_same_rows = baseline.predict(plan.data.rows, plan.data.folds).join(scored, "line_id")
+    trees, to_beat = (
+        {row.dataset_used: row.poisson_deviance for row in score(rows, ["dataset_used"]).collect()}
+        for rows in (plan.predictions, on_same_rows)
+    )
+    assert len(trees) == 2 and all(trees[dataset] < to_beat[dataset] for dataset in trees)
