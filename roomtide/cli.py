@@ -10,14 +10,16 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.errors import EmptyRunError
-from roomtide.jobs import exports, incremental, modelling
+from roomtide.jobs import exports, forecast, incremental, modelling
 from roomtide.jobs.extract import run_extract
+from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import run_preprocessing
 from roomtide.jobs.validation import run_validation
@@ -64,11 +66,18 @@ _OPTIONS = {
     "secondary-target": {"help": "column for the secondary diagnostics"},
     "split-scheme": {"help": "label for the results"},
     "no-trees": {"dest": "with_trees", "action": "store_false", "help": "skip the boosted trees"},
+    "max-bins": {"type": int, "default": ModelSettings.trees.max_bins, "help": "split points per feature"},
+    "models": {"required": True, "help": "folder of the stored models"},
+    "last-night": _DATE | {"default": forecast.LAST_TRAINING_NIGHT, "help": "last night to learn from"},
+    "predict-only": {"action": "store_true", "help": "use the stored models as they are"},
+    "readers": {"type": int, "default": 8, "help": "database connections per table"},
+    "open-ended": {"action": "store_true", "help": "copy later nights too, as the interval job needs"},
     "resume": {"action": "store_true", "help": "reuse a finished preprocessing run"},
     "shape": {
-        "choices": ["by-hotel", "stacked", "interval"],
+        "choices": ["by-hotel", "hotel-files", "stacked", "stacked-csv", "interval"],
         "default": "by-hotel",
-        "help": "competitor prices per hotel, all hotels' model input, or the interval panel per hotel",
+        "help": "per hotel, its competitor prices or its complete tables; all hotels' model input, as"
+        " Parquet or with every cell as CSV; or the interval panel per hotel",
     },
     "changed-since": {"type": datetime.fromisoformat, "help": "only hotels with newer reservations"},
     "extract-no": {"type": int, "required": True, "help": "number to record for this extract"},
@@ -80,7 +89,7 @@ _OPTIONS = {
     "landing": {"required": True, "help": "folder in which the feed's Parquet files arrive"},
     "every": {"help": "keep running, with a batch every such interval (say '5 minutes')"},
 }
-_SOURCES = ["input", "db-config", "output"]
+_SOURCES = ["input", "db-config", "readers", "output"]
 _SCOPE = ["hotels", "strict-hotels", "stay-start", "stay-end"]
 _PANEL = [*_SOURCES, *_SCOPE, "price-start", "realized-cutoff", "no-fill"]
 _DESIGN = ["seeds", "outer-folds", "inner-folds", "primary-target", "secondary-target", "split-scheme"]
@@ -100,6 +109,7 @@ def _model_settings(options: Options) -> ModelSettings:
         settings,
         outer=replace(settings.outer, folds=options.outer_folds),
         inner=replace(settings.inner, folds=options.inner_folds),
+        trees=replace(settings.trees, max_bins=options.max_bins),
     )
 
 
@@ -113,12 +123,13 @@ def _sources(spark: SparkSession, options: Options) -> Sources:
     if options.input:
         return Sources.from_folder(spark, options.input)
     window = _settings(PanelSettings, options)
-    return database_sources(spark, _connection(options), window.stay_start, window.stay_end)
+    return database_sources(spark, _connection(options), window.stay_start, window.stay_end, options.readers)
 
 
 def _extract(spark: SparkSession, options: Options) -> DataFrame:
     """Copy the source tables of a hotel scope and stay window from the database into files."""
-    return run_extract(spark, _connection(options), options.output, _settings(PanelSettings, options))
+    connection, settings = _connection(options), _settings(PanelSettings, options)
+    return run_extract(spark, connection, options.output, settings, options.readers, options.open_ended)
 
 
 def _validate(spark: SparkSession, options: Options) -> DataFrame:
@@ -142,23 +153,33 @@ def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Write wide tables with one set of columns per competitor."""
     export, settings = {
         "by-hotel": (exports.export_by_hotel, PanelSettings),
+        "hotel-files": (export_hotel_files, PanelSettings),
         "stacked": (exports.export_stacked, PanelSettings),
+        "stacked-csv": (partial(exports.export_stacked, dense=True), PanelSettings),
         "interval": (exports.export_interval_by_hotel, IntervalSettings),
     }[options.shape]
     return export(_sources(spark, options), options.output, _settings(settings, options))
 
 
+def _model_lines(spark: SparkSession, options: Options) -> DataFrame:
+    readers = {"table": read_model_table, "wide-csv": read_wide_export}
+    return readers.get(options.layout, modelling.read_preprocessed)(spark, options.model_input)
+
+
 def _model(spark: SparkSession, options: Options) -> DataFrame:
     """Cross-validate the demand models and write all result tables."""
-    if options.layout == "table":
-        lines = read_model_table(spark, options.model_input)
-    elif options.layout == "wide-csv":
-        lines = read_wide_export(spark, options.model_input)
-    else:
-        lines = modelling.read_preprocessed(spark, options.model_input)
+    lines = _model_lines(spark, options)
     return modelling.run_model_comparison(lines, options.output, _model_settings(options))
 
 
+def _forecast(spark: SparkSession, options: Options) -> DataFrame:
+    """Train and store a model per hotel, and predict the nights after the last one learnt from."""
+    lines, scope = _model_lines(spark, options), (options.last_night, _settings(ModelSettings, options))
+    if not options.predict_only:
+        forecast.train_models(lines, options.models, *scope)
+    return forecast.predict_demand(lines, options.models, options.output, *scope)
+
+
 def _end_to_end(spark: SparkSession, options: Options) -> DataFrame:
     """Preprocess, then score the models on the written model input."""
     settings = _settings(PanelSettings, options), _model_settings(options)
@@ -197,7 +218,7 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[str]]] = {
-    "extract": (_extract, ["db-config", "output", *_SCOPE]),
+    "extract": (_extract, ["db-config", "readers", "output", *_SCOPE, "open-ended"]),
     "validate": (_validate, _SOURCES),
     "interval": (_interval, [*_SOURCES, "hotels", "strict-hotels", "decision-start", "price-start"]),
     "preprocess": (_preprocess, _PANEL),
@@ -205,9 +226,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
     "model": (
         _model,
         ["model-input", "layout", "output", "hotels", "stay-start", "stay-end", "realized-cutoff"]
-        + [*_DESIGN, "no-trees"],
+        + [*_DESIGN, "no-trees", "max-bins"],
+    ),
+    "end-to-end": (_end_to_end, [*_PANEL, *_DESIGN, "no-trees", "max-bins", "resume"]),
+    "forecast": (
+        _forecast,
+        ["model-input", "layout", "models", "output", "hotels", "stay-start", "last-night", "predict-only"],
     ),
-    "end-to-end": (_end_to_end, [*_PANEL, *_DESIGN, "no-trees", "resume"]),
     "refresh": (_refresh, [*_PANEL, "changed-since"]),
     "merge": (_merge, [*_SOURCES, "extract-no"]),
     "stream": (_stream, ["table", "landing", "every", *_SOURCES, "stay-start", "stay-end", "price-start"]),
