@@ -13,7 +13,7 @@ from roomtide.llm.dedup.suffixes import remove_repeated_strings
 from roomtide.llm.nearest import quantise, top_inner_products
 from roomtide.llm.scoring.language_model import fit_language_model
 from roomtide.llm.scoring.quality import MIN_SCORE, QualityModel, fit_quality_model
-from roomtide.llm.tokens.bpe import decode_ids, encode_texts, read_ranks
+from roomtide.llm.tokens.bpe import encode_and_decode, read_ranks
 from roomtide.llm.tokens.packing import pack_pieces
 from roomtide.llm.tokens.pieces import cut_into_pieces
 from roomtide.llm.tokens.words import vocabulary_file
@@ -108,7 +108,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
     ranks = read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
-    return decode_ids(encode_texts(read_table(spark, folder, "documents"), ranks), ranks).selectExpr(
+    return encode_and_decode(read_table(spark, folder, "documents"), ranks).selectExpr(
         "doc_id",
         "length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

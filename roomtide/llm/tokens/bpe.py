@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.llm.common.frames import ids_and_texts, map_batches
+from roomtide.llm.common.frames import Batches, ids_and_texts, map_batches
 from roomtide.llm.common.texts import flatten, small_batches
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
 from roomtide.llm.tokens.words import ID, SPLIT_PATTERN, WordEncoder
 
+_ENCODED = "doc_id long, ids binary"
+_DECODED = f"{_ENCODED}, text string"
 _BATCH_BYTES = 4 << 20
 _TOKENS_PER_FEED = 512
 
@@ -35,25 +37,18 @@ def _word_encoder(ranks: dict[bytes, int]) -> WordEncoder:
     return WordEncoder(lambda word: b"".join([encode(piece.encode()) for piece in split(word)]))
 
 
-def encode_texts(
-    docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """``doc_id`` and ``ids``, as little-endian unsigned 32-bit integers, for every input row.
-
-    There are no special tokens: their strings are ordinary text. A null or empty text has no ids. Time
-    is linear in the text, even for a megabyte without a space. Null and repeated ids pass through, and no
-    other column is read.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+def _encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
+    shared = spark.sparkContext.broadcast({"ranks": ranks})
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         # Kept with the worker's copy of the broadcast, so that later tasks find the states already built.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _word_encoder(shared.value["ranks"])
         for batch in small_batches(batches, target_bytes=_BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value["encoder"].encode(batch["text"])})
+            ids = shared.value["encoder"].encode(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return map_batches(ids_and_texts(docs, id_column, text_column), encode, "doc_id long, ids binary")
+    return encode
 
 
 def _decode(column: pa.Array, tokens: pa.Array) -> Iterator[str]:
@@ -65,17 +60,42 @@ def _decode(column: pa.Array, tokens: pa.Array) -> Iterator[str]:
         yield "".join([stream.feed(data[start:end]) for start, end in zip(cuts, cuts[1:])]) + stream.finish()
 
 
+def _decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
+    by_rank = {rank: token for token, rank in ranks.items()}
+    table = [by_rank.get(rank, "\N{REPLACEMENT CHARACTER}".encode()) for rank in range(max(by_rank) + 2)]
+    tokens = spark.sparkContext.broadcast(pa.array(table, pa.large_binary()))
+
+    def decode(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "ids"):
+            yield batch.append_column("text", pa.array(_decode(batch["ids"], tokens.value), pa.string()))
+
+    return decode
+
+
+def encode_texts(
+    docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``doc_id`` and ``ids``, as little-endian unsigned 32-bit integers, for every input row.
+
+    There are no special tokens: their strings are ordinary text. A null or empty text has no ids. Time
+    is linear in the text, even for a megabyte without a space. Null and repeated ids pass through, and no
+    other column is read.
+    """
+    texts = ids_and_texts(docs, id_column, text_column)
+    return map_batches(texts, _encoder(docs.sparkSession, ranks), _ENCODED)
+
+
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``ids`` of every input row, with the ``text`` that the ids spell.
 
     Null ids give the empty text. An unknown id, or bytes that are no UTF-8, give U+FFFD.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    table = [by_rank.get(rank, "�".encode()) for rank in range(max(by_rank) + 2)]
-    tokens = encoded.sparkSession.sparkContext.broadcast(pa.array(table, pa.large_binary()))
+    return map_batches(encoded.select("doc_id", "ids"), _decoder(encoded.sparkSession, ranks), _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "ids"):
-            yield batch.append_column("text", pa.array(_decode(batch["ids"], tokens.value), pa.string()))
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, text string")
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, with one Python worker per task instead of two."""
+    encode, decode = _encoder(docs.sparkSession, ranks), _decoder(docs.sparkSession, ranks)
+    return map_batches(ids_and_texts(docs, id_column, text_column), lambda rows: decode(encode(rows)), _DECODED)
