@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -179,11 +181,26 @@ class LanguageModel:
         scorer = _Scorer(self.order, self.tokens + self.words + 1, smoothing)
         if self.size_bytes > max_broadcast_bytes:
             return self._score_by_shuffle(texts, scorer)
-        pieces = self.size_bytes // _FETCH_BYTES + 1
-        piece = F.expr(f"int(bigint(part) * {pieces} div {self.shards})")
-        rows = self.table.repartitionById(pieces, piece).sortWithinPartitions("part").toLocalIterator()
-        loaded = docs.sparkSession.sparkContext.broadcast(_load(rows, self.shards))
-        return map_batches(texts, lambda rows: scorer.score(rows, lambda keys: _probe(loaded.value, keys)), _SCORES)
+        lookup = self._broadcast()
+        return map_batches(texts, lambda batches: scorer.score(batches, lookup), _SCORES)
+
+    def _broadcast(self) -> Lookup:
+        """A lookup of sorted keys. The model is broadcast piece by piece, so only workers hold it whole."""
+        context, shards = self.table.sparkSession.sparkContext, self.shards
+        count = self.size_bytes // _FETCH_BYTES + 1
+        dealt = self.table.withColumn("piece", F.expr(f"int(bigint(part) * {count} div {shards})"))
+        rows = dealt.repartitionById(count, "piece").sortWithinPartitions("part").toLocalIterator()
+        pieces = {piece: context.broadcast(_load(own, shards)) for piece, own in groupby(rows, itemgetter("piece"))}
+
+        def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            levels, exact = np.zeros((2, len(keys)), np.int64)
+            borders = np.searchsorted(_shard_of(keys, shards) * count // shards, np.arange(count + 1))
+            for piece, loaded in pieces.items():
+                own = slice(borders[piece], borders[piece + 1])
+                levels[own], exact[own] = _probe(loaded.value, keys[own])
+            return levels, exact
+
+        return lookup
 
     def _score_by_shuffle(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
         blocks, shards = TextBlocks(texts, "doc_id", "text"), self.shards

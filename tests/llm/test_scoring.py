@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from roomtide.llm import queries
+from roomtide.llm.scoring import language_model
 from roomtide.llm.scoring.bloom import build_filter, probe_levels
 from roomtide.llm.scoring.language_model import fit_language_model
 from roomtide.llm.scoring.network import best_temperature, fit_network
@@ -98,7 +99,8 @@ def test_language_model_query_has_exact_base_scores(spark, tiny_tables):
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_broadcast_and_shuffled_models_agree_on_odd_rows(spark, order):
+def test_broadcast_and_shuffled_models_agree_on_odd_rows(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "_FETCH_BYTES", 1000)
     texts = [*ODD_TEXTS, *(walk(n, 50) for n in range(60)), "the " * 300_000, "long" * 100_000]
     rows = [*enumerate(texts), (3, "again"), (3, "again"), (None, walk(99, 20))]
     docs = documents(spark, rows)
