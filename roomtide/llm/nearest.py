@@ -105,10 +105,14 @@ def _in_cells(rows: DataFrame, sphere: _Sphere, pivots: np.ndarray, are_queries:
 
 
 def _summaries(data: DataFrame, needed: int) -> pa.Table:
-    """Per cell, the ``needed`` smallest distances from its pivot."""
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    closest = data.select("cell", "distance", place.alias("place")).where(F.col("place") <= needed)
-    return closest.groupBy("cell").agg(F.collect_list("distance").alias("closest")).toArrow()
+    """Per cell, how far ``needed`` of its innermost vectors are from its pivot.
+
+    Any vectors give a valid bound, so these are the nearest of several random shares of the cell, which
+    shrink to one row each before the shuffle.
+    """
+    shares = data.groupBy("cell", F.pmod(F.xxhash64("id"), 2 * needed)).agg(F.min("distance").alias("distance"))
+    closest = F.slice(F.sort_array(F.collect_list("distance")), 1, needed)
+    return shares.groupBy("cell").agg(closest.alias("closest")).toArrow()
 
 
 def plan_routes(
