@@ -16,6 +16,8 @@ from roomtide.session import apply_defaults, materialize, task_count
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 _ROW_BYTES = 64
 _BATCH_BYTES = 4 << 20
 _ROWS_AT_ONCE = 256
@@ -34,10 +36,22 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.struct(F.col(id_column).cast("long").alias("id"), text_hash.alias("text_hash")).alias("row_key")
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for every ``row_key`` in ``chosen``."""
+def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row of ``docs``, with all its columns, for every ``row_key`` that ``verdicts`` marks as ``kept``.
+
+    Only the keys that lose a row are joined with the texts. If they are few enough to broadcast, which is
+    counted, the texts are not shuffled at all.
+    """
+    per_key = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = materialize(per_key.where("NOT kept OR rows > 1"))
+    keys, repeated = losing.selectExpr("count(*)", "count_if(kept)").first()
+    strategy = "broadcast" if keys <= MAX_BROADCAST_KEYS else "merge"
     rows = docs.select(row_key(id_column, text_column), F.struct("*").alias("row"))
-    return rows.join(chosen.select("row_key"), "row_key", "semi").dropDuplicates(["row_key"]).select("row.*")
+    kept = rows.join(losing.hint(strategy), "row_key", "anti")
+    if repeated:
+        twins = rows.join(losing.where("kept").hint(strategy), "row_key", "semi")
+        kept = kept.union(twins.dropDuplicates(["row_key"]))
+    return kept.select("row.*")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

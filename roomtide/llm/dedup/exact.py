@@ -147,4 +147,4 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, with all their columns."""
     groups = find_exact_copies(docs, id_column=id_column, text_column=text_column, **options)
-    return keep_rows(docs, groups.where("kept"), id_column, text_column)
+    return keep_rows(docs, groups, id_column, text_column)

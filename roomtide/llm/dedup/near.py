@@ -262,4 +262,4 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows that :func:`find_near_copies` keeps, with all their columns; a repeated row stays once."""
     groups = find_near_copies(docs, settings, id_column, text_column)
-    return keep_rows(docs, groups.where("kept"), id_column, text_column)
+    return keep_rows(docs, groups, id_column, text_column)

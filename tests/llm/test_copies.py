@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from roomtide.llm import queries, sql
+from roomtide.llm.common import frames
 from roomtide.llm.common.components import connected_components
 from roomtide.llm.dedup.exact import DigestCollision, drop_exact_copies, find_exact_copies, merge_runs
 from roomtide.llm.dedup.near import NearCopySettings, drop_near_copies, find_near_copies
@@ -50,7 +51,9 @@ def test_exact_groups_equal_a_dictionary(spark, keep, pick, fan_in):
     assert tuples(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == in_order(expected)
 
 
-def test_one_of_repeated_rows_stays_and_rows_without_an_id_take_no_part(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_one_of_repeated_rows_stays_and_rows_without_an_id_take_no_part(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_keys)
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "A"), (None, "a"), (None, "a")])
     kept = drop_exact_copies(docs, fold_case=False)
     assert kept.dtypes == docs.dtypes
