@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from roomtide.llm.common import parcels
 from roomtide.llm.common.arrays import merge_spans, records, sums_between
-from roomtide.llm.common.frames import measure_parts
+from roomtide.llm.common.frames import measure_parts, releasing_memory
 from roomtide.llm.common.texts import Texts
 
 BLOCK_BYTES = 4 << 20
@@ -100,7 +100,7 @@ class TextBlocks:
     ) -> DataFrame:
         """Call ``function`` with every block and the parcels of ``mail`` that are addressed to it."""
         pairs = parcels.by_part(self._rows, self.count).cogroup(parcels.by_part(mail, self.count))
-        return pairs.applyInArrow(lambda rows, own: function(Block(rows), own), schema)
+        return pairs.applyInArrow(lambda rows, own: releasing_memory()(function)(Block(rows), own), schema)
 
     def cut(self, spans: DataFrame, min_span: int = 1) -> DataFrame:
         """Remove the union of some ``span_parcels`` wherever it is at least ``min_span`` bytes long.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -71,13 +72,26 @@ def measure_parts(docs: DataFrame, text_column: str, part_bytes: int) -> tuple[i
     return parts, total // parts
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand freed memory back afterwards; a reused worker would otherwise keep its peak from stage to stage."""
+    yield
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for wide rows. Unless the user has set one, it gives the session a smaller batch limit.
 
     At Spark's default of 64 MB, the copies of a batch outside the heap take hundreds of megabytes a task.
     """
+
+    def run(batches: Batches) -> Batches:
+        with releasing_memory():
+            yield from function(batches)
+
     apply_defaults(frame.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def map_rows(frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:

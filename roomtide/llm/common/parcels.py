@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from roomtide.llm.common.arrays import offsets_of, records, run_heads
+from roomtide.llm.common.frames import releasing_memory
 from roomtide.llm.common.texts import binary_column, flatten
 from roomtide.session import task_count
 
@@ -55,4 +56,4 @@ def deliver(
     parcels: DataFrame, parts: int, function: Callable[[pa.Table], pa.Table], result_schema: str
 ) -> DataFrame:
     """Call ``function`` once with all the parcels of each part."""
-    return by_part(parcels, parts).applyInArrow(lambda table: function(table), result_schema)
+    return by_part(parcels, parts).applyInArrow(lambda table: releasing_memory()(function)(table), result_schema)
