@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.llm.common.frames import Batches, ids_and_texts, map_batches
 from roomtide.llm.common.texts import flatten, small_batches
+from roomtide.llm.tokens.splitting import split_pattern
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
-from roomtide.llm.tokens.words import ID, SPLIT_PATTERN, WordEncoder
+from roomtide.llm.tokens.words import ID, WordEncoder
 
 _ENCODED = "doc_id long, ids binary"
 _DECODED = f"{_ENCODED}, text string"
@@ -32,18 +33,23 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return ranks
 
 
-def _word_encoder(ranks: dict[bytes, int]) -> WordEncoder:
-    encode, split = Transducer(ranks).encode, regex.compile(SPLIT_PATTERN).findall
-    return WordEncoder(lambda word: b"".join([encode(piece.encode()) for piece in split(word)]))
+def _word_encoder(ranks: dict[bytes, int], for_ascii: re.Pattern, for_any: re.Pattern) -> WordEncoder:
+    encode = Transducer(ranks).encode
+
+    def encode_word(word: str) -> bytes:
+        pieces = (for_ascii if word.isascii() else for_any).findall(word)
+        return b"".join([encode(piece.encode()) for piece in pieces])
+
+    return WordEncoder(encode_word)
 
 
 def _encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
-    shared = spark.sparkContext.broadcast({"ranks": ranks})
+    shared = spark.sparkContext.broadcast({"ranks": ranks, "patterns": (split_pattern(0x7F), split_pattern())})
 
     def encode(batches: Batches) -> Batches:
         # Kept with the worker's copy of the broadcast, so that later tasks find the states already built.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _word_encoder(shared.value["ranks"])
+            shared.value["encoder"] = _word_encoder(shared.value["ranks"], *shared.value["patterns"])
         for batch in small_batches(batches, target_bytes=_BATCH_BYTES):
             ids = shared.value["encoder"].encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})

@@ -16,12 +16,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from roomtide.llm import queries
-from roomtide.llm.tokens.bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
+from roomtide.llm.tokens.bpe import decode_ids, encode_texts, read_ranks
 from roomtide.llm.tokens.packing import assemble_sequences, pack_pieces, plan_patterns
 from roomtide.llm.tokens.pieces import cut_into_pieces, equivalent_ranks
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
-from roomtide.llm.tokens.words import vocabulary_file
+from roomtide.llm.tokens.words import SPLIT_PATTERN, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, read_documents, tuples
 
 
@@ -96,6 +96,16 @@ def test_odd_texts_encode_like_the_library_and_decode_back(spark, odd_documents,
     assert tuples(result, "doc_id", "ids", "text") == in_order(expected)
 
 
+def test_characters_of_every_unicode_version_are_split_like_the_libraries_do(spark, ranks):
+    # Whether "'s" is one token shows if the character before it counts as a letter, a number or a space.
+    points = [*range(0x3100), *range(0x3100, 0xD800, 61), *range(0xE000, 0x40000, 13), *range(0x11DE0, 0x11DEA)]
+    rows = [(at, " ".join(f"{chr(point)}'s" for point in points[at : at + 500])) for at in range(0, len(points), 500)]
+    docs, encode = documents(spark, rows), library_for(ranks).encode_ordinary
+    assert dict(encode_texts(docs, ranks).collect()) == {doc_id: packed(encode(text)) for doc_id, text in rows}
+    pieces = cut_into_pieces(docs, vocabulary_file("byte_bpe_50k.json"), 1024, 2)
+    assert set(map(tuple, pieces.collect())) == set(plain_pieces(rows, "byte_bpe_50k.json", 1024))
+
+
 @pytest.mark.parametrize("max_moves", [50, 10**6])
 def test_the_transducer_holds_back_little_and_survives_forgetting(ranks, max_moves):
     word = prose(2, 4000).replace(" ", "")
