@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import NIGHT, per_lead_time, to_days
+from roomtide.functions.pairs import pack_pair, unpack_pair
 from roomtide.functions.stats import is_price, sorted_percentile, sorted_trimmed_mean
-from roomtide.settings import MAX_LEAD_TIME, PanelSettings
+from roomtide.settings import LEAD_TIMES, MAX_LEAD_TIME, PanelSettings
 
 MARKET_MEASURES = ["comp_count_available", "comp_median", "comp_trimmed_mean_20"]
 
@@ -48,16 +49,26 @@ def last_observed_prices(rates: DataFrame) -> DataFrame:
     """Night rows of the ``price`` known at each lead time, and the ``observed_lead`` it dates from.
 
     The price known on a decision day is the lowest one of the latest observation day up to then.
-    That is the least (lead, price) pair among the observations at least that far ahead, so the
-    as-of lookup needs neither a join nor a window.
+    So a night needs only the low of each of its last days and, for all days before, the least (lead,
+    price) pair. That is one hash aggregation of valid rates, without a join, a window or a sort.
     """
-    known = per_lead_time("min(struct(ahead, price)) FILTER (WHERE ahead >= {lead})")
+    last_days = range(MAX_LEAD_TIME)
+    lows = [f"min(price) FILTER (WHERE ahead = {lead}) AS price_{lead}" for lead in last_days]
+    earlier = f"min({pack_pair('ahead', 'price')}) FILTER (WHERE ahead >= {MAX_LEAD_TIME}) AS earlier"
+    seen = {f"ahead_{lead}": f"nvl2(price_{lead}, {lead}, NULL)" for lead in last_days}
+    seen[f"ahead_{MAX_LEAD_TIME}"], seen[f"price_{MAX_LEAD_TIME}"] = unpack_pair("earlier")
+
+    def carried_forward(measure: str) -> Column:
+        columns = [f"{measure}_{lead}" for lead in LEAD_TIMES]
+        return F.array(*(F.coalesce(*columns[lead:]) for lead in LEAD_TIMES))
+
     return (
         rates.withColumn("ahead", F.datediff("stay_date", F.to_date("created_at")))
         .where("ahead >= 0")
         .groupBy(NIGHT)
-        .agg(known.alias("known"))
-        .selectExpr(*NIGHT, "known.price AS price", "known.ahead AS observed_lead")
+        .agg(*map(F.expr, [*lows, earlier]))
+        .withColumns({name: F.expr(sql) for name, sql in seen.items()})
+        .select(*NIGHT, carried_forward("price").alias("price"), carried_forward("ahead").alias("observed_lead"))
     )
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.models.folds import held_out_rows
 from roomtide.operators.joins import salted_join
 from roomtide.operators.price_series import competitor_series
 from roomtide.plans.asof import AsOfPlan
@@ -39,6 +40,20 @@ def test_panels_stay_in_the_jvm_and_reuse_their_partitioning(spark, small_tables
     assert not [step for step in steps if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
 
 
+def test_known_prices_are_aggregated_without_sorting_the_rates(spark, small_tables, explain):
+    plan = explain(asof.own_price_asof(spark, small_tables))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_held_out_rows_meet_their_folds_by_hotel_and_night(spark, explain):
+    rows = spark.range(100).selectExpr("string(id % 2) AS hotel_id", "date_from_unix_date(int(id)) AS stay_date")
+    folds = rows.groupBy("hotel_id").agg(F.array(F.min("stay_date"), F.max("stay_date")).alias("test_dates"))
+    held_out = held_out_rows(rows, folds, ["hotel_id"])
+    plan = explain(held_out)
+    assert re.search(r"Left keys \[2\]: \[hotel_id#\d+, stay_date#\d+\]", plan)
+    assert "salt" not in plan and "array_contains" not in plan and held_out.count() == 4
+
+
 def test_only_hotel_ids_are_broadcast(spark, small_tables, explain):
     plan = explain(asof.asof_long_panel(spark, small_tables))
     broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)

@@ -1,8 +1,10 @@
 """Price lookups, market measures and the cleaning of price series."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from roomtide.functions.pairs import pack_pair, unpack_pair
 from roomtide.plans.asof import AsOfPlan
 from roomtide.queries import asof, interval
 from roomtide.settings import PanelSettings
@@ -28,6 +30,17 @@ def test_the_known_price_is_the_lowest_of_the_latest_day_and_never_a_later_one(s
     assert by_lead_time(known, "own_price") == {5: 50, 4: 50, 3: 50, 2: 90, 1: 90, 0: 90}
 
 
+def test_packed_pairs_keep_their_order_and_every_bit(spark):
+    generator, powers = np.random.default_rng(0), np.ldexp(1.0, np.arange(-1074, 1024))
+    any_bits = generator.integers(1, 0x7FF << 52, 3000).view(float)
+    neighbours = np.nextafter(powers[1:], 0), np.nextafter(powers, np.inf)
+    values = np.concatenate([powers, *neighbours, any_bits, [np.finfo(float).max, 99.99]])
+    pairs = pa.table({"ahead": np.repeat([0, 1, 2**31 - 1], len(values)), "price": np.tile(values, 3)})
+    keys = spark.createDataFrame(pairs).selectExpr(f"{pack_pair('ahead', 'price')} AS key")
+    restored = keys.orderBy("key").selectExpr(*unpack_pair("key")).collect()
+    assert list(map(tuple, restored)) == sorted(zip(*pairs.to_pydict().values()))
+
+
 @pytest.mark.parametrize(
     ("prices", "median", "trimmed"),
     [([10, 20, 30, 100], 25, 40), ([1, 20, 20, 50, 9999], 20, 30)],
