@@ -2,6 +2,10 @@
 
 Rows stay spread over the cluster; only gradient sums per node, feature and bin are brought
 together. Bins, random draws and tie-breaks are those of the single-task trainer.
+
+The binned rows and the small table of each tree lie in the shared folder. The rows are written again,
+with their running prediction, only once in many trees. In between, the gradients are cached, and a lost
+executor's share follows from the stored rows and the trees grown since.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ from roomtide.settings import TreeSettings
 _NODE = ["model_id", "node"]
 # What is looked up per model is some eight bytes a feature and bin; up to this many it is broadcast.
 MAX_BROADCAST_BINS = 4_000_000
+# A tree node takes the room of this many bins.
+_BINS_PER_NODE = 6
+TREES_PER_REWRITE = 24
 # What a node that was not split, or a leaf that no row reaches, holds.
 _BLANK = {"feature": 0, "threshold": float("inf"), "missing_right": False, "gain": 0, "value": 0, "cover": 0}
 
@@ -35,35 +42,64 @@ def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings
     spark = examples.sparkSession
     state = LoopState(spark, "boosting")
     models = materialize(models.drop("shards").withColumn("model_id", F.monotonically_increasing_id()))
-    features = models.agg(F.sum(F.size("features"))).first()[0]
+    features, model_count = models.agg(F.sum(F.size("features")), F.count("*")).first()
     if features is None:
         no_forest = {name: F.lit(None).cast(f"array<{kind}>") for name, kind in FOREST_TYPES.items()}
         return models.withColumns(no_forest).drop("model_id")
 
+    recent_nodes = model_count * TREES_PER_REWRITE * 2 ** (params.max_depth + 1)
+
     def attach(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-        if features * max(params.max_bins, 2**params.max_depth) <= MAX_BROADCAST_BINS:
+        if max(features * params.max_bins, recent_nodes * _BINS_PER_NODE) <= MAX_BROADCAST_BINS:
             return rows.join(F.broadcast(lookup), keys, "left")
         return salted_join(rows, lookup, keys, F.col("ticket"), "left")
 
-    rows = _binned(_starting_rows(examples, models), params.max_bins, attach)
-    draws = materialize(_draws(models, params))
+    stored = state.store(_binned(_starting_rows(examples, models), params.max_bins, attach), "rows-0")
+    draws, recent = materialize(_draws(models, params)), []
     for tree in range(params.trees):
-        # Two folders take turns, so a long run keeps two copies of its rows rather than hundreds.
-        rows = state.store(rows, f"rows-{tree % 2}")
+        rows = _after_trees(stored, recent, params, attach) if recent else stored
+        if len(recent) == TREES_PER_REWRITE:
+            # Two folders take turns, so a long run keeps only two copies of its rows.
+            rows = stored = state.store(rows, f"rows-{tree // TREES_PER_REWRITE % 2}")
+            recent = []
         drawn = draws.selectExpr("model_id", f"multiplier[{tree}] multiplier", f"usable[{tree}] usable")
-        placed, levels = _with_gradients(attach(rows, drawn, ["model_id"]), params), []
-        for _ in range(params.max_depth):
-            levels.append(materialize(_best_splits(placed, params)))
-            placed = _descend(attach(placed, levels[-1], _NODE))
-        leaves = materialize(_leaves(placed, params))
-        nodes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels, leaves)
-        state.store(nodes.hint("rebalance"), f"nodes/tree={tree}")
-        stepped = attach(placed, leaves, _NODE).withColumn("mean", F.expr("mean * exp(value)"))
-        rows = stepped.select(rows.columns)
+        pulled = _with_gradients(attach(rows, drawn, ["model_id"]), params).persist()
+        try:
+            nodes = state.store(_grow_tree(pulled, params, attach).hint("rebalance"), f"nodes/tree={tree}")
+        finally:
+            pulled.unpersist()
+        recent.append(nodes.withColumn("tree", F.lit(tree)))
     forests = _as_arrays(spark.read.parquet(f"{state.folder}/nodes"), params)
     return models.join(forests.hint("merge"), "model_id").drop("model_id")
 
 
+def _grow_tree(rows: DataFrame, params: TreeSettings, attach: Attach) -> DataFrame:
+    """The splits and the leaves of the next tree of every model."""
+    levels = []
+    for _ in range(params.max_depth):
+        levels.append(materialize(_best_splits(rows, params)))
+        rows = _descend(attach(rows, levels[-1], _NODE))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels, _leaves(rows, params))
+
+
+def _after_trees(rows: DataFrame, trees: list[DataFrame], params: TreeSettings, attach: Attach) -> DataFrame:
+    """The rows with their predicted ``mean`` carried on through some more trees, in one join."""
+    by_node = "map_from_entries(collect_list(struct(node, struct(feature, threshold, missing_right, value))))"
+    in_order = f"transform(sequence(0, {2 ** (params.max_depth + 1) - 2}), node -> nodes[node]) AS nodes"
+    lookup = (
+        reduce(DataFrame.unionByName, trees)
+        .groupBy("model_id", "tree")
+        .agg(F.expr(by_node).alias("nodes"))
+        .selectExpr("model_id", "tree", in_order)
+        .groupBy("model_id")
+        .agg(F.expr("sort_array(collect_list(struct(tree, nodes))).nodes AS trees"))
+    )
+    child = "2 * n + if(coalesce(x[t[n].feature] > t[n].threshold, t[n].missing_right), 2, 1)"
+    leaf = f"aggregate(sequence(1, {params.max_depth}), 0, (n, level) -> {child})"
+    mean = F.expr(f"aggregate(trees, mean, (so_far, t) -> so_far * exp(t[{leaf}].value))")
+    return attach(rows, lookup, ["model_id"]).withColumn("mean", mean).select(rows.columns)
+
+
 def _starting_rows(examples: DataFrame, models: DataFrame) -> DataFrame:
     return (
         training_rows(examples, models, DATASET)

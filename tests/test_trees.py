@@ -243,7 +243,8 @@ def test_neither_row_order_nor_a_folds_test_targets_reach_its_predictions(spark,
 
 @pytest.mark.parametrize("may_broadcast", [True, False])
 def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables, monkeypatch, may_broadcast):
-    trees = TreeSettings(trees=3, learning_rate=0.3)
+    trees = TreeSettings(trees=4, learning_rate=0.3)
+    monkeypatch.setattr(levelwise, "TREES_PER_REWRITE", 2)
     if not may_broadcast:
         monkeypatch.setattr(levelwise, "MAX_BROADCAST_BINS", 0)
         trees = replace(trees, trees=2, max_depth=2)
