@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.llm.common.frames import Batches, ids_and_texts, map_batches
-from roomtide.llm.common.texts import flatten, small_batches
+from roomtide.llm.common.texts import binary_column, flatten, small_batches
 from roomtide.llm.tokens.splitting import split_pattern
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
@@ -34,13 +34,17 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def _word_encoder(ranks: dict[bytes, int], for_ascii: re.Pattern, for_any: re.Pattern) -> WordEncoder:
-    encode = Transducer(ranks).encode
+    transducer = Transducer(ranks)
 
-    def encode_word(word: str) -> bytes:
-        pieces = (for_ascii if word.isascii() else for_any).findall(word)
-        return b"".join([encode(piece.encode()) for piece in pieces])
+    def encode_words(words: list[str]) -> list[bytes]:
+        matches = [tuple((for_ascii if word.isascii() else for_any).findall(word)) for word in words]
+        by_word = pa.array(matches, pa.list_(pa.binary()))
+        pieces = by_word.values.dictionary_encode()
+        encoded = pa.array(transducer.encode_all(pieces.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        ids, offsets = flatten(encoded.take(pieces.indices))
+        return binary_column(ids, offsets[by_word.offsets.to_numpy()]).to_numpy(False).tolist()
 
-    return WordEncoder(encode_word)
+    return WordEncoder(encode_words)
 
 
 def _encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:

@@ -52,7 +52,7 @@ def _column_encoder(vocabulary: dict[bytes, int] | str) -> Callable[[pa.Array],
     """Encodes by ranks and word by word, which is ten times faster, or else by a tokenizer's definition."""
     if isinstance(vocabulary, dict):
         by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-        return WordEncoder(lambda word: _packed(by_rank.encode_ordinary(word))).encode
+        return WordEncoder(lambda words: list(map(_packed, map(by_rank.encode_ordinary, words)))).encode
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

@@ -10,15 +10,29 @@ grows with the text.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
+
+import numpy as np
+
+from roomtide.llm.common.arrays import look_up, offsets_of, ranges
+from roomtide.llm.common.texts import binary_column
+from roomtide.llm.tokens.words import ID
 
 Guess = tuple[tuple[bytes, ...], bytes]
 
 _NO_MERGE = 1 << 62
+# The machine reads bytes, and after the last one this symbol.
+_END = 256
+_SYMBOLS = _END + 1
+_SHORT_PIECE = 32
+_PIECES_AT_ONCE = 8192
 
 
 class Transducer:
-    """Maps bytes to packed token ids; at ``max_moves`` stored transitions it starts afresh."""
+    """Maps bytes to packed token ids; once it has stored ``max_moves`` transitions it starts afresh."""
 
     def __init__(self, ranks: dict[bytes, int], max_moves: int = 400_000):
         self._ranks, self._max_moves = ranks, max_moves
@@ -28,13 +42,23 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        # States are numbered in steps of 256, so that state plus byte names a transition.
+        # States are numbered in steps of _SYMBOLS, so that state plus symbol is the key of a transition.
         self._numbers: dict[bytes, int] = {}
         self._guesses: list[tuple[Guess, ...]] = []
-        self._endings: list[bytes] = []
-        self._moves: dict[int, tuple[int, bytes]] = {}
+        # Transitions are numbered from 1. Number n leads to targets[n] and emits output[ends[n - 1]:ends[n]].
+        self._moves: dict[int, int] = {}
+        self._targets, self._ends, self._output = array("q", [0]), array("q", [0]), bytearray()
+        self._sorted_keys, self._sorted_moves = np.empty((2, 0), np.int64)
         self._state_of((((), b""),))
 
+    def _make_room(self, state: int) -> int:
+        """Start afresh if the store is full, and return the number that ``state`` has then."""
+        if len(self._moves) < self._max_moves:
+            return state
+        guesses = self._guesses[state // _SYMBOLS]
+        self._forget()
+        return self._state_of(guesses)
+
     def _merges_into(self, *tokens: bytes) -> bool:
         """Whether merging the bytes of these tokens, lowest rank first, ends with just these tokens."""
         text, rank = b"".join(tokens), self._ranks.get
@@ -49,21 +73,18 @@ class Transducer:
 
     def _state_of(self, guesses: tuple[Guess, ...]) -> int:
         """The number of a state. Its last guess is the one that holds if the input ends here."""
-        tokens = guesses[-1][0]
-        pending = b"".join(tokens)
+        pending = b"".join(guesses[-1][0])
         if pending not in self._numbers:
-            self._numbers[pending] = len(self._guesses) << 8
+            self._numbers[pending] = len(self._guesses) * _SYMBOLS
             self._guesses.append(guesses)
-            self._endings.append(b"".join(map(self._ids.get, tokens)))
         return self._numbers[pending]
 
-    def _determinise(self, state: int, byte: int) -> tuple[int, bytes]:
-        """Work out and store one transition: the next state, and the ids emitted on the way."""
-        guesses = self._guesses[state >> 8]
-        if len(self._moves) >= self._max_moves:
-            self._forget()
-            state = self._state_of(guesses)
-        longer = [(closed, reading + bytes([byte])) for closed, reading in guesses]
+    def _determinise(self, guesses: tuple[Guess, ...], symbol: int) -> tuple[int, tuple[bytes, ...]]:
+        """Work out one transition: the next state, and the tokens emitted on the way."""
+        if symbol == _END:
+            return 0, guesses[-1][0]
+        byte = bytes([symbol])
+        longer = [(closed, reading + byte) for closed, reading in guesses]
         ending = next(
             (*closed, token) for closed, token in longer if token in self._ids and self._stands(*closed[-1:], token)
         )
@@ -71,20 +92,62 @@ class Transducer:
         agreed = min(len(closed) for closed, _ in live)
         while any(closed[:agreed] != ending[:agreed] for closed, _ in live):
             agreed -= 1
-        following = self._state_of(tuple((closed[agreed:], reading) for closed, reading in live))
-        self._moves[state + byte] = move = following, b"".join(map(self._ids.get, ending[:agreed]))
-        return move
+        return self._state_of(tuple([(closed[agreed:], reading) for closed, reading in live])), ending[:agreed]
+
+    def _move(self, key: int) -> int:
+        """The number of a transition, which is worked out and stored on first use."""
+        if key not in self._moves:
+            target, tokens = self._determinise(self._guesses[key // _SYMBOLS], key % _SYMBOLS)
+            self._moves[key] = len(self._targets)
+            self._targets.append(target)
+            self._output += b"".join(map(self._ids.get, tokens))
+            self._ends.append(len(self._output))
+        return self._moves[key]
+
+    def _index_new_moves(self) -> None:
+        known = len(self._sorted_keys)
+        keys = np.fromiter(islice(reversed(self._moves), len(self._moves) - known), np.int64)[::-1]
+        order = np.argsort(keys)
+        places = np.searchsorted(self._sorted_keys, keys[order])
+        self._sorted_keys = np.insert(self._sorted_keys, places, keys[order])
+        self._sorted_moves = np.insert(self._sorted_moves, places, known + 1 + order)
+
+    def _run_side_by_side(self, pieces: list[bytes]) -> list[bytes]:
+        """Feed many pieces their first symbol, then their second, so that a step is one array lookup."""
+        self._make_room(0)
+        self._index_new_moves()
+        lengths = np.fromiter(map(len, pieces), np.int64)
+        symbols = np.insert(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64), lengths.cumsum(), _END)
+        offsets, states, taken = offsets_of(lengths + 1), np.zeros_like(lengths), np.empty_like(symbols)
+        for depth in range(lengths.max() + 1):
+            live = np.flatnonzero(lengths >= depth)
+            keys, which = np.unique(states[live] + symbols[offsets[live] + depth], return_inverse=True)
+            moves = look_up(self._sorted_keys, self._sorted_moves, keys)
+            moves[moves == 0] = list(map(self._move, keys[moves == 0].tolist()))
+            taken[offsets[live] + depth] = moves[which]
+            states[live] = np.asarray(self._targets)[moves][which]
+        starts, ends = np.asarray(self._ends)[np.stack([taken - 1, taken])] // ID.itemsize
+        ids = np.frombuffer(self._output, ID)[ranges(starts, ends - starts)].tobytes()
+        return binary_column(ids, offsets_of(ends - starts)[offsets] * ID.itemsize).to_numpy(False).tolist()
 
     def encode(self, piece: bytes) -> bytes:
         """The packed ids of one piece of text, in one pass over its bytes."""
         if whole := self._ids.get(piece):
             return whole
-        state, output = 0, []
-        for byte in piece:
-            state, emitted = self._moves.get(state + byte) or self._determinise(state, byte)
-            output.append(emitted)
-        output.append(self._endings[state >> 8])
-        return b"".join(output)
+        state, ids = 0, bytearray()
+        for symbol in chain(piece, [_END]):
+            move = self._moves.get(state + symbol) or self._move(self._make_room(state) + symbol)
+            state = self._targets[move]
+            ids += self._output[self._ends[move - 1] : self._ends[move]]
+        return bytes(ids)
+
+    def encode_all(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """:meth:`encode` of each piece; the short ones run through the machine side by side."""
+        together = [len(piece) <= _SHORT_PIECE and piece not in self._ids for piece in pieces]
+        short = [piece for piece, is_short in zip(pieces, together) if is_short]
+        groups = (short[at : at + _PIECES_AT_ONCE] for at in range(0, len(short), _PIECES_AT_ONCE))
+        encoded = chain.from_iterable(map(self._run_side_by_side, groups))
+        return (next(encoded) if is_short else self.encode(piece) for piece, is_short in zip(pieces, together))
 
     @property
     def lookahead(self) -> int:

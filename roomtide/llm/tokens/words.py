@@ -36,8 +36,8 @@ class WordEncoder:
     byte-level BPE always cuts there and never looks across, so the ids are those of the whole text.
     """
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word = encode_word
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+        self._encode_words = encode_words
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> pa.Array:
@@ -56,9 +56,9 @@ class WordEncoder:
     def _encode_distinct(self, words: list[bytes]) -> list[bytes]:
         known = self._known
         encoded = list(map(known.get, words))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            word = words[place]
-            encoded[place] = self._encode_word(word.decode(errors="replace"))
-            if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                known[word] = encoded[place]
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(new, self._encode_words([words[place].decode(errors="replace") for place in new])):
+            encoded[place] = ids
+            if len(known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
+                known[words[place]] = ids
         return encoded

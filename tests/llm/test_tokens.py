@@ -114,6 +114,16 @@ def test_the_transducer_holds_back_little_and_survives_forgetting(ranks, max_mov
     assert transducer.lookahead < 30
 
 
+@pytest.mark.parametrize("max_moves", [50, 10**6])
+def test_pieces_side_by_side_encode_like_the_library(ranks, max_moves):
+    transducer, encode = Transducer(ranks, max_moves), library_for(ranks).encode_ordinary
+    for seed in (3, 3, 4):
+        words = ["", "the", "é" * 16, "é" * 17, *prose(seed, 10_000).split(), "ab" * 100]
+        encoded = transducer.encode_all([word.encode() for word in words])
+        assert list(encoded) == [packed(encode(word)) for word in words]
+    assert not list(transducer.encode_all([]))
+
+
 @settings(max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc1\xc3\xe0\xe2\xed\xf0\xf4\xff")).map(bytes)))
 def test_utf8_in_pieces_equals_utf8_at_once(pieces):
