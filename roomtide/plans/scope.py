@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +19,32 @@ log = logging.getLogger(__name__)
 MAX_PUSHED_IDS = 1000
 
 
-def _id_filter(ids: DataFrame, limit: int) -> Callable[[DataFrame, str], DataFrame]:
-    """Keeps rows by id: with a filter that reaches the scan for few ids, else with a semi join."""
-    wanted = ids.toDF("wanted_id").distinct()
-    first_ids = cache(lambda: [row.wanted_id for row in wanted.take(limit + 1)])
+def _id_filter(ids: DataFrame, per_scan: int, scans: int) -> Callable[[DataFrame, str], DataFrame]:
+    """Keeps rows by id: with filters that reach the source while the ids fit, else with a semi join."""
+    wanted = ids.toDF("wanted_id").dropna().distinct()
+    first_ids = cache(lambda: sorted(row.wanted_id for row in wanted.take(per_scan * scans + 1)))
 
     def keep(frame: DataFrame, column: str) -> DataFrame:
-        if len(first_ids()) <= limit:
-            return frame.where(F.col(column).isin(first_ids()))
-        return frame.join(wanted, F.col(column) == F.col("wanted_id"), "left_semi")
+        listed = first_ids()
+        if len(listed) > per_scan * scans:
+            return frame.join(wanted, F.col(column) == F.col("wanted_id"), "left_semi")
+        chunks = [listed[at : at + per_scan] for at in range(0, len(listed), per_scan)] if listed else [[]]
+        return reduce(DataFrame.union, (frame.where(F.col(column).isin(chunk)) for chunk in chunks))
 
     return keep
 
 
-def narrow_to(sources: Sources, hotel_ids: DataFrame, max_pushed_ids: int = MAX_PUSHED_IDS) -> Sources:
-    """The rows of the given hotels, and the quotes of the competitors that they list."""
-    of_hotels = _id_filter(hotel_ids, max_pushed_ids)
+def narrow_to(
+    sources: Sources, hotel_ids: DataFrame, max_pushed_ids: int = MAX_PUSHED_IDS, max_scans: int = 1
+) -> Sources:
+    """The rows of the given hotels, and the quotes of the competitors that they list.
+
+    A long id list is cut into up to ``max_scans`` scans, which pays where the source has an index.
+    """
+    of_hotels = _id_filter(hotel_ids, max_pushed_ids, max_scans)
     hotels = of_hotels(sources["hotels"], "global_id")
     listed = competitor_listings(active_hotels(hotels)).select("competitor_id")
-    of_competitors = _id_filter(listed, max_pushed_ids)
+    of_competitors = _id_filter(listed, max_pushed_ids, max_scans)
 
     def open_feed(table: str) -> DataFrame:
         return (of_competitors if table == "ota_rates" else of_hotels)(sources[table], "hotel_id")

@@ -38,10 +38,14 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
-    """The declared columns of a source table, in their declared types."""
+    """The declared columns of a source table, in their declared types.
+
+    A column that has its type is left alone: a cast of a VARCHAR keeps filters from reaching the database.
+    """
     require_columns(frame, COLUMNS[table], table)
+    types, declared = dict(frame.dtypes), COLUMNS[table].items()
     return frame.selectExpr(
-        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS[table].items())
+        *(name if types[name] == kind else f"CAST({name} AS {kind}) AS {name}" for name, kind in declared)
     )
 
 
