@@ -36,7 +36,7 @@ _BYTE_CLASSES = bytes(_byte_class(bytes([value])) for value in range(256))
 
 def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, offsets = Texts(column).words(_BYTE_CLASSES)
-    return (hashes % SLOTS).astype(np.int32), offsets
+    return (hashes & np.uint64(SLOTS - 1)).view(np.int64), offsets
 
 
 def _index_entries() -> tuple[np.ndarray, np.ndarray]:
@@ -44,24 +44,28 @@ def _index_entries() -> tuple[np.ndarray, np.ndarray]:
     draws = constants(_NONZEROS * SLOTS, seed=3).reshape(_NONZEROS, SLOTS)
     stretch = DIMENSIONS // _NONZEROS
     places = (draws % stretch).astype(np.int32) + stretch * np.arange(_NONZEROS, dtype=np.int32)[:, None]
-    return places, np.where(draws >> 63, 1.0, -1.0)
+    return places, np.where(draws >> 63, 1, -1).astype(np.int32)
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the context vectors; a left neighbour's index vector is added in reverse."""
+    """One task's share of the context vectors; a left neighbour's index vector is added in reverse.
+
+    The sums lie dimension by dimension, so that each pass stays within a stretch that fits the cache.
+    """
     places, signs = _index_entries()
-    sums = np.zeros(SLOTS * DIMENSIONS)
+    firsts, sums = places.astype(np.int64) * SLOTS, np.zeros(DIMENSIONS * SLOTS, np.int32)
     for batch in small_batches(batches):
         slots, offsets = _slots(batch["text"])
         follows = np.ones(len(slots) + 1, bool)
         follows[offsets] = False
         left, right = slots[follows[1:]], slots[follows[:-1]]
-        for place, sign in zip(places, signs):
-            np.add.at(sums, left * DIMENSIONS + place[right], sign[right])
-            np.add.at(sums, (right + 1) * DIMENSIONS - 1 - place[left], sign[left])
-    table = sums.reshape(SLOTS, DIMENSIONS)
+        from_the_end = right + (DIMENSIONS - 1) * SLOTS
+        for first, sign in zip(firsts, signs):
+            np.add.at(sums, first.take(right) + left, sign.take(right))
+            np.add.at(sums, from_the_end - first.take(left), sign.take(left))
+    table = sums.reshape(DIMENSIONS, SLOTS).T
     used = np.flatnonzero(table.any(axis=1))
-    vectors = pa.ListArray.from_arrays(offsets_of([DIMENSIONS] * len(used)), table[used].astype("i4").ravel())
+    vectors = pa.ListArray.from_arrays(offsets_of([DIMENSIONS] * len(used)), table[used].ravel())
     yield pa.record_batch({"slot": used, "context": vectors})
 
 
