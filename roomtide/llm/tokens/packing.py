@@ -7,6 +7,7 @@ depends on the capacity alone. Spark then numbers the pieces of each length and
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,6 +20,8 @@ from roomtide.operators.joins import shuffle_join
 from roomtide.session import materialize, task_count
 
 _SLOT_COLUMNS = "length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"
+# Enough small groups that hashing them fills the tasks evenly.
+_GROUPS_PER_TASK = 64
 
 
 def _fill_greedily(left: np.ndarray, gap: int) -> list[int]:
@@ -82,20 +85,30 @@ def _slots(histogram: dict[int, int], capacity: int) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
 
 
+def salts_by_length(histogram: dict[int, int], groups: int) -> dict[int, int]:
+    """Into how many parts to cut each length, so that none has over one in ``groups`` of the rows or tokens."""
+    rows, tokens = sum(histogram.values()), sum(length * count for length, count in histogram.items())
+    return {length: math.ceil(groups * max(n / rows, n * length / tokens)) for length, n in histogram.items()}
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     All other columns pass through, except earlier ones of those two names. Repeated rows each get a place
-    of their own, and an empty table stays empty. Each length is numbered in many salted groups, so no task
-    holds all the full pieces, which may be most of the rows.
+    of their own, and an empty table stays empty. A length is numbered in as many salted groups as its share
+    calls for, so the full pieces, which may be most of the rows, are spread evenly over all tasks.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     rows = materialize(pieces.select(F.col("length").cast("long"), F.struct("*").alias("row")))
-    rows = rows.withColumn("ticket", F.xxhash64("row")).withColumn("salt", F.pmod("ticket", task_count(spark)))
-    groups = materialize(rows.groupBy("length", "salt").count())
-    histogram = dict(groups.groupBy("length").sum("count").limit(capacity + 1).collect())
+    histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     slots = spark.createDataFrame(_slots(histogram, capacity))
 
+    salts = salts_by_length(histogram, _GROUPS_PER_TASK * task_count(spark))
+    by_length = F.expr(f"array({', '.join(str(salts.get(length, 1)) for length in range(capacity + 1))})")
+    rows = rows.withColumn("ticket", F.xxhash64("row"))
+    rows = rows.withColumn("salt", F.pmod("ticket", by_length[F.col("length")]))
+    groups = materialize(rows.groupBy("length", "salt").count())
+
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("ticket")) - 1
     return (

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from roomtide.llm import queries
 from roomtide.llm.tokens.bpe import decode_ids, encode_texts, read_ranks
-from roomtide.llm.tokens.packing import assemble_sequences, pack_pieces, plan_patterns
+from roomtide.llm.tokens.packing import assemble_sequences, pack_pieces, plan_patterns, salts_by_length
 from roomtide.llm.tokens.pieces import cut_into_pieces, equivalent_ranks
 from roomtide.llm.tokens.transducer import Transducer
 from roomtide.llm.tokens.utf8 import Utf8Stream
@@ -193,3 +193,15 @@ def test_packing_query_comes_close_to_the_lower_bound(spark, small_tables):
 
 def test_no_documents_give_no_sequences(spark):
     assert pack_pieces(queries.training_pieces(documents(spark, [])), 1024).count() == 0
+
+
+def test_a_length_gets_salts_by_its_share_of_the_rows_or_the_tokens():
+    assert salts_by_length({1: 899, 7: 1, 1000: 100}, groups=100) == {1: 90, 7: 1, 1000: 100}
+
+
+def test_a_length_that_most_pieces_have_is_spread_evenly_over_the_tasks(spark):
+    pieces = spark.range(80_000).selectExpr("sha2(string(id), 256) AS name", "if(id % 10 = 0, 5, 10) AS length")
+    packed = pack_pieces(pieces, 10).selectExpr("spark_partition_id() AS task", "sequence_id", "name").toArrow()
+    loads = np.bincount(packed["task"].to_numpy())
+    assert len(loads) >= 6 and loads.max() < 1.5 * loads.mean()
+    assert (len(packed["name"].unique()), len(packed["sequence_id"].unique())) == (80_000, 76_000)
