@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.operators.joins import shuffle_join
+from roomtide.llm.common.arrays import offsets_of
 from roomtide.session import materialize, task_count
 
 _SLOT_COLUMNS = "length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"
 # Enough small groups that hashing them fills the tasks evenly.
 _GROUPS_PER_TASK = 64
+# Twice this, plus the capacity, bounds the group sizes that are collected and broadcast.
+_MAX_GROUPS = 250_000
 
 
 def _fill_greedily(left: np.ndarray, gap: int) -> list[int]:
@@ -91,6 +93,13 @@ def salts_by_length(histogram: dict[int, int], groups: int) -> dict[int, int]:
     return {length: math.ceil(groups * max(n / rows, n * length / tokens)) for length, n in histogram.items()}
 
 
+def _group_starts(sizes: pa.Table) -> pa.Table:
+    """For each ``length`` and ``salt``, how many pieces of that length come ``before`` its group."""
+    sizes = sizes.sort_by([("length", "ascending"), ("salt", "ascending")])
+    lengths, starts = sizes["length"].to_numpy(), offsets_of(sizes["count"].to_numpy())[:-1]
+    return sizes.drop_columns("count").append_column("before", [starts - starts[lengths.searchsorted(lengths)]])
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
@@ -103,16 +112,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     slots = spark.createDataFrame(_slots(histogram, capacity))
 
-    salts = salts_by_length(histogram, _GROUPS_PER_TASK * task_count(spark))
+    salts = salts_by_length(histogram, min(_GROUPS_PER_TASK * task_count(spark), _MAX_GROUPS))
     by_length = F.expr(f"array({', '.join(str(salts.get(length, 1)) for length in range(capacity + 1))})")
     rows = rows.withColumn("ticket", F.xxhash64("row"))
     rows = rows.withColumn("salt", F.pmod("ticket", by_length[F.col("length")]))
-    groups = materialize(rows.groupBy("length", "salt").count())
+    groups = spark.createDataFrame(_group_starts(rows.groupBy("length", "salt").count().toArrow()))
 
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("ticket")) - 1
     return (
-        shuffle_join(rows, groups.withColumn("before", before), ["length", "salt"])
+        rows.join(F.broadcast(groups), ["length", "salt"])
         .withColumn("rank", F.col("before") + within)
         .join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
