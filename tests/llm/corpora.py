@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 # Names that the operators use inside or in their results.
 CLASHING_COLUMNS = (
     "part row row_key others document kept score rank digest length ids piece start key copy content payload "
-    "salt pivot tile label n_bytes _0 _1 id cell distance"
+    "salt pivot tile label n_bytes _0 _1 id cell distance run count head core form root phrase prefix total"
 ).split()
 
 ODD_TEXTS = [
