@@ -10,7 +10,9 @@ from roomtide.llm.dedup.chunks import remove_repeated_chunks
 from roomtide.llm.dedup.exact import find_exact_copies
 from roomtide.llm.dedup.near import NearCopySettings, find_near_copies
 from roomtide.llm.dedup.suffixes import remove_repeated_strings
+from roomtide.llm.lexicon.collocations import mine_collocations
 from roomtide.llm.nearest import quantise, top_inner_products
+from roomtide.llm.pages.line_blocks import extract_main_text
 from roomtide.llm.scoring.language_model import fit_language_model
 from roomtide.llm.scoring.quality import MIN_SCORE, QualityModel, fit_quality_model
 from roomtide.llm.tokens.bpe import encode_and_decode, read_ranks
@@ -114,3 +116,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(ids, 256) AS ids_sha256",
         "sha2(text, 256) AS decoded_sha256",
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur at least 30 times."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return extract_main_text(read_table(spark, folder, "pages"))

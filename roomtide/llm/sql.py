@@ -52,3 +52,42 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
        vec_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array({_FOLDED_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+counts AS (
+    SELECT lang, words[place:place + size - 1] AS words, count(*) AS f
+    FROM pieces, range(1, 5) AS sizes(size), unnest(range(1, len(words) - size + 2)) AS places(place)
+    GROUP BY ALL
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+candidates AS (SELECT * FROM counts WHERE len(words) > 1 AND f >= 30),
+inner_parts AS (
+    SELECT lang, words[place:place + size - 1] AS words, f
+    FROM candidates, unnest(range(2, len(words))) AS sizes(size),
+         unnest(range(1, len(words) - size + 2)) AS places(place)
+),
+cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM candidates c
+    WHERE NOT EXISTS (FROM inner_parts p WHERE p.lang = c.lang AND p.words = c.words AND 100 * p.f >= 80 * c.f)
+),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+           (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
