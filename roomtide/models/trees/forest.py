@@ -41,6 +41,11 @@ class Forest(NamedTuple):
         """The number of splits above every leaf."""
         return self.feature.shape[-1].bit_length()
 
+    @property
+    def overflows(self) -> bool:
+        """Whether its sums went beyond what can be stored."""
+        return not all((part < np.finfo(np.float32).max).all() for part in (self.gain, self.cover))
+
     def as_columns(self) -> dict[str, np.ndarray]:
         """The arrays flattened, in the types in which they are stored."""
         stored = {"int": np.int32, "float": np.float32, "boolean": bool}

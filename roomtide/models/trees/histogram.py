@@ -2,8 +2,7 @@
 
 Second-order boosting with learned directions for missing values (Chen and Guestrin, 2016). The
 models of one task are stacked and grown side by side, so that every array operation serves all
-of them. Gradient and curvature travel as the two parts of one complex number, which lets a single
-scatter fill both histograms.
+of them.
 """
 
 from __future__ import annotations
@@ -13,12 +12,11 @@ from typing import NamedTuple
 import numpy as np
 
 from roomtide.models.trees.forest import Forest
+from roomtide.models.trees.splits import Cells, Splits, leaf_steps
 from roomtide.settings import TreeSettings
 
 # Row tickets, and the draws made from them, are whole numbers below this one.
 DRAW_RANGE = 2**31
-# A split must lower the loss by more than this.
-MIN_GAIN = 1e-6
 
 
 class TrainingSet(NamedTuple):
@@ -40,7 +38,7 @@ def tree_draws(seed: int, features: int, params: TreeSettings) -> tuple[np.ndarr
     return multiplier, order < max(1, int(features * params.feature_share))
 
 
-def _thresholds(values: np.ndarray, weight: np.ndarray, max_bins: int) -> np.ndarray:
+def _cuts(values: np.ndarray, weight: np.ndarray, max_bins: int) -> np.ndarray:
     """Values that cut a feature into a bin per distinct value, or into bins of about equal weight."""
     present = ~np.isnan(values)
     distinct, which = np.unique(values[present], return_inverse=True)
@@ -51,159 +49,89 @@ def _thresholds(values: np.ndarray, weight: np.ndarray, max_bins: int) -> np.nda
     return distinct[:-1][np.diff(bin_no) > 0]
 
 
-def _binned(sets: list[TrainingSet], feature: int, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each stacked row's bin, and each model's upper bin limits. The last bin is for missing values."""
-    columns = [data.x[:, feature].astype(np.float32) for data in sets]
-    found = [_thresholds(values, data.weight, max_bins) for values, data in zip(columns, sets)]
-    size = max(map(len, found)) + 1
-    limits = np.array([np.pad(own, (0, size - len(own)), constant_values=np.inf) for own in found])
-    bins = [own.searchsorted(values) for own, values in zip(limits, columns)]
-    return np.concatenate(bins), np.pad(limits, [(0, 0), (0, 1)], constant_values=-np.inf)
+def row_pulls(
+    mean: np.ndarray, y: np.ndarray, weight: np.ndarray, draw: np.ndarray, params: TreeSettings
+) -> np.ndarray:
+    """Gradient and curvature of each row's Poisson loss; 0 if its ticket times the multiplier leaves it out.
 
+    The curvature is overstated by ``exp(max_delta_step)`` and steps are capped at that size, the
+    usual guard against overshooting where the predicted mean is small.
+    """
+    pull = mean * (1 + 1j * np.exp(params.max_delta_step)) - y
+    pull *= weight * (draw & (DRAW_RANGE - 1) < params.row_share * DRAW_RANGE)
+    return pull
 
-class _Candidates:
-    """Every possible split of the stacked training rows, laid out along one axis.
 
-    A feature gives one run of candidates in which missing values come last and go right, and, if
-    it has missing values, a second run in which they come first and go left. A row goes left at a
-    candidate if its own place in that run is not beyond it.
-    """
+class _Stack:
+    """The binned rows of several models, one model after the other."""
 
     def __init__(self, sets: list[TrainingSet], max_bins: int):
-        self.model = np.repeat(np.arange(len(sets)), [len(data.y) for data in sets])
-        self.rows = np.arange(len(self.model))
-        self.cell_count = self.count = 0
-        cells, places, runs = [], [], []
-        for feature in range(sets[0].x.shape[1]):
-            bins, limits = _binned(sets, feature, max_bins)
-            size = limits.shape[1]
-            cells.append(self.cell_count + bins)
-            for missing_first in (0, 1) if bins.max() == size - 1 else (0,):
-                order = np.roll(np.arange(size), missing_first)
-                runs.append((feature, not missing_first, self.cell_count + order, limits[:, order]))
-                places.append(self.count + (bins + missing_first) % size)
-                self.count += size
-            self.cell_count += size
-        features, missing_right, cell_order, thresholds = zip(*runs)
-        sizes = list(map(len, cell_order))
-        self.feature = np.repeat(features, sizes)
-        self.missing_right = np.repeat(missing_right, sizes)
-        self.threshold = np.concatenate(thresholds, axis=1)
-        self._cells, self._cell_order = np.stack(cells, axis=1), np.concatenate(cell_order)
-        self._places = np.concatenate(places).astype(np.min_scalar_type(self.count))
-        self._first_place = np.repeat(np.arange(len(runs)) * len(self.rows), sizes)
-        self._run_ends = np.cumsum(sizes) - 1
-        self.root_cells = self.cells_of(self.rows, self.model)
-
-    def cells_of(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Histogram cells that the given rows add to, one per feature."""
-        cells = self._cells.take(rows, axis=0).ravel()
-        cells += (node * self.cell_count).repeat(self._cells.shape[1])
-        return cells
-
-    def left_sums(self, cells: np.ndarray, pull: np.ndarray, out: np.ndarray) -> None:
-        """Per node and candidate, sum up gradient and curvature of the rows that would go left."""
-        histogram = np.zeros((len(out), self.cell_count), complex)
-        np.add.at(histogram.ravel(), cells, pull.repeat(self._cells.shape[1]))
-        sums = histogram.take(self._cell_order, axis=1)
-        # Every run adds up to the node's total, so taking that off restarts the running sum. The total
-        # must come from this histogram: one handed down would multiply its rounding error by the runs.
-        sums[:, self._run_ends] -= sums[:, : self._run_ends[0] + 1].sum(axis=1, keepdims=True)
-        sums.cumsum(axis=1, out=out)
-
-    def on_side(self, right: np.ndarray, split: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """The rows that their node's split sends to the side given for that node."""
-        place = self._places.take(self._first_place[split].take(node) + self.rows)
-        limit = split.astype(place.dtype).take(node)
-        return ((place > limit) == right.take(node)).nonzero()[0]
-
-
-def _best_splits(
-    left: np.ndarray, totals: np.ndarray, allowed: np.ndarray, params: TreeSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the first candidate with the highest gain, and that gain (0 for no split).
-
-    Scores are worked out in single precision, so the order of summing cannot break a tie.
-    """
-    right = totals[:, None] - left
-    gradient, curvature = np.empty((2, 2, *left.shape), np.float32)
-    gradient[0], curvature[0], gradient[1], curvature[1] = left.real, left.imag, right.real, right.imag
-    valid = np.minimum(curvature[0], curvature[1]) >= params.min_child_weight
-    valid.reshape(-1, *allowed.shape)[:] &= allowed
-    gradient *= gradient
-    curvature += params.l2_penalty
-    gradient /= curvature
-    score = gradient[0] + gradient[1]
-    score *= valid
-    best = score.argmax(axis=1)
-    gain = score[np.arange(len(best)), best] - totals.real**2 / (totals.imag + params.l2_penalty)
-    return best, np.where(gain > MIN_GAIN, gain, 0.0)
-
-
-def _grow_trees(
-    candidates: _Candidates, pull: np.ndarray, allowed: np.ndarray, params: TreeSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One tree per model: candidates and gains by inner node, sums by leaf, and each row's leaf.
-
-    The lighter side of a split moves to a new node while the heavier side keeps the old one, so
-    only moved rows are counted again and the rest follows by subtraction. ``position`` tells where
-    each node lies within its tree's level.
-    """
-    models, leaves = len(allowed), 2**params.max_depth
-    node, position = candidates.model.copy(), np.arange(models)
-    totals = np.add.reduceat(pull, node.searchsorted(position))
-    left = np.empty((models * leaves // 2, candidates.count), complex)
-    candidates.left_sums(candidates.root_cells, pull, out=left[:models])
-    splits, gains = [], []
-    for level in range(params.max_depth):
-        width, in_order = len(totals), position.argsort().reshape(models, -1)
-        best, gain = _best_splits(left[:width], totals, allowed, params)
-        splits.append(best[in_order])
-        gains.append(gain[in_order])
-        to_left = np.where(gain > 0, left[np.arange(width), best], totals)
-        right_moves = 2 * to_left.imag >= totals.imag
-        moved_totals = np.where(right_moves, totals - to_left, to_left)
-        moved = candidates.on_side(right_moves, np.where(gain > 0, best, candidates.count - 1), node)
-        origin = node.take(moved)
-        node[moved] = origin + width
-        totals = np.concatenate([totals - moved_totals, moved_totals])
-        position = np.concatenate([2 * position + ~right_moves, 2 * position + right_moves])
-        if level + 1 < params.max_depth:
-            cells, added = candidates.cells_of(moved, origin), left[width : 2 * width]
-            candidates.left_sums(cells, pull.take(moved), out=added)
-            left[:width] -= added
-    return np.hstack(splits), np.hstack(gains), totals[position.argsort()], position.take(node)
+        self.cuts = [[_cuts(values, data.weight, max_bins) for values in data.x.astype(np.float32).T] for data in sets]
+        self.cells = Cells([max(map(len, feature)) for feature in zip(*self.cuts)])
+        self.rows = np.concatenate([self.cells.of_rows(data.x, cuts) for data, cuts in zip(sets, self.cuts)])
+        self.sizes = [len(data.y) for data in sets]
+        self.model = np.repeat(np.arange(len(sets)), self.sizes)
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._root_places = np.ascontiguousarray(self.rows.T + self.model * self.cells.count)
+
+    def make_exact(self, pull: np.ndarray) -> np.ndarray:
+        """Round pulls to the last bit of their model's sums; return which models overflow, whose pulls become 0.
+
+        All sums are then exact, so a cell that rows have left by subtraction is zero again.
+        """
+        size = np.add.reduceat(abs(pull.view(float)), 2 * self._starts)
+        overflows = ~np.isfinite(8 * size)
+        coarse = (np.ldexp(3.0, np.frexp(size)[1]) * (1 + 1j)).repeat(self.sizes)
+        pull += coarse
+        pull -= coarse
+        pull[overflows.repeat(self.sizes)] = 0
+        return overflows
+
+    def grow_trees(
+        self, pull: np.ndarray, usable: np.ndarray, params: TreeSettings
+    ) -> tuple[Splits, np.ndarray, np.ndarray]:
+        """One tree per model: its splits by inner node, its pulls by leaf, and each row's place among those.
+
+        The lighter side of a split moves to a new node while the heavier side keeps the old one, so
+        only moved rows are counted again and the rest follows by subtraction. ``position`` tells where
+        each node lies within its tree's level.
+        """
+        cells, models, usable = self.cells, len(usable), usable.take(self.cells.feature, axis=1)
+        node, position, totals = self.model.copy(), np.arange(models), np.add.reduceat(pull, self._starts)
+        histograms = np.zeros((models << params.max_depth - 1, cells.count), complex)
+        for places in self._root_places:
+            np.add.at(histograms.ravel(), places, pull)
+        levels = []
+        for level in range(params.max_depth):
+            width, in_order = len(totals), position.argsort().reshape(models, -1)
+            splits = cells.best_splits(histograms[:width], totals, usable, params)
+            levels.append([part[in_order] for part in splits])
+            right_moves = 2 * splits.left.imag >= totals.imag
+            moved_totals = np.where(right_moves, totals - splits.left, splits.left)
+            moved = (cells.go_right(self.rows, node, splits) == right_moves.take(node)).nonzero()[0]
+            node[moved] = arrived = node.take(moved) + width
+            totals = np.concatenate([totals - moved_totals, moved_totals])
+            position = np.concatenate([2 * position + ~right_moves, 2 * position + right_moves])
+            if level + 1 < params.max_depth:
+                cells.add(histograms, self.rows.take(moved, axis=0), arrived, pull.take(moved))
+                histograms[:width] -= histograms[width : 2 * width]
+        leaves = totals[position.argsort()].reshape(models, -1)
+        return Splits(*map(np.hstack, zip(*levels))), leaves, position.take(node)
 
 
 def grow_forests(sets: list[TrainingSet], params: TreeSettings) -> list[Forest]:
-    """Train one Poisson forest per training set; all sets have the same features.
-
-    The curvature is overstated by ``exp(max_delta_step)`` and steps are capped at that size, the
-    usual guard against overshooting where the predicted mean is small.
-    """
-    candidates = _Candidates(sets, params.max_bins)
+    """Train one Poisson forest per training set; all sets have the same features."""
+    stack = _Stack(sets, params.max_bins)
     y, weight, ticket = map(np.concatenate, zip(*((data.y, data.weight, data.ticket) for data in sets)))
     draws = (tree_draws(data.seed, data.x.shape[1], params) for data in sets)
-    mean = np.exp([data.intercept for data in sets])[candidates.model]
+    mean = np.exp([data.intercept for data in sets]).repeat(stack.sizes)
     trees = []
     for multiplier, usable in zip(*(np.stack(part, axis=1) for part in zip(*draws))):
-        drawn = (ticket * multiplier.take(candidates.model)) & (DRAW_RANGE - 1)
-        pull = mean * (1 + 1j * np.exp(params.max_delta_step)) - y
-        pull *= weight * (drawn < params.row_share * DRAW_RANGE)
-        split, gain, sums, leaf = _grow_trees(candidates, pull, usable.take(candidates.feature, 1), params)
-        step = -sums.real / (sums.imag + params.l2_penalty)
-        step = params.learning_rate * step.clip(-params.max_delta_step, params.max_delta_step)
-        mean *= np.exp(step).take(leaf)
-        trees.append((split, gain, step.reshape(len(sets), -1), sums.imag.reshape(len(sets), -1)))
-    by_model = zip(candidates.threshold, *(np.stack(part, axis=1) for part in zip(*trees)))
-    return [
-        Forest(
-            feature=np.where(gain > 0, candidates.feature[split], 0),
-            threshold=np.where(gain > 0, threshold[split], np.inf),
-            missing_right=(gain > 0) & candidates.missing_right[split],
-            gain=gain,
-            value=value,
-            cover=cover,
-        )
-        for threshold, split, gain, value, cover in by_model
-    ]
+        pull = row_pulls(mean, y, weight, ticket * multiplier.repeat(stack.sizes), params)
+        overflows = stack.make_exact(pull)
+        splits, leaves, leaf = stack.grow_trees(pull, usable, params)
+        mean *= np.exp(leaf_steps(leaves, params)).take(leaf)
+        leaves.imag[overflows] = np.inf
+        trees.append((leaves, *splits))
+    by_model = zip(stack.cuts, *(np.stack(part, axis=1) for part in zip(*trees)))
+    return [stack.cells.as_forest(cuts, Splits(*splits), leaves, params) for cuts, leaves, *splits in by_model]

@@ -1,233 +1,237 @@
-"""Boosting for datasets too large for one task: every tree level is one Spark aggregation.
+"""Boosting for datasets too large for one task: every tree level is one pass over blocks of binned rows.
 
-Rows stay spread over the cluster; only gradient sums per node, feature and bin are brought
-together. Bins, random draws and tie-breaks are those of the single-task trainer.
+Each task adds its blocks up into one histogram per model and node, and sends on only the occupied cells.
+Other tasks merge those and choose the splits, so the driver gets a few numbers per node and never a row or
+a histogram. Bins, random draws and the split search are those of the single-task trainer.
 
-The binned rows and the small table of each tree lie in the shared folder. The rows are written again,
-with their running prediction, only once in many trees. In between, the gradients are cached, and a lost
-executor's share follows from the stored rows and the trees grown since.
+The blocks lie in the shared folder, and are written again with their running prediction once in several
+trees. In between, the newer trees travel with the tasks. Nothing is cached, so a lost executor loses nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roomtide.models.folds import training_rows
+from roomtide.models.tasks import Record, matrix, vector
 from roomtide.models.trees.features import DATASET
-from roomtide.models.trees.forest import FOREST_TYPES
-from roomtide.models.trees.histogram import DRAW_RANGE, MIN_GAIN, tree_draws
-from roomtide.operators.joins import salted_join
-from roomtide.session import LoopState, materialize
+from roomtide.models.trees.forest import FOREST_TYPES, Forest
+from roomtide.models.trees.histogram import DRAW_RANGE, row_pulls, tree_draws
+from roomtide.models.trees.splits import Cells, Splits, leaf_steps
+from roomtide.operators.joins import shuffle_join
+from roomtide.session import LoopState, materialize, task_count
 from roomtide.settings import TreeSettings
 
-_NODE = ["model_id", "node"]
-# What is looked up per model is some eight bytes a feature and bin; up to this many it is broadcast.
-MAX_BROADCAST_BINS = 4_000_000
-# A tree node takes the room of this many bins.
-_BINS_PER_NODE = 6
-TREES_PER_REWRITE = 24
-# What a node that was not split, or a leaf that no row reaches, holds.
-_BLANK = {"feature": 0, "threshold": float("inf"), "missing_right": False, "gain": 0, "value": 0, "cover": 0}
-
-Attach = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
-
-
-def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
-    """Add its forest to each model, growing the same tree of all models at once."""
-    spark = examples.sparkSession
-    state = LoopState(spark, "boosting")
-    models = materialize(models.drop("shards").withColumn("model_id", F.monotonically_increasing_id()))
-    features, model_count = models.agg(F.sum(F.size("features")), F.count("*")).first()
-    if features is None:
-        no_forest = {name: F.lit(None).cast(f"array<{kind}>") for name, kind in FOREST_TYPES.items()}
-        return models.withColumns(no_forest).drop("model_id")
-
-    recent_nodes = model_count * TREES_PER_REWRITE * 2 ** (params.max_depth + 1)
-
-    def attach(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-        if max(features * params.max_bins, recent_nodes * _BINS_PER_NODE) <= MAX_BROADCAST_BINS:
-            return rows.join(F.broadcast(lookup), keys, "left")
-        return salted_join(rows, lookup, keys, F.col("ticket"), "left")
-
-    stored = state.store(_binned(_starting_rows(examples, models), params.max_bins, attach), "rows-0")
-    draws, recent = materialize(_draws(models, params)), []
-    for tree in range(params.trees):
-        rows = _after_trees(stored, recent, params, attach) if recent else stored
-        if len(recent) == TREES_PER_REWRITE:
-            # Two folders take turns, so a long run keeps only two copies of its rows.
-            rows = stored = state.store(rows, f"rows-{tree // TREES_PER_REWRITE % 2}")
-            recent = []
-        drawn = draws.selectExpr("model_id", f"multiplier[{tree}] multiplier", f"usable[{tree}] usable")
-        pulled = _with_gradients(attach(rows, drawn, ["model_id"]), params).persist()
-        try:
-            nodes = state.store(_grow_tree(pulled, params, attach).hint("rebalance"), f"nodes/tree={tree}")
-        finally:
-            pulled.unpersist()
-        recent.append(nodes.withColumn("tree", F.lit(tree)))
-    forests = _as_arrays(spark.read.parquet(f"{state.folder}/nodes"), params)
-    return models.join(forests.hint("merge"), "model_id").drop("model_id")
-
-
-def _grow_tree(rows: DataFrame, params: TreeSettings, attach: Attach) -> DataFrame:
-    """The splits and the leaves of the next tree of every model."""
-    levels = []
-    for _ in range(params.max_depth):
-        levels.append(materialize(_best_splits(rows, params)))
-        rows = _descend(attach(rows, levels[-1], _NODE))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels, _leaves(rows, params))
-
-
-def _after_trees(rows: DataFrame, trees: list[DataFrame], params: TreeSettings, attach: Attach) -> DataFrame:
-    """The rows with their predicted ``mean`` carried on through some more trees, in one join."""
-    by_node = "map_from_entries(collect_list(struct(node, struct(feature, threshold, missing_right, value))))"
-    in_order = f"transform(sequence(0, {2 ** (params.max_depth + 1) - 2}), node -> nodes[node]) AS nodes"
-    lookup = (
-        reduce(DataFrame.unionByName, trees)
-        .groupBy("model_id", "tree")
-        .agg(F.expr(by_node).alias("nodes"))
-        .selectExpr("model_id", "tree", in_order)
-        .groupBy("model_id")
-        .agg(F.expr("sort_array(collect_list(struct(tree, nodes))).nodes AS trees"))
-    )
-    child = "2 * n + if(coalesce(x[t[n].feature] > t[n].threshold, t[n].missing_right), 2, 1)"
-    leaf = f"aggregate(sequence(1, {params.max_depth}), 0, (n, level) -> {child})"
-    mean = F.expr(f"aggregate(trees, mean, (so_far, t) -> so_far * exp(t[{leaf}].value))")
-    return attach(rows, lookup, ["model_id"]).withColumn("mean", mean).select(rows.columns)
-
-
-def _starting_rows(examples: DataFrame, models: DataFrame) -> DataFrame:
-    return (
-        training_rows(examples, models, DATASET)
-        .selectExpr(
-            "model_id",
-            "slice(x, 1, size(features)) AS x",
-            "target",
-            "weight",
-            f"pmod(ticket, {DRAW_RANGE}) AS ticket",
-            "exp(intercept) AS mean",
-        )
-    )
-
-
-def _binned(rows: DataFrame, max_bins: int, attach: Attach) -> DataFrame:
-    """Replace every feature value by the upper limit of its bin; the last bin has none."""
+# Bounds what the driver holds and broadcasts: for each of these models, its cuts and about 1 MB of trees.
+MODELS_AT_ONCE = 128
+TREES_PER_REWRITE = 8
+BLOCK_CELLS = 250_000
+
+_BLOCK_TYPES = {"y": float, "weight": np.int64, "ticket": np.int64, "mean": float}
+_BLOCKS = ", ".join(["model_id long", *(f"{name} binary" for name in ["rows", *_BLOCK_TYPES])])
+_HISTOGRAMS = "model_id long, node int, cells binary, pulls binary"
+_SPLITS = "model_id long, node int, cell int, missing_right boolean, gain double, pulls binary"
+_FORESTS = ", ".join(["model_id long", *(f"{name} array<{kind}>" for name, kind in FOREST_TYPES.items())])
+
+
+class _Tree(NamedTuple):
+    """A tree's draws, the splits of its levels so far, and the pulls of the nodes below them."""
+
+    multiplier: int
+    usable: np.ndarray
+    levels: tuple[Splits, ...] = ()
+    leaves: np.ndarray | None = None
+
+    def nodes_of(self, rows: np.ndarray, cells: Cells) -> np.ndarray:
+        node = np.zeros(len(rows), np.intp)
+        for splits in self.levels:
+            node = 2 * node + cells.go_right(rows, node, splits)
+        return node
+
+    def deepened(self, chosen: list[Record]) -> _Tree:
+        """The tree with one more level, given the splits of those nodes that have rows."""
+        width = 2 ** len(self.levels)
+        splits = Splits(*(np.zeros(width, kind) for kind in (np.intp, bool, float, complex)))
+        totals = np.zeros(width, complex)
+        for row in chosen:
+            for name in ("cell", "missing_right", "gain"):
+                getattr(splits, name)[row["node"]] = row[name]
+            splits.left[row["node"]], totals[row["node"]] = np.frombuffer(row["pulls"], complex)
+        leaves = np.column_stack([splits.left, totals - splits.left]).ravel()
+        return self._replace(levels=(*self.levels, splits), leaves=leaves)
+
+
+class _Pass(NamedTuple):
+    """What tasks need: each model's cuts, and the trees that its stored predictions do not include yet."""
+
+    cuts: Broadcast
+    trees: dict[int, list[_Tree]]
+    params: TreeSettings
+
+    def _cells(self, model: int) -> Cells:
+        return Cells(list(map(len, self.cuts.value[model])))
+
+    def _opened(self, block: Record, cells: Cells, trees: list[_Tree]) -> tuple[np.ndarray, ...]:
+        """A block's arrays, with the predicted means carried through some trees."""
+        y, weight, ticket, mean = (np.frombuffer(block[name], kind) for name, kind in _BLOCK_TYPES.items())
+        rows = np.frombuffer(block["rows"], cells.dtype).reshape(len(y), -1)
+        for tree in trees:
+            mean = mean * np.exp(leaf_steps(tree.leaves, self.params)).take(tree.nodes_of(rows, cells))
+        return rows, y, weight, ticket, mean
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        """Blocks of binned rows, from training rows that arrive model by model."""
+        for batch in batches:
+            for model, first, count in zip(*np.unique(vector(batch["model_id"]), True, return_counts=True)):
+                own, cuts = batch.slice(first, count), self.cuts.value[model]
+                size = max(1, BLOCK_CELLS // len(cuts))
+                for part in (pa.table(own.slice(start, size)) for start in range(0, count, size)):
+                    arrays = {name: vector(part[name]).astype(kind) for name, kind in _BLOCK_TYPES.items()}
+                    arrays["rows"] = self._cells(model).of_rows(matrix(part["x"]), cuts)
+                    yield {"model_id": model} | {name: values.tobytes() for name, values in arrays.items()}
+
+    def catch_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        """The blocks with predictions that include all trees."""
+        for block in _records(batches):
+            *_, mean = self._opened(block, self._cells(block["model_id"]), self.trees[block["model_id"]])
+            yield block | {"mean": mean.tobytes()}
+
+    def histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        """One partition's share of the histograms at the foot of each model's last tree."""
+        for model, blocks in groupby(_records(batches), itemgetter("model_id")):
+            cells, (*finished, tree) = self._cells(model), self.trees[model]
+            histograms = np.zeros((2 ** len(tree.levels), cells.count), complex)
+            for block in blocks:
+                rows, y, weight, ticket, mean = self._opened(block, cells, finished)
+                pull = row_pulls(mean, y, weight, ticket * tree.multiplier, self.params)
+                cells.add(histograms, rows, tree.nodes_of(rows, cells), pull)
+            for node, histogram in enumerate(histograms):
+                if len(occupied := np.flatnonzero(histogram)):
+                    sparse = {"cells": occupied.astype(cells.dtype).tobytes(), "pulls": histogram[occupied].tobytes()}
+                    yield {"model_id": model, "node": node} | sparse
+
+    def choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        """Each node's split, from the shares of its histogram."""
+        for (model, node), shares in groupby(_records(batches), itemgetter("model_id", "node")):
+            cells = self._cells(model)
+            histogram = np.zeros((1, cells.count), complex)
+            for share in shares:
+                histogram[0, np.frombuffer(share["cells"], cells.dtype)] += np.frombuffer(share["pulls"], complex)
+            total = histogram[:, : cells.missing[0] + 1].sum(axis=1)
+            split = cells.best_splits(histogram, total, self.trees[model][-1].usable[None, cells.feature], self.params)
+            chosen = {name: getattr(split, name).item() for name in ("cell", "missing_right", "gain")}
+            yield chosen | {"model_id": model, "node": node, "pulls": np.append(split.left, total).tobytes()}
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+def _streamed(frame: DataFrame, function: Callable[..., Iterator[Record]], schema: StructType) -> DataFrame:
+    """Run each partition through ``function``, whose rows are large enough to be a batch each."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(all="ignore"):
+            yield from (pa.RecordBatch.from_pylist([row], arrow_schema) for row in function(batches))
+
+    return frame.mapInArrow(run, schema)
+
+
+def _cuts(rows: DataFrame, max_bins: int) -> DataFrame:
+    """Per model and feature, the highest value of every bin but the last."""
     feature = Window.partitionBy("model_id", "feature")
     middle = F.sum("mass").over(feature.orderBy("value")) - F.col("mass") / 2
-    is_last = F.col("value") == F.max("value").over(feature)
     pooled = F.floor(middle * max_bins / F.sum("mass").over(feature))
-    bin_no = F.when(F.count("*").over(feature) > max_bins, pooled).otherwise(F.col("value"))
-    limits = (
+    return (
         rows.select("model_id", "weight", F.posexplode("x").alias("feature", "value"))
         .where("value IS NOT NULL")
         .groupBy("model_id", "feature", "value")
         .agg(F.sum("weight").alias("mass"))
-        .withColumn("bin_no", bin_no)
-        .withColumn("top", F.when(is_last, float("inf")).otherwise(F.col("value")))
-        .groupBy("model_id", "feature", "bin_no")
-        .agg(F.max("top").alias("top"))
+        .withColumn("bin_no", F.when(F.count("*").over(feature) > max_bins, pooled).otherwise(F.col("value")))
+        .withColumn("ends_bin", F.lead("bin_no").over(feature.orderBy("value")) > F.col("bin_no"))
+        .where("ends_bin")
         .groupBy("model_id", "feature")
-        .agg(F.sort_array(F.collect_list("top")).alias("tops"))
-        .groupBy("model_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(feature, tops))) AS limits"))
-    )
-    binned = "transform(x, (value, feature) -> get(filter(limits[feature], top -> top >= value), 0))"
-    return attach(rows, limits, ["model_id"]).withColumn("x", F.expr(binned)).drop("limits")
-
-
-def _draws(models: DataFrame, params: TreeSettings) -> DataFrame:
-    @F.pandas_udf("multiplier array<bigint>, usable array<array<boolean>>")
-    def draw(seeds: pd.Series, widths: pd.Series) -> pd.DataFrame:
-        drawn = (tree_draws(seed, width, params) for seed, width in zip(seeds, widths))
-        return pd.DataFrame([(m.tolist(), u.tolist()) for m, u in drawn], columns=["multiplier", "usable"])
-
-    drawn = draw("random_seed", F.size("features")).alias("drawn")
-    return models.select("model_id", drawn).select("model_id", "drawn.*")
-
-
-def _with_gradients(rows: DataFrame, params: TreeSettings) -> DataFrame:
-    in_sample = F.expr(f"ticket * multiplier % {DRAW_RANGE}") < params.row_share * DRAW_RANGE
-    weight = F.when(in_sample, F.col("weight")).otherwise(0)
-    return rows.withColumns(
-        {
-            "gradient": weight * (F.col("mean") - F.col("target")),
-            "curvature": weight * F.col("mean") * F.exp(F.lit(params.max_delta_step)),
-            "node": F.lit(0),
-        }
-    )
-
-
-def _best_splits(rows: DataFrame, params: TreeSettings) -> DataFrame:
-    """The best split of every node that has one worth making."""
-    whole = Window.partitionBy(*_NODE, "feature", "missing_right")
-    sides = {}
-    for part in ("gradient", "curvature"):
-        sides[f"all_{part}"] = F.sum(part).over(whole)
-        sides[f"left_{part}"] = F.sum(part).over(whole.orderBy(F.asc_nulls_last("threshold")))
-        sides[f"right_{part}"] = sides[f"all_{part}"] - sides[f"left_{part}"]
-
-    def worth(side: str) -> str:
-        square = f"float({side}_gradient) * float({side}_gradient)"
-        return f"float({square} / (float({side}_curvature) + float({params.l2_penalty})))"
-
-    # Scores are worked out in single precision, so the order of summing cannot break a tie.
-    score = F.expr(f"{worth('left')} + {worth('right')}")
-    unsplit = F.col("all_gradient") ** 2 / (F.col("all_curvature") + params.l2_penalty)
-    best_first = Window.partitionBy(_NODE).orderBy(
-        score.desc(), "feature", F.desc("missing_right"), "threshold"
-    )
-    return (
-        rows.where("curvature > 0")
-        .select(*_NODE, "gradient", "curvature", "usable", F.posexplode("x").alias("feature", "top"))
-        .where("usable[feature]")
-        .groupBy(*_NODE, "feature", "top")
-        .agg(F.sum("gradient").alias("gradient"), F.sum("curvature").alias("curvature"))
-        .repartition(*_NODE)
-        .selectExpr("*", "explode(array(true, false)) AS missing_right")
-        .selectExpr("*", "coalesce(top, if(missing_right, NULL, double('-infinity'))) AS threshold")
-        .withColumns(sides)
-        .where(F.least("left_curvature", "right_curvature") >= params.min_child_weight)
-        .withColumn("gain", score - unsplit)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(f"place = 1 AND gain > {MIN_GAIN}")
-        .select(*_NODE, "feature", "threshold", "missing_right", "gain")
+        .agg(F.sort_array(F.collect_list("value")).alias("cuts"))
     )
 
 
-def _descend(rows: DataFrame) -> DataFrame:
-    child = "2 * node + if(coalesce(x[feature] > threshold, missing_right), 2, 1)"
-    return rows.withColumn("node", F.expr(child)).drop("feature", "threshold", "missing_right", "gain")
+def _forest(cuts: list[np.ndarray], trees: list[_Tree], params: TreeSettings) -> Forest:
+    by_tree = (map(np.concatenate, zip(*tree.levels)) for tree in trees)
+    splits, leaves = Splits(*map(np.stack, zip(*by_tree))), np.stack([tree.leaves for tree in trees])
+    return Cells(list(map(len, cuts))).as_forest(cuts, splits, leaves, params)
 
 
-def _leaves(rows: DataFrame, params: TreeSettings) -> DataFrame:
-    step = -F.sum("gradient") / (F.sum("curvature") + params.l2_penalty)
-    limited = F.least(F.greatest(step, F.lit(-params.max_delta_step)), F.lit(params.max_delta_step))
-    return rows.groupBy(_NODE).agg(
-        (params.learning_rate * limited).alias("value"), F.sum("curvature").alias("cover")
+def _grow_together(examples: DataFrame, models: DataFrame, params: TreeSettings, state: LoopState) -> list[Record]:
+    """The forests of a bounded number of models, whose trees all grow a level in the same pass."""
+    spark = examples.sparkSession
+    described = models.selectExpr("model_id", "random_seed", "size(features) AS width", "shards").collect()
+    rows = training_rows(examples, models.drop("shards"), DATASET).selectExpr(
+        "model_id",
+        "pmod(ticket, shards) AS shard",
+        "CAST(slice(x, 1, size(features)) AS array<float>) AS x",
+        "target AS y",
+        "weight",
+        f"pmod(ticket, {DRAW_RANGE}) AS ticket",
+        "exp(intercept) AS mean",
     )
+    tasks = max(task_count(spark), sum(model.shards for model in described))
+    rows = materialize(rows.repartition(tasks, "model_id", "shard").sortWithinPartitions("model_id"))
+    cuts = {model.model_id: [np.zeros(0, np.float32)] * model.width for model in described}
+    for model, feature, own in _cuts(rows, params.max_bins).collect():
+        cuts[model][feature] = np.array(own, np.float32)
+    draws = {model.model_id: zip(*tree_draws(model.random_seed, model.width, params)) for model in described}
+
+    block_type, histogram_type, split_type = map(StructType.fromDDL, (_BLOCKS, _HISTOGRAMS, _SPLITS))
+    with_trees = partial(_Pass, spark.sparkContext.broadcast(cuts), params=params)
+    blocks = state.store(_streamed(rows, with_trees({}).pack, block_type), "blocks-0")
+    grown, stored = {model: [] for model in cuts}, 0
+
+    def next_pass() -> _Pass:
+        return with_trees({model: trees[stored:] for model, trees in grown.items()})
+
+    for number in range(params.trees):
+        if number == stored + TREES_PER_REWRITE:
+            # Two folders take turns, so a long run keeps only two copies of its blocks.
+            caught_up = _streamed(blocks, next_pass().catch_up, block_type)
+            blocks, stored = state.store(caught_up, f"blocks-{number // TREES_PER_REWRITE % 2}"), number
+        for model, trees in grown.items():
+            trees.append(_Tree(*next(draws[model])))
+        for level in range(params.max_depth):
+            work, chosen = next_pass(), {model: [] for model in grown}
+            shares = _streamed(blocks, work.histograms, histogram_type)
+            by_node = shares.repartition(min(task_count(spark), len(grown) << level), "model_id", "node")
+            for split in _streamed(by_node.sortWithinPartitions("model_id", "node"), work.choose, split_type).collect():
+                chosen[split.model_id].append(split.asDict())
+            for model, trees in grown.items():
+                trees[-1] = trees[-1].deepened(chosen[model])
+    forests = {model: _forest(cuts[model], trees, params) for model, trees in grown.items()}
+    return [{"model_id": model} | forest.as_columns() for model, forest in forests.items() if not forest.overflows]
 
 
-def _as_arrays(nodes: DataFrame, params: TreeSettings) -> DataFrame:
-    """One row per model with the arrays of a ``Forest``, from one row per node."""
-    first_leaf = 2**params.max_depth - 1
-
-    def field(name: str) -> Column:
-        first, last = (first_leaf, 2 * first_leaf) if name in ("value", "cover") else (0, first_leaf - 1)
-        values = F.transform(
-            F.sequence(F.lit(first), F.lit(last)),
-            lambda node: F.coalesce(F.col("nodes")[node][name], F.lit(_BLANK[name])),
-        )
-        return values.cast(f"array<{FOREST_TYPES[name]}>").alias(name)
-
-    return (
-        nodes.groupBy("model_id", "tree")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", F.struct(*FOREST_TYPES)))).alias("nodes"))
-        .select("model_id", F.struct("tree", *map(field, FOREST_TYPES)).alias("tree"))
-        .groupBy("model_id")
-        .agg(F.sort_array(F.collect_list("tree")).alias("trees"))
-        .select("model_id", *(F.flatten(f"trees.{name}").alias(name) for name in FOREST_TYPES))
-    )
+def train_levelwise(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
+    """Add its forest to each model. Both inputs say in ``shards`` how many tasks a dataset fills."""
+    spark, forest_type = examples.sparkSession, StructType.fromDDL(_FORESTS)
+    state = LoopState(spark, "boosting")
+    waiting = models = materialize(models.withColumn("model_id", F.monotonically_increasing_id()))
+    forests = [spark.createDataFrame([], forest_type)]
+    while turn := waiting.select("model_id").orderBy("model_id").take(MODELS_AT_ONCE):
+        is_due = F.col("model_id") <= turn[-1].model_id
+        with np.errstate(all="ignore"):
+            trained = _grow_together(examples, waiting.where(is_due), params, state)
+        table = spark.createDataFrame(pa.Table.from_pylist(trained, to_arrow_schema(forest_type)))
+        forests.append(state.store(table, f"forests-{len(forests)}"))
+        waiting = models.where(~is_due)
+    return shuffle_join(models, reduce(DataFrame.union, forests), ["model_id"]).drop("model_id", "shards")

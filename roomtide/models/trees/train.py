@@ -1,17 +1,18 @@
 """Training a forest for every hotel, dataset and fold.
 
 Spark's own boosted trees have no Poisson loss, take no missing values and fit one model per job.
-Here a dataset of ordinary size is trained inside one task per seed, and a larger one level by level
+Here a dataset of ordinary size is trained inside a few tasks, and a larger one level by level
 across the cluster. Both ways grow the same trees, and a trained forest is one row of a DataFrame.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.models.folds import FOLD, FOLD_SIZES, SPLIT_ITER
@@ -27,7 +28,7 @@ from roomtide.settings import TreeSettings
 MODEL = [*FOLD, "dataset_used", "with_flags"]
 
 # Models are grown side by side up to this many feature values, beyond which the cache overflows.
-_STACKED_CELLS = 250_000
+_STACKED_CELLS = 300_000
 _TASKS_PER_CORE = 24
 
 
@@ -44,6 +45,13 @@ def as_models(folds: DataFrame) -> DataFrame:
     )
 
 
+def may_overflow(params: TreeSettings) -> Column:
+    """Aggregate: false if no forest can overflow on these rows, even were every step as long as it may be."""
+    log_growth = params.max_delta_step * (params.learning_rate * params.trees + 1)
+    log_sums = F.ln(2 * F.sum(F.col("target") + MIN_PREDICTION)) + log_growth
+    return 2 * log_sums + math.log(2 / min(params.l2_penalty, 1)) >= math.log(np.finfo(np.float32).max)
+
+
 def train_forests(examples: Examples, models: DataFrame, params: TreeSettings) -> DataFrame:
     """Add to each model the forest that it learns from the examples outside its ``test_dates``.
 
@@ -60,10 +68,11 @@ def train_forests(examples: Examples, models: DataFrame, params: TreeSettings) -
 
 
 def _train_in_tasks(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
-    """The folds of one seed share a task while they are small, and get one each when they are not."""
-    side_by_side = f"greatest({_STACKED_CELLS} DIV (dataset_rows * size(features)), 1)"
-    stacked = models.withColumn("stack", F.expr(f"(fold - 1) DIV {side_by_side}"))
-    task = [*DATASET, "seed", "with_flags", "stack"]
+    """The models of a dataset share a task while they are small, and get one each when they are not."""
+    alike = Window.partitionBy(*DATASET, "with_flags")
+    stacks = F.ceil(F.sum(F.col("dataset_rows") * F.size("features")).over(alike) / _STACKED_CELLS)
+    stacked = models.withColumn("stack", F.row_number().over(alike.orderBy("seed", "fold")) % stacks)
+    task = [*DATASET, "with_flags", "stack"]
     rows = shuffle_join(examples, stacked.select(task).distinct(), DATASET)
     schema = ", ".join([ddl(models), *(f"{n} array<{kind}>" for n, kind in FOREST_TYPES.items())])
     return apply_to_groups(partial(_train, params=params), rows, stacked, task, schema, _TASKS_PER_CORE)
@@ -80,5 +89,4 @@ def _train(examples: pa.Table, models: list[Record], params: TreeSettings) -> li
         return TrainingSet(x[rows], y[rows], weight[rows], ticket[rows] % DRAW_RANGE, *start)
 
     forests = grow_forests([training_set(model) for model in models], params)
-    trained = (model | forest.as_columns() for model, forest in zip(models, forests))
-    return [row for row in trained if all(np.isfinite(row[part]).all() for part in ("gain", "cover"))]
+    return [model | forest.as_columns() for model, forest in zip(models, forests) if not forest.overflows]

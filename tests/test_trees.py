@@ -10,7 +10,7 @@ import pytest
 
 from roomtide.models import baseline
 from roomtide.models.metrics import score
-from roomtide.models.trees import apply, importance, levelwise
+from roomtide.models.trees import apply, importance, levelwise, splits
 from roomtide.models.trees.forest import expected_sum, leaf_sums, shapley_values
 from roomtide.models.trees.histogram import DRAW_RANGE, TrainingSet, grow_forests, tree_draws
 from roomtide.plans.models import ComparisonPlan, FoldPlan, TreePlan
@@ -69,6 +69,25 @@ def test_stacked_histogram_training_equals_plain_recursion(min_child_weight):
         assert data.intercept + leaf_sums(forest, data.x) == pytest.approx(link, abs=1e-5)
 
 
+def test_a_forest_depends_on_none_that_grows_beside_it_even_if_that_overflows():
+    data, other = training_set(1), training_set(2)
+    absurd = other._replace(y=other.y * 1e306, intercept=706.0)
+    with np.errstate(all="ignore"):
+        lost, _, beside = grow_forests([absurd, other, data], FEW_TREES)
+    assert lost.overflows and not beside.overflows
+    assert all(map(np.array_equal, beside, grow_forests([data], FEW_TREES)[0]))
+
+
+def test_only_the_bins_that_a_node_occupies_are_scored(monkeypatch):
+    scores, scored = splits._scores, []
+    monkeypatch.setattr(splits, "_scores", lambda left, *rest: scored.append(len(left)) or scores(left, *rest))
+    cells, histogram = splits.Cells([255, 255]), np.zeros((1, 514), complex)
+    histogram[0, [10, 200, 256, 300]] = -8 + 4j, 9 + 5j, -7 + 3j, -6 + 12j
+    best = cells.best_splits(histogram, np.array([-6 + 12j]), histogram == histogram, TreeSettings())
+    assert (best.cell[0], best.missing_right[0], best.left[0]) == (10, False, -15 + 7j)
+    assert scored == [5, 2]
+
+
 def test_leaf_weights_stay_exact_in_deep_trees_over_many_features():
     data = training_set(5)._replace(x=np.random.default_rng(5).random((300, 400)))
     params = replace(FEW_TREES, trees=1, max_depth=6, row_share=1.0)
@@ -241,13 +260,14 @@ def test_neither_row_order_nor_a_folds_test_targets_reach_its_predictions(spark,
     assert {row.line_id: row.prediction for row in second.where("fold = 1").collect()} == before
 
 
-@pytest.mark.parametrize("may_broadcast", [True, False])
-def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables, monkeypatch, may_broadcast):
-    trees = TreeSettings(trees=4, learning_rate=0.3)
+@pytest.mark.parametrize("in_turns", [False, True])
+def test_datasets_too_large_for_one_task_get_the_same_trees(spark, odd_tables, monkeypatch, in_turns):
+    trees = TreeSettings(trees=5, learning_rate=0.3)
     monkeypatch.setattr(levelwise, "TREES_PER_REWRITE", 2)
-    if not may_broadcast:
-        monkeypatch.setattr(levelwise, "MAX_BROADCAST_BINS", 0)
-        trees = replace(trees, trees=2, max_depth=2)
+    monkeypatch.setattr(levelwise, "BLOCK_CELLS", 1000)
+    if in_turns:
+        monkeypatch.setattr(levelwise, "MODELS_AT_ONCE", 6)
+        trees = replace(trees, trees=2, max_depth=2, max_bins=10)
     scope = {"hotels": ("many rivals", "no price"), "inner": SplitRule(3, 10_000, 20)}
     whole = tree_plan(spark, odd_tables, trees, **scope)
     spread = tree_plan(spark, odd_tables, replace(trees, max_task_cells=5000), **scope)
