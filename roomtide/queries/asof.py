@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.lead_times import DAY, to_days
 from roomtide.jobs import exports, incremental
-from roomtide.jobs.hotel_files import export_hotel_files
+from roomtide.jobs.hotel_files import export_hotel_files, verify_hotel_files
 from roomtide.jobs.preprocessing import run_preprocessing
 from roomtide.operators import features, prices, reservations
 from roomtide.operators.hotels import route_to_hotels
@@ -160,6 +160,13 @@ def hotel_wide_export_job(spark: SparkSession, data_dir: str, output: str | None
     return export_hotel_files(Sources.from_folder(spark, data_dir), output)
 
 
+def hotel_file_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each hotel's complete files, and hold every stored file against the checksum of its writer."""
+    output = output or new_work_folder(spark, "hotel-files")
+    export_hotel_files(Sources.from_folder(spark, data_dir), output)
+    return verify_hotel_files(spark, output)
+
+
 def rooms_on_books_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rooms booked as known on each decision day, beside what hindsight says."""
     plan = _plan(spark, data_dir)

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -30,17 +36,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give a new extension to the files that were just written to the subfolders of a folder."""
-    file_system, location = _locate(spark, folder)
-    path_class = spark._jvm.org.apache.hadoop.fs.Path
-    for subfolder in file_system.listStatus(location):
-        for path in (status.getPath() for status in file_system.listStatus(subfolder.getPath())):
-            if (name := path.getName()).endswith(old):
-                if not file_system.rename(path, path_class(path.getParent(), name.removesuffix(old) + new)):
-                    raise OSError(f"Could not rename {path.toString()}.")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     file_system, location = _locate(spark, path)
