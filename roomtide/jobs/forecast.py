@@ -25,6 +25,11 @@ from roomtide.sources.tables import read_parquet, write_parquet
 LAST_TRAINING_NIGHT = date(2026, 1, 31)
 MODELS, PREDICTIONS = "demand_models", "predictions"
 
+_MODEL_COLUMNS = (
+    "hotel_id string, means array<double>, target_mean double, tokens array<string>, terms array<string>, "
+    "beta array<double>, alpha_selected double"
+)
+
 
 def train_models(
     lines: DataFrame,
@@ -35,9 +40,12 @@ def train_models(
     """Store one row per hotel, learnt from its nights up to ``last_night``, in place of earlier models.
 
     A row has the mean pickup by lead time and overall. If the hotel has enough complete rows, it also has
-    the competitors, terms, coefficients and tuned penalty of a ridge Poisson regression.
+    the competitors, terms, coefficients and tuned penalty of a ridge Poisson regression. If no hotel in
+    scope has any history, the table is empty.
     """
     data = FoldPlan(lines, replace(settings, stay_end=last_night))
+    if data.parsed.isEmpty():
+        return write_parquet(lines.sparkSession.createDataFrame([], _MODEL_COLUMNS), model_folder, MODELS)
     fits = GlmPlan(data, [POISSON], whole_history=True)
     regressions = shuffle_join(fits.tuned, fits.fold_terms.select("hotel_id", "tokens"), HOTEL)
     means = data.rows.groupBy(HOTEL).agg(

@@ -94,7 +94,7 @@ def _scaled(problem: Record, search: Search, rows: Rows) -> Rows:
 def _derivatives(problem: Record, search: Search, train: Rows, test: Rows) -> np.ndarray:
     train, trials = _scaled(problem, search, train), search.trial[search.status <= RUNNING]
     if search.status[0] < RUNNING:
-        return newton.derivatives(train._replace(y=np.sign(train.y)), trials, dispersion=0)
+        return newton.preparing_derivatives(train, search)
     return newton.derivatives(train, trials, problem["dispersion"])
 
 
@@ -133,18 +133,36 @@ def _results(problem: Record, search: Search, assessed: np.ndarray) -> list[Reco
     return rows
 
 
-def solve_problem(problem: Record, train: Rows, test: Rows) -> list[Record]:
-    """The result rows of a problem whose examples are all at hand."""
-    search = _search_of(problem)
+def _run_past(status: int, problem: Record, search: Search, train: Rows, test: Rows) -> Search:
+    """A copy of a search, stepped until all its fits are beyond ``status`` or out of steps."""
+    search = Search(*(part.copy() for part in search))
     for _ in range(newton.MAX_STEPS):
-        _step(problem, search, _derivatives(problem, search, train, test))
-        if search.status.min() > RUNNING:
+        if search.status.min() > status:
             break
+        _step(problem, search, _derivatives(problem, search, train, test))
+    return search
+
+
+def solve_problem(
+    problem: Record, train: Rows, test: Rows, prepared: dict[bytes, Search] | None = None
+) -> list[Record]:
+    """The result rows of a problem whose examples are all at hand.
+
+    Unpenalised problems of one design share in ``prepared`` what was found out about their training nights.
+    """
+    search = _search_of(problem)
+    if prepared is not None and not _is_penalised(problem):
+        nights = problem["train_dates"].tobytes()
+        if nights not in prepared:
+            prepared[nights] = _run_past(newton.PROBING, problem, search, train, test)
+        search = prepared[nights]
+    search = _run_past(RUNNING, problem, search, train, test)
     return _results(problem, search, _assessment(problem, search, train, test))
 
 
 def _solve(examples: pa.Table, problems: list[Record]) -> list[Record]:
-    return [row for sides in _sides(examples, problems) for row in solve_problem(*sides)]
+    prepared = {}
+    return [row for sides in _sides(examples, problems) for row in solve_problem(*sides, prepared)]
 
 
 def _pass_over_shards(

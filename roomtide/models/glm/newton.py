@@ -4,8 +4,10 @@ Whatever is computed from rows is a plain sum, so it can be taken over all rows
 over shards of them and added up. A dispersion of 0 stands for the Poisson model.
 
 An unpenalised fit first centres and scales its terms, so that their units do not matter. Whether its
-likelihood has a unique finite maximum depends only on which targets are zero. So that is then *probed*
-by fitting targets of 0 and 1, where no extreme count can blur the answer, before the real fit starts.
+likelihood has a unique finite maximum depends only on which targets are zero, and not on the family. It lacks
+one exactly if some direction leaves all rows with demand as they are and raises no other row (Santos Silva
+and Tenreyro 2010). So full *rank* of the rows with demand proves the maximum, and that is the usual case.
+Otherwise it is *probed* by fitting targets of 0 and 1, where no extreme count can blur the answer.
 """
 
 from __future__ import annotations
@@ -16,13 +18,15 @@ import numpy as np
 
 from roomtide.models.metrics import MIN_PREDICTION
 
-CENTRING, SCALING, PROBING, RUNNING, CONVERGED, NO_MAXIMUM, OVERFLOW = range(7)
+CENTRING, SCALING, RANKING, PROBING, RUNNING, CONVERGED, NO_MAXIMUM, OVERFLOW = range(8)
 MAX_STEPS = 500
 
 # Newton's error is about the square of its last step, so this leaves some twelve good digits.
 _LAST_STEP = 1e-6
 # Curvature this far below the greatest one is lost in rounding.
 _FLAT = 1e-13
+# A rank counts as proved only this far clear of rounding; closer cases are probed.
+_CLEARLY_CURVED = 1e-9
 # A term that varies less is not scaled up further, so that rounding noise still counts as constant.
 _MIN_SCALE = 1e-6
 # How far a coefficient of a scaled term may move in one step, beyond its own size.
@@ -103,6 +107,13 @@ def advance(search: Search, mean_derivatives: np.ndarray, alpha: np.ndarray) ->
     )
 
 
+def preparing_derivatives(rows: Rows, search: Search) -> np.ndarray:
+    """What ``prepare`` needs next: the sums for targets of 0 and 1, and for a rank over the ones alone."""
+    has_demand = np.sign(rows.y)
+    weight = rows.weight * has_demand if search.status[0] == RANKING else rows.weight
+    return derivatives(Rows(rows.terms, has_demand, weight), search.trial, dispersion=0)
+
+
 def prepare(search: Search, mean_derivatives: np.ndarray, start: np.ndarray) -> Search:
     """Take one unpenalised fit a step towards the real search, which begins at ``start``."""
     (status,), terms = search.status, start.shape[1]
@@ -111,11 +122,13 @@ def prepare(search: Search, mean_derivatives: np.ndarray, start: np.ndarray) ->
     if status == CENTRING:
         return search._replace(centre=np.append(0, moments[0, 1:])[None], status=[SCALING])
     if status == SCALING:
-        return search._replace(scale=np.sqrt(moments.diagonal()).clip(_MIN_SCALE)[None], status=[PROBING])
+        return search._replace(scale=np.sqrt(moments.diagonal()).clip(_MIN_SCALE)[None], status=[RANKING])
+    has_maximum = search._replace(beta=start, loss=[np.inf], trial=start, status=[RUNNING])
+    if status == RANKING:
+        spectrum = np.linalg.eigvalsh(moments)
+        return has_maximum if spectrum[0] > _CLEARLY_CURVED * spectrum[-1] else search._replace(status=[PROBING])
     probed = advance(search, mean_derivatives, np.zeros(1))
-    if probed.status[0] == CONVERGED:
-        return search._replace(beta=start, loss=[np.inf], trial=start, status=[RUNNING])
-    return probed
+    return has_maximum if probed.status[0] == CONVERGED else probed
 
 
 def unscale(search: Search, information_matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.models.folds import FOLD, FOLD_SIZES, held_out_rows, split
 from roomtide.models.glm.design import DESIGN, dispersion, term_places
-from roomtide.models.glm.fit import fit_glms
+from roomtide.models.glm.fit import attempt_glms, fit_glms
 from roomtide.models.metrics import score
 from roomtide.models.tasks import Examples
 from roomtide.settings import GlmSettings, SplitRule
@@ -83,9 +83,9 @@ def penalty_search(
     )
 
 
-def tuned_fits(examples: Examples, tuned_folds: DataFrame) -> DataFrame:
-    """Fit each fold at its ``alpha_selected``."""
-    fits = fit_glms(examples, as_problems(tuned_folds, F.array("alpha_selected")))
+def tuned_attempts(examples: Examples, tuned_folds: DataFrame) -> DataFrame:
+    """Try each fold at its ``alpha_selected``; the ``outcome`` says why a fold has no coefficients."""
+    fits = attempt_glms(examples, as_problems(tuned_folds, F.array("alpha_selected")))
     return fits.withColumnRenamed("alpha", "alpha_selected")
 
 

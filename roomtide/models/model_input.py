@@ -92,6 +92,12 @@ def _parse(lines: DataFrame, settings: ModelSettings, keep: Column) -> DataFrame
     )
 
 
+def hotels_in_scope(lines: DataFrame, settings: ModelSettings) -> DataFrame:
+    """The hotels that a run is about: those of its list that have any line, usable or not."""
+    hotels = lines.select("hotel_id").dropna().distinct()
+    return hotels.where(F.col("hotel_id").isin(*settings.hotels)) if settings.hotels else hotels
+
+
 def require_rows(rows: DataFrame) -> DataFrame:
     """Pass parsed rows on, or fail if there are none."""
     if rows.isEmpty():

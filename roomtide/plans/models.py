@@ -130,10 +130,15 @@ class GlmPlan(Plan):
         winners = self.penalty_search.where("selected")
         return materialize(winners.selectExpr(*ridge.FIT, "alpha AS alpha_selected"))
 
+    @cached_property
+    def tuned_attempts(self) -> DataFrame:
+        """Every try at a ridge fit with its winning penalty, with its outcome."""
+        return ridge.tuned_attempts(self.examples, shuffle_join(self.family_folds, self.penalties, ridge.FIT))
+
     @cached_property
     def tuned(self) -> DataFrame:
         """The ridge fits at those penalties."""
-        return ridge.tuned_fits(self.examples, shuffle_join(self.family_folds, self.penalties, ridge.FIT))
+        return self.tuned_attempts.where("outcome = 'ok'").drop("outcome")
 
     @cached_property
     def holdout(self) -> DataFrame:
@@ -236,6 +241,16 @@ class TreePlan(Plan):
         """The trained models."""
         return train.train_forests(self.examples, self.models, self.params)
 
+    @cached_property
+    def overflowing(self) -> DataFrame:
+        """The folds and datasets whose training fails. Only hotels that are at risk are trained to find out."""
+        totals = self.data.rows.groupBy(HOTEL).agg(train.may_overflow(self.params).alias("at_risk"))
+        at_risk, keys = materialize(totals.where("at_risk")), [*FOLD, "dataset_used"]
+        if at_risk.isEmpty():
+            return at_risk.selectExpr("hotel_id", "0 AS seed", "0 AS fold", "'' AS dataset_used")
+        trial = TreePlan(FoldPlan(shuffle_join(self.data.lines, at_risk, HOTEL, "semi"), self.settings))
+        return trial.models.select(keys).subtract(trial.forests.select(keys))
+
     @cached_property
     def predictions(self) -> DataFrame:
         """Their held-out predictions."""
@@ -316,12 +331,9 @@ class ComparisonPlan(Plan):
 
     @cached_property
     def fit_audit(self) -> DataFrame:
-        """Every fit that the lines' hotels could get, with the first requirement that it fails, or 'ok'."""
+        """Every fit that the lines' hotels could get: the first requirement that it fails, or how it went."""
         data, settings = self.data, self.data.settings
-        hotels = data.lines.select("hotel_id").dropna().distinct()
-        if settings.hotels:
-            hotels = hotels.where(F.col("hotel_id").isin(*settings.hotels))
-        fits = audit.possible_fits(hotels, settings)
+        fits = audit.possible_fits(model_input.hotels_in_scope(data.lines, settings), settings)
         if data.parsed.isEmpty():
             return fits.withColumn("outcome", F.lit("no_valid_rows"))
         trees = self.trees or TreePlan(data)
@@ -329,15 +341,17 @@ class ComparisonPlan(Plan):
         varied = trees.datasets.where(F.col("plain_features") >= settings.trees.min_features)
         model = f"model || '{audit.UNPENALISED}' AS model"
         attempts = self.glm.unpenalised_attempts.selectExpr(*FOLD, model, "outcome AS verdict")
-        boosted = f"model = '{comparison.BOOSTED}'"
+        attempts = attempts.union(self.glm.tuned_attempts.select(*ridge.FIT, "outcome"))
+        boosted, regressed = f"model = '{comparison.BOOSTED}'", f"dataset_used = '{comparison.COMPLETE_CASE}'"
         for requirement in [
             (data.rows.select(HOTEL), "no_valid_rows"),
             (data.all_folds.select(HOTEL), "few_dates"),
             (data.folds.select(FOLD), "small_fold"),
-            (self.glm.folds.select(FOLD), "few_complete_rows", f"dataset_used = '{comparison.COMPLETE_CASE}'"),
-            (attempts, "no_unique_maximum", f"endswith(model, '{audit.UNPENALISED}')"),
+            (self.glm.folds.select(FOLD), "few_complete_rows", regressed),
+            (attempts, "ok", regressed),
             (large.select(*FOLD, "dataset_used"), "small_dataset", boosted),
             (varied.select(features.DATASET), "few_features", boosted),
+            (trees.overflowing.withColumn("verdict", F.lit("overflow")), "ok", boosted),
         ]:
             fits = audit.require(fits, *requirement)
         return fits

@@ -160,12 +160,26 @@ def test_stored_models_predict_later_lines_that_have_no_target(spark, odd_tables
     assert len(actual) == later == len(csv_rows(tmp_path / "predictions"))
 
 
-def test_a_fit_that_overflows_loses_only_its_own_rows(spark, tmp_path):
+def test_a_run_for_one_new_hotel_predicts_nothing_instead_of_failing(spark, tmp_path):
+    tables = write_tables(tmp_path, model_input=[line(hotel_id="new", stay_date="2026-02-10"), line()])
+    lines, stored = read_parquet(spark, tables, "model_input"), []
+    for hotels in ((), ("new",)):
+        stored.append(forecast.train_models(lines, tables, settings=ModelSettings(hotels=hotels)).dtypes)
+    assert stored[0] == stored[1]
+    assert [row[4:] for row in forecast.predict_demand(lines, tables, tables).collect()] == [("none", None, None)]
+
+
+def test_a_fit_that_overflows_loses_only_its_own_rows_and_the_audit_says_so(spark, tmp_path):
     absurd = [row | {ROOMS: row[ROOMS] + "e306"} for row in demand_lines("absurd", 30)]
     tables = write_tables(tmp_path, model_input=absurd + demand_lines("inn", 30))
-    scores = ComparisonPlan(FoldPlan.from_folder(spark, tables, QUICK)).holdout
-    scored = {(row.hotel_id, row.model) for row in scores.where("model != 'baseline'").collect()}
-    assert scored == {("inn", model) for model in ("poisson", "negbin", "boosted")}
+    plan = ComparisonPlan(FoldPlan.from_folder(spark, tables, QUICK))
+    scored = set(plan.holdout.select("hotel_id", "seed", "fold", "model", "dataset_used").collect())
+    models = {(row.hotel_id, row.model) for row in scored if row.model != "baseline"}
+    assert models == {("inn", model) for model in ("poisson", "negbin", "boosted")}
+    scored |= {(*row[:3], f"{row.model}_unpenalised", "complete_case") for row in plan.glm.diagnostics.collect()}
+    audit = plan.fit_audit.collect()
+    assert {row[:5] for row in audit if row.outcome == "ok"} == scored
+    assert {(row.hotel_id, row.outcome) for row in audit if row.outcome != "ok"} == {("absurd", "overflow")}
 
 
 def test_a_run_in_which_no_model_completes_fails(spark, odd_tables, tmp_path):
