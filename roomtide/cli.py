@@ -16,17 +16,19 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.errors import EmptyRunError
-from roomtide.jobs import exports, forecast, incremental, modelling
+from roomtide.errors import EmptyRunError, InputError
+from roomtide.jobs import exports, forecast, incremental, modelling, pooled
 from roomtide.jobs.extract import run_extract
 from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import run_preprocessing
 from roomtide.jobs.validation import run_validation
-from roomtide.session import build_session
+from roomtide.jobs.wide_import import import_wide_csv
+from roomtide.session import build_session, materialize
 from roomtide.settings import IntervalSettings, ModelSettings, PanelSettings, parse_hotel_list
 from roomtide.sources.database import Connection, database_sources
 from roomtide.sources.model_lines import read_model_table, read_wide_export
+from roomtide.sources.named_files import verify_files
 from roomtide.sources.tables import Sources
 from roomtide.streaming.prices import LiveCompetitorLows, LiveMarket, LiveOwnPrices
 from roomtide.streaming.reservations import LiveDemand, LiveReservations
@@ -57,7 +59,7 @@ _OPTIONS = {
     "layout": {
         "choices": ["preprocessed", "wide-csv", "table"],
         "default": "preprocessed",
-        "help": "a preprocessing output folder, a CSV with competitor columns, or a table folder",
+        "help": "a preprocessing output folder, CSV files with competitor columns, or a table folder",
     },
     "seeds": {"type": _seeds, "help": "shuffle seeds separated by commas"},
     "outer-folds": {"type": int, "default": ModelSettings.outer.folds, "help": "folds for scoring"},
@@ -69,6 +71,8 @@ _OPTIONS = {
     "max-bins": {"type": int, "default": ModelSettings.trees.max_bins, "help": "split points per feature"},
     "models": {"required": True, "help": "folder of the stored models"},
     "last-night": _DATE | {"default": forecast.LAST_TRAINING_NIGHT, "help": "last night to learn from"},
+    "penalty": {"type": float, "default": pooled.PENALTY, "help": "ridge penalty of the shared coefficients"},
+    "folder": {"required": True, "help": "a table that was written with a file per hotel"},
     "predict-only": {"action": "store_true", "help": "use the stored models as they are"},
     "readers": {"type": int, "default": 8, "help": "database connections per table"},
     "open-ended": {"action": "store_true", "help": "copy later nights too, as the interval job needs"},
@@ -92,7 +96,8 @@ _OPTIONS = {
 _SOURCES = ["input", "db-config", "readers", "output"]
 _SCOPE = ["hotels", "strict-hotels", "stay-start", "stay-end"]
 _PANEL = [*_SOURCES, *_SCOPE, "price-start", "realized-cutoff", "no-fill"]
-_DESIGN = ["seeds", "outer-folds", "inner-folds", "primary-target", "secondary-target", "split-scheme"]
+_TARGETS = ["primary-target", "secondary-target"]
+_DESIGN = ["seeds", "outer-folds", "inner-folds", *_TARGETS, "split-scheme"]
 
 
 def _settings(kind: type[S], options: Options) -> S:
@@ -161,8 +166,22 @@ def _export(spark: SparkSession, options: Options) -> DataFrame:
     return export(_sources(spark, options), options.output, _settings(settings, options))
 
 
+def _verify(spark: SparkSession, options: Options) -> DataFrame:
+    """Check that the files of a table are all there and unchanged, for instance after copying it."""
+    states = materialize(verify_files(spark, options.folder))
+    if damaged := states.where("state <> 'intact'").orderBy("file").take(5):
+        raise InputError("; ".join(f"{row.file} is {row.state}" for row in damaged))
+    return states
+
+
+def _import(spark: SparkSession, options: Options) -> DataFrame:
+    """Bring wide model-input CSV files, each with its own competitor columns, into one table."""
+    return import_wide_csv(spark, options.model_input, options.output, _settings(ModelSettings, options))
+
+
 def _model_lines(spark: SparkSession, options: Options) -> DataFrame:
-    readers = {"table": read_model_table, "wide-csv": read_wide_export}
+    wide = partial(read_wide_export, settings=_settings(ModelSettings, options))
+    readers = {"table": read_model_table, "wide-csv": wide}
     return readers.get(options.layout, modelling.read_preprocessed)(spark, options.model_input)
 
 
@@ -180,6 +199,12 @@ def _forecast(spark: SparkSession, options: Options) -> DataFrame:
     return forecast.predict_demand(lines, options.models, options.output, *scope)
 
 
+def _pooled(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit, store and score one price model for all hotels, with a demand level for each."""
+    lines, settings = _model_lines(spark, options), _settings(ModelSettings, options)
+    return pooled.run_pooled_model(lines, options.output, options.last_night, options.penalty, settings)
+
+
 def _end_to_end(spark: SparkSession, options: Options) -> DataFrame:
     """Preprocess, then score the models on the written model input."""
     settings = _settings(PanelSettings, options), _model_settings(options)
@@ -223,6 +248,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
     "interval": (_interval, [*_SOURCES, "hotels", "strict-hotels", "decision-start", "price-start"]),
     "preprocess": (_preprocess, _PANEL),
     "export": (_export, [*_PANEL, "decision-start", "shape"]),
+    "verify": (_verify, ["folder"]),
+    "import": (_import, ["model-input", "output", "hotels", "stay-start", "stay-end", *_TARGETS]),
     "model": (
         _model,
         ["model-input", "layout", "output", "hotels", "stay-start", "stay-end", "realized-cutoff"]
@@ -233,6 +260,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
         _forecast,
         ["model-input", "layout", "models", "output", "hotels", "stay-start", "last-night", "predict-only"],
     ),
+    "pooled": (
+        _pooled,
+        ["model-input", "layout", "output", "hotels", "stay-start", "stay-end", "last-night", "penalty"],
+    ),
     "refresh": (_refresh, [*_PANEL, "changed-since"]),
     "merge": (_merge, [*_SOURCES, "extract-no"]),
     "stream": (_stream, ["table", "landing", "every", *_SOURCES, "stay-start", "stay-end", "price-start"]),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 METRICS = ["mae", "rmse", "poisson_deviance", "wape", "bias"]
@@ -12,8 +12,8 @@ METRICS = ["mae", "rmse", "poisson_deviance", "wape", "bias"]
 MIN_PREDICTION = 1e-9
 
 
-def score(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The five measures per model, from rows of ``target``, ``prediction`` and ``weight``."""
+def score(predictions: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """The five measures and any other aggregates per model, from ``target``, ``prediction`` and ``weight``."""
     measures = {
         "mae": "sum(weight * abs(p - target)) / sum(weight)",
         "rmse": "sqrt(sum(weight * (p - target) * (p - target)) / sum(weight))",
@@ -26,5 +26,5 @@ def score(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         predictions.withColumn("p", F.greatest("prediction", F.lit(MIN_PREDICTION)))
         .groupBy(*keys)
-        .agg(*(F.expr(f"{measures[name]} AS {name}") for name in METRICS))
+        .agg(*(F.expr(f"{measures[name]} AS {name}") for name in METRICS), *others)
     )

@@ -5,18 +5,18 @@ Cells stay text here; the modelling side parses them by one set of rules whereve
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.errors import InputError
-from roomtide.functions.text import COMP_PRICE_PREFIX, MISSING_SUFFIX
 from roomtide.operators.joins import shuffle_join
+from roomtide.settings import ModelSettings
 from roomtide.sources import files
 from roomtide.sources.csv_tables import read_csv
 from roomtide.sources.schemas import COMPETITOR_PRICE_COLUMNS, MODEL_INPUT_COLUMNS
 from roomtide.sources.tables import read_parquet
+from roomtide.sources.wide_csv import read_wide_csv
+
+MODEL_TABLE = "model_input"
 
 _LINE = ["hotel_id", "stay_date", "lead_time"]
 
@@ -26,7 +26,7 @@ def read_model_table(spark: SparkSession, folder: str) -> DataFrame:
 
     Parsing text cells costs far more than the bytes that they take on disk suggest.
     """
-    lines, cores = read_parquet(spark, folder, "model_input"), spark.sparkContext.defaultParallelism
+    lines, cores = read_parquet(spark, folder, MODEL_TABLE), spark.sparkContext.defaultParallelism
     return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
 
 
@@ -45,31 +45,16 @@ def read_long_export(spark: SparkSession, features_path: str, competitors_path:
     return shuffle_join(features, competitors, _LINE, "left").withColumn("line_id", F.xxhash64(*_LINE))
 
 
-def read_wide_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read all hotels' model input with its competitors beside it: in CSV columns or a Parquet map."""
-    if any(name.endswith(".parquet") for name in files.list_names(spark, path)):
-        lines = spark.read.parquet(path)
-        cells = "transform(map_entries(competitors), c -> struct(c.key token, c.value.comp_price_raw price))"
-    else:
-        lines = read_csv(spark, path)
-        cells = _price_cells(lines.columns)
-    return lines.selectExpr("*", f"{cells} AS comp_prices", "monotonically_increasing_id() AS line_id")
+def line_columns(settings: ModelSettings) -> list[str]:
+    """The columns that modelling reads from a wide file, besides the competitors' prices."""
+    described = ["hotel_id", "stay_date", "decision_date", "dba", "own_price_selected", "own_price_selected_type"]
+    return [*described, settings.primary_target, settings.secondary_target]
 
 
-def _price_cells(columns: list[str]) -> str:
-    """SQL for the filled ones among a line's ``comp_price_raw__<token>`` cells."""
-    names = {name for name in columns if name.startswith(COMP_PRICE_PREFIX)}
-    prices = sorted(name for name in names if not _is_flag(name, names))
-    if unsafe := [name for name in prices if not re.fullmatch(r"\w+", name, re.ASCII)]:
-        raise InputError(f"These competitor columns are not named by a token: {', '.join(unsafe)}")
-    cells = ", ".join(
-        f"nvl2({name}, struct('{name.removeprefix(COMP_PRICE_PREFIX)}' token, {name} price), NULL)"
-        for name in prices
-    )
-    return f"array_compact(array({cells}))"
-
-
-def _is_flag(name: str, names: set[str]) -> bool:
-    """Whether a column is another's missing flag, and not a price whose token happens to end so."""
-    price = name.removesuffix(MISSING_SUFFIX)
-    return price != name and price in names and not _is_flag(price, names)
+def read_wide_export(spark: SparkSession, path: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Read model input with its competitors beside it: in a Parquet map, or in the columns of CSV files."""
+    if not files.has_match(spark, f"{path}/*.parquet"):
+        return read_wide_csv(spark, path, line_columns(settings))
+    cells = "transform(map_entries(competitors), c -> struct(c.key token, c.value.comp_price_raw price))"
+    lines = spark.read.parquet(path)
+    return lines.selectExpr("*", f"{cells} AS comp_prices", "monotonically_increasing_id() AS line_id")
