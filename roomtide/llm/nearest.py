@@ -2,9 +2,10 @@
 
 One extra coordinate puts all vectors on the unit sphere, where a higher inner product is a shorter
 distance (Bachrach et al. 2014). There, queries and data fall into the cells of their nearest pivots.
-Small summaries of the cells bound how far any query of a cell is from its k-th neighbour, and a vector
-is sent only to the groups of cells that it may be that close to. Each group is solved in tiles of bounded
-size, on exact integers. Pivots and bounds save work; they never change a result.
+Each query is first solved against its own cell, which bounds how far its k-th neighbour can be. These
+bounds are summarised per group of neighbouring cells, and a vector is sent only to the groups that it may
+be that close to. Each group is solved in tiles of bounded size, on exact integers. Pivots and bounds save
+work; they never change a result.
 """
 
 from __future__ import annotations
@@ -12,40 +13,50 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from roomtide.llm.common.arrays import ranges, run_heads
+from roomtide.operators.joins import shuffle_join
 from roomtide.session import materialize, task_count
 
 # Far more than the rounding error of a distance on the unit sphere.
 _MARGIN = 1e-6
 _LLOYD_STEPS = 3
 _SAMPLE_PER_PIVOT = 16
+# A pivot that draws less of the sample is given up: its cell would be too small to bound its queries.
+_LEAST_PER_PIVOT = 6
 _ROWS_AT_ONCE = 512
-_EXACT_IN_DOUBLE = 2.0**52
-_LARGEST_SQUARED_NORM = 2.0**62
+_EXACT_IN_DOUBLE, _EXACT_IN_LONG = 2.0**52, 2.0**62
+# The lowest long stands for no neighbour, and the longs of this size for any score beyond them.
+_NO_SCORE, _TOO_LARGE = -(2**63), 2**63 - 1
+_RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 def quantise(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or beyond a long."""
+    """``floor(scale * x)`` of each component as a double, which holds it exactly; null unless ``x`` is finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        whole = F.when(F.abs(scaled) < _EXACT_IN_DOUBLE, F.floor(scaled).cast("double")).otherwise(scaled)
+        return F.when(F.abs(value) < math.inf, whole)
 
     return F.transform(vector, component)
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    kind = "long" if isinstance(vectors.schema[vector_column].dataType.elementType, IntegralType) else "double"
     rows = vectors.select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector")
-    ).withColumn("squared_norm", F.expr("aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)"))
-    usable = rows.where(F.col("id").isNotNull() & (F.col("squared_norm") < _LARGEST_SQUARED_NORM))
-    return usable.groupBy("id").agg(F.expr("max(struct(vector, squared_norm)) AS row")).select("id", "row.*")
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(f"array<{kind}>").alias("vector")
+    ).withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))"))
+    greatest = rows.dropna().groupBy("id").agg(F.expr("max(struct(vector, norm)) AS row"))
+    norm = F.when(F.col("row.norm") < math.inf, F.col("row.norm"))
+    return greatest.select("id", "row.vector", norm.otherwise(F.raise_error("A vector's length overflows.")).alias("norm"))
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -62,7 +73,7 @@ class _Sphere:
 
     def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        cells = np.zeros(len(lists) * self.width, np.int64)
+        cells = np.zeros(len(lists) * self.width, lists.type.value_type.to_pandas_dtype())
         cells[ranges(np.arange(len(lists)) * self.width, lists.value_lengths().to_numpy())] = lists.flatten()
         return cells.reshape(len(lists), self.width)
 
@@ -79,12 +90,13 @@ class _Sphere:
 def _choose_pivots(data: DataFrame, sphere: _Sphere, count: int) -> np.ndarray:
     sample = data.orderBy(F.xxhash64("id")).limit(count * _SAMPLE_PER_PIVOT).select("vector").toArrow()
     points = sphere.data_points(sphere.matrix(sample["vector"]))
-    pivots = points[:count].copy()
+    pivots = points[:count]
     for _ in range(_LLOYD_STEPS):
         blocks = np.array_split(points, _SAMPLE_PER_PIVOT)
         cells = np.concatenate([_distances(block, pivots).argmin(axis=1) for block in blocks])
-        for cell in set(cells.tolist()):
-            pivots[cell] = points[cells == cell].mean(axis=0)
+        sizes = np.bincount(cells)
+        kept = np.flatnonzero(sizes >= min(_LEAST_PER_PIVOT, sizes.max()))
+        pivots = np.array([points[cells == cell].mean(axis=0) for cell in kept])
     return pivots
 
 
@@ -100,48 +112,53 @@ def _in_cells(rows: DataFrame, sphere: _Sphere, pivots: np.ndarray, are_queries:
                 nearest = {"cell": distances.argmin(axis=1), "distance": distances.min(axis=1)}
                 yield pa.record_batch({"id": some["id"], "vector": some["vector"], **nearest})
 
-    schema = "id long, vector array<long>, cell long, distance double"
+    schema = f"id long, vector {dict(rows.dtypes)['vector']}, cell long, distance double"
     return materialize(rows.select("id", "vector").mapInArrow(assign, schema))
 
 
-def _summaries(data: DataFrame, needed: int) -> pa.Table:
-    """Per cell, how far ``needed`` of its innermost vectors are from its pivot.
-
-    Any vectors give a valid bound, so these are the nearest of several random shares of the cell, which
-    shrink to one row each before the shuffle.
-    """
-    shares = data.groupBy("cell", F.pmod(F.xxhash64("id"), 2 * needed)).agg(F.min("distance").alias("distance"))
-    closest = F.slice(F.sort_array(F.collect_list("distance")), 1, needed)
-    return shares.groupBy("cell").agg(closest.alias("closest")).toArrow()
+def group_cells(pivots: np.ndarray, query_cells: pa.Table, tile_queries: int) -> pa.Table:
+    """The ``group`` of each query cell. Groups grow from neighbouring cells until they fill a tile of queries."""
+    cells, sizes = query_cells["cell"].to_numpy(), query_cells["count"].to_numpy()
+    groups, free = np.zeros_like(cells), np.argsort(cells)
+    while len(free):
+        free = free[np.argsort(_distances(pivots[cells[free[:1]]], pivots[cells[free]])[0], kind="stable")]
+        taken = max(1, np.searchsorted(np.cumsum(sizes[free]), tile_queries, "right"))
+        groups[free[:taken]], free = cells[free[0]], free[taken:]
+    return pa.table({"cell": cells, "group": groups})
 
 
-def plan_routes(
-    pivots: np.ndarray, query_cells: pa.Table, data_cells: pa.Table, needed: int, tile_queries: int
-) -> tuple[pa.Table, pa.Table]:
-    """The ``group`` of each query cell, and for each group the data cells that it needs.
+def least_distances(points: np.ndarray, floors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Per query and cell, how far from its pivot a vector must be to reach the query's floor; infinite if none can.
 
-    By the triangle inequality, every query of a cell has ``needed`` vectors within its ``reach``. A vector
-    nearer to its own pivot than a route's ``least_distance`` is out of reach of the whole group. Groups are
-    grown from neighbouring cells until they have enough queries to be worth a copy of the data.
+    A vector's inner product with a query exceeds that of its pivot by at most its distance from the pivot. And
+    a whole cell lies beyond the plane halfway between its pivot and the query's own.
     """
-    cells, sizes, radii = (query_cells[name].to_numpy() for name in ("cell", "rows", "radius"))
-    targets, closest = data_cells["cell"].to_numpy(), data_cells["closest"].combine_chunks()
-    between = _distances(pivots[cells], pivots[targets])
-    owners, inner = closest.value_parent_indices().to_numpy(), closest.flatten().to_numpy()
-    nearest = [np.sort(row[owners] + inner)[needed - 1] if len(inner) >= needed else np.inf for row in between]
-    reach = radii + nearest
-    least = between - (radii + reach)[:, None] - _MARGIN
-
-    groups, routes, free = [], [], np.argsort(cells)
-    while len(free):
-        free = free[np.argsort(_distances(pivots[cells[free[:1]]], pivots[cells[free]])[0], kind="stable")]
-        taken = max(1, np.searchsorted(np.cumsum(sizes[free]), tile_queries, "right"))
-        own, free = free[:taken], free[taken:]
-        group = {"group": int(cells[own[0]]), "query_tiles": math.ceil(sizes[own].sum() / tile_queries)}
-        groups += [group | {"cell": cell} for cell in cells[own].tolist()]
-        columns = {name: np.full(len(targets), value) for name, value in group.items()}
-        routes.append(pa.table(columns | {"cell": targets, "least_distance": least[own].min(axis=0)}))
-    return pa.Table.from_pylist(groups), pa.concat_tables(routes)
+    distances, floors = _distances(points, pivots), floors[:, None] - _MARGIN
+    reach = np.sqrt(((points**2).sum(axis=1, keepdims=True) + 1 - 2 * floors).clip(0, 4))
+    apart = _distances(pivots[distances.argmin(axis=1)], pivots) + _MARGIN
+    is_beyond = distances**2 - distances.min(axis=1, keepdims=True) ** 2 > 2 * apart * reach + _MARGIN
+    return np.where(is_beyond, np.inf, np.maximum(floors - points @ pivots.T, distances - reach) - _MARGIN)
+
+
+def _summarise(batches: Iterator[pa.RecordBatch], sphere: _Sphere, pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's ``least_distance`` for each group of queries and each cell of data that it needs."""
+    least = np.full((len(pivots), len(pivots)), np.inf)
+    for some in (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+        vectors = sphere.matrix(some["vector"])
+        floors = some["floor"].to_numpy() / (np.linalg.norm(vectors, axis=1).clip(min=1) * sphere.radius)
+        np.minimum.at(least, some["group"].to_numpy(), least_distances(sphere.query_points(vectors), floors, pivots))
+    groups, cells = np.nonzero(least < np.inf)
+    yield pa.record_batch({"group": groups, "cell": cells, "least_distance": least[groups, cells]})
+
+
+def _exact_scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """All inner products, in the fastest arithmetic that is exact for vectors of these lengths."""
+    bound = np.linalg.norm(queries, axis=1).max(initial=1) * np.linalg.norm(data, axis=1).max(initial=1)
+    if bound < _EXACT_IN_LONG:
+        kind = float if bound < _EXACT_IN_DOUBLE else np.int64
+        return (queries.astype(kind) @ data.astype(kind).T).astype(np.int64)
+    unbounded = np.frompyfunc(int, 1, 1)
+    return (unbounded(queries) @ unbounded(data).T).clip(-_TOO_LARGE, _TOO_LARGE).astype(np.int64)
 
 
 def _solve_tile(
@@ -150,32 +167,83 @@ def _solve_tile(
     """Each query's best ``k`` of a tile, skipping the cells that cannot beat what it has already."""
     data = data.sort_by([("cell", "ascending"), ("id", "ascending")])
     query_ids, vectors = queries["id"].to_numpy(), sphere.matrix(queries["vector"])
-    # A score is `scale` times an inner product on the sphere, and no score is larger than that.
-    scale = np.linalg.norm(vectors, axis=1) * sphere.radius
-    kind = float if scale.max(initial=0) < _EXACT_IN_DOUBLE else np.int64
-    points, vectors, none = sphere.query_points(vectors), vectors.astype(kind), np.iinfo(np.int64).min
-    best_scores, best_ids = np.full((2, len(queries), k), none)
+    # A score is `scale` times an inner product on the sphere.
+    scale, points = np.linalg.norm(vectors, axis=1) * sphere.radius, sphere.query_points(vectors)
+    best_scores, best_ids = np.full((2, len(queries), k), _NO_SCORE)
 
     cells = data["cell"].to_numpy()
     starts = np.flatnonzero(run_heads(cells) | (np.arange(len(cells)) % _ROWS_AT_ONCE == 0))
     for start, end in zip(starts, [*starts[1:], len(cells)]):
         block = data[start:end]
         ceiling = scale * (points @ pivots[cells[start]] + block["distance"].to_numpy().max() + _MARGIN)
-        asking, ids = np.flatnonzero(ceiling >= best_scores[:, -1]), block["id"].to_numpy()
-        scores = (vectors[asking] @ sphere.matrix(block["vector"]).astype(kind).T).astype(np.int64)
+        asking = np.flatnonzero((ceiling >= best_scores[:, -1]) | (best_scores[:, -1] == _NO_SCORE))
+        scores, ids = _exact_scores(vectors[asking], sphere.matrix(block["vector"])), block["id"].to_numpy()
         if exclude_own:
-            scores[query_ids[asking, None] == ids] = none
+            scores[query_ids[asking, None] == ids] = _NO_SCORE
         improves = scores.max(axis=1) >= best_scores[asking, -1]
         asking, scores = asking[improves], scores[improves]
         all_ids = np.hstack([best_ids[asking], np.broadcast_to(ids, scores.shape)])
         all_scores = np.hstack([best_scores[asking], scores])
         winners = np.lexsort((all_ids, ~all_scores))[:, :k]
         best_ids[asking], best_scores[asking] = (np.take_along_axis(of, winners, 1) for of in (all_ids, all_scores))
-    found = best_scores != none
+    found = best_scores != _NO_SCORE
     columns = {"query_id": query_ids[found.nonzero()[0]], "vec_id": best_ids[found], "score": best_scores[found]}
     return pa.table(columns)
 
 
+@dataclass(frozen=True)
+class _Join:
+    """The steps of the join over queries and data that have their cells."""
+
+    sphere: _Sphere
+    pivots: np.ndarray
+    k: int
+    exclude_own: bool
+    tile_queries: int
+    tile_rows: int
+
+    def solve(self, queries: DataFrame, data: DataFrame) -> DataFrame:
+        """Each query's ranked best among the data of its ``group``."""
+        spark, keys = data.sparkSession, ("group", "query_tile", "data_tile")
+        sides = queries.selectExpr("group", "true AS asks").union(data.selectExpr("group", "false"))
+        sizes = sides.groupBy("group").agg(
+            F.expr(f"ceil(count_if(asks) / {self.tile_queries}) AS query_tiles"),
+            F.expr(f"ceil(count_if(NOT asks) / {self.tile_rows}) AS data_tiles"),
+        )
+        sizes = sizes.where("query_tiles > 0 AND data_tiles > 0").toArrow()
+        tiles = F.broadcast(spark.createDataFrame(sizes))
+        tasks = max(task_count(spark), int(np.dot(sizes["query_tiles"], sizes["data_tiles"])) // 8)
+
+        def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+            dealt = side.join(tiles, "group").selectExpr(
+                f"pmod(xxhash64(id), {own}_tiles) AS {own}_tile",
+                f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
+                *("group", "id", "vector", "cell", "distance"),
+            )
+            return dealt.toDF(*dealt.columns).repartition(tasks, *keys).groupBy(*keys)
+
+        pairs = tiled(queries, "query", "data").cogroup(tiled(data, "data", "query"))
+        fixed = self.sphere, self.pivots, self.k, self.exclude_own
+        found = pairs.applyInArrow(
+            lambda left, right: _solve_tile(left, right, *fixed), "query_id long, vec_id long, score long"
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+
+    def route(self, queries: DataFrame, data: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The queries with their ``group``, and every vector once for each group that may need it."""
+        at_home = self.solve(*(side.withColumn("group", F.col("cell")) for side in (queries, data)))
+        floors = at_home.where(F.col("rank") == self.k).selectExpr("query_id AS id", "double(score) AS floor")
+        groups = group_cells(self.pivots, queries.groupBy("cell").count().toArrow(), self.tile_queries)
+        queries = queries.join(F.broadcast(data.sparkSession.createDataFrame(groups)), "cell")
+        bounded = shuffle_join(queries, floors, ["id"], "left").fillna({"floor": -math.inf})
+        summaries = bounded.mapInArrow(
+            partial(_summarise, sphere=self.sphere, pivots=self.pivots), "group long, cell long, least_distance double"
+        )
+        routes = materialize(summaries.groupBy("group", "cell").agg(F.min("least_distance").alias("least_distance")))
+        return queries, data.join(F.broadcast(routes), "cell").where("distance >= least_distance")
+
+
 def top_inner_products(
     queries: DataFrame,
     data: DataFrame,
@@ -194,47 +262,24 @@ def top_inner_products(
     fitted on a sample of 16 rows for each of at most ``max_pivots``; that also bounds all that is collected
     or broadcast. A cell of any size is spread over tiles by its ids.
 
-    A row takes no part if its id or its vector is null, or if the vector holds a null or is so long, 2^31
-    or more, that a score could overflow. Shorter arrays are padded with zeros. A repeated id counts once,
-    with its greatest vector. An empty table gives no rows, and no other column is read.
+    A row takes no part if its id or its vector is null, or if the vector holds a null. Scores are exact however
+    large the vectors, and the job fails if one that is among the best does not fit a long, or if a vector is
+    longer than 1e154. Shorter arrays are padded with zeros. A repeated id counts once, with its greatest vector.
+    An empty table gives no rows, and no other column is read.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = data.sparkSession
     queries, data = (materialize(_usable(side, id_column, vector_column)) for side in (queries, data))
-    rows, width, largest = data.selectExpr("count(*)", "max(size(vector))", "max(squared_norm)").first()
+    rows, width, longest = data.selectExpr("count(*)", "max(size(vector))", "max(norm)").first()
     if not rows or queries.isEmpty():
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    sphere = _Sphere(width, max(1.0, math.sqrt(largest)))
+        return spark.createDataFrame([], _RESULT)
+    sphere = _Sphere(width, max(1.0, longest))
     pivots = _choose_pivots(data, sphere, min(max_pivots, math.isqrt(rows)))
     queries = _in_cells(queries.withColumn("vector", F.slice("vector", 1, width)), sphere, pivots, True)
-    data = _in_cells(data, sphere, pivots, False)
-
-    query_cells = queries.groupBy("cell").agg(F.count("*").alias("rows"), F.max("distance").alias("radius"))
-    needed = k + exclude_own
-    plan = plan_routes(pivots, query_cells.toArrow(), _summaries(data, needed), needed, tile_queries)
-    groups, routes = (F.broadcast(spark.createDataFrame(table)) for table in plan)
-    sent = data.join(routes, "cell").where("distance >= least_distance")
     # Small inputs get smaller tiles, so that every core has some.
     per_tile = min(tile_rows, max(_ROWS_AT_ONCE, rows // task_count(spark)))
-    sizes = sent.groupBy("group", "query_tiles").agg(F.ceil(F.count("*") / per_tile).alias("data_tiles")).toArrow()
-    tiles = F.broadcast(spark.createDataFrame(sizes.drop_columns("query_tiles")))
-    tasks = max(task_count(spark), int(np.dot(sizes["query_tiles"], sizes["data_tiles"])) // 8)
-
-    def tiled(side: DataFrame, own: str, other: str):
-        dealt = side.join(tiles, "group").selectExpr(
-            "group",
-            f"pmod(xxhash64(id), {own}_tiles) AS {own}_tile",
-            f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
-            *data.columns,
-        )
-        keys = "group", "query_tile", "data_tile"
-        return dealt.toDF(*dealt.columns).repartition(tasks, *keys).groupBy(*keys)
-
-    pairs = tiled(queries.join(groups, "cell"), "query", "data").cogroup(tiled(sent, "data", "query"))
-    found = pairs.applyInArrow(
-        lambda left, right: _solve_tile(left, right, sphere, pivots, k, exclude_own),
-        "query_id long, vec_id long, score long",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    join = _Join(sphere, pivots, k, exclude_own, tile_queries, per_tile)
+    found = join.solve(*join.route(queries, _in_cells(data, sphere, pivots, False)))
+    fitting = F.when(F.abs("score") < _TOO_LARGE, F.col("score"))
+    return found.withColumn("score", fitting.otherwise(F.raise_error("A score does not fit 64 bits.")))

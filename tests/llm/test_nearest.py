@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
-from roomtide.llm import queries, sql
-from roomtide.llm.nearest import plan_routes, quantise, top_inner_products
+from roomtide.llm import nearest, queries, sql
+from roomtide.llm.nearest import least_distances, quantise, top_inner_products
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import in_order, tuples, with_clashes
 
@@ -34,18 +35,45 @@ def test_tiles_and_bounds_lose_no_neighbour(spark, spread, scale):
     assert tuples(found, "*") == in_order(plain_top(rows[::7], rows, 5))
 
 
-def test_a_far_cell_is_not_sent_to_a_group():
-    pivots = np.array([[1.0, 0], [-1.0, 0]])
-    query_cells = pa.table({"cell": [0, 1], "rows": [5, 5], "radius": [0.1, 0.1]})
-    data_cells = pa.table({"cell": [0, 1], "closest": [[0.1, 0.2], [0.1, 0.2]]})
-    _, routes = plan_routes(pivots, query_cells, data_cells, needed=2, tile_queries=5)
-    least = {(route["group"], route["cell"]): route["least_distance"] for route in routes.to_pylist()}
-    assert least == pytest.approx({(0, 0): -0.4, (0, 1): 1.6, (1, 0): 1.6, (1, 1): -0.4}, abs=1e-5)
+def test_no_vector_that_reaches_a_floor_is_ruled_out_but_most_others_are():
+    points = np.random.default_rng(0).normal(size=(2000, 3))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    asking, pivots = np.vstack([points[:200], np.zeros(3)]), 0.9 * points[-30:]
+    scores, distances = asking @ points.T, np.linalg.norm(points[:, None] - pivots, axis=2)
+    floors = np.sort(scores)[:, -10]
+    sent = distances.min(axis=1) >= least_distances(asking, floors, pivots)[:, distances.argmin(axis=1)]
+    assert sent[scores >= floors[:, None]].all() and sent.mean() < 0.15
+
+
+def test_a_group_is_sent_little_more_than_its_own_clusters(spark, monkeypatch):
+    draw, route, routed = np.random.default_rng(0), nearest._Join.route, []
+    points = draw.normal(size=(40, 64))[draw.integers(40, size=20_000)] + draw.normal(0, 0.5, (20_000, 64))
+    points = (points * 1024).astype(np.int64)
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "vector": list(points)}))
+    monkeypatch.setattr(nearest._Join, "route", lambda *sides: routed.extend(route(*sides)) or routed)
+    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, tile_queries=50).orderBy("query_id", "rank")
+    scores = points[::20].astype(float) @ points.T
+    scores[range(1000), range(0, 20_000, 20)] = -np.inf
+    assert [row.score for row in found.collect()] == np.sort(scores)[:, :-11:-1].ravel().tolist()
+    asking, sent = routed
+    assert sent.count() / asking.select("group").distinct().count() < 0.15 * len(points)
+
+
+def test_long_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    def neighbours(k, *embeddings):
+        raw = spark.createDataFrame(list(enumerate(embeddings)), "vec_id long, embedding array<float>")
+        vectors = raw.select("vec_id", quantise("embedding", 1024).alias("vector"))
+        return tuples(top_inner_products(vectors.where("vec_id = 0"), vectors, k), "rank", "vec_id", "score")
+
+    embeddings = [1.0, 0.0], [0.5, 0.5], [3e6, 0.0], [0.25, 1e30], [-1e30, 0.0]
+    assert neighbours(3, *embeddings) == [(1, 2, 3_145_728_000_000), (2, 1, 524_288), (3, 3, 262_144)]
+    with pytest.raises(PySparkException, match="does not fit"):
+        neighbours(4, *embeddings)
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     good = [(0, [1.0, -0.3]), (1, [0.5]), (2, []), (3, [0.1, 0.1, 9.0])]
-    bad = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
+    bad = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (None, [1.0])]
     raw = spark.createDataFrame(good + bad + good[:1], "vec_id long, embedding array<float>")
     vectors = raw.select("vec_id", quantise("embedding", 1024).alias("vector"))
     rows = [(i, [math.floor(1024 * x) for x in vector]) for i, vector in good]
