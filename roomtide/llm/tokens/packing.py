@@ -106,6 +106,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     All other columns pass through, except earlier ones of those two names. Repeated rows each get a place
     of their own, and an empty table stays empty. A length is numbered in as many salted groups as its share
     calls for, so the full pieces, which may be most of the rows, are spread evenly over all tasks.
+    A length that is null, or not from 1 to ``capacity``, raises a ValueError.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     rows = materialize(pieces.select(F.col("length").cast("long"), F.struct("*").alias("row")))

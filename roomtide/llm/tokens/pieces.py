@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from roomtide.llm.common.arrays import offsets_of, ranges
-from roomtide.llm.common.frames import ids_and_texts, map_batches
+from roomtide.llm.common.frames import ids_and_texts, map_batches, releasing_memory
 from roomtide.llm.common.texts import binary_column, flatten, small_batches
 from roomtide.llm.tokens.words import ID, SPLIT_PATTERN, WordEncoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+# Merging by rank takes time quadratic in a word's length, and its pattern gives up on long white space.
+_LONGEST_BY_RANK = 1000
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -48,18 +51,28 @@ def equivalent_ranks(definition: str) -> dict[bytes, int] | None:
     return {token.translate(_BYTE_OF_CHARACTER).encode("latin-1"): number for token, number in ids.items()}
 
 
-def _column_encoder(vocabulary: dict[bytes, int] | str) -> Callable[[pa.Array], pa.Array]:
-    """Encodes by ranks and word by word, which is ten times faster, or else by a tokenizer's definition."""
-    if isinstance(vocabulary, dict):
-        by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-        return WordEncoder(lambda words: list(map(_packed, map(by_rank.encode_ordinary, words)))).encode
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda column: pa.array(
-        _packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in column.to_pylist()
-    )
+def _column_encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[pa.Array], pa.Array]:
+    """Encodes by ranks and word by word, which is ten times faster, or else by the tokenizer's definition."""
+
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.encode_special_tokens = True
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
+    def by_definition(text: str) -> bytes:
+        return _packed(tokenizer().encode(text, add_special_tokens=False).ids)
+
+    if ranks is None:
+        return lambda column: pa.array(map(by_definition, column.to_pylist()))
+    by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_word(word: str) -> bytes:
+        return _packed(by_rank.encode_ordinary(word)) if len(word) <= _LONGEST_BY_RANK else by_definition(word)
+
+    return WordEncoder(lambda words: list(map(encode_word, words))).encode
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -79,6 +92,7 @@ def _cut(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa
     return pa.record_batch(columns | {"length": lengths, "ids": pieces})
 
 
+@releasing_memory()
 def cut_into_pieces(
     docs: DataFrame,
     tokenizer_file: str | Path,
@@ -92,15 +106,16 @@ def cut_into_pieces(
     A piece has ``doc_id``, its number ``piece``, its ``start`` and ``length`` in the document, and its
     packed ``ids``. Only a document's first piece can be shorter than ``capacity``. A null or empty text is
     just the end id, and the strings of special tokens are ordinary text. Every row is cut on its own,
-    also with a null or repeated id, and no other column is read.
+    also with a null or repeated id, and no other column is read. A text, or a run within it, may have any
+    length that fits one task.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": equivalent_ranks(definition) or definition})
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": (definition, equivalent_ranks(definition))})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept with the worker's copy of the broadcast, so that later tasks find the words already met.
         if "encode" not in shared.value:
-            shared.value["encode"] = _column_encoder(shared.value["vocabulary"])
+            shared.value["encode"] = _column_encoder(*shared.value["vocabulary"])
         for batch in small_batches(batches):
             yield _cut(batch["doc_id"], shared.value["encode"](batch["text"]), capacity, end_id)
 

@@ -151,6 +151,14 @@ def test_round_trip_query_digests_ids_and_text(spark, tiny_tables, ranks):
     assert tuples(queries.bpe_round_trip(spark, tiny_tables), "*") == in_order(expected)
 
 
+def test_runs_of_millions_of_equal_characters_get_the_ids_of_the_tokenizer(spark, tmp_path):
+    rows = list(enumerate(["\n" * 2_000_000 + "x", "a b" + " " * 2_000_000, "a" * 2_000_000]))
+    documents(spark, rows).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.sequence_packing(spark, str(tmp_path))
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, "byte_bpe_50k.json", 1024)]
+    assert tuples(found, "doc_id", "piece", "start", "length", "ids_crc32") == in_order(expected)
+
+
 @given(st.lists(st.integers(1, 20), max_size=25))
 def test_patterns_equal_best_two_fit_piece_by_piece(lengths):
     bins = [pattern for pattern, repeats in plan_patterns(Counter(lengths), 20) for _ in range(repeats)]
