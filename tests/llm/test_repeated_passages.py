@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,23 @@ def windows(length):
     return lambda data: ((start, start + length) for start in range(len(data) - length + 1))
 
 
-def chunks(data):
-    borders = chunk_borders(Texts(pa.array([data])), 16).tolist()
-    return list(zip(borders, borders[1:]))
+def chunks(data, radius=16):
+    """Cut where the rolling hash is lowest around, and in long stretches without such a place."""
+    hashes, rolling, gear = [], 0, GEAR.tolist()
+    for byte in data:
+        rolling = (2 * rolling + gear[byte]) % 2**16
+        hashes.append(rolling)
+
+    def character_start(place):
+        return character_start(place - 1) if 0x80 <= data[place] < 0xC0 else place
+
+    cuts = {0, len(data)}
+    for at in range(radius + 16, len(data) - radius):
+        if min(hashes[at - radius : at]) > hashes[at] <= min(hashes[at + 1 : at + radius + 1]):
+            cuts.add(character_start(at))
+    for start, end in list(pairwise(sorted(cuts))):
+        cuts.update(map(character_start, range(start, end, 8 * radius)))
+    return list(pairwise(sorted(cuts)))
 
 
 def rows_of(cut):
@@ -167,3 +182,14 @@ def test_documents_come_back_whole_and_readable(spark, remove):
     assert (first.body, third.body) == (f"é{PASSAGE}é", None)
     assert second.body.endswith(" end") and len(second.body) < 200 and "�" not in second.body
     assert remove(documents(spark, [])).count() == 0
+
+
+@given(st.lists(st.sampled_from(["a" * 150, "é" * 90, "😀", PASSAGE, PASSAGE[:40], " "]), min_size=1).map("".join))
+def test_cuts_follow_the_plain_rule(text):
+    assert list(pairwise(chunk_borders(Texts(pa.array([text])), 16).tolist())) == chunks(text.encode())
+
+
+def test_chunk_query_digests_what_the_plain_version_leaves(spark, tiny_tables):
+    plain = plain_cut(read_documents(tiny_tables), chunks, 100)
+    expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in plain]
+    assert in_order(map(tuple, queries.chunk_dedup(spark, tiny_tables).collect())) == in_order(expected)
