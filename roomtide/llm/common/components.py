@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roomtide.operators.joins import shuffle_join
@@ -10,31 +10,30 @@ from roomtide.session import LoopState
 
 
 def _downward_edges(links: DataFrame) -> DataFrame:
-    """Distinct edges from the higher node to the lower, each with the higher node's lowest neighbour."""
-    edges = links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").where("high > low").distinct()
-    return edges.withColumn("parent", F.min("low").over(Window.partitionBy("high")))
+    """Distinct edges from the higher node to the lower."""
+    return links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").where("high > low").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each node of the two-column ``links`` that reaches a smaller one.
 
-    The root is the smallest node reachable. In every step a node's edge to its parent moves on to its
-    grandparent, and its other edges move to the parents of their ends (Liu and Tarjan 2019), so paths
-    halve and edges never multiply. The many edges that end in one root meet only in a join that
-    adaptive execution splits. Each step is a written table, which outlives any executor.
+    The root is the smallest node reachable, and a node's parent is its lowest neighbour. In every step a
+    node's edge to its parent moves on to its grandparent, and its other edges move to the parents of their
+    ends (Liu and Tarjan 2019), so paths halve and edges never multiply. The many edges of a hub meet only in
+    aggregates and in joins that adaptive execution splits. Each step is written, and outlives any executor.
     """
     state = LoopState(links.sparkSession, "components")
-    edges = state.store(_downward_edges(links.toDF("a", "b")), "0")
+    edges = state.store(_downward_edges(links.toDF("a", "b")), "edges-0")
     step, moving = 0, not edges.isEmpty()
     while moving:
         step += 1
-        parents = edges.where("low = parent").selectExpr("high AS low", "parent AS next")
+        parents = state.store(edges.groupBy("high").agg(F.min("low").alias("parent")), f"parents-{step % 2}")
         moves = Observation()
         moved = (
-            shuffle_join(edges, parents, ["low"], "left")
+            shuffle_join(shuffle_join(edges, parents, ["high"]), parents.toDF("low", "next"), ["low"], "left")
             .observe(moves, F.expr("count_if(low <> parent OR next IS NOT NULL) AS edges"))
             .selectExpr("if(low = parent, high, parent) AS a", "coalesce(next, low) AS b")
         )
-        edges = state.store(_downward_edges(moved), str(step % 2))
+        edges = state.store(_downward_edges(moved), f"edges-{step % 2}")
         moving = moves.get["edges"] > 0
     return edges.selectExpr("high AS node", "low AS root")
