@@ -78,9 +78,11 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
     """Fit the layers on four rows in five, and the temperature on the fifth."""
     calibrates = np.arange(len(labels)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-    inputs = features[~calibrates].astype(float)
+    inputs = features[~calibrates]
     spread_of = inputs if len(inputs) else np.zeros((1, features.shape[1]))
-    centre, scale = spread_of.mean(axis=0), spread_of.std(axis=0) + 1e-3
-    network = Network(centre, scale, *_descend((inputs - centre) / scale, labels[~calibrates]))
+    centre, scale = np.array([(column.mean(dtype=float), column.std(dtype=float) + 1e-3) for column in spread_of.T]).T
+    inputs -= centre
+    inputs /= scale
+    network = Network(centre, scale, *_descend(inputs, labels[~calibrates]))
     temperature = best_temperature(network.logits(features[calibrates]), labels[calibrates])
     return network._replace(temperature=temperature)

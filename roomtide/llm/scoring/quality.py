@@ -11,26 +11,31 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.common.frames import ids_and_texts, map_batches
-from roomtide.llm.common.texts import flatten, small_batches
+from roomtide.errors import InputError
+from roomtide.llm.common.frames import ids_and_texts, map_batches, releasing_memory
+from roomtide.llm.common.texts import small_batches
 from roomtide.llm.scoring.network import Network, fit_network
 from roomtide.llm.scoring.word_vectors import FEATURES, learn_word_vectors, pool
 
 MAX_TRAINING_ROWS = 30_000
 MIN_SCORE = 0.7
 
+_PIECE_BITS = 2
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Broadcast word vectors and the network on top of them."""
+    """Broadcast word vectors, the network on top of them, and the number of labelled rows it learnt from."""
 
     vectors: Broadcast
     network: Network
+    examples: int
 
     def score(self, text_column: str = "text") -> Column:
         """The probability of label 1, from the whole text and nothing else.
 
-        A null text scores as the empty one, and equal texts score alike. Scoring needs no shuffle.
+        A null text scores as the empty one, a text of any length is pooled whole, and equal texts score alike.
+        Scoring needs no shuffle.
         """
 
         @F.arrow_udf("double")
@@ -42,12 +47,17 @@ class QualityModel:
         return probability(text_column)
 
     def accepted(self, docs: DataFrame, min_score: float = MIN_SCORE, text_column: str = "text") -> DataFrame:
-        """The rows that score at least ``min_score``, with their columns as they are."""
+        """The rows that score at least ``min_score``, with their columns as they are.
+
+        A model that learnt from no label raises an InputError rather than reject every row, unless there is none.
+        """
+        if not self.examples and not docs.isEmpty():
+            raise InputError("No document has a usable quality label, so none can be judged.")
         return docs.where(self.score(text_column) >= min_score)
 
 
 def _examples(texts: DataFrame, sample: DataFrame, vectors: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """Features and label of each sampled document, in the order of the sample's tickets."""
+    """Features and label of each sampled document, fetched piece by piece in an order fixed by its ticket."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -59,12 +69,17 @@ def _examples(texts: DataFrame, sample: DataFrame, vectors: Broadcast) -> tuple[
         map_batches(labelled, describe, "ticket long, label int, features binary")
         .groupBy("ticket", "label")
         .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("ticket")
+        .repartitionById(1 << _PIECE_BITS, F.shiftrightunsigned("ticket", 64 - _PIECE_BITS).cast("int"))
+        .sortWithinPartitions("ticket")
     )
-    return np.frombuffer(flatten(rows["features"])[0], "f4").reshape(-1, FEATURES), rows["label"].to_numpy()
+    features, labels = bytearray(), []
+    for row in rows.toLocalIterator():
+        features += row.features
+        labels.append(row.label)
+    return np.frombuffer(features, "f4").reshape(-1, FEATURES), np.array(labels, int)
 
 
+@releasing_memory()
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -91,4 +106,5 @@ def fit_quality_model(
         .orderBy("ticket")
         .limit(max_training_rows)
     )
-    return QualityModel(vectors, fit_network(*_examples(texts, sample, vectors)))
+    features, marks = _examples(texts, sample, vectors)
+    return QualityModel(vectors, fit_network(features, marks), len(marks))

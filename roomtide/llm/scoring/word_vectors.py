@@ -7,21 +7,26 @@ Words are hashed into a fixed number of slots, which fixes the size of the table
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roomtide.llm.common.arrays import constants, offsets_of
-from roomtide.llm.common.frames import map_batches
+from roomtide.llm.common import parcels
+from roomtide.llm.common.arrays import constants, records
+from roomtide.llm.common.frames import Batches, map_batches
 from roomtide.llm.common.texts import Texts, small_batches
+from roomtide.session import task_count
 
 SLOTS = 1 << 15
 DIMENSIONS = 64
 FEATURES = 2 * DIMENSIONS + 3
 _NONZEROS = 4
+# With this many slices at least, a place within one fits 16 bits.
+_MIN_SLICES, _MAX_SLICES = 32, 4096
+_SUM = np.dtype([("place", "u2"), ("value", "i4")])
 
 
 def _byte_class(byte: bytes) -> int:
@@ -47,10 +52,11 @@ def _index_entries() -> tuple[np.ndarray, np.ndarray]:
     return places, np.where(draws >> 63, 1, -1).astype(np.int32)
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _context_sums(batches: Batches, slices: int) -> Batches:
     """One task's share of the context vectors; a left neighbour's index vector is added in reverse.
 
     The sums lie dimension by dimension, so that each pass stays within a stretch that fits the cache.
+    Only those that are not zero are sent, each to its slice of the table.
     """
     places, signs = _index_entries()
     firsts, sums = places.astype(np.int64) * SLOTS, np.zeros(DIMENSIONS * SLOTS, np.int32)
@@ -63,29 +69,44 @@ def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for first, sign in zip(firsts, signs):
             np.add.at(sums, first.take(right) + left, sign.take(right))
             np.add.at(sums, from_the_end - first.take(left), sign.take(left))
-    table = sums.reshape(DIMENSIONS, SLOTS).T
-    used = np.flatnonzero(table.any(axis=1))
-    vectors = pa.ListArray.from_arrays(offsets_of([DIMENSIONS] * len(used)), table[used].ravel())
-    yield pa.record_batch({"slot": used, "context": vectors})
+    used = np.flatnonzero(sums)
+    part, place = np.divmod(used, len(sums) // slices)
+    yield from parcels.pack(part.astype(np.int16), records(_SUM, place=place, value=sums[used])).to_batches()
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-9)
+def _total_slices(batches: Batches, slices: int) -> Batches:
+    """Add up the parcels of some slices as they stream by."""
+    totals = defaultdict(lambda: np.zeros(DIMENSIONS * SLOTS // slices, np.int64))
+    for parcel in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        sent = parcels.unpack(parcel, _SUM)
+        totals[parcel["part"][0].as_py()][sent["place"]] += sent["value"]
+    for part, total in totals.items():
+        yield pa.record_batch({"part": [part], "sums": [total.astype(np.float32).tobytes()]})
+
+
+def _to_unit(vectors: np.ndarray) -> None:
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(min=1e-9)[:, None]
 
 
 def learn_word_vectors(texts: DataFrame) -> np.ndarray:
     """A unit vector for each slot, half its context in all of ``texts`` and half its own index vector."""
-    shares = map_batches(texts.select("text"), _context_sums, "slot long, context array<int>")
-    totals = shares.groupBy("slot").agg(*(F.sum(F.col("context")[place]) for place in range(DIMENSIONS)))
-    slots, *columns = (column.to_numpy() for column in totals.toArrow().columns)
-    contexts, indexes = np.zeros((2, SLOTS, DIMENSIONS))
-    if len(slots):
-        seen = _unit(np.column_stack(columns).astype(float))
-        # Every word stands next to the commonest ones, so what all contexts share says nothing.
-        contexts[slots] = _unit(seen - seen[np.argsort(slots)].mean(axis=0))
+    tasks = task_count(texts.sparkSession)
+    slices = min(max(1 << tasks.bit_length(), _MIN_SLICES), _MAX_SLICES)
+    shares = map_batches(texts.select("text"), partial(_context_sums, slices=slices), parcels.schema(_SUM))
+    dealt = shares.repartitionById(min(tasks, slices), "part")
+    table = np.zeros((slices, DIMENSIONS * SLOTS // slices), np.float32)
+    for part, sums in map_batches(dealt, partial(_total_slices, slices=slices), "part long, sums binary").collect():
+        table[part] = np.frombuffer(sums, np.float32)
+    vectors = np.ascontiguousarray(table.reshape(DIMENSIONS, SLOTS).T)
+    seen = vectors.any(axis=1, keepdims=True)
+    _to_unit(vectors)
+    # Every word stands next to the commonest ones, so what all contexts share says nothing.
+    np.subtract(vectors, vectors.sum(axis=0, dtype=float) / max(seen.sum(), 1), out=vectors, where=seen)
+    _to_unit(vectors)
     places, signs = _index_entries()
-    indexes[np.arange(SLOTS), places] = signs
-    return _unit(contexts + _unit(indexes)).astype(np.float32)
+    vectors[np.arange(SLOTS), places] += signs / np.sqrt(_NONZEROS)
+    _to_unit(vectors)
+    return vectors
 
 
 def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:

@@ -2,10 +2,13 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from roomtide.errors import InputError
 from roomtide.llm.queries import read_table
 from roomtide.session import LoopState
+from tests.llm.corpora import documents, in_order, prose, tuples
 
 JUNK, COPY, NEAR_COPY, QUOTING, EMPTY = range(10_000, 10_005)
 
@@ -40,6 +43,42 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_tables):
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == cut.keys()
 
 
+LONG, TWICE = prose(1, 100_000), prose(2, 60)
+ODD_ROWS = [(1, None), (2, ""), (3, TWICE), (3, TWICE), (None, TWICE), (4, LONG)]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("exact_dedup", [(2, ""), *ODD_ROWS[3:]]),
+        ("minhash_dedup", [*ODD_ROWS[:2], *ODD_ROWS[3:]]),
+        ("suffix_array_dedup", [*ODD_ROWS[:2], (3, ""), *ODD_ROWS[3:]]),
+    ],
+    ids=["exact", "near", "passages"],
+)
+def test_dedup_stages_take_odd_rows_and_keep_clashing_columns(spark, tiny_tables, name, expected):
+    docs = documents(spark, ODD_ROWS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_tables)
+    assert tuples(kept, "*") == in_order((*row, *docs.columns[2:]) for row in expected)
+
+
+def test_the_quality_stage_judges_odd_rows_like_others_and_refuses_to_work_without_labels(spark, tmp_path):
+    labelled = [(n, prose(n, 10 * n) if n % 2 else " " * (n % 3)) for n in range(10, 110)]
+    labels = {"doc_id": [n for n, _ in labelled], "quality": [n % 2 for n, _ in labelled]}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    docs = documents(spark, ODD_ROWS + labelled)
+    kept = corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).where("coalesce(doc_id, 0) < 10")
+    assert tuples(kept, "*") == in_order((*row, *docs.columns[2:]) for row in ODD_ROWS[2:])
+    with pytest.raises(InputError):
+        corpus_pipeline.keep_good_text(spark, documents(spark, ODD_ROWS), str(tmp_path))
+
+
+def test_the_packing_stage_takes_odd_rows(spark, tiny_tables):
+    rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "the"), (4, "\n" * 1_200_000)]
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, rows), tiny_tables)
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {1: 1, 2: 1, 3: 6, None: 2, 4: 600_001}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path, tiny_tables):
     for name in ("documents", "labels"):
         empty = pa.Table.from_pylist([], pq.read_schema(f"{tiny_tables}/{name}.parquet"))

@@ -2,14 +2,18 @@
 
 import math
 import random
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from roomtide.errors import InputError
 from roomtide.llm import queries
-from roomtide.llm.scoring import language_model
+from roomtide.llm.scoring import language_model, word_vectors
 from roomtide.llm.scoring.bloom import build_filter, probe_levels
 from roomtide.llm.scoring.language_model import fit_language_model
 from roomtide.llm.scoring.network import best_temperature, fit_network
@@ -65,6 +69,39 @@ def test_without_examples_every_score_is_one_half(spark):
     model = fit_quality_model(documents(spark, []), spark.createDataFrame([], "doc_id long, quality int"))
     assert documents(spark, [(1, "a b")]).select(model.score()).first()[0] == 0.5
     assert model.accepted(documents(spark, [])).count() == 0
+    with pytest.raises(InputError, match="usable quality label"):
+        model.accepted(documents(spark, [(1, "a b")]))
+
+
+def test_word_vectors_and_their_pooling_equal_plain_loops(spark):
+    def slots_of(text):
+        words = re.findall(rb"[A-Za-z0-9\x80-\xff]+|\n+|[^A-Za-z0-9\x80-\xff\s]+", (text or "").encode())
+        slot = {word: word_vectors._slots(pa.array([word]))[0].item() for word in set(words)}
+        return [slot[word] for word in words]
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    texts = [*ODD_TEXTS, *(f"{walk(n, 30)}, so.\n" for n in range(20)), walk(1, 40_000)]
+    index = np.zeros((word_vectors.SLOTS, 64))
+    for places, signs in zip(*word_vectors._index_entries()):
+        index[range(len(index)), places] = signs
+    contexts = defaultdict(int)
+    for left, right in (pair for text in texts for pair in pairwise(slots_of(text))):
+        contexts[left] += index[right]
+        contexts[right] += index[left][::-1]
+    shared, expected = np.mean(list(map(unit, contexts.values())), axis=0), index / 2
+    for slot, context in contexts.items():
+        expected[slot] = unit(unit(unit(context) - shared) + expected[slot])
+    vectors = word_vectors.learn_word_vectors(documents(spark, list(enumerate(texts))))
+    np.testing.assert_allclose(vectors, expected, atol=1e-5)
+
+    for text, features in zip(texts, word_vectors.pool(pa.array(texts), vectors)):
+        own, plain = expected[slots_of(text)], 0
+        if len(own):
+            agreement, distinct = sum(a @ b for a, b in pairwise(own)), len(set(slots_of(text)))
+            plain = [*own.mean(0), *own.std(0), np.linalg.norm(own.mean(0)), agreement / len(own), distinct / len(own)]
+        np.testing.assert_allclose(features, plain, atol=1e-3)
 
 
 def test_the_network_learns_what_no_line_separates():
