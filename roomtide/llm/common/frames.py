@@ -19,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+_FILTER_CELLS = 1 << 20
 _ROW_BYTES = 64
 _BATCH_BYTES = 4 << 20
 _ROWS_AT_ONCE = 256
@@ -55,6 +56,20 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column:
     return kept.select("row.*")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is among the ``wanted``, and a few others, without shuffling any.
+
+    The wanted keys set two bits each in a Bloom filter, a table whose rows are bounded and so can be
+    broadcast. Beyond some ten million keys it fills up and lets ever more rows through.
+    """
+    hashed = f"xxhash64({key})"
+    cell = F.expr(f"shiftrightunsigned({hashed}, 12) % {_FILTER_CELLS}").alias("cell")
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
+    cells = wanted.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
+    probed = rows.select("*", cell).join(F.broadcast(cells), "cell")
+    return probed.where(bits.bitwiseAND(F.col("bits")) == bits).select(rows.columns)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, where one key may hold much of the rows.
 

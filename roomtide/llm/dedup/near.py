@@ -35,6 +35,7 @@ from roomtide.llm.common.frames import (
     map_batches,
     map_rows,
     measure_parts,
+    narrowed,
     row_key,
 )
 from roomtide.llm.common.texts import small_batches
@@ -99,7 +100,7 @@ def _signatures(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
 
 
 def _neighbourhoods(distinct_sets: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """``pivot``, ``row_key`` and ``n_shingles`` of every member of a neighbourhood, and its ``tiles``."""
+    """``pivot``, ``row_key`` and ``n_shingles`` of every member of a neighbourhood."""
     entries = distinct_sets.select("row_key.id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     candidates = materialize(
@@ -110,8 +111,7 @@ def _neighbourhoods(distinct_sets: DataFrame, settings: NearCopySettings) -> Dat
     pivots = candidates.groupBy("bucket").agg(F.expr("max(struct(reach, id)).id AS pivot"))
     pairs = join_summary(candidates, pivots, ["bucket"]).select("pivot", "id").distinct()
     rows = distinct_sets.select("row_key.id", "row_key", "n_shingles")
-    members = materialize(shuffle_join(pairs, rows, ["id"]).drop("id"))
-    return join_summary(members, members.groupBy("pivot").agg(settings.tiles), ["pivot"])
+    return materialize(shuffle_join(pairs, rows, ["id"]).drop("id"))
 
 
 def _link_tiles(members: DataFrame, settings: NearCopySettings) -> DataFrame:
@@ -203,8 +203,10 @@ def _tile_pairs(members: DataFrame, settings: NearCopySettings) -> DataFrame:
 def _confirmed_links(texts: DataFrame, distinct_sets: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Links that connect whatever the similar pairs within buckets connect."""
     tile = "if(row_key.id = pivot, sequence(0, tiles - 1), array(pmod(xxhash64(row_key), tiles)))"
+    candidates = _neighbourhoods(distinct_sets, settings)
+    sized = join_summary(candidates, candidates.groupBy("pivot").agg(settings.tiles), ["pivot"])
     members = (
-        shuffle_join(_neighbourhoods(distinct_sets, settings), texts, ["row_key"])
+        shuffle_join(sized, narrowed(texts, candidates, "row_key.id"), ["row_key"])
         .selectExpr("*", "row_key.id AS doc_id", "row_key.id = pivot AS with_pivot", f"explode({tile}) AS tile")
         .withColumn("open", F.expr("tiles > 1 AND (tile = 0 OR NOT with_pivot)"))
     )
@@ -232,7 +234,8 @@ def find_near_copies(
 
     A null text, or one without words, has the empty set and is linked with nothing. Rows that share an id
     are one document, linked through any of its texts. A row without an id takes no part: it is kept and
-    has no component. Equal sets, however many, enter the search as one.
+    has no component. Equal sets, however many, enter the search as one. A text of any length is
+    shingled whole, and an empty table gives no rows.
     """
     texts = ids_and_texts(docs, id_column, text_column).select(row_key(), F.col("text").cast("binary"))
     signatures = materialize(_signatures(texts, settings))

@@ -67,7 +67,8 @@ def min_max_buckets(hashes: np.ndarray, offsets: np.ndarray, band_pairs: int, ba
 def link_sets(hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Give all sets that exact similarity or a common label connects the smallest of their labels.
 
-    Sets that are already connected are not compared, so a group of near copies takes one sweep.
+    Sets that are already connected are not compared, so a group of near copies takes one sweep. The others
+    are intersected as bit sets over the shingles that several sets have, 64 at a time.
     """
 
     def similar(common: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -75,18 +76,17 @@ def link_sets(hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, thres
 
     labels, sizes = labels.copy(), np.diff(offsets)
     codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(codes)[codes] > 1
-    shared = sums_between(is_shared, offsets_of(sizes))
-    marks, codes, offsets = np.zeros(len(codes), bool), codes[is_shared], offsets_of(shared)
+    repeats = np.bincount(codes) > 1
+    owners, places = np.repeat(np.arange(len(sizes)), sizes)[repeats[codes]], repeats.cumsum()[codes[repeats[codes]]]
+    shared, bits = np.bincount(owners, minlength=len(sizes)), np.zeros((len(sizes), repeats.sum() // 64 + 1), "u8")
+    np.add.at(bits.ravel(), owners * bits.shape[1] + (places >> 6), np.uint64(1) << (places & 63).view("u8"))
     for own in range(len(sizes) - 1):
         others = own + 1 + np.flatnonzero(labels[own + 1 :] != labels[own])
         others = others[similar(np.minimum(shared[own], shared[others]), sizes[own] + sizes[others])]
         if not len(others):
             continue
-        own_codes = codes[offsets[own] : offsets[own + 1]]
-        marks[own_codes] = True
-        common = sums_between(marks[codes[ranges(offsets[others], shared[others])]], offsets_of(shared[others]))
-        marks[own_codes] = False
+        used = np.flatnonzero(bits[own])
+        common = np.bitwise_count(bits[:, used][others] & bits[own, used]).sum(axis=1, dtype=np.int64)
         united = np.append(labels[others[similar(common, sizes[own] + sizes[others])]], labels[own])
         labels[np.isin(labels, united)] = united.min()
     return labels
