@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
 return the columns of ``documents``. Stages are written to the shared folder and read back, so a lost
 executor never sets the pipeline back by more than the stage that is running.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. All but the last
+pass other columns through, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,28 +22,45 @@ from roomtide.session import LoopState
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    A null text is judged as the empty one, and repeated rows stay or go together. If there are documents
+    but none has a usable label, an InputError is raised.
+    """
     return quality_model(docs, sf_dir).accepted(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A-Z, keep the one with the largest id.
+
+    Null and empty texts are all one text. Of repeated rows one stays, and a row without an id is no copy.
+    """
     return drop_exact_copies(docs, keep="largest")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose five-word shingles are at least 80 % alike, keep the one with the smallest id."""
+    """Of texts whose five-word shingles are at least 80 % alike, keep the one with the smallest id.
+
+    Null and empty texts, and rows without an id, resemble nothing and stay. Of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 100-byte string that occurs earlier out of the texts, and count their characters anew."""
+    """Cut every 100-byte string that occurs earlier out of the texts, and count their characters anew.
+
+    Every row stays, even if nothing is left of its text, as happens to a repeated row. A null text stays null,
+    and a row without an id is not cut.
+    """
     cut = remove_repeated_strings(docs).select("document.*")
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts, and give each piece, with its ids, its place in a training sequence."""
+    """Tokenise the texts, and give each piece, with its ids, its place in a training sequence.
+
+    A null or empty text is one piece with just the end id, and repeated rows are each packed.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
