@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from roomtide.llm.common import parcels
 from roomtide.llm.common.arrays import records, run_heads
-from roomtide.llm.common.frames import ids_and_texts, keep_rows, row_key
+from roomtide.llm.common.frames import ids_and_texts, keep_rows, narrowed, row_key
 from roomtide.llm.common.texts import fixed_column, flatten
-from roomtide.operators.joins import salted_join
+from roomtide.operators.joins import salted_join, shuffle_join
 from roomtide.session import materialize, task_count
 
 _ENTRY = np.dtype([("digest", "S32"), ("witness", "i8"), ("rank", "i8"), ("rows", "i8")])
+_HASHES = ["unhex(sha2(text, 256)) AS digest", "xxhash64(text) AS witness"]
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -84,11 +85,18 @@ def _merge_tree(entries: DataFrame, wanted_leaves: float, fan_in: int) -> DataFr
 
 
 def _confirm(texts: DataFrame, groups: DataFrame, fold_case: bool) -> None:
-    """Compare the texts of each group byte for byte, through aggregates that shrink before the shuffle."""
-    copies = groups.where("group_size > 1").select("row_key", "text_sha256").distinct()
-    members = texts.select(row_key(), "text").join(copies, "row_key")
-    extremes = members.withColumn("text", _normalised(fold_case)).groupBy("text_sha256")
-    if extremes.agg(F.expr("min(text) <> max(text) AS differ")).where("differ").count():
+    """Compare every copy byte for byte with the text that stays; no other text is shuffled.
+
+    A group is cut into as many shares as a share has members, and each share gets the text that stays.
+    """
+    copies = groups.where("group_size > 1").withColumn("shares", F.floor(F.sqrt("group_size"))).drop("doc_id")
+    suspects = narrowed(texts, groups.where("group_size > 1"), "doc_id")
+    members = shuffle_join(suspects.select(row_key(), _normalised(fold_case).alias("text")), copies, ["row_key"])
+    others = members.where("NOT kept").selectExpr("text_sha256", "pmod(xxhash64(row_key), shares) AS share", "text")
+    originals = members.where("kept").selectExpr(
+        "text_sha256", "explode(sequence(0, shares - 1)) AS share", "text AS original"
+    )
+    if shuffle_join(others, originals, ["text_sha256", "share"]).where("text <> original").count():
         raise DigestCollision("Texts with one digest differ.")
 
 
@@ -106,21 +114,19 @@ def find_exact_copies(
 
     Every input row gives ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and its
     ``row_key``; other columns are not read. ``fold_case`` lower-cases A-Z first. The merge trusts 320
-    bits of hashes. ``compare_texts`` then confirms each group on its bytes, for one shuffle of the texts.
+    bits of hashes. ``compare_texts`` then confirms each group on its bytes, which shuffles the copies.
 
     A null text equals the empty one. Repeated rows all count, and only one of them is kept. A row without
-    an id is a group of its own with a null ``keep_id``, and is kept unless it repeats such a row.
+    an id is a group of its own with a null ``keep_id``, and is kept unless it repeats such a row. Texts of
+    any length are compared whole, and an empty table gives no rows.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2.")
     # The tree keeps the smallest rank. Flipping all bits reverses the order, and flipping again undoes it.
     flip = F.col if keep == "smallest" else F.bitwise_not
     texts = ids_and_texts(docs, id_column, text_column)
-    prints = materialize(
-        texts.select("doc_id", row_key(), _normalised(fold_case).alias("text")).selectExpr(
-            "doc_id", "row_key", "unhex(sha2(text, 256)) AS digest", "xxhash64(text) AS witness"
-        )
-    )
+    normalised = texts.select("doc_id", row_key(), _normalised(fold_case).alias("text"))
+    prints = materialize(normalised.selectExpr("doc_id", "row_key", *_HASHES))
     entries = prints.where("doc_id IS NOT NULL").select("digest", "witness", flip("doc_id").alias("rank"))
     repeated = _merge_tree(entries, max(task_count(docs.sparkSession), prints.count() / run_rows), fan_in)
 

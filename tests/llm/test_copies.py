@@ -12,6 +12,7 @@ import pytest
 from roomtide.llm import queries, sql
 from roomtide.llm.common import frames
 from roomtide.llm.common.components import connected_components
+from roomtide.llm.dedup import exact
 from roomtide.llm.dedup.exact import DigestCollision, drop_exact_copies, find_exact_copies, merge_runs
 from roomtide.llm.dedup.near import NearCopySettings, drop_near_copies, find_near_copies
 from roomtide.llm.dedup.shingles import min_max_buckets, shingle_sets
@@ -69,6 +70,18 @@ def test_entries_with_one_digest_and_different_witnesses_are_refused():
         merge_runs(runs)
 
 
+def test_one_different_text_in_a_large_group_is_found_when_all_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(exact, "_HASHES", ["unhex(sha2(left(text, 3), 256)) AS digest", "0L AS witness"])
+    with pytest.raises(DigestCollision):
+        find_exact_copies(documents(spark, list(enumerate(["hot"] * 70 + ["hotter"] + ["hot"] * 70))))
+
+
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000)
+    passed = {row.id for row in frames.narrowed(rows, rows.where("id % 10 = 0"), "id").collect()}
+    assert passed >= set(range(-50_000, 50_000, 10)) and len(passed) < 10_100
+
+
 def test_components_of_long_paths_and_large_stars(spark):
     path = random.Random(0).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (7000, 7000), (-1, -2), (-1, -2)]
