@@ -7,7 +7,8 @@ An unpenalised fit first centres and scales its terms, so that their units do no
 likelihood has a unique finite maximum depends only on which targets are zero, and not on the family. It lacks
 one exactly if some direction leaves all rows with demand as they are and raises no other row (Santos Silva
 and Tenreyro 2010). So full *rank* of the rows with demand proves the maximum, and that is the usual case.
-Otherwise it is *probed* by fitting targets of 0 and 1, where no extreme count can blur the answer.
+Without any demand there is none. Other cases are *probed* by fitting targets of 0 and 1, where no extreme
+count can blur the answer.
 """
 
 from __future__ import annotations
@@ -124,6 +125,8 @@ def prepare(search: Search, mean_derivatives: np.ndarray, start: np.ndarray) ->
     if status == SCALING:
         return search._replace(scale=np.sqrt(moments.diagonal()).clip(_MIN_SCALE)[None], status=[RANKING])
     has_maximum = search._replace(beta=start, loss=[np.inf], trial=start, status=[RUNNING])
+    if status == RANKING and not moments.any():
+        return search._replace(status=[NO_MAXIMUM])
     if status == RANKING:
         spectrum = np.linalg.eigvalsh(moments)
         return has_maximum if spectrum[0] > _CLEARLY_CURVED * spectrum[-1] else search._replace(status=[PROBING])

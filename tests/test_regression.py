@@ -198,13 +198,18 @@ def test_one_absurd_target_loses_no_fit_and_hides_no_missing_maximum(absurd, dis
 
 @pytest.mark.parametrize(
     ("y", "outcome", "probed"),
-    [([0, 2, 0, 1, 0], "ok", False), ([0, 0, 3, 0, 0], "ok", True), ([0, 0, 0, 0, 3], "no_unique_maximum", True)],
+    [
+        ([0, 2, 0, 1, 0], "ok", False),
+        ([0, 0, 3, 0, 0], "ok", True),
+        ([0, 0, 0, 0, 3], "no_unique_maximum", True),
+        ([0, 0, 0, 0, 0], "no_unique_maximum", False),
+    ],
 )
 def test_a_maximum_is_probed_only_where_the_rows_with_demand_lack_full_rank(monkeypatch, y, outcome, probed):
-    prepare, statuses = newton.prepare, []
-    monkeypatch.setattr(newton, "prepare", lambda search, *rest: statuses.extend(search.status) or prepare(search, *rest))
+    prepare, seen = newton.prepare, []
+    monkeypatch.setattr(newton, "prepare", lambda search, *rest: seen.extend(search.status) or prepare(search, *rest))
     assert solve(np.array(y, float), np.vander(np.arange(5.0), 2, True).T)["outcome"] == outcome
-    assert (newton.PROBING in statuses) == probed
+    assert (newton.PROBING in seen) == probed
 
 
 def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
