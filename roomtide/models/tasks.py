@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,8 @@ from roomtide.session import materialize, task_count
 Record = dict[str, Any]
 Fitter = Callable[[DataFrame, DataFrame], DataFrame]
 
+TASK = "task"
+
 # Task code travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(roomtide)
 
@@ -50,6 +52,17 @@ def _records(table: pa.Table) -> list[Record]:
     return [dict(zip(table.column_names, row)) for row in zip(*columns)]
 
 
+def number_tasks(models: DataFrame, keys: Sequence[str], cost: Column) -> DataFrame:
+    """Give the models of each key a ``task`` number of their own, which is lower the higher the key's cost.
+
+    Dealt out by that number, long groups start first and share no partition while there are enough.
+    """
+    lanes = task_count(models.sparkSession)
+    lane = F.pmod(F.xxhash64(*keys), lanes)
+    turn = F.dense_rank().over(Window.partitionBy(lane).orderBy(cost.desc(), *keys)) - 1
+    return models.withColumn(TASK, (turn * lanes + lane).cast("int"))
+
+
 def apply_to_groups(
     function: Callable[[pa.Table, list[Record]], pa.Table | list[Record]],
     rows: DataFrame,
@@ -73,7 +86,10 @@ def apply_to_groups(
         return result.select(arrow_schema.names).cast(arrow_schema)
 
     tasks = task_count(rows.sparkSession, tasks_per_core)
-    left, right = (side.toDF(*side.columns).repartition(tasks, *keys) for side in (rows, models))
+    left, right = (
+        side.repartitionById(tasks, TASK) if list(keys) == [TASK] else side.repartition(tasks, *keys)
+        for side in (rows.toDF(*rows.columns), models.toDF(*models.columns))
+    )
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(call, result_type)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roomtide.models.folds import FOLD, FOLD_SIZES, SPLIT_ITER
 from roomtide.models.metrics import MIN_PREDICTION
-from roomtide.models.tasks import Examples, Record, apply_to_groups, ddl, matrix, vector
+from roomtide.models.tasks import TASK, Examples, Record, apply_to_groups, ddl, matrix, number_tasks, vector
 from roomtide.models.trees.features import DATASET
 from roomtide.models.trees.forest import FOREST_TYPES
 from roomtide.models.trees.histogram import DRAW_RANGE, TrainingSet, grow_forests
@@ -70,12 +70,13 @@ def train_forests(examples: Examples, models: DataFrame, params: TreeSettings) -
 def _train_in_tasks(examples: DataFrame, models: DataFrame, params: TreeSettings) -> DataFrame:
     """The models of a dataset share a task while they are small, and get one each when they are not."""
     alike = Window.partitionBy(*DATASET, "with_flags")
-    stacks = F.ceil(F.sum(F.col("dataset_rows") * F.size("features")).over(alike) / _STACKED_CELLS)
-    stacked = models.withColumn("stack", F.row_number().over(alike.orderBy("seed", "fold")) % stacks)
-    task = [*DATASET, "with_flags", "stack"]
-    rows = shuffle_join(examples, stacked.select(task).distinct(), DATASET)
+    sized = models.withColumn("cells", F.sum(F.col("dataset_rows") * F.size("features")).over(alike))
+    stacks = F.ceil(F.col("cells") / _STACKED_CELLS)
+    stacked = sized.withColumn("stack", F.row_number().over(alike.orderBy("seed", "fold")) % stacks)
+    stacked = number_tasks(stacked, [*DATASET, "with_flags", "stack"], F.col("cells") / stacks)
+    rows = shuffle_join(examples, stacked.select(*DATASET, TASK).distinct(), DATASET)
     schema = ", ".join([ddl(models), *(f"{n} array<{kind}>" for n, kind in FOREST_TYPES.items())])
-    return apply_to_groups(partial(_train, params=params), rows, stacked, task, schema, _TASKS_PER_CORE)
+    return apply_to_groups(partial(_train, params=params), rows, stacked, [TASK], schema, _TASKS_PER_CORE)
 
 
 def _train(examples: pa.Table, models: list[Record], params: TreeSettings) -> list[Record]:
