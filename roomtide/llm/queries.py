@@ -76,7 +76,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log probability under word counts and under bigrams, learnt from six in seven."""
+    """Each document's log probability under word counts and under trigrams, learnt from six in seven."""
     docs = read_table(spark, folder, "documents")
     model = fit_language_model(docs.where(~_held_out(7)))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")

@@ -8,7 +8,7 @@ where blocks of texts send it their distinct n-grams. Both ways give the same nu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -24,9 +24,11 @@ from roomtide.llm.common.blocks import Block, TextBlocks
 from roomtide.llm.common.frames import ids_and_texts, map_batches, measure_parts
 from roomtide.llm.common.texts import Texts, small_batches
 from roomtide.llm.scoring.bloom import build_filter, expected_counts, probe_levels
-from roomtide.session import materialize
+from roomtide.session import LoopState
 
+# The filter may be this large to be broadcast, and the exact word counts half as large.
 MAX_BROADCAST_BYTES = 256 << 20
+SMOOTHING = 30.0
 
 _END = GOLDEN
 _COUNTING_BYTES = 8 << 20
@@ -158,14 +160,15 @@ class LanguageModel:
     order: int
     tokens: int
     words: int
-    size_bytes: int
+    filter_bytes: int
+    word_bytes: int
 
     def score(
         self,
         docs: DataFrame,
         id_column: str = "doc_id",
         text_column: str = "text",
-        smoothing: float = 100.0,
+        smoothing: float = SMOOTHING,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities for every input row.
@@ -175,11 +178,11 @@ class LanguageModel:
         ``s = smoothing * sqrt(c(h) + 1)`` grows with a history as its number of distinct followers does.
 
         A null or empty text is just the end token. Rows with a null or repeated id are scored like any
-        other, and no other column is read.
+        other, a text of any length is scored whole, and no other column is read.
         """
         texts = ids_and_texts(docs, id_column, text_column)
         scorer = _Scorer(self.order, self.tokens + self.words + 1, smoothing)
-        if self.size_bytes > max_broadcast_bytes:
+        if max(self.filter_bytes, 2 * self.word_bytes) > max_broadcast_bytes:
             return self._score_by_shuffle(texts, scorer)
         lookup = self._broadcast()
         return map_batches(texts, lambda batches: scorer.score(batches, lookup), _SCORES)
@@ -187,7 +190,7 @@ class LanguageModel:
     def _broadcast(self) -> Lookup:
         """A lookup of sorted keys. The model is broadcast piece by piece, so only workers hold it whole."""
         context, shards = self.table.sparkSession.sparkContext, self.shards
-        count = self.size_bytes // _FETCH_BYTES + 1
+        count = (self.filter_bytes + self.word_bytes) // _FETCH_BYTES + 1
         dealt = self.table.withColumn("piece", F.expr(f"int(bigint(part) * {count} div {shards})"))
         rows = dealt.repartitionById(count, "piece").sortWithinPartitions("part").toLocalIterator()
         pieces = {piece: context.broadcast(_load(own, shards)) for piece, own in groupby(rows, itemgetter("piece"))}
@@ -231,7 +234,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 2, text_column: str = "text", shard_text_bytes: int = 8 << 20
+    docs: DataFrame, order: int = 3, text_column: str = "text", shard_text_bytes: int = 8 << 20
 ) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in all texts, and store them as filters.
 
@@ -245,6 +248,22 @@ def fit_language_model(
     texts = docs.select(F.col(text_column).alias("text"))
     shards, _ = measure_parts(texts, "text", shard_text_bytes // max(1, order - 1))
     counts = map_batches(texts, lambda batches: _count(batches, order, shards), parcels.schema(_WORD, _GRAM))
-    table = materialize(parcels.deliver(counts, shards, _build_shard, _SHARD))
-    sizes = "sum(tokens)", "sum(length(words) div 8)", "sum(length(cells) + length(words) + length(counts))"
+    table = LoopState(docs.sparkSession, "ngrams").store(parcels.deliver(counts, shards, _build_shard, _SHARD), "shards")
+    sizes = "sum(tokens)", "sum(length(words) div 8)", "sum(length(cells))", "sum(length(words) + length(counts))"
     return LanguageModel(table, shards, order, *(size or 0 for size in table.selectExpr(*sizes).first()))
+
+
+def choose_smoothing(
+    docs: DataFrame, candidates: Sequence[float] = (3, 10, 30, 100, 300), order: int = 3, text_column: str = "text"
+) -> float:
+    """The candidate under which a model of nine tenths of the texts finds the other tenth likeliest.
+
+    Texts are split by their hash, so that copies stay on one side. Ties, as without any text, go to the first.
+    """
+    texts = docs.select(F.xxhash64(text_column).alias("doc_id"), F.col(text_column).alias("text"))
+    model = fit_language_model(texts.where("doc_id % 10 <> 0"), order)
+
+    def likelihood(smoothing: float) -> float:
+        return model.score(texts.where("doc_id % 10 = 0"), smoothing=smoothing).agg(F.sum("score")).first()[0] or 0
+
+    return max(candidates, key=likelihood)

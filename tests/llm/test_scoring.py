@@ -15,7 +15,7 @@ from roomtide.errors import InputError
 from roomtide.llm import queries
 from roomtide.llm.scoring import language_model, word_vectors
 from roomtide.llm.scoring.bloom import build_filter, probe_levels
-from roomtide.llm.scoring.language_model import fit_language_model
+from roomtide.llm.scoring.language_model import choose_smoothing, fit_language_model
 from roomtide.llm.scoring.network import best_temperature, fit_network
 from roomtide.llm.scoring.quality import fit_quality_model
 from tests.compare import assert_same_rows
@@ -148,29 +148,41 @@ def test_broadcast_and_shuffled_models_agree_on_odd_rows(spark, monkeypatch, ord
     assert all(-math.inf < row.score < 0 for row in broadcast.collect())
 
 
-def test_scores_follow_exact_quantised_counts_and_prefer_fluent_text(spark):
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_follow_exact_quantised_counts_and_prefer_fluent_text(spark, order):
     training = [walk(n, 300) for n in range(400)]
     fluent = walk(1000, 300)
     rows = [(0, fluent), (1, " ".join(random.Random(0).sample(fluent.split(), 300)))]
 
-    def bigrams(text):
-        return list(zip([None, *words_of(text)], [*words_of(text), None]))
+    def grams(text):
+        tokens = (None, *words_of(text), None)
+        return [tokens[max(0, end - order) : end] for end in range(2, len(tokens) + 1)]
 
-    exact = Counter(key for text in training for pair in bigrams(text) for key in (pair, pair[1]))
+    exact = Counter(gram[start:] for text in training for gram in grams(text) for start in range(len(gram)))
     counts = Counter({key: 0.75 * 2 ** count.bit_length() - 0.5 for key, count in exact.items()})
-    model = fit_language_model(documents(spark, list(enumerate(training))))
+    model = fit_language_model(documents(spark, list(enumerate(training))), order)
 
-    def probability(history, word):
-        prior, alone = 2 * math.sqrt(counts[history] + 1), (counts[word] + 1) / (400 * 301 + 201 + 1)
-        seen = min(counts[history, word], counts[history], counts[word])
-        return (seen + prior * alone) / (counts[history] + prior)
+    def seen(gram):
+        return min(counts[gram], seen(gram[1:]), seen(gram[:-1])) if len(gram) > 1 else counts[gram]
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / (400 * 301 + 201 + 1)
+        prior = 2 * math.sqrt(seen(gram[:-1]) + 1)
+        return (seen(gram) + prior * probability(gram[1:])) / (seen(gram[:-1]) + prior)
 
     good, shuffled = model.score(documents(spark, rows), smoothing=2).orderBy("doc_id").collect()
-    expected = [sum(math.log10(probability(*pair)) for pair in bigrams(text)) for _, text in rows]
+    expected = [sum(math.log10(probability(gram)) for gram in grams(text)) for _, text in rows]
     assert [good.score, shuffled.score] == pytest.approx(expected, rel=0.03)
     assert shuffled.score < shuffled.base_score < good.score / 3
 
 
+def test_predictable_text_is_smoothed_less_than_shuffled_text(spark):
+    fluent = [(n, walk(n, 100)) for n in range(100)]
+    shuffled = [(n, " ".join(f"W{word}" for word in random.Random(n).choices(range(200), k=100))) for n in range(100)]
+    assert [choose_smoothing(documents(spark, rows), (1, 100)) for rows in (fluent, shuffled)] == [1, 100]
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     model = fit_language_model(documents(spark, []))
     assert tuple(model.score(documents(spark, [(1, "a b")])).first()) == (1, 3, 0, 0.0, 0.0)
