@@ -24,7 +24,7 @@ from roomtide.llm.common.blocks import Block, TextBlocks
 from roomtide.llm.common.frames import ids_and_texts, map_batches, measure_parts
 from roomtide.llm.common.texts import Texts, small_batches
 from roomtide.llm.scoring.bloom import build_filter, expected_counts, probe_levels
-from roomtide.session import LoopState
+from roomtide.session import materialize
 
 # The filter may be this large to be broadcast, and the exact word counts half as large.
 MAX_BROADCAST_BYTES = 256 << 20
@@ -234,7 +234,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, text_column: str = "text", shard_text_bytes: int = 8 << 20
+    docs: DataFrame, order: int = 2, text_column: str = "text", shard_text_bytes: int = 8 << 20
 ) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in all texts, and store them as filters.
 
@@ -248,13 +248,13 @@ def fit_language_model(
     texts = docs.select(F.col(text_column).alias("text"))
     shards, _ = measure_parts(texts, "text", shard_text_bytes // max(1, order - 1))
     counts = map_batches(texts, lambda batches: _count(batches, order, shards), parcels.schema(_WORD, _GRAM))
-    table = LoopState(docs.sparkSession, "ngrams").store(parcels.deliver(counts, shards, _build_shard, _SHARD), "shards")
+    table = materialize(parcels.deliver(counts, shards, _build_shard, _SHARD))
     sizes = "sum(tokens)", "sum(length(words) div 8)", "sum(length(cells))", "sum(length(words) + length(counts))"
     return LanguageModel(table, shards, order, *(size or 0 for size in table.selectExpr(*sizes).first()))
 
 
 def choose_smoothing(
-    docs: DataFrame, candidates: Sequence[float] = (3, 10, 30, 100, 300), order: int = 3, text_column: str = "text"
+    docs: DataFrame, candidates: Sequence[float] = (3, 10, 30, 100, 300), order: int = 2, text_column: str = "text"
 ) -> float:
     """The candidate under which a model of nine tenths of the texts finds the other tenth likeliest.
 
