@@ -151,8 +151,8 @@ def _count(words: _Words, size: int, guide: _Guide) -> pa.Table:
     following = np.where(continues, words.ids.take(places + size, mode="clip"), -1)
     shards = guide.shards(hashes[examples])
     first_stripes = offsets_of(shards)
-    shard = continues * (words.word_hashes.view(np.int64)[following] % shards[prefixes])
-    entries, counts = np.unique((first_stripes[prefixes] + shard) * (vocabulary + 1) + following + 1, return_counts=True)
+    owners = first_stripes[prefixes] + continues * (words.word_hashes.view(np.int64)[following] % shards[prefixes])
+    entries, counts = np.unique(owners * (vocabulary + 1) + following + 1, return_counts=True)
     stripe, word = np.divmod(entries, vocabulary + 1)
 
     borders = np.append(np.flatnonzero(run_heads(stripe)), len(stripe))

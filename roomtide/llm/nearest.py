@@ -55,8 +55,8 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(f"array<{kind}>").alias("vector")
     ).withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))"))
     greatest = rows.dropna().groupBy("id").agg(F.expr("max(struct(vector, norm)) AS row"))
-    norm = F.when(F.col("row.norm") < math.inf, F.col("row.norm"))
-    return greatest.select("id", "row.vector", norm.otherwise(F.raise_error("A vector's length overflows.")).alias("norm"))
+    norm = F.when(F.col("row.norm") < math.inf, F.col("row.norm")).otherwise(F.raise_error("A vector is too long."))
+    return greatest.select("id", "row.vector", norm.alias("norm"))
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:

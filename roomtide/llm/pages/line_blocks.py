@@ -52,9 +52,9 @@ def surges_and_dives(lengths: Sequence[int], window: int, surge: int) -> list[ra
 
 
 def _headline(page: Page) -> int:
-    """The number of the heading that names the article, or -1: one that the title repeats, else a top one."""
+    """The number of the heading that names the article, or -1: the longest in the title, else a top one."""
     ranks = (
-        (line.text[:200] in page.title[:1000], line.element.tag == "h1", len(line.text), -number)
+        (len(line.text) * (line.text[:200] in page.title[:1000]), line.element.tag == "h1", len(line.text), -number)
         for number, line in enumerate(page.lines)
         if line.element.tag in HEADINGS
     )
@@ -124,7 +124,8 @@ def main_text(source: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS)
     # of its own, and over the short lines on the way.
     def continues(box: Element) -> bool:
         is_part = home.parent is not None and box.parent is home and box.has_blocks
-        return _are_alike(box, home) or is_part or (box is titled and box is home.parent)
+        is_twin = (box.tag, box.name, box.parent) == (home.tag, home.name, home.parent)
+        return _are_alike(box, home) or is_part or (home.parent is titled and (box is titled or is_twin))
 
     own = [spaced[place] for stretch in stretches if continues(spaced[stretch[0]].box) for place in stretch]
     first, last = own[0].number, own[-1].number

@@ -59,7 +59,7 @@ class Element:
     @property
     def is_frame(self) -> bool:
         """Whether it sets a part of the page apart. A nameless wrapper of one line is just a paragraph."""
-        return self.tag not in _PROSE and bool(self.name or self.has_blocks or self.end - self.first > 1)
+        return self.tag not in _PROSE and bool(self.name or self.tag == "section" or self.end - self.first > 1)
 
 
 class Line(NamedTuple):
@@ -78,7 +78,9 @@ def _described(tag: str, source: str) -> Element:
     if not source:
         return Element(tag, is_furniture=tag in _FURNITURE_TAGS)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    names = _DESCRIPTION.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    # A heading is named after its subject, which may well be cookies or menus.
+    naming = () if tag in HEADINGS else ("class", "id", "role")
+    names = _DESCRIPTION.sub("", " ".join(values.get(name, "") for name in naming))
     is_furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in values

@@ -39,6 +39,10 @@ LAYOUTS = {
         <div class=c>{wrapped("<div class=d>{}</div>")}</div></div><div class=e><p>{SMALL_PRINT}</p></div>""",
     "sections": f"""{MENU}<div><h1>{TITLE}</h1><section>{START}</section><section>{REST}</section></div>
         <div><p>{SMALL_PRINT}</p></div>""",
+    "wrapped paragraphs": f"""<div class=top><h1>Site</h1>{MENU}</div>
+        <div><h2 id=cookie-menu>{TITLE}</h2>{wrapped("<div><p>{}</p></div>")}</div><div><p>{SMALL_PRINT}</div>""",
+    "halves": f"""{MENU}<div><h1>{TITLE}</h1><div>{START}</div><div>{REST}</div>
+        <div class=z><p>{BLURB}<p>{ADVERT}</div></div>""",
     "table": f"""<TABLE><TR><TD>{MENU}<TD><H1>{TITLE}</H1>{"<BR> <BR>".join(PARAGRAPHS)}<TD>{BLURB}
         <TR><TD>{SMALL_PRINT}</TABLE>""",
     "form around all": f"<form><nav>{MENU}</nav><div><h1>{TITLE}</h1>{BODY}</div><footer>{SMALL_PRINT}</form>",
@@ -61,11 +65,11 @@ def test_the_article_comes_back_from_every_layout(layout, between_tags):
         ("<p>&lt;b&gt; &amp;amp; &#233;&#xE9;&eacute; &nope; 1 < 2", "<b> &amp; ééé &nope; 1 < 2"),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
         ("<p title='a > b'>shown<!-- <p>not --><span hidden>not</span><style>p{}</style>", "shown"),
-        ("<article><p>See<ul><li>one<li><a href=x>two</a> of them</ul><p><a href=y>all", "See\n\none\n\ntwo of them\n\nall"),
+        ("<p>See<ul><li>one<li><a href=x>two</a> more</ul><p><a href=y>all", "See\n\none\n\ntwo more\n\nall"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         (f"<nav>{MENU}</nav><footer>{SMALL_PRINT}</footer>", ""),
         ("no markup at all", "no markup at all"),
-        ("<div><p>first</p></div><div><p>other</p></div>", "first"),
+        ("<div class=a><p>first</p></div><div class=b><p>other</p></div>", "first"),
     ],
 )
 def test_blocks_references_and_ties(source, text):
@@ -83,11 +87,12 @@ def test_stretches_are_the_runs_between_blank_windows_that_reach_the_surge(lengt
     assert surges_and_dives(lengths, window, 80) == [run for run in runs if peak(run) >= height]
 
 
-FRAGMENTS = "<p> </p> <div> </div> <article> </article> <h1> <nav> <li> <td> <tr> </b> <b> <br> <!-- < > = ' &# x".split()
+FRAGMENTS = "<p> </p> <div> </div> <article> </article> <h1> <nav> <li> <td> <tr> </b> <b> <br>".split()
+FRAGMENTS += [*" <>='x", "&#", "<!--", "<a href=x>", "<div class=k>", "<section>", "<script>"]
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*FRAGMENTS, " ", "<a href=x>", "<div class=k>", "<section>", "<script>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_blocks(fragments):
     text = main_text("".join(fragments))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -100,7 +105,7 @@ def test_endless_markup_takes_linear_time(noise):
 
 def test_every_row_gives_a_row(spark):
     long = [prose(seed, 100) for seed in range(3000)]
-    rows = [(1, "u", None), (1, "u", ""), (None, None, "<p>😀é"), (None, None, "<p>😀é"), (2, "v", wrapped("<p>{}", long))]
+    rows = [(1, "u", None), (1, "u", ""), *[(None, None, "<p>😀é")] * 2, (2, "v", wrapped("<p>{}", long))]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string")).selectExpr("*", "1 text")
     texts = ["", "", "😀é", "😀é", "\n\n".join(long)]
     assert tuples(extract_main_text(pages), "*") == in_order((*row[:2], t, len(t)) for row, t in zip(rows, texts))

@@ -1,7 +1,6 @@
 """Spelling variants against the full edit matrix of every pair."""
 
 import random
-from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -96,8 +95,8 @@ def test_odd_rows_and_very_long_words(spark):
 
 def test_words_are_whole_runs_of_latin_letters_with_only_ascii_folded(spark):
     texts = [*ODD_TEXTS, "Éclair éclair ÉCLAIR four fiveŒsixty ab×cd", "z" * 2_000_000]
-    found = Counter(dict(count_words(documents(spark, [(None, text) for text in texts * 3] + [(1, "seldom")])).collect()))
-    assert (found["Éclair"], found["éclair"], found["sixty"], found["ab×cd"], found["z" * 2_000_000]) == (6, 3, 3, 3, 3)
+    found = dict(count_words(documents(spark, [(None, text) for text in texts * 3] + [(1, "seldom")])).collect())
+    assert [found[word] for word in ("Éclair", "éclair", "sixty", "ab×cd", "z" * 2_000_000)] == [6, 3, 3, 3, 3]
     assert not {"four", "five", "seldom"} & set(found)
 
 
