@@ -73,7 +73,8 @@ def fit_pooled(train: DataFrame, penalty: float) -> np.ndarray:
     """
     if not penalty > 0:
         raise ValueError("penalty must be above 0")
-    rows, demand, *observed = train.selectExpr("count(*)", "sum(target)", *(f"avg(target * {t})" for t in TERMS)).first()
+    products = (f"avg(target * {name})" for name in TERMS)
+    rows, demand, *observed = train.selectExpr("count(*)", "sum(target)", *products).first()
     start = np.zeros((1, len(TERMS)))
     if not demand:
         return start[0]
