@@ -2,8 +2,8 @@
 
 A key that occurs ``c`` times is entered as the events ``(key, 1)`` to ``(key, 1 + floor(log2 c))``. Its
 count is read by probing event after event until one is absent. The answer is never a level too low, and
-each level too high needs a false positive of its own. All bits of an event lie in one 64-bit cell, so a
-probe is a single memory access.
+each level too high needs a false positive of its own. The bits of an event lie in two 64-bit cells, so a
+probe is two memory accesses at most; with a single cell, the same error rate would take a fifth more room.
 """
 
 from __future__ import annotations
@@ -13,17 +13,17 @@ import numpy as np
 from roomtide.llm.common.arrays import mix
 
 # About one probe in a hundred for an absent event says that it is there.
-BITS_PER_EVENT = 12
+BITS_PER_EVENT = 10
+_CELLS_PER_EVENT = 2
 _MAX_LEVEL = 63
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _TWO_BITS = (_BIT[:, None] | _BIT).ravel()
 
 
-def _events(fingerprints: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each event in a filter of ``sizes`` cells, and its six bits."""
-    hashes = mix(fingerprints + np.uint64(level << 32)).view(np.int64)
-    bits = _TWO_BITS[hashes & 0xFFF] | _TWO_BITS[hashes >> 12 & 0xFFF] | _TWO_BITS[hashes >> 24 & 0xFFF]
-    return (hashes >> 36 & 0xFFFFFFF) * sizes >> 28, bits
+def _events(fingerprints: np.ndarray, level: int, turn: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of the cells of each event in a filter of ``sizes`` cells, and its three bits there."""
+    hashes = mix(fingerprints + np.uint64(level * _CELLS_PER_EVENT + turn << 32)).view(np.int64)
+    return (hashes >> 36 & 0xFFFFFFF) * sizes >> 28, _TWO_BITS[hashes & 0xFFF] | _BIT[hashes >> 12 & 63]
 
 
 def build_filter(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -32,7 +32,8 @@ def build_filter(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
     cells = np.zeros(int(levels.sum()) * BITS_PER_EVENT // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         fingerprints, levels = fingerprints[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(cells, *_events(fingerprints, level, len(cells)))
+        for turn in range(_CELLS_PER_EVENT):
+            np.bitwise_or.at(cells, *_events(fingerprints, level, turn, len(cells)))
     return cells
 
 
@@ -40,8 +41,9 @@ def probe_levels(cells: np.ndarray, fingerprints: np.ndarray, starts: np.ndarray
     """The last level found for each fingerprint in its filter, the ``sizes`` cells from ``starts`` on."""
     levels, present = np.zeros(len(fingerprints), np.int64), np.arange(len(fingerprints))
     for level in range(1, _MAX_LEVEL + 1):
-        places, bits = _events(fingerprints[present], level, sizes[present])
-        present = present[cells[starts[present] + places] & bits == bits]
+        for turn in range(_CELLS_PER_EVENT):
+            places, bits = _events(fingerprints[present], level, turn, sizes[present])
+            present = present[cells[starts[present] + places] & bits == bits]
         if not len(present):
             break
         levels[present] = level

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -24,20 +23,24 @@ from roomtide.llm.common.blocks import Block, TextBlocks
 from roomtide.llm.common.frames import ids_and_texts, map_batches, measure_parts
 from roomtide.llm.common.texts import Texts, small_batches
 from roomtide.llm.scoring.bloom import build_filter, expected_counts, probe_levels
+from roomtide.llm.scoring.tallies import pack_tallies, unpack_tallies
 from roomtide.session import materialize
 
 # The filter may be this large to be broadcast, and the exact word counts half as large.
 MAX_BROADCAST_BYTES = 256 << 20
+ORDER = 3
 SMOOTHING = 30.0
 
 _END = GOLDEN
 _COUNTING_BYTES = 8 << 20
-_FETCH_BYTES = 16 << 20
-_WORD = np.dtype([("word", "u8"), ("word_count", "u4")])
-_GRAM = np.dtype([("fingerprint", "u4"), ("gram_count", "u4")])
+_FETCH_BYTES = 6 << 20
+# A word's count takes one byte; what the few commoner words have beyond that is listed apart.
+_BYTE_COUNT = 255
+_EXCESS = np.dtype([("word", "u8"), ("excess", "i8")])
 _QUESTION = np.dtype([("key", "u8"), ("block", "i4")])
 _ANSWER = np.dtype([("key", "u8"), ("level", "u1"), ("exact", "i8")])
-_SHARD = "part int, cells binary, words binary, counts binary, tokens long"
+_TALLIES = "part int, words binary, grams binary"
+_SHARD = "part int, cells binary, words binary, counts binary, excess binary, tokens long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -78,41 +81,65 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterat
     for batch in small_batches(batches, target_bytes=_COUNTING_BYTES):
         pieces = [_Grams(piece["text"], order) for piece in small_batches([batch])]
         words, word_counts = np.unique(np.concatenate([own.keys[0][1:] for own in pieces]), return_counts=True)
-        grams, gram_counts = np.unique(np.concatenate([own.longer_grams() for own in pieces]), return_counts=True)
+        keys = np.concatenate([own.longer_grams() for own in pieces])
+        grams, gram_counts = np.unique(_shard_of(keys, shards) << 32 | keys.astype(np.uint32), return_counts=True)
         mail = (
-            parcels.pack(_shard_of(words, shards), records(_WORD, word=words, word_count=word_counts)),
-            parcels.pack(_shard_of(grams, shards), records(_GRAM, fingerprint=grams, gram_count=gram_counts)),
+            pack_tallies(_shard_of(words, shards), words, word_counts, "words"),
+            pack_tallies(grams >> 32, grams.astype(np.uint32), gram_counts, "grams"),
         )
         yield from pa.concat_tables(mail, promote_options="default").to_batches()
 
 
 def _build_shard(mail: pa.Table) -> pa.Table:
-    sent_words, grams = parcels.unpack(mail, _WORD), parcels.unpack(mail, _GRAM)
-    words, counts = _totals(sent_words["word"], sent_words["word_count"])
-    fingerprints = np.concatenate([words.astype(np.uint32), grams["fingerprint"]])
-    cells = build_filter(*_totals(fingerprints, np.concatenate([counts, grams["gram_count"]])))
-    arrays = {"cells": [cells.tobytes()], "words": [words.tobytes()], "counts": [counts.tobytes()]}
-    return pa.table({"part": mail["part"][:1], **arrays, "tokens": [int(counts.sum())]})
+    words, counts = _totals(*unpack_tallies(mail["words"], "u8"))
+    grams, gram_counts = unpack_tallies(mail["grams"], "u4")
+    fingerprints = np.concatenate([words.astype(np.uint32), grams])
+    cells = build_filter(*_totals(fingerprints, np.concatenate([counts, gram_counts])))
+    excess = records(_EXCESS, word=words, excess=counts - _BYTE_COUNT)[counts > _BYTE_COUNT]
+    arrays = {"cells": cells, "words": words, "counts": counts.clip(max=_BYTE_COUNT).astype("u1"), "excess": excess}
+    packed = {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.table({"part": mail["part"][:1], **packed, "tokens": [int(counts.sum())]})
 
 
 def _load(rows: Iterable, shards: int) -> dict[str, np.ndarray]:
     """Shard rows, in order of their part, as flat arrays; absent shards share one empty cell."""
-    cells, words, counts = bytearray(8), bytearray(), bytearray()
+    cells, words, counts, excess = bytearray(8), bytearray(), bytearray(), bytearray()
     starts, sizes = np.zeros(shards, np.int64), np.ones(shards, np.int64)
     for row in rows:
         starts[row["part"]], sizes[row["part"]] = len(cells) // 8, len(row["cells"]) // 8
         cells += row["cells"]
         words += row["words"]
         counts += row["counts"]
-    arrays = {"cells": np.frombuffer(cells, "u8"), "words": np.frombuffer(words, "u8")}
-    return arrays | {"counts": np.frombuffer(counts, "i8"), "starts": starts, "sizes": sizes}
+        excess += row["excess"]
+    return {
+        "cells": np.frombuffer(cells, "u8"),
+        "words": np.frombuffer(words, "u8"),
+        "counts": np.frombuffer(counts, "u1"),
+        "excess": np.frombuffer(excess, _EXCESS),
+        "starts": starts,
+        "sizes": sizes,
+    }
+
+
+def _pieces(rows: Iterable) -> Iterator[list]:
+    """Shard rows gathered into lists of a few megabytes, each in order of their part."""
+    piece, size = [], 0
+    for row in rows:
+        piece.append(row)
+        size += len(row["cells"]) + len(row["words"])
+        if size >= _FETCH_BYTES:
+            yield sorted(piece, key=itemgetter("part"))
+            piece, size = [], 0
+    if piece:
+        yield sorted(piece, key=itemgetter("part"))
 
 
 def _probe(loaded: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The filter's level for each key, and its exact count if it is a word."""
     shard = _shard_of(keys, len(loaded["starts"]))
     levels = probe_levels(loaded["cells"], keys.astype(np.uint32), loaded["starts"][shard], loaded["sizes"][shard])
-    return levels, look_up(loaded["words"], loaded["counts"], keys)
+    excess = look_up(loaded["excess"]["word"], loaded["excess"]["excess"], keys)
+    return levels, look_up(loaded["words"], loaded["counts"], keys) + excess
 
 
 @dataclass(frozen=True)
@@ -190,16 +217,16 @@ class LanguageModel:
     def _broadcast(self) -> Lookup:
         """A lookup of sorted keys. The model is broadcast piece by piece, so only workers hold it whole."""
         context, shards = self.table.sparkSession.sparkContext, self.shards
-        count = (self.filter_bytes + self.word_bytes) // _FETCH_BYTES + 1
-        dealt = self.table.withColumn("piece", F.expr(f"int(bigint(part) * {count} div {shards})"))
-        rows = dealt.repartitionById(count, "piece").sortWithinPartitions("part").toLocalIterator()
-        pieces = {piece: context.broadcast(_load(own, shards)) for piece, own in groupby(rows, itemgetter("piece"))}
+        pieces = [
+            ([row["part"] for row in rows], context.broadcast(_load(rows, shards)))
+            for rows in _pieces(self.table.toLocalIterator())
+        ]
 
         def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             levels, exact = np.zeros((2, len(keys)), np.int64)
-            borders = np.searchsorted(_shard_of(keys, shards) * count // shards, np.arange(count + 1))
-            for piece, loaded in pieces.items():
-                own = slice(borders[piece], borders[piece + 1])
+            borders = np.searchsorted(_shard_of(keys, shards), np.arange(shards + 1))
+            for parts, loaded in pieces:
+                own = ranges(borders[parts], np.diff(borders)[parts])
                 levels[own], exact[own] = _probe(loaded.value, keys[own])
             return levels, exact
 
@@ -234,7 +261,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 2, text_column: str = "text", shard_text_bytes: int = 8 << 20
+    docs: DataFrame, order: int = ORDER, text_column: str = "text", shard_text_bytes: int = 8 << 20
 ) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in all texts, and store them as filters.
 
@@ -247,14 +274,15 @@ def fit_language_model(
         raise ValueError("order must be at least 1.")
     texts = docs.select(F.col(text_column).alias("text"))
     shards, _ = measure_parts(texts, "text", shard_text_bytes // max(1, order - 1))
-    counts = map_batches(texts, lambda batches: _count(batches, order, shards), parcels.schema(_WORD, _GRAM))
+    counts = map_batches(texts, lambda batches: _count(batches, order, shards), _TALLIES)
     table = materialize(parcels.deliver(counts, shards, _build_shard, _SHARD))
-    sizes = "sum(tokens)", "sum(length(words) div 8)", "sum(length(cells))", "sum(length(words) + length(counts))"
+    word_bytes = "sum(length(words) + length(counts) + length(excess))"
+    sizes = "sum(tokens)", "sum(length(counts))", "sum(length(cells))", word_bytes
     return LanguageModel(table, shards, order, *(size or 0 for size in table.selectExpr(*sizes).first()))
 
 
 def choose_smoothing(
-    docs: DataFrame, candidates: Sequence[float] = (3, 10, 30, 100, 300), order: int = 2, text_column: str = "text"
+    docs: DataFrame, candidates: Sequence[float] = (3, 10, 30, 100, 300), order: int = ORDER, text_column: str = "text"
 ) -> float:
     """The candidate under which a model of nine tenths of the texts finds the other tenth likeliest.
 

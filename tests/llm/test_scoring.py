@@ -10,6 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from roomtide.errors import InputError
 from roomtide.llm import queries
@@ -18,6 +20,7 @@ from roomtide.llm.scoring.bloom import build_filter, probe_levels
 from roomtide.llm.scoring.language_model import choose_smoothing, fit_language_model
 from roomtide.llm.scoring.network import best_temperature, fit_network
 from roomtide.llm.scoring.quality import fit_quality_model
+from roomtide.llm.scoring.tallies import pack_tallies, unpack_tallies
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_documents, with_clashes, words_of
 
@@ -126,6 +129,27 @@ def test_the_filter_never_counts_too_low_and_seldom_too_high():
     assert excess.min() == 0 and (excess > 0).mean() < 0.02
 
 
+@pytest.mark.parametrize("key_type", ["u4", "u8"])
+@settings(deadline=None)
+@given(st.data())
+def test_tallies_come_back_as_they_were_packed(key_type, data):
+    entry = st.tuples(st.integers(0, 3), st.integers(0, np.iinfo(key_type).max), st.integers(1, 2**32 - 1))
+    entries = sorted(data.draw(st.lists(entry)))
+    parts, keys, counts = np.array(entries, "u8").reshape(-1, 3).T
+    packed = pack_tallies(parts, keys.astype(key_type), counts, "tally")
+    found = [
+        (part, *pair)
+        for row, part in enumerate(packed["part"].to_pylist())
+        for pair in zip(*unpack_tallies(packed["tally"][row : row + 1], key_type))
+    ]
+    assert found == entries
+
+
+def test_a_tally_of_many_hashes_is_smaller_than_the_hashes_alone():
+    keys = np.sort(np.random.default_rng(0).integers(2**32, size=10_000, dtype="u4"))
+    assert pack_tallies(np.zeros(len(keys), int), keys, np.ones(len(keys), int), "tally").nbytes < 0.7 * keys.nbytes
+
+
 def test_language_model_query_has_exact_base_scores(spark, tiny_tables):
     rows = read_documents(tiny_tables)
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
@@ -177,6 +201,15 @@ def test_scores_follow_exact_quantised_counts_and_prefer_fluent_text(spark, orde
     assert shuffled.score < shuffled.base_score < good.score / 3
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, language_model.MAX_BROADCAST_BYTES])
+def test_word_counts_stay_exact_around_the_size_of_a_byte(spark, max_broadcast_bytes):
+    counts = [1, 254, 255, 256, 257, 510, 70_000]
+    training, rows = [f"w{count} " * count for count in counts], [(count, f"w{count}") for count in [0, *counts]]
+    model = fit_language_model(documents(spark, list(enumerate(training))))
+    scores = model.score(documents(spark, rows), max_broadcast_bytes=max_broadcast_bytes)
+    assert_same_rows(scores.drop("score"), list(plain_base_scores(training, rows)))
+
+
 def test_predictable_text_is_smoothed_less_than_shuffled_text(spark):
     fluent = [(n, walk(n, 100)) for n in range(100)]
     shuffled = [(n, " ".join(f"W{word}" for word in random.Random(n).choices(range(200), k=100))) for n in range(100)]
