@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,42 @@ from roomtide.llm.common.frames import releasing_memory
 from roomtide.llm.common.texts import binary_column, flatten
 from roomtide.session import task_count
 
+# From how many senders a part may get the same key.
+FAN_IN = 1 << 14
+
 _PARTS_PER_TASK = 16
 
 
+class Leg(NamedTuple):
+    """One shuffle, which brings equal keys together within each group of ``reach`` neighbouring ``parts``."""
+
+    parts: int
+    reach: int
+
+    def address(self, sender: int, hashes: np.ndarray) -> np.ndarray:
+        """The part of the sender's group that each key goes to."""
+        first = sender - sender % self.reach
+        return first + (hashes % min(self.reach, self.parts - first)).astype(np.int64)
+
+
+def route(parts: int, fan_in: int = FAN_IN) -> list[Leg]:
+    """Legs of ever wider reach, the last of which spans all parts.
+
+    If equal keys are merged after each leg, even a key that every part holds meets at most ``fan_in`` of its kind.
+    """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2.")
+    legs = [Leg(parts, fan_in)]
+    while legs[-1].reach < parts:
+        legs.append(Leg(parts, legs[-1].reach * fan_in))
+    return legs
+
+
+def addressee(parcels: pa.Table) -> int:
+    """The part that some delivered parcels were sent to."""
+    return parcels["part"][0].as_py()
+
+
 def schema(*dtypes: np.dtype, payload: bool = False) -> str:
     """The columns of parcels that hold such records."""
     names = [name for dtype in dtypes for name in dtype.names] + ["payload"] * payload

@@ -3,11 +3,14 @@
 A gear hash rolls over each text, and the text is cut wherever the hash is the lowest for ``radius``
 bytes on either side. A cut depends on nothing but the few dozen bytes around it, so a passage is cut
 alike wherever it stands, and an insertion changes only the chunks that it touches. Of all chunks with
-one digest, the earliest stays.
+one digest, the earliest stays. In a large corpus it is found among neighbouring blocks first, so that a
+passage which all blocks hold swamps no task.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -69,8 +72,13 @@ def _repeats(digests: np.ndarray) -> np.ndarray:
     return ~run_heads(np.maximum.accumulate(fixed_column(digests).dictionary_encode().indices.to_numpy()))
 
 
-def _send_chunks(block: Block, radius: int, shards: int) -> pa.Table:
-    """Chunks go to the shard of their digest, but only once per block: further copies are known here."""
+def _addressed(chunks: np.ndarray, sender: int, leg: parcels.Leg) -> pa.Table:
+    """Chunks go to the shard of their digest, except known copies, which stay with their block's number."""
+    hashes = np.frombuffer(chunks["digest"].tobytes(), "<u8")[::2]
+    return parcels.pack(np.where(chunks["copy"], chunks["block"], leg.address(sender, hashes)), chunks)
+
+
+def _send_chunks(block: Block, radius: int, leg: parcels.Leg) -> pa.Table:
     borders = chunk_borders(block.texts, radius)
     starts = borders[:-1]
     digests = b"".join(map(xxhash.xxh3_128_digest, block.texts.slices(starts, borders[1:])))
@@ -83,14 +91,23 @@ def _send_chunks(block: Block, radius: int, shards: int) -> pa.Table:
         size=np.diff(borders),
     )
     chunks["copy"] = _repeats(chunks["digest"])
-    shard_of_digest = np.frombuffer(digests, "<u8")[::2] % shards
-    return parcels.pack(np.where(chunks["copy"], block.number, shard_of_digest), chunks)
+    return _addressed(chunks, block.number, leg)
 
 
-def _later_chunks(mail: pa.Table) -> pa.Table:
+def _with_copies_marked(mail: pa.Table) -> np.ndarray:
     chunks = parcels.unpack(mail, _CHUNK)
     chunks = chunks[np.lexsort((chunks["start"], chunks["doc_id"]))]
-    later = chunks[chunks["copy"] | _repeats(chunks["digest"])]
+    chunks["copy"] |= _repeats(chunks["digest"])
+    return chunks
+
+
+def _relay_chunks(mail: pa.Table, leg: parcels.Leg) -> pa.Table:
+    return _addressed(_with_copies_marked(mail), parcels.addressee(mail), leg)
+
+
+def _later_chunks(mail: pa.Table) -> pa.Table:
+    chunks = _with_copies_marked(mail)
+    later = chunks[chunks["copy"]]
     return span_parcels(later["block"], later["start"], later["start"] + later["size"])
 
 
@@ -101,6 +118,7 @@ def remove_repeated_chunks(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = parcels.FAN_IN,
 ) -> DataFrame:
     """Remove the chunks whose 128-bit digest occurs earlier, where they add up to ``min_span`` bytes.
 
@@ -111,11 +129,14 @@ def remove_repeated_chunks(
 
     A null text counts as empty. Rows that share an id are ordered by their text, so a repeated row loses
     its text to its twin. A row without an id takes no part and comes back unchanged. A task holds one
-    block, or one longer text.
+    block, or one longer text. ``block_bytes`` and ``fan_in`` only place work.
     """
     if not 4 <= radius <= 4096:
         raise ValueError("radius must be between 4 and 4096 bytes.")
     blocks = TextBlocks(docs, id_column, text_column, block_bytes)
     shards = blocks.count
-    chunks = blocks.visit(lambda block: _send_chunks(block, radius, shards), parcels.schema(_CHUNK))
+    first, *onward = parcels.route(shards, fan_in)
+    chunks = blocks.visit(partial(_send_chunks, radius=radius, leg=first), parcels.schema(_CHUNK))
+    for leg in onward:
+        chunks = parcels.deliver(chunks, shards, partial(_relay_chunks, leg=leg), parcels.schema(_CHUNK))
     return blocks.cut(parcels.deliver(chunks, shards, _later_chunks, parcels.schema(SPAN)), min_span)

@@ -13,12 +13,16 @@ travel together as one *run*.
    holds arrives once per block.
 4. The blocks cut out what the shards report.
 
+Where there are many blocks, counts and runs are merged among neighbouring blocks on their way, so what one
+task gets of such a passage does not grow with the corpus.
+
 Hashes only decide where a window goes. Whether it repeats is always decided on its bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +45,10 @@ from roomtide.llm.common.texts import Texts, binary_column, flatten
 from roomtide.llm.dedup.suffix_array import repeated_starts
 
 _RUN = np.dtype([("anchor", "u8"), ("start", "i8"), ("windows", "i8")])
-_COUNT = np.dtype([("anchor", "u8"), ("block", "i4"), ("runs", "u4")])
+_COUNT = np.dtype([("anchor", "u8"), ("sender", "i4"), ("runs", "u4")])
 _SHARED = np.dtype([("anchor", "u8"), ("crowded", "?")])
 _SENT = np.dtype([("doc_id", "i8"), ("block", "i4"), ("start", "u4"), ("size", "u4"), ("copy", "?")])
+_RELAYED = np.dtype([*_SENT.descr, ("anchor", "u8")])
 
 # Anchors are chosen a stride at a time, so that a place and a hash fit into 32 bits together.
 _STRIDE = 30_000
@@ -112,51 +117,100 @@ class _BlockRuns:
         return runs[~is_copy], records(_RUN, start=starts, windows=ends - starts)
 
 
-def _count_anchors(block: Block, runs: np.ndarray, shards: int) -> pa.Table:
-    anchors, counts = np.unique(runs["anchor"], return_counts=True)
-    return parcels.pack(anchors % shards, records(_COUNT, anchor=anchors, block=block.number, runs=counts))
+def _counts_from(sender: int, anchors: np.ndarray, runs: np.ndarray, leg: parcels.Leg) -> pa.Table:
+    counted = records(_COUNT, anchor=anchors, sender=sender, runs=runs.clip(max=np.iinfo(_COUNT["runs"]).max))
+    return parcels.pack(leg.address(sender, anchors), counted)
+
+
+def _count_anchors(block: Block, runs: np.ndarray, leg: parcels.Leg) -> pa.Table:
+    return _counts_from(block.number, *np.unique(runs["anchor"], return_counts=True), leg)
 
 
-def _shared_anchors(counts: DataFrame, shards: int, crowd: float) -> DataFrame:
-    """Tell each block which of its anchors have several runs, and which more than ``crowd``."""
+def _shared_anchors(counts: DataFrame, legs: list[parcels.Leg], crowd: float) -> DataFrame:
+    """Tell each sender which of its anchors have several runs, and which more than ``crowd``.
+
+    The counts are on the first of the ``legs``. Their sums travel on, and the answers come back the same way.
+    """
+    shards, onward = legs[0].parts, legs[1:]
 
     def answer(mail: pa.Table) -> pa.Table:
         counted = parcels.unpack(mail, _COUNT)
         _, groups = np.unique(counted["anchor"], return_inverse=True)
         totals = np.bincount(groups, counted["runs"])[groups]
         counted, totals = counted[totals > 1], totals[totals > 1]
-        return parcels.pack(counted["block"], records(_SHARED, anchor=counted["anchor"], crowded=totals > crowd))
+        return parcels.pack(counted["sender"], records(_SHARED, anchor=counted["anchor"], crowded=totals > crowd))
+
+    def add_up(mail: pa.Table) -> pa.Table:
+        counted = parcels.unpack(mail, _COUNT)
+        anchors, groups = np.unique(counted["anchor"], return_inverse=True)
+        return _counts_from(parcels.addressee(mail), anchors, np.bincount(groups, counted["runs"]), onward[0])
+
+    def hand_back(mail: pa.Table, answers: pa.Table) -> pa.Table:
+        counted, shared = parcels.unpack(mail, _COUNT), parcels.unpack(answers, _SHARED)
+        places = pc.index_in(counted["anchor"], pa.array(shared["anchor"]))
+        return parcels.pack(counted["sender"][np.asarray(places.is_valid())], shared[places.drop_null().to_numpy()])
+
+    if not onward:
+        return parcels.deliver(counts, shards, answer, parcels.schema(_SHARED))
+    answered = _shared_anchors(parcels.deliver(counts, shards, add_up, parcels.schema(_COUNT)), onward, crowd)
+    both = parcels.by_part(counts, shards).cogroup(parcels.by_part(answered, shards))
+    return both.applyInArrow(hand_back, parcels.schema(_SHARED))
+
 
-    return parcels.deliver(counts, shards, answer, parcels.schema(_SHARED))
+def _runs_from(sender: int, sent: np.ndarray, texts: Iterable[bytes], leg: parcels.Leg) -> pa.Table:
+    """Runs go to the shard of their anchor with their bytes; known copies follow them without any."""
+    payloads = [*texts, *[b""] * np.count_nonzero(sent["copy"])]
+    parts = np.where(sent["copy"], sent["block"], leg.address(sender, sent["anchor"]))
+    return parcels.pack(parts, sent[list(_on_leg(leg).names)], payloads)
 
 
-def _send_runs(block: Block, shared: np.ndarray, length: int, shards: int) -> pa.Table:
-    """The runs that may repeat, with their bytes; the block's own copies ride along without bytes."""
+def _on_leg(leg: parcels.Leg) -> np.dtype:
+    """A run carries its anchor only while it has further to go."""
+    return _RELAYED if leg.reach < leg.parts else _SENT
+
+
+def _send_runs(block: Block, shared: np.ndarray, length: int, leg: parcels.Leg) -> pa.Table:
+    """The runs that may repeat, and the block's own copies."""
     found = _BlockRuns(block.texts, length, shared["anchor"][shared["crowded"]])
     runs = np.concatenate([found.whole, found.dissolved])
     runs = runs[np.asarray(pc.is_in(runs["anchor"], pa.array(shared["anchor"])))]
     both = np.concatenate([runs, found.copies])
     is_copy = np.arange(len(both)) >= len(runs)
     sent = records(
-        _SENT,
+        _RELAYED,
+        anchor=both["anchor"],
         doc_id=block.ids[block.texts.owners(both["start"])],
         block=block.number,
         start=both["start"],
         size=both["windows"] + length - 1,
         copy=is_copy,
     )
-    payloads = list(found.bytes_of(runs)) + [b""] * len(found.copies)
-    return parcels.pack(np.where(is_copy, block.number, both["anchor"] % shards), sent, payloads)
+    return _runs_from(block.number, sent, found.bytes_of(runs), leg)
 
 
-def _search_shard(mail: pa.Table, length: int) -> pa.Table:
-    """Lay a shard's runs out in corpus order, sort their suffixes, and report the repeats."""
-    sent = parcels.unpack(mail, _SENT)
+def _received(mail: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The runs and their bytes, both in corpus order, and the known copies."""
+    sent = parcels.unpack(mail, dtype)
     runs, copies = sent[~sent["copy"]], sent[sent["copy"]]
     order = np.lexsort((runs["start"], runs["doc_id"]))
     pieces = binary_column(flatten(mail["payload"])[0], offsets_of(runs["size"]))
-    (text, offsets), runs = flatten(pieces.take(order)), runs[order]
+    return runs[order], pieces.take(order), copies
+
 
+def _relay_runs(mail: pa.Table, leg: parcels.Leg) -> pa.Table:
+    """Send on the earliest of identical runs, and the others as copies."""
+    runs, pieces, copies = _received(mail, _RELAYED)
+    _, earliest = np.unique(pieces.dictionary_encode().indices.to_numpy(), return_index=True)
+    later = np.delete(runs, earliest)
+    later["copy"] = True
+    sent = np.concatenate([runs[earliest], later, copies])
+    return _runs_from(parcels.addressee(mail), sent, pieces.take(earliest).to_pylist(), leg)
+
+
+def _search_shard(mail: pa.Table, length: int) -> pa.Table:
+    """Lay a shard's runs out in corpus order, sort their suffixes, and report the repeats."""
+    runs, pieces, copies = _received(mail, _SENT)
+    text, offsets = flatten(pieces)
     starts = ranges(offsets[:-1], runs["size"] - (length - 1)).astype(np.int32)
     edges = np.flatnonzero(np.diff(repeated_starts(text, starts, length), prepend=False, append=False))
     owners = np.searchsorted(offsets, edges[::2], "right") - 1
@@ -174,6 +228,7 @@ def remove_repeated_strings(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = parcels.FAN_IN,
 ) -> DataFrame:
     """Remove every byte that a string of ``min_length`` bytes covers which also starts earlier.
 
@@ -183,28 +238,32 @@ def remove_repeated_strings(
 
     A null text counts as empty, and a text shorter than ``min_length`` stays whole. Rows that share an
     id are ordered by their text, so a repeated row loses its text to its twin. A row without an id
-    takes no part and comes back unchanged. A task holds one block, or one longer text.
+    takes no part and comes back unchanged. A task holds one block, or one longer text. ``block_bytes`` and
+    ``fan_in`` only place work.
     """
     if not 8 <= min_length <= _STRIDE:
         raise ValueError(f"min_length must be between 8 and {_STRIDE} bytes.")
     blocks = TextBlocks(docs, id_column, text_column, block_bytes)
     shards, crowd = blocks.count, max(2, blocks.mean_bytes // (2 * min_length))
+    first, *onward = legs = parcels.route(shards, fan_in)
 
     def count_runs(block: Block) -> pa.Table:
-        return _count_anchors(block, _BlockRuns(block.texts, min_length, np.empty(0, "u8")).whole, shards)
+        return _count_anchors(block, _BlockRuns(block.texts, min_length, np.empty(0, "u8")).whole, first)
 
     def count_dissolved(block: Block, mail: pa.Table) -> pa.Table:
         shared = parcels.unpack(mail, _SHARED)
         crowded = shared["anchor"][shared["crowded"]]
         runs = _BlockRuns(block.texts, min_length, crowded).dissolved if len(crowded) else np.empty(0, _RUN)
-        return _count_anchors(block, runs, shards)
+        return _count_anchors(block, runs, first)
 
     def send(block: Block, mail: pa.Table) -> pa.Table:
-        return _send_runs(block, parcels.unpack(mail, _SHARED), min_length, shards)
+        return _send_runs(block, parcels.unpack(mail, _SHARED), min_length, first)
 
     counted = parcels.schema(_COUNT)
-    anchors = _shared_anchors(blocks.visit(count_runs, counted), shards, crowd)
-    windows = _shared_anchors(blocks.visit_with(anchors, count_dissolved, counted), shards, np.inf)
-    runs = blocks.visit_with(anchors.union(windows), send, parcels.schema(_SENT, payload=True))
+    anchors = _shared_anchors(blocks.visit(count_runs, counted), legs, crowd)
+    windows = _shared_anchors(blocks.visit_with(anchors, count_dissolved, counted), legs, np.inf)
+    runs = blocks.visit_with(anchors.union(windows), send, parcels.schema(_on_leg(first), payload=True))
+    for leg in onward:
+        runs = parcels.deliver(runs, shards, partial(_relay_runs, leg=leg), parcels.schema(_on_leg(leg), payload=True))
     spans = parcels.deliver(runs, shards, lambda mail: _search_shard(mail, min_length), parcels.schema(SPAN))
     return blocks.cut(spans)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roomtide.llm import queries
+from roomtide.llm.common.parcels import route
 from roomtide.llm.common.texts import Texts
 from roomtide.llm.dedup.chunks import GEAR, chunk_borders, gear_hashes, remove_repeated_chunks
 from roomtide.llm.dedup.suffix_array import COVER, PERIOD, SuffixSorter, repeated_starts
@@ -118,6 +120,25 @@ def test_repeated_strings_equal_a_set_of_all_windows(spark, corpus, length, bloc
     assert rows_of(cut) == plain_cut(corpus, windows(length))
 
 
+@given(st.integers(1, 300), st.integers(2, 20), st.integers(0, 2**64 - 1))
+def test_a_key_that_every_part_holds_ends_in_one_part_without_crowding_any(parts, fan_in, key):
+    holders = range(parts)
+    for leg in route(parts, fan_in):
+        holders = Counter(leg.address(sender, np.array([key], "u8")).item() for sender in holders)
+        assert max(holders.values()) <= fan_in and set(holders) <= set(range(parts))
+    assert len(holders) == 1
+
+
+@pytest.mark.parametrize(
+    ("remove", "stretches", "min_span", "fan_in"),
+    [(remove_repeated_strings, windows(100), 1, 3), (remove_repeated_chunks, chunks, 100, 2)],
+    ids=["strings", "chunks"],
+)
+def test_merging_among_neighbouring_blocks_first_changes_nothing(spark, corpus, remove, stretches, min_span, fan_in):
+    cut = remove(documents(spark, corpus), block_bytes=40_000, fan_in=fan_in)
+    assert rows_of(cut) == plain_cut(corpus, stretches, min_span)
+
+
 def test_a_text_of_many_megabytes_is_searched_whole(spark):
     noise = random.Random(1).randbytes(3_500_000).hex()
     rows = [(1, f"{noise}<{noise[1000:1200]}>"), (2, f"({noise[5_999_900:6_000_150]})")]
