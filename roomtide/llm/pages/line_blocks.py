@@ -7,6 +7,7 @@ it *dives* to nothing. Of several such stretches the fullest is the article, wit
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,8 +20,15 @@ from roomtide.llm.pages.markup import HEADINGS, PARAGRAPHS, Element, Line, Page
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# Outside paragraphs, a line with a smaller share of unlinked text is part of a menu.
+# Outside paragraphs, a line with a smaller share of unlinked text is part of a menu, unless its list has more.
 _MIN_UNLINKED = 0.4
+_ITEMS = {"dd", "dt", "li"}
+# Headings above readers' comments, in English, French, German and Spanish.
+_COMMENTS = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments|commentaires|kommentare|comentarios)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:comment|commentaire|kommentar|comentario|repl(?:y|ies)|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 # How many times a text counts if it stands in an article element, and again if it stands with the headline.
 _EMPHASIS = 4
 
@@ -61,33 +69,71 @@ def _headline(page: Page) -> int:
     return -max((rank for rank in ranks if any(rank[:2])), default=(1,))[-1]
 
 
+def _story(page: Page, headline: int) -> Element | None:
+    """The article element that holds the headline, where that is a top heading or begins the page's title."""
+    if headline < 0:
+        return None
+    line = page.lines[headline]
+    if line.element.tag != "h1" and not page.title.startswith(line.text):
+        return None
+    return next((element for element in line.element.outward() if element.tag == "article"), None)
+
+
 def _content_rows(page: Page, headline: int) -> list[_Row]:
     """The lines outside menus and furniture. A box is the nearest article, or else the nearest frame.
 
-    What holds the headline and most of the text is the page's wrapper, whatever it calls itself. An article
-    within an article is a reader's comment.
+    What holds the headline with its article, or with most of the text, is a wrapper, whatever it calls itself.
+    An article within an article is a reader's comment. The headline may stand in a header of the article's own.
     """
     before = [0, *accumulate(line.length for line in page.lines)]
+    written = [0, *accumulate(len(line.text) for line in page.lines)]
     root, *elements = page.elements
-    boxes, dropped = {root: root}, set()
+    boxes, dropped, story = {root: root}, set(), _story(page, headline)
+    wrappers = set(story.outward()) if story else set()
     for element in elements:
         outer = boxes[element.parent]
-        is_box = element.tag == "article" or (element.is_frame and outer.tag != "article")
-        boxes[element] = element if is_box else outer
         held = before[element.end] - before[element.first]
         wraps = element.first <= headline < element.end and 2 * (held - page.lines[headline].length) > before[-1]
         is_aside = element.is_furniture or element.tag == outer.tag == "article"
-        if element.parent in dropped or (is_aside and not wraps):
+        if element.parent in dropped or (is_aside and not wraps and element not in wrappers):
             dropped.add(element)
+        is_box = element.tag == "article" or (element.is_frame and outer.tag != "article")
+        boxes[element] = element if is_box and element not in dropped else outer
+
+    def is_text(first: int, end: int) -> bool:
+        return before[end] - before[first] >= _MIN_UNLINKED * (written[end] - written[first])
 
     def is_content(number: int, line: Line) -> bool:
-        if line.element in dropped:
-            return number == headline and boxes[line.element].tag == "article"
-        return line.element.tag in PARAGRAPHS or line.length >= _MIN_UNLINKED * len(line.text)
+        element, box = line.element, boxes[line.element]
+        if element in dropped:
+            return number == headline and (box.tag == "article" or (box is not root and _names(line.text, page.title)))
+        in_text_list = element.tag in _ITEMS and is_text(element.parent.first, element.parent.end)
+        return element.tag in PARAGRAPHS or in_text_list or is_text(number, number + 1)
 
     return [_Row(*item, boxes[item[1].element]) for item in enumerate(page.lines) if is_content(*item)]
 
 
+def _names(heading: str, title: str) -> bool:
+    """Whether a heading is most of the title, and so not just the site's name that is added to it."""
+    return 2 * len(heading) > len(title) and heading in title
+
+
+def _without_comments(rows: list[_Row], headline: int) -> Iterator[_Row]:
+    """The rows less those from a heading that announces comments to the end of its box.
+
+    If a heading of the same or a higher rank follows in that box, it was a section of the text after all.
+    """
+    last_heading = {(row.box, row.line.element.tag): row.number for row in rows if row.line.element.tag in HEADINGS}
+    resume = 0
+    for row in rows:
+        tag = row.line.element.tag
+        if tag in HEADINGS and row.number > headline and _COMMENTS.fullmatch(row.line.text):
+            if all(last_heading.get((row.box, other), 0) <= row.number for other in HEADINGS if other <= tag):
+                resume = max(resume, row.box.end)
+        if row.number >= resume:
+            yield row
+
+
 def _are_alike(box: Element, other: Element) -> bool:
     """Whether two boxes are one, or are parts of one series such as the sections of a text."""
     in_series = box.tag == "section" or (box.tag == "div" and bool(box.name))
@@ -107,7 +153,7 @@ def main_text(source: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS)
     """The blocks of one page's article, in order and with an empty line between them."""
     page = Page(source)
     headline = _headline(page)
-    rows = _content_rows(page, headline)
+    rows = list(_without_comments(_content_rows(page, headline), headline))
     if not rows:
         return ""
     titled = next((row.box for row in rows if row.number == headline), None)
@@ -117,7 +163,10 @@ def main_text(source: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS)
         for row in spaced
     ]
     stretches = surges_and_dives(lengths, window, surge)
-    fullest = max(stretches, key=lambda stretch: sum(lengths[place] for place in stretch))
+    # No length makes up for a surge in the very article that the title names.
+    is_named = titled is not None and titled.tag == "article" and _names(page.lines[headline].text, page.title)
+    named = [stretch for stretch in stretches if is_named and len(stretch) > 1 and spaced[stretch[0]].box is titled]
+    fullest = max(named or stretches, key=lambda stretch: sum(lengths[place] for place in stretch))
     home = spaced[fullest[0]].box
 
     # Boxes within a text, and the borders of its sections, interrupt it. So it goes on to the last stretch

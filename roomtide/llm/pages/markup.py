@@ -5,16 +5,20 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements that start a block: those that structure a text, and those that frame a part of the page.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = HEADINGS | {"p", "blockquote", "pre"}
-_PROSE = PARAGRAPHS | set("address caption dd details dl dt figcaption figure li ol summary table th tr ul".split())
+_PROSE = PARAGRAPHS | set(
+    "address caption dd details dl dt figcaption figure hgroup li ol summary table th tr ul".split()
+)
 _FRAMES = {"article", "center", "div", "main", "section", "td"}
 # Elements, roles and words in class names or ids by which a page says that a part is not its content.
-_FURNITURE_TAGS = set("aside button dialog footer form header label menu nav select svg template".split())
+_INLINE_FURNITURE = {"audio", "button", "canvas", "label", "object", "select", "svg", "video"}
+_FURNITURE_TAGS = _INLINE_FURNITURE | set("aside dialog fieldset footer form header menu nav search template".split())
 _FURNITURE_WORDS = set(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header "
@@ -22,7 +26,6 @@ _FURNITURE_WORDS = set(
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_INLINE_FURNITURE = {"button", "label", "select", "svg"}
 _BLOCKS = _PROSE | _FRAMES | _FURNITURE_TAGS - _INLINE_FURNITURE | {"hr"}
 # The open element that a start tag ends, besides a paragraph, when the source leaves its end tag out.
 _ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -37,8 +40,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as has-sidebar or tag-social describe the content instead of naming a part.
-_DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Class names such as has-sidebar, tag-social or comments-open describe the content instead of naming a part.
+_DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\b[a-z]+[-_](?:open|closed|enabled|disabled)\b")
+# A slash at the end of an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -58,8 +63,16 @@ class Element:
 
     @property
     def is_frame(self) -> bool:
-        """Whether it sets a part of the page apart. A nameless wrapper of one line is just a paragraph."""
-        return self.tag not in _PROSE and bool(self.name or self.tag == "section" or self.end - self.first > 1)
+        """Whether it sets a part of the page apart. A cell or nameless wrapper of one line is just a paragraph."""
+        is_marked = self.tag == "section" or (bool(self.name) and self.tag != "td")
+        return self.tag not in _PROSE and (is_marked or self.end - self.first > 1)
+
+    def outward(self) -> Iterator[Element]:
+        """This element and the blocks around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Line(NamedTuple):
@@ -79,11 +92,12 @@ def _described(tag: str, source: str) -> Element:
         return Element(tag, is_furniture=tag in _FURNITURE_TAGS)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     # A heading is named after its subject, which may well be cookies or menus.
-    naming = () if tag in HEADINGS else ("class", "id", "role")
+    naming = () if tag in HEADINGS else ("class", "id", "role", "itemprop")
     names = _DESCRIPTION.sub("", " ".join(values.get(name, "") for name in naming))
     is_furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in values
+        or (tag not in HEADINGS and values.get("aria-label", "").lower() in _FURNITURE_WORDS)
         or bool(_INVISIBLE.search(values.get("style", "")))
         or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     )
@@ -136,7 +150,7 @@ class Page:
             self._end_line()
             while self._block.tag == "p" or self._block.tag in _ENDS_OPEN.get(tag, ()):
                 self._close(self._block.tag)
-        if tag in _VOID or (tag != "a" and attributes.endswith("/")):
+        if tag in _VOID or (tag != "a" and _SELF_CLOSING.search(attributes[-2:])):
             return
         element = _described(tag, attributes)
         self._open.append(element)

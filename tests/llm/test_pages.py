@@ -46,6 +46,18 @@ LAYOUTS = {
     "table": f"""<TABLE><TR><TD>{MENU}<TD><H1>{TITLE}</H1>{"<BR> <BR>".join(PARAGRAPHS)}<TD>{BLURB}
         <TR><TD>{SMALL_PRINT}</TABLE>""",
     "form around all": f"<form><nav>{MENU}</nav><div><h1>{TITLE}</h1>{BODY}</div><footer>{SMALL_PRINT}</form>",
+    "header of its own": f"""{MENU}<div class=post><div class=entry-header><h1>{TITLE}</h1></div>
+        <div class=entry-content>{BODY}</div></div><div>{SMALL_PRINT}</div>""",
+    "header in main": f"<header><h1>Site</h1>{MENU}</header><main><header><h1>{TITLE}</h1></header>{BODY}</main>",
+    "one long comment": f"""{MENU}<div class=k1><h1>{TITLE}</h1>{BODY}</div>
+        <div class=k2><h3>1 Comment</h3><p>{prose(40, 3000)}</div>""",
+    "comments in the same box": f"""<div><h1>{TITLE}</h1>{BODY}<h2>Kommentare (6)</h2>
+        {wrapped("<div><h4>{}</h4><p>{}</div>", COMMENTS)}</div>""",
+    "dwarfed": f"""<div class=k1><p>{prose(41, 9000)}</div>
+        <div class="page sidebar-left"><article class=comments-open><h1>{TITLE}</h1>{BODY}</article></div>""",
+    "embedded": f"""<article><h1>{TITLE}</h1>{START}<video>{NOTICE}</video><div aria-label=Advertisement>{ADVERT}</div>
+        <div class=ad data-path=/a/>{ADVERT}</div>{REST}<fieldset><legend>Poll</legend>{BLURB}</fieldset>
+        {wrapped("<div itemprop=comment>{}<p>{}</div>", COMMENTS)}</article>""",
     "cut off": f"<nav>{MENU}</nav><article><h1>{TITLE}</h1>{wrapped('<p><b>{}<br>')}<a href='/ne",
 }
 
@@ -68,6 +80,11 @@ def test_the_article_comes_back_from_every_layout(layout, between_tags):
         ("<p>See<ul><li>one<li><a href=x>two</a> more</ul><p><a href=y>all", "See\n\none\n\ntwo more\n\nall"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         (f"<nav>{MENU}</nav><footer>{SMALL_PRINT}</footer>", ""),
+        ("<div><p>Rates<table><tr><td class=n>a<td class=n>1</table></div>", "Rates\n\na\n\n1"),
+        ("<p>Take<ul><li>some flour<li><a href=x>salt</a></ul>", "Take\n\nsome flour\n\nsalt"),
+        ("<h1>C</h1><h2>Comments</h2><p>Use //<h2>Loops</h2>", "C\n\nComments\n\nUse //\n\nLoops"),
+        ("<title>Site: a long story</title><div id=a><header><h1>Site</h1></header><p>Once</div>", "Once"),
+        ("<hgroup><h1>Top</h1>below</hgroup>text", "Top\n\nbelow\n\ntext"),
         ("no markup at all", "no markup at all"),
         ("<div class=a><p>first</p></div><div class=b><p>other</p></div>", "first"),
     ],
