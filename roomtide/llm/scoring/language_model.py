@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.common import parcels
-from roomtide.llm.common.arrays import GOLDEN, look_up, mix, offsets_of, ranges, records, sums_between
+from roomtide.llm.common.arrays import GOLDEN, look_up, mix, offsets_of, ranges, records, run_heads, sums_between
 from roomtide.llm.common.blocks import Block, TextBlocks
 from roomtide.llm.common.frames import ids_and_texts, map_batches, measure_parts
 from roomtide.llm.common.texts import Texts, small_batches
@@ -37,8 +37,8 @@ _FETCH_BYTES = 6 << 20
 # A word's count takes one byte; what the few commoner words have beyond that is listed apart.
 _BYTE_COUNT = 255
 _EXCESS = np.dtype([("word", "u8"), ("excess", "i8")])
-_QUESTION = np.dtype([("key", "u8"), ("block", "i4")])
-_ANSWER = np.dtype([("key", "u8"), ("level", "u1"), ("exact", "i8")])
+_LEVEL = np.dtype([("level", "u1")])
+_EXACT = np.dtype([("exact", "i8")])
 _TALLIES = "part int, words binary, grams binary"
 _SHARD = "part int, cells binary, words binary, counts binary, excess binary, tokens long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -72,6 +72,22 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
+def _addresses(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Each key's shard and fingerprint as one number, which is all that the filters know of it."""
+    return _shard_of(keys, shards) << 32 | keys.astype(np.uint32)
+
+
+def _tallies(
+    words: np.ndarray, word_counts: np.ndarray | int, grams: np.ndarray, gram_counts: np.ndarray | int, shards: int
+) -> pa.Table:
+    """Sorted word keys and n-gram addresses with their counts, packed for their shards."""
+    mail = (
+        pack_tallies(_shard_of(words, shards), words, word_counts, "words"),
+        pack_tallies(grams >> 32, grams.astype(np.uint32), gram_counts, "grams"),
+    )
+    return pa.concat_tables(mail, promote_options="default")
+
+
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, groups = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(groups, counts).astype(np.int64)
@@ -82,12 +98,8 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterat
         pieces = [_Grams(piece["text"], order) for piece in small_batches([batch])]
         words, word_counts = np.unique(np.concatenate([own.keys[0][1:] for own in pieces]), return_counts=True)
         keys = np.concatenate([own.longer_grams() for own in pieces])
-        grams, gram_counts = np.unique(_shard_of(keys, shards) << 32 | keys.astype(np.uint32), return_counts=True)
-        mail = (
-            pack_tallies(_shard_of(words, shards), words, word_counts, "words"),
-            pack_tallies(grams >> 32, grams.astype(np.uint32), gram_counts, "grams"),
-        )
-        yield from pa.concat_tables(mail, promote_options="default").to_batches()
+        grams, gram_counts = np.unique(_addresses(keys, shards), return_counts=True)
+        yield from _tallies(words, word_counts, grams, gram_counts, shards).to_batches()
 
 
 def _build_shard(mail: pa.Table) -> pa.Table:
@@ -142,6 +154,17 @@ def _probe(loaded: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray,
     return levels, look_up(loaded["words"], loaded["counts"], keys) + excess
 
 
+def _answer(mail: pa.Table, shard: pa.Table) -> pa.Table:
+    """For each asking block, the levels of its n-grams and the counts of its words, in the order asked."""
+    loaded = _load((row | {"part": 0} for row in shard.to_pylist()), 1)
+    grams, gram_blocks = unpack_tallies(mail["grams"], "u4")
+    words, word_blocks = unpack_tallies(mail["words"], "u8")
+    levels = parcels.pack(gram_blocks, records(_LEVEL, level=_probe(loaded, grams.astype(np.uint64))[0]))
+    exact = parcels.pack(word_blocks, records(_EXACT, exact=_probe(loaded, words)[1]))
+    answers = pa.concat_tables([levels, exact], promote_options="default")
+    return answers.append_column("shard", mail["part"].take(np.zeros(len(answers), np.int64)))
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """Turns counts into log probabilities; ``mass`` is the denominator of the add-one estimate."""
@@ -233,31 +256,30 @@ class LanguageModel:
         return lookup
 
     def _score_by_shuffle(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
+        """Questions are tallies with the asking block for a count. Answers keep their order, and so need no keys."""
         blocks, shards = TextBlocks(texts, "doc_id", "text"), self.shards
 
-        def ask(block: Block) -> pa.Table:
-            keys, _ = np.unique(_Grams(block.rows["text"], scorer.order).keys, return_counts=True)
-            return parcels.pack(_shard_of(keys, shards), records(_QUESTION, key=keys, block=block.number))
+        def wanted(block: Block) -> tuple[np.ndarray, np.ndarray]:
+            keys = _Grams(block.rows["text"], scorer.order).keys
+            words, addresses = np.sort(keys[0]), np.sort(_addresses(np.concatenate(keys), shards))
+            return words[run_heads(words)], addresses[run_heads(addresses)]
 
-        def answer(mail: pa.Table, shard: pa.Table) -> pa.Table:
-            asked = parcels.unpack(mail, _QUESTION)
-            levels, exact = _probe(_load((row | {"part": 0} for row in shard.to_pylist()), 1), asked["key"])
-            found = records(_ANSWER, key=asked["key"], level=levels, exact=exact)
-            return parcels.pack(asked["block"][levels > 0], found[levels > 0])
+        def ask(block: Block) -> pa.Table:
+            words, addresses = wanted(block)
+            return _tallies(words, block.number, addresses, block.number, shards)
 
         def score(block: Block, mail: pa.Table) -> pa.Table:
-            found = parcels.unpack(mail, _ANSWER)
-            order = np.argsort(found["key"])
-            known, levels, exact = (found[name][order] for name in _ANSWER.names)
+            (words, addresses), in_order = wanted(block), mail.sort_by("shard")
+            levels, exact = parcels.unpack(in_order, _LEVEL)["level"], parcels.unpack(in_order, _EXACT)["exact"]
 
             def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                return look_up(known, levels, keys), look_up(known, exact, keys)
+                return look_up(addresses, levels, _addresses(keys, shards)), look_up(words, exact, keys)
 
             return pa.Table.from_batches(scorer.score(block.rows.to_batches(), lookup))
 
-        questions = parcels.by_part(blocks.visit(ask, parcels.schema(_QUESTION)), shards)
-        answers = questions.cogroup(parcels.by_part(self.table, shards))
-        return blocks.visit_with(answers.applyInArrow(answer, parcels.schema(_ANSWER)), score, _SCORES)
+        asked = parcels.by_part(blocks.visit(ask, _TALLIES), shards).cogroup(parcels.by_part(self.table, shards))
+        answers = asked.applyInArrow(_answer, f"{parcels.schema(_LEVEL, _EXACT)}, shard int")
+        return blocks.visit_with(answers, score, _SCORES)
 
 
 def fit_language_model(

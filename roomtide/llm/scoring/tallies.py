@@ -17,7 +17,7 @@ def _entry(key_type: np.dtype | str) -> np.dtype:
     return np.dtype([("gap", key_type), ("count", "u4")])
 
 
-def pack_tallies(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray, column: str) -> pa.Table:
+def pack_tallies(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray | int, column: str) -> pa.Table:
     """One row for each ``part``, with its keys and counts in ``column``. The input is sorted by part and key."""
     starts, compressor, packed = np.flatnonzero(run_heads(parts)), zstandard.ZstdCompressor(level=1), []
     gaps = keys - np.roll(keys, 1)
