@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,9 @@ from roomtide.models.trees.forest import Forest, expected_sum, leaf_sums, shaple
 from roomtide.models.trees.train import MODEL
 from roomtide.settings import TreeSettings
 
+# From a forest, its features and some rows, the summed leaves of each row under each of several suppositions.
+Variants = Callable[[Forest, Sequence[str], np.ndarray], np.ndarray]
+
 # A dataset is scored in shards of about this many rows, each with its own copy of the forest.
 SHARD_ROWS = 100_000
 # The flags must lower the mean absolute error by more than this to be used.
@@ -31,24 +35,29 @@ def score_held_out(
     params: TreeSettings,
     explain: bool = False,
     shard_rows: int = SHARD_ROWS,
+    variants: Variants | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each model's test rows with their ``prediction``.
 
     With ``explain``, rows also get one Shapley value per feature in ``contributions``; those add up
-    with ``base_value`` to the log of the prediction.
+    with ``base_value`` to the log of the prediction. With ``variants``, they get an array of that name with
+    a prediction for each. Further columns of the rows pass through if named in ``keep``.
     """
     shards = f"int(ceil(dataset_rows / {shard_rows}))"
     tests = (
         held_out_rows(rows, models.select(*MODEL, *FOLD_SIZES, "test_dates"), DATASET)
         .selectExpr(
-            "line_id", *MODEL, *FOLD_SIZES, "target", "weight", "x", f"int(pmod(ticket, {shards})) shard"
+            "line_id", *MODEL, *FOLD_SIZES, "target", "weight", *keep, "x", f"int(pmod(ticket, {shards})) shard"
         )
     )
     schema = f"{ddl(tests.drop('x', 'shard'))}, prediction double"
     if explain:
         schema += ", base_value double, features array<string>, contributions array<double>"
+    if variants:
+        schema += ", variants array<double>"
     return apply_to_groups(
-        partial(_score, trees=params.trees, explain=explain),
+        partial(_score, trees=params.trees, explain=explain, variants=variants),
         tests,
         forests.selectExpr("*", f"explode(sequence(0, {shards} - 1)) AS shard"),
         [*MODEL, "shard"],
@@ -57,7 +66,7 @@ def score_held_out(
     )
 
 
-def _score(rows: pa.Table, models: list[Record], trees: int, explain: bool) -> pa.Table:
+def _score(rows: pa.Table, models: list[Record], trees: int, explain: bool, variants: Variants | None) -> pa.Table:
     (model,) = models
     forest, features = Forest.from_columns(model, trees), model["features"]
     x = np.ascontiguousarray(matrix(rows["x"])[:, : len(features)])
@@ -70,6 +79,8 @@ def _score(rows: pa.Table, models: list[Record], trees: int, explain: bool) -> p
             "features": pa.repeat(list(features), len(rows)),
             "contributions": list(shapley_values(forest, x)[which]),
         }
+    if variants:
+        columns["variants"] = list(np.exp(model["intercept"] + variants(forest, features, x))[which])
     return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from roomtide.models import audit, baseline, comparison, model_input
 from roomtide.models.folds import FOLD, FOLD_SIZES, HOTEL, calendars, restrict, split, with_sides
-from roomtide.models.glm import design, inference, ridge
+from roomtide.models.glm import clustered, design, inference, ridge
 from roomtide.models.metrics import score
 from roomtide.models.tasks import Examples, merge_repeats
-from roomtide.models.trees import apply, features, importance, train
+from roomtide.models.trees import apply, curves, features, importance, train
 from roomtide.operators.joins import shuffle_join
 from roomtide.plans.base import Plan
 from roomtide.session import materialize, run_together
@@ -165,6 +165,11 @@ class GlmPlan(Plan):
         """Their coefficients per fold."""
         return inference.coefficients(self.unpenalised)
 
+    @cached_property
+    def clustered_coefficients(self) -> DataFrame:
+        """The same with errors clustered by night."""
+        return clustered.clustered_coefficients(self.examples.rows, self.unpenalised, self.settings)
+
     @cached_property
     def coefficient_summary(self) -> DataFrame:
         """Their coefficients across folds."""
@@ -282,6 +287,20 @@ class TreePlan(Plan):
         """Their mean size across folds."""
         return importance.contribution_summary(self.fold_contributions)
 
+    def learning_curve(self, every: int = 25) -> DataFrame:
+        """Held-out errors after every so many trees."""
+        counts = curves.tree_counts(self.params.trees, every)
+        variants = curves.first_trees(counts)
+        scored = apply.score_held_out(self.rows, self.models, self.forests, self.params, variants=variants)
+        return curves.learning_curve(scored, counts)
+
+    def price_response(self, percents: Sequence[int] = curves.PRICE_PERCENTS) -> DataFrame:
+        """Pickup and revenue predicted for held-out rows, were the own price higher or lower by these percents."""
+        percents, rows = curves.price_changes(percents), curves.with_own_price(self.rows, self.datasets)
+        options = {"variants": curves.repriced(percents), "keep": ["own_price"]}
+        scored = apply.score_held_out(rows, self.models, self.forests, self.params, **options)
+        return curves.price_response(scored, percents)
+
 
 class ComparisonPlan(Plan):
     """All models together. Without trees in the settings, ``trees`` is None."""
