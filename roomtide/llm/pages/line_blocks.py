@@ -29,6 +29,9 @@ _COMMENTS = re.compile(
     r"|\d+ (?:comment|commentaire|kommentar|comentario|repl(?:y|ies)|responses?)|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+# Labels above adverts in the same languages, and the start of a copyright notice.
+_ADVERT_LABELS = {"advertisement", "sponsored content", "publicité", "anzeige", "werbung", "publicidad"}
+_COPYRIGHT = re.compile(r"(?:(?:©|\(c\)|copyright) ?){1,2}(?:19|20)\d\d", re.IGNORECASE)
 # How many times a text counts if it stands in an article element, and again if it stands with the headline.
 _EMPHASIS = 4
 
@@ -84,6 +87,7 @@ def _content_rows(page: Page, headline: int) -> list[_Row]:
 
     What holds the headline with its article, or with most of the text, is a wrapper, whatever it calls itself.
     An article within an article is a reader's comment. The headline may stand in a header of the article's own.
+    A copyright notice is a footer only as the last line of the page, outside every box.
     """
     before = [0, *accumulate(line.length for line in page.lines)]
     written = [0, *accumulate(len(line.text) for line in page.lines)]
@@ -107,6 +111,10 @@ def _content_rows(page: Page, headline: int) -> list[_Row]:
         element, box = line.element, boxes[line.element]
         if element in dropped:
             return number == headline and (box.tag == "article" or (box is not root and _names(line.text, page.title)))
+        if element.tag in ("p", "div") and (line.is_link_row or line.text[:20].lower() in _ADVERT_LABELS):
+            return False
+        if box is root and 0 < number == len(page.lines) - 1 and _COPYRIGHT.match(line.text):
+            return False
         in_text_list = element.tag in _ITEMS and is_text(element.parent.first, element.parent.end)
         return element.tag in PARAGRAPHS or in_text_list or is_text(number, number + 1)
 
@@ -134,6 +142,19 @@ def _without_comments(rows: list[_Row], headline: int) -> Iterator[_Row]:
             yield row
 
 
+def _without_bare_headings(rows: list[_Row], headline: int) -> list[_Row]:
+    """The rows less the headings within a text whose whole section was left out, such as a list of links."""
+    kept = []
+    for row in reversed(rows):
+        tag, end = row.line.element.tag, min(kept[-1].number, row.box.end) if kept else row.box.end
+        if tag in HEADINGS and max(headline + 1, row.box.first) < row.number < end - 1:
+            following = kept[-1].line.element.tag if end < row.box.end else tag
+            if following in HEADINGS and following <= tag:
+                continue
+        kept.append(row)
+    return kept[::-1]
+
+
 def _are_alike(box: Element, other: Element) -> bool:
     """Whether two boxes are one, or are parts of one series such as the sections of a text."""
     in_series = box.tag == "section" or (box.tag == "div" and bool(box.name))
@@ -153,7 +174,7 @@ def main_text(source: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS)
     """The blocks of one page's article, in order and with an empty line between them."""
     page = Page(source)
     headline = _headline(page)
-    rows = list(_without_comments(_content_rows(page, headline), headline))
+    rows = _without_bare_headings(list(_without_comments(_content_rows(page, headline), headline)), headline)
     if not rows:
         return ""
     titled = next((row.box for row in rows if row.number == headline), None)

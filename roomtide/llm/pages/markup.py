@@ -47,6 +47,8 @@ _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# So many links with no word between them are a menu, whatever element they stand in.
+_MENU_LINKS = 3
 
 
 @dataclass(eq=False)
@@ -76,11 +78,12 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters lie outside links, and the element that it stands in."""
+    """A block's text, how many of its characters lie outside links, its element, and whether it is all links."""
 
     text: str
     length: int
     element: Element
+    is_link_row: bool
 
 
 def _plain(source: str) -> str:
@@ -97,6 +100,7 @@ def _described(tag: str, source: str) -> Element:
     is_furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in values
+        or values.get("aria-hidden") == "true"
         or (tag not in HEADINGS and values.get("aria-label", "").lower() in _FURNITURE_WORDS)
         or bool(_INVISIBLE.search(values.get("style", "")))
         or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
@@ -111,7 +115,7 @@ class Page:
     def __init__(self, source: str):
         self.title, self.lines, self.elements = "", [], [Element("")]
         self._block, self._open, self._open_tags = self.elements[0], [], Counter()
-        self._pieces, self._linked, self._link, self._hiding = [], 0, None, None
+        self._pieces, self._links, self._link, self._hiding = [], {}, None, None
         position, after_break = 0, False
         for markup in _MARKUP.finditer(source):
             if text := source[position : markup.start()]:
@@ -138,12 +142,15 @@ class Page:
         if not self._hiding:
             self._pieces.append(_plain(source))
             if self._link:
-                self._linked += len(" ".join(self._pieces[-1].split()))
+                self._links[len(self._pieces) - 1] = self._link
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, max(len(text) - self._linked, 0), self._block))
-        self._pieces, self._linked = [], 0
+            linked = sum(len(" ".join(self._pieces[place].split())) for place in self._links)
+            between = (piece for place, piece in enumerate(self._pieces) if place not in self._links)
+            is_link_row = len(set(self._links.values())) >= _MENU_LINKS and not any(map(str.isalnum, "".join(between)))
+            self.lines.append(Line(text, max(len(text) - linked, 0), self._block, is_link_row))
+        self._pieces, self._links = [], {}
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:

@@ -13,6 +13,7 @@ from tests.llm.corpora import in_order, prose, tuples, with_clashes
 
 TITLE, PARAGRAPHS = prose(0, 6), [prose(1, 60), "Short one.", prose(2, 35), prose(3, 80), "The end."]
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(10, 18)) + "</ul>"
+LINK_ROW = " | ".join(f"<a href='/{n}'>{prose(n, 2)}</a>" for n in range(10, 14))
 NOTICE, ADVERT, BLURB, SMALL_PRINT = (prose(seed, 22) for seed in range(20, 24))
 COMMENTS = [(prose(seed, 2), prose(seed + 50, 70)) for seed in range(30, 36)]
 
@@ -58,6 +59,12 @@ LAYOUTS = {
     "embedded": f"""<article><h1>{TITLE}</h1>{START}<video>{NOTICE}</video><div aria-label=Advertisement>{ADVERT}</div>
         <div class=ad data-path=/a/>{ADVERT}</div>{REST}<fieldset><legend>Poll</legend>{BLURB}</fieldset>
         {wrapped("<div itemprop=comment>{}<p>{}</div>", COMMENTS)}</article>""",
+    "no boxes": f"<p>[ {LINK_ROW} ]<h1>{TITLE}</h1>{BODY}<hr><p>{LINK_ROW}<p>&copy; 2020 {SMALL_PRINT}",
+    "further reading": f"<article><h1>{TITLE}</h1>{BODY}<h2>Read next</h2>{MENU}<h2>Topics</h2><p>{LINK_ROW}</article>",
+    "headed furniture": f"""<article><h1>{TITLE}</h1>{BODY}<h3>Join the talk</h3>
+        {wrapped("<div class=comment>{}<p>{}</div>", COMMENTS)}<h3>Stay in touch</h3><form>{BLURB}</form></article>""",
+    "labelled advert": f"""<article><h1>{TITLE}</h1>{START}<p>Advertisement</p><iframe src=x></iframe>
+        <div aria-hidden=true><p>{BLURB}</div>{REST}</article>""",
     "cut off": f"<nav>{MENU}</nav><article><h1>{TITLE}</h1>{wrapped('<p><b>{}<br>')}<a href='/ne",
 }
 
@@ -85,6 +92,12 @@ def test_the_article_comes_back_from_every_layout(layout, between_tags):
         ("<h1>C</h1><h2>Comments</h2><p>Use //<h2>Loops</h2>", "C\n\nComments\n\nUse //\n\nLoops"),
         ("<title>Site: a long story</title><div id=a><header><h1>Site</h1></header><p>Once</div>", "Once"),
         ("<hgroup><h1>Top</h1>below</hgroup>text", "Top\n\nbelow\n\ntext"),
+        ("<h1>T</h1><h2>One</h2><div class=ad>buy</div><p>a<h2>Two</h2>", "T\n\nOne\n\na\n\nTwo"),
+        ("<h1>T</h1><h2>One</h2><nav>up</nav><h3>Part</h3><p>a", "T\n\nOne\n\nPart\n\na"),
+        ("<p><a href=a>Ann</a>, <a href=b>Bo</a> and <a href=c>Cy</a>.", "Ann, Bo and Cy."),
+        ("<article><p>A licence<p>Copyright 2020 Ann</article>", "A licence\n\nCopyright 2020 Ann"),
+        ("<p>© 1 marks it<p>Copyright is old", "© 1 marks it\n\nCopyright is old"),
+        ("<h1>Trades</h1><h2>Advertisement</h2><p>sells", "Trades\n\nAdvertisement\n\nsells"),
         ("no markup at all", "no markup at all"),
         ("<div class=a><p>first</p></div><div class=b><p>other</p></div>", "first"),
     ],
