@@ -22,6 +22,7 @@ from roomtide.jobs.extract import run_extract
 from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import run_preprocessing
+from roomtide.jobs.review import run_model_review
 from roomtide.jobs.validation import run_validation
 from roomtide.jobs.wide_import import import_wide_csv
 from roomtide.session import build_session, materialize
@@ -191,6 +192,11 @@ def _model(spark: SparkSession, options: Options) -> DataFrame:
     return modelling.run_model_comparison(lines, options.output, _model_settings(options))
 
 
+def _review(spark: SparkSession, options: Options) -> DataFrame:
+    """Show per hotel how far regression and trees agree on the effect of its price, and where the trees overfit."""
+    return run_model_review(_model_lines(spark, options), options.output, _model_settings(options))
+
+
 def _forecast(spark: SparkSession, options: Options) -> DataFrame:
     """Train and store a model per hotel, and predict the nights after the last one learnt from."""
     lines, scope = _model_lines(spark, options), (options.last_night, _settings(ModelSettings, options))
@@ -255,6 +261,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
         ["model-input", "layout", "output", "hotels", "stay-start", "stay-end", "realized-cutoff"]
         + [*_DESIGN, "no-trees", "max-bins"],
     ),
+    "review": (_review, ["model-input", "layout", "output", "hotels", "stay-start", "stay-end", *_DESIGN, "max-bins"]),
     "end-to-end": (_end_to_end, [*_PANEL, *_DESIGN, "no-trees", "max-bins", "resume"]),
     "forecast": (
         _forecast,
