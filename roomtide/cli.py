@@ -56,6 +56,7 @@ _OPTIONS = {
     "price-start": _DATE | {"help": "start of the prices used; default: the start of the run"},
     "realized-cutoff": _DATE | {"help": "label for the reports; default: today"},
     "no-fill": {"dest": "fill_prices", "action": "store_false", "help": "leave price gaps open"},
+    "gzip": {"action": "store_true", "help": "write .csv.gz files, which take a fraction of the disk"},
     "model-input": {"required": True, "help": "where the model input lies"},
     "layout": {
         "choices": ["preprocessed", "wide-csv", "table"],
@@ -152,7 +153,7 @@ def _interval(spark: SparkSession, options: Options) -> DataFrame:
 def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
     """Write the as-of panel, the model input and the quality reports."""
     settings = _settings(PanelSettings, options)
-    return run_preprocessing(_sources(spark, options), options.output, settings)
+    return run_preprocessing(_sources(spark, options), options.output, settings, compress=options.gzip)
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
@@ -252,7 +253,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
     "extract": (_extract, ["db-config", "readers", "output", *_SCOPE, "open-ended"]),
     "validate": (_validate, _SOURCES),
     "interval": (_interval, [*_SOURCES, "hotels", "strict-hotels", "decision-start", "price-start"]),
-    "preprocess": (_preprocess, _PANEL),
+    "preprocess": (_preprocess, [*_PANEL, "gzip"]),
     "export": (_export, [*_PANEL, "decision-start", "shape"]),
     "verify": (_verify, ["folder"]),
     "import": (_import, ["model-input", "output", "hotels", "stay-start", "stay-end", *_TARGETS]),

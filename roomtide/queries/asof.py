@@ -174,9 +174,9 @@ def rooms_on_books_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the panel, the model input and the quality reports, and return each hotel's summary."""
+    """Write the panel, the model input and the quality reports as gzipped CSV, and return each hotel's summary."""
     output = output or new_work_folder(spark, "preprocessing")
-    return run_preprocessing(Sources.from_folder(spark, data_dir), output)
+    return run_preprocessing(Sources.from_folder(spark, data_dir), output, compress=True)
 
 
 def panel_window_extension_job(
