@@ -158,9 +158,11 @@ def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Write wide tables with one set of columns per competitor."""
+    if options.gzip and options.shape != "hotel-files":
+        raise InputError("Of the exports, only --shape hotel-files takes --gzip.")
     export, settings = {
         "by-hotel": (exports.export_by_hotel, PanelSettings),
-        "hotel-files": (export_hotel_files, PanelSettings),
+        "hotel-files": (partial(export_hotel_files, compress=options.gzip), PanelSettings),
         "stacked": (exports.export_stacked, PanelSettings),
         "stacked-csv": (partial(exports.export_stacked, dense=True), PanelSettings),
         "interval": (exports.export_interval_by_hotel, IntervalSettings),
@@ -254,7 +256,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
     "validate": (_validate, _SOURCES),
     "interval": (_interval, [*_SOURCES, "hotels", "strict-hotels", "decision-start", "price-start"]),
     "preprocess": (_preprocess, [*_PANEL, "gzip"]),
-    "export": (_export, [*_PANEL, "decision-start", "shape"]),
+    "export": (_export, [*_PANEL, "decision-start", "shape", "gzip"]),
     "verify": (_verify, ["folder"]),
     "import": (_import, ["model-input", "output", "hotels", "stay-start", "stay-end", *_TARGETS]),
     "model": (

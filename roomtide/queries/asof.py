@@ -155,9 +155,9 @@ def all_hotels_wide_export(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def hotel_wide_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each hotel's panel, model input and model-ready rows with its competitors as columns."""
+    """Write each hotel's panel, model input and model-ready rows with its competitors as columns, gzipped."""
     output = output or new_work_folder(spark, "hotel-files")
-    return export_hotel_files(Sources.from_folder(spark, data_dir), output)
+    return export_hotel_files(Sources.from_folder(spark, data_dir), output, compress=True)
 
 
 def hotel_file_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.preprocessing import computed_plan, run_preprocessing
 from roomtide.queries import asof
 from roomtide.settings import PanelSettings
@@ -75,3 +76,9 @@ def test_a_store_that_only_spark_opens_gets_gzipped_files_too(spark, tmp_path, m
     lines = spark.range(2).selectExpr("0 AS k", "id", "string(id) AS text")
     named_files.write_named_files(lines, "k", ["id"], str(tmp_path), "t.csv.gz", "n")
     assert [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("k=0/*.gz")] == [b"n\n0\n1\n"]
+
+
+def test_each_hotels_complete_files_are_stored_gzipped(spark, tables, sources, tmp_path):
+    listed = asof.hotel_wide_export_job(spark, tables, f"{tmp_path}/packed")
+    assert_same_rows(listed, export_hotel_files(sources, f"{tmp_path}/plain"))
+    assert_gzipped_copy(tmp_path / "packed", tmp_path / "plain")
