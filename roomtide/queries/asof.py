@@ -161,9 +161,9 @@ def hotel_wide_export_job(spark: SparkSession, data_dir: str, output: str | None
 
 
 def hotel_file_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each hotel's complete files, and hold every stored file against the checksum of its writer."""
+    """Write each hotel's complete files gzipped, and hold every stored file against the checksum of its writer."""
     output = output or new_work_folder(spark, "hotel-files")
-    export_hotel_files(Sources.from_folder(spark, data_dir), output)
+    export_hotel_files(Sources.from_folder(spark, data_dir), output, compress=True)
     return verify_hotel_files(spark, output)
 
 

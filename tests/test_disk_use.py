@@ -1,6 +1,7 @@
 """Compressed output holds the same lines as plain output, and a hotel's rows are shuffled only once."""
 
 import gzip
+import zlib
 
 import pytest
 
@@ -82,3 +83,12 @@ def test_each_hotels_complete_files_are_stored_gzipped(spark, tables, sources, t
     listed = asof.hotel_wide_export_job(spark, tables, f"{tmp_path}/packed")
     assert_same_rows(listed, export_hotel_files(sources, f"{tmp_path}/plain"))
     assert_gzipped_copy(tmp_path / "packed", tmp_path / "plain")
+
+
+def test_the_file_check_covers_the_gzipped_bytes_as_they_are_stored(spark, tables, tmp_path):
+    checked = asof.hotel_file_check(spark, tables, str(tmp_path)).collect()
+    assert len(checked) == 6
+    for row in checked:
+        stored = (tmp_path / row.file_kind / row.file).read_bytes()
+        assert (row.state, row.bytes, row.crc32) == ("intact", len(stored), zlib.crc32(stored))
+        assert gzip.decompress(stored).startswith(b"hotel_id,")
