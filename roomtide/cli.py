@@ -147,7 +147,7 @@ def _validate(spark: SparkSession, options: Options) -> DataFrame:
 def _interval(spark: SparkSession, options: Options) -> DataFrame:
     """Write the interval panel: long, wide and with features."""
     settings = _settings(IntervalSettings, options)
-    return run_interval_job(_sources(spark, options), options.output, settings)
+    return run_interval_job(_sources(spark, options), options.output, settings, options.gzip)
 
 
 def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
@@ -254,7 +254,7 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[str]]] = {
     "extract": (_extract, ["db-config", "readers", "output", *_SCOPE, "open-ended"]),
     "validate": (_validate, _SOURCES),
-    "interval": (_interval, [*_SOURCES, "hotels", "strict-hotels", "decision-start", "price-start"]),
+    "interval": (_interval, [*_SOURCES, "hotels", "strict-hotels", "decision-start", "price-start", "gzip"]),
     "preprocess": (_preprocess, [*_PANEL, "gzip"]),
     "export": (_export, [*_PANEL, "decision-start", "shape", "gzip"]),
     "verify": (_verify, ["folder"]),

@@ -9,21 +9,25 @@ from roomtide.jobs.output import publish, skipped_hotels
 from roomtide.operators.hotels import require_active
 from roomtide.operators.night_features import wide_features, wide_panel
 from roomtide.plans.interval import IntervalPlan
+from roomtide.session import release_scratch
 from roomtide.settings import IntervalSettings
 from roomtide.sources.tables import Sources
 
 
 def run_interval_job(
-    sources: Sources, output: str, settings: IntervalSettings = IntervalSettings()
+    sources: Sources, output: str, settings: IntervalSettings = IntervalSettings(), compress: bool = False
 ) -> DataFrame:
-    """Write the interval panel in its three shapes and return the quality row of each hotel."""
+    """Write the interval panel in its three shapes, gzipped if ``compress``, and return each hotel's quality row."""
     plan = IntervalPlan(sources, settings)
     require_active(plan.hotels)
     plan.compute_once("nights", "competitor_prices", "listings")
+    release_scratch(sources.spark)
     plan.compute_once("panel")
     plan.compute_once("quality_by_hotel")
     if plan.quality_by_hotel.isEmpty():
         raise EmptyRunError("No hotel in scope has uncancelled bookings since the decision start.")
+    plan.panel = plan.by_hotel(plan.panel)
+    plan.panel_competitor_nights = plan.by_hotel(plan.panel_competitor_nights)
     publish(
         sources.spark,
         output,
@@ -39,5 +43,7 @@ def run_interval_job(
             "reports/skipped_hotels": skipped_hotels(plan.hotels, plan.quality_by_hotel, "no_demand"),
         },
         portfolio=plan.quality_portfolio,
+        compress=compress,
+        hotel_tasks=plan.hotel_tasks,
     )
     return plan.quality_by_hotel

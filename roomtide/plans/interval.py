@@ -85,10 +85,15 @@ class IntervalPlan(PanelPlan):
             self.nights, self.own_prices, self.market, rooms, self.settings.decision_start
         )
 
+    @cached_property
+    def panel_competitor_nights(self) -> DataFrame:
+        """The routed prices of the panel's nights."""
+        return shuffle_join(self.routed_prices, self.nights, NIGHT, "left_semi")
+
     @cached_property
     def panel_competitor_prices(self) -> DataFrame:
         """The single competitor prices behind the market measures of each panel row."""
-        nights = shuffle_join(self.routed_prices, self.nights, NIGHT, "left_semi")
+        nights = self.panel_competitor_nights
         return (
             prices.interval_price_days(nights.withColumn("token", column_token("competitor_id")))
             .where(F.col("decision_date") >= self.settings.decision_start)

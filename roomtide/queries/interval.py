@@ -81,6 +81,6 @@ def interval_wide_export(spark: SparkSession, data_dir: str, output: str | None
 
 
 def interval_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the long, wide and feature tables, and return each hotel's quality summary."""
+    """Write the long, wide and feature tables as gzipped CSV, and return each hotel's quality summary."""
     output = output or new_work_folder(spark, "interval")
-    return run_interval_job(Sources.from_folder(spark, data_dir), output)
+    return run_interval_job(Sources.from_folder(spark, data_dir), output, compress=True)

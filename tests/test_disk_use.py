@@ -6,8 +6,9 @@ import zlib
 import pytest
 
 from roomtide.jobs.hotel_files import export_hotel_files
+from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import computed_plan, run_preprocessing
-from roomtide.queries import asof
+from roomtide.queries import asof, interval
 from roomtide.settings import PanelSettings
 from roomtide.sources import named_files
 from roomtide.sources.csv_tables import write_csv_by_hotel
@@ -92,3 +93,12 @@ def test_the_file_check_covers_the_gzipped_bytes_as_they_are_stored(spark, table
         stored = (tmp_path / row.file_kind / row.file).read_bytes()
         assert (row.state, row.bytes, row.crc32) == ("intact", len(stored), zlib.crc32(stored))
         assert gzip.decompress(stored).startswith(b"hotel_id,")
+
+
+def test_the_interval_job_stores_its_files_gzipped_and_shuffles_no_text(
+    spark, tables, sources, tmp_path, written_plans
+):
+    summary = interval.interval_panel_job(spark, tables, f"{tmp_path}/packed")
+    assert len(written_plans) == 4 and not any("text#" in plan.partition("Exchange")[2] for plan in written_plans)
+    assert_same_rows(summary, run_interval_job(sources, f"{tmp_path}/plain"))
+    assert_gzipped_copy(tmp_path / "packed", tmp_path / "plain")
