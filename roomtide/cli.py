@@ -217,7 +217,7 @@ def _pooled(spark: SparkSession, options: Options) -> DataFrame:
 def _end_to_end(spark: SparkSession, options: Options) -> DataFrame:
     """Preprocess, then score the models on the written model input."""
     settings = _settings(PanelSettings, options), _model_settings(options)
-    return modelling.run_end_to_end(_sources(spark, options), options.output, *settings, options.resume)
+    return modelling.run_end_to_end(_sources(spark, options), options.output, *settings, options.resume, options.gzip)
 
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
@@ -265,7 +265,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[st
         + [*_DESIGN, "no-trees", "max-bins"],
     ),
     "review": (_review, ["model-input", "layout", "output", "hotels", "stay-start", "stay-end", *_DESIGN, "max-bins"]),
-    "end-to-end": (_end_to_end, [*_PANEL, *_DESIGN, "no-trees", "max-bins", "resume"]),
+    "end-to-end": (_end_to_end, [*_PANEL, *_DESIGN, "no-trees", "max-bins", "resume", "gzip"]),
     "forecast": (
         _forecast,
         ["model-input", "layout", "models", "output", "hotels", "stay-start", "last-night", "predict-only"],

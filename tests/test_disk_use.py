@@ -8,7 +8,7 @@ import pytest
 from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import computed_plan, run_preprocessing
-from roomtide.queries import asof, interval
+from roomtide.queries import asof, comparison, interval
 from roomtide.settings import PanelSettings
 from roomtide.sources import named_files
 from roomtide.sources.csv_tables import write_csv_by_hotel
@@ -102,3 +102,10 @@ def test_the_interval_job_stores_its_files_gzipped_and_shuffles_no_text(
     assert len(written_plans) == 4 and not any("text#" in plan.partition("Exchange")[2] for plan in written_plans)
     assert_same_rows(summary, run_interval_job(sources, f"{tmp_path}/plain"))
     assert_gzipped_copy(tmp_path / "packed", tmp_path / "plain")
+
+
+def test_the_model_input_is_handed_over_gzipped_and_whole(spark, tables, tmp_path):
+    scores = comparison.preprocess_then_model_job(spark, tables, str(tmp_path)).where("model = 'baseline'")
+    assert {row.hotel_id: row.test_rows for row in scores.collect()} == {"inn": 3 * 30 * 8, "lodge": 3 * 30 * 8}
+    handed_over = tmp_path / "preprocessing"
+    assert len(list(handed_over.rglob("hotel=*/*.csv.gz"))) == 4 and not list(handed_over.rglob("*.csv"))
