@@ -21,7 +21,7 @@ from roomtide.operators.wide_export import (
 )
 from roomtide.plans.asof import AsOfPlan
 from roomtide.plans.interval import IntervalPlan
-from roomtide.session import materialize
+from roomtide.session import materialize, release_scratch
 from roomtide.settings import LEAD_TIMES, IntervalSettings, PanelSettings
 from roomtide.sources.csv_tables import HOTEL_FOLDER, write_csv_lines
 from roomtide.sources.tables import Sources
@@ -35,9 +35,11 @@ _LINES_PER_FILE = 25_000
 
 def export_by_hotel(sources: Sources, output: str, settings: PanelSettings = PanelSettings()) -> DataFrame:
     """Write one CSV per hotel with its kept competitors' cleaned prices, and list the price columns."""
-    prices = materialize(token_prices(AsOfPlan(sources, settings).competitors_clipped, "clipped_price"))
+    plan = AsOfPlan(sources, settings)
+    prices = plan.by_hotel(materialize(token_prices(plan.competitors_clipped, "clipped_price")))
+    release_scratch(sources.spark)
     days = to_days(night_cells(prices)).select(*DAY, "cells")
-    _write_by_hotel(days, prices, MODEL_LAYOUT, output, "competitor_prices_wide")
+    _write_by_hotel(days, prices, MODEL_LAYOUT, output, "competitor_prices_wide", plan.hotel_tasks)
     return MODEL_LAYOUT.price_columns(to_days(prices, "price"))
 
 
@@ -51,18 +53,20 @@ def export_interval_by_hotel(
     prices = materialize(token_prices(series, "price"))
     days = shuffle_join(plan.panel, night_cells(prices), NIGHT, "left")
     tokens = prices.unionByName(plan.nights.select("hotel_id"), allowMissingColumns=True)
-    _write_by_hotel(days, tokens, INTERVAL_LAYOUT, output, "long_with_competitors")
+    _write_by_hotel(days, tokens, INTERVAL_LAYOUT, output, "long_with_competitors", plan.hotel_tasks)
     exported = to_days(prices, "price").where(F.col("decision_date") >= settings.decision_start)
     return INTERVAL_LAYOUT.price_columns(exported)
 
 
-def _write_by_hotel(days: DataFrame, tokens: DataFrame, layout: WideLayout, output: str, table: str) -> None:
+def _write_by_hotel(
+    days: DataFrame, tokens: DataFrame, layout: WideLayout, output: str, table: str, tasks: int
+) -> None:
     fixed = days.drop("cells")
     header = layout.header(fixed.columns, F.sort_array(F.collect_set("token")))
     headers = tokens.groupBy("hotel_id").agg(header.alias("text"))
     lines = days.withColumn("text", layout.line(csv_line(fixed.dtypes)))
     headers, lines = (part.withColumn(HOTEL_FOLDER, folder_name("hotel_id")) for part in (headers, lines))
-    write_csv_lines(headers, lines, HOTEL_FOLDER, output, table)
+    write_csv_lines(headers, lines, HOTEL_FOLDER, output, table, tasks=tasks)
 
 
 def export_stacked(

@@ -76,7 +76,7 @@ class AsOfPlan(PanelPlan):
     def competitors_filled(self) -> DataFrame:
         """The series of all listed competitors, with gaps filled."""
         series = price_series.competitor_series(self.nights, self.listings, self.competitor_prices)
-        return price_series.fill_forward(series, self.settings.fill_prices)
+        return price_series.fill_forward(self.by_hotel(series), self.settings.fill_prices)
 
     @cached_property
     def filled_series(self) -> DataFrame:

@@ -1,13 +1,16 @@
 """Compressed output holds the same lines as plain output, and a hotel's rows are shuffled only once."""
 
 import gzip
+import re
 import zlib
 
 import pytest
 
+from roomtide import session
 from roomtide.jobs.hotel_files import export_hotel_files
 from roomtide.jobs.interval import run_interval_job
 from roomtide.jobs.preprocessing import computed_plan, run_preprocessing
+from roomtide.plans.asof import AsOfPlan
 from roomtide.queries import asof, comparison, interval
 from roomtide.settings import PanelSettings
 from roomtide.sources import named_files
@@ -109,3 +112,11 @@ def test_the_model_input_is_handed_over_gzipped_and_whole(spark, tables, tmp_pat
     assert {row.hotel_id: row.test_rows for row in scores.collect()} == {"inn": 3 * 30 * 8, "lodge": 3 * 30 * 8}
     handed_over = tmp_path / "preprocessing"
     assert len(list(handed_over.rglob("hotel=*/*.csv.gz"))) == 4 and not list(handed_over.rglob("*.csv"))
+
+
+def test_the_tasks_of_the_competitor_export_follow_its_lines(spark, tables, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(session, "_LINES_PER_TASK", 20)
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * 30 * 8 // 20)
+    assert AsOfPlan(Sources.from_folder(spark, tables)).competitors_clipped.rdd.getNumPartitions() == tasks
+    asof.competitor_wide_export(spark, tables, str(tmp_path))
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", written_plans[0])) == {str(tasks)}
