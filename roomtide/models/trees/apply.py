@@ -74,21 +74,28 @@ def _score_each(rows: pa.Table, models: list[Record], scorer: Callable[..., pa.T
     def rows_of(model: Record) -> pa.Table:
         return rows.filter(pc.and_(*(pc.equal(rows[name], model[name]) for name in ("dataset_used", "with_flags"))))
 
-    scored = [scorer(own, model) for model in models if len(own := rows_of(model))]
+    explained = {}
+    scored = [scorer(own, model, explained) for model in models if len(own := rows_of(model))]
     return pa.concat_tables(scored) if scored else []
 
 
-def _score(rows: pa.Table, model: Record, trees: int, explain: bool, variants: Variants | None) -> pa.Table:
+def _score(
+    rows: pa.Table, model: Record, explained: dict, trees: int, explain: bool, variants: Variants | None
+) -> pa.Table:
     forest, features = Forest.from_columns(model, trees), model["features"]
     x = np.ascontiguousarray(matrix(rows["x"])[:, : len(features)])
     distinct, which = np.unique(x.view(np.int64), axis=0, return_inverse=True)
     x = distinct.view(float)
     columns = {"prediction": np.exp(model["intercept"] + leaf_sums(forest, x))[which]}
     if explain:
+        # A hotel whose rows are all model-ready has the same forest and test rows in both datasets.
+        case = tuple(part.tobytes() for part in (x, *forest))
+        if case not in explained:
+            explained[case] = shapley_values(forest, x)
         columns |= {
             "base_value": pa.repeat(model["intercept"] + expected_sum(forest), len(rows)),
             "features": pa.repeat(list(features), len(rows)),
-            "contributions": list(shapley_values(forest, x)[which]),
+            "contributions": list(explained[case][which]),
         }
     if variants:
         columns["variants"] = list(np.exp(model["intercept"] + variants(forest, features, x))[which])
