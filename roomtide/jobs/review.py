@@ -47,13 +47,10 @@ def run_model_review(lines: DataFrame, output: str, settings: ModelSettings = Mo
     """
     spark, data = lines.sparkSession, FoldPlan(lines, settings)
     glm, trees = GlmPlan(data, whole_history=True), TreePlan(data)
-    coefficients, _ = run_together(
-        spark,
-        [lambda: materialize(glm.clustered_coefficients.drop("seed", "fold")), lambda: trees.compute_once("forests")],
-    )
-    response, curve = run_together(
-        spark, [lambda: materialize(trees.price_response()), lambda: materialize(trees.learning_curve())]
+    coefficients, curves = run_together(
+        spark, [lambda: materialize(glm.clustered_coefficients.drop("seed", "fold")), trees.both_curves]
     )
+    curve, response = map(materialize, curves)
     evidence = materialize(price_evidence(data.rows.select(HOTEL).distinct(), coefficients, response, curve))
     reports = {
         "clustered_coefficients": coefficients,

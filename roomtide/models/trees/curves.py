@@ -50,12 +50,15 @@ def learning_curve(scored: DataFrame, counts: Sequence[int]) -> DataFrame:
     rows, so it shows where overfitting begins, but its errors flatter the model.
     """
     points = scored.select(*MODEL, "target", "weight", F.posexplode("variants").alias("place", "prediction"))
-    best_first = Window.partitionBy(DATASET).orderBy("poisson_deviance", "trees")
+    # Summed in ascending order, the folds of a flat curve tie exactly, in whatever order they arrive.
+    total = F.expr("aggregate(sort_array(collect_list(poisson_deviance)), 0D, (a, b) -> a + b) AS total")
+    best_first = Window.partitionBy(DATASET).orderBy("total", "trees")
     return (
         score(points, [*MODEL, "place"])
         .groupBy(*DATASET, F.lit(list(counts))[F.col("place")].alias("trees"))
-        .agg(F.count("*").alias("folds"), *(F.avg(name).alias(name) for name in METRICS))
+        .agg(F.count("*").alias("folds"), *(F.avg(name).alias(name) for name in METRICS), total)
         .withColumn("is_best", F.row_number().over(best_first) == 1)
+        .drop("total")
     )
 
 
@@ -66,11 +69,21 @@ def price_changes(percents: Sequence[int]) -> list[int]:
     return sorted({0, *percents})
 
 
-def with_own_price(rows: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The rows that have an ``own_price``, in the datasets where it varies and so is a feature."""
+def add_own_price(rows: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Add the ``own_price``, which is null except in the datasets where it varies and so is a feature."""
     places = datasets.select(*DATASET, F.array_position("layout.feature", LOG_OWN_PRICE).cast("int").alias("place"))
     placed = salted_join(rows, places, DATASET, F.col("ticket"))
-    return placed.selectExpr(*rows.columns, "exp(get(x, place - 1)) AS own_price").where("own_price IS NOT NULL")
+    return placed.selectExpr(*rows.columns, "exp(get(x, place - 1)) AS own_price")
+
+
+def with_own_price(rows: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The rows that have such an ``own_price``."""
+    return add_own_price(rows, datasets).where("own_price IS NOT NULL")
+
+
+def side_by_side(*kinds: Variants) -> Variants:
+    """Several kinds of variants in one array, one kind after the other."""
+    return lambda forest, features, x: np.hstack([kind(forest, features, x) for kind in kinds])
 
 
 def repriced(percents: Sequence[int]) -> Variants:
