@@ -24,7 +24,7 @@ from roomtide.llm.common.frames import ids_and_texts, map_batches, measure_parts
 from roomtide.llm.common.texts import Texts, small_batches
 from roomtide.llm.scoring.bloom import build_filter, expected_counts, probe_levels
 from roomtide.llm.scoring.tallies import pack_tallies, unpack_tallies
-from roomtide.session import materialize
+from roomtide.session import materialize_and_drop_shuffles, release_scratch
 
 # The filter may be this large to be broadcast, and the exact word counts half as large.
 MAX_BROADCAST_BYTES = 256 << 20
@@ -297,7 +297,9 @@ def fit_language_model(
     texts = docs.select(F.col(text_column).alias("text"))
     shards, _ = measure_parts(texts, "text", shard_text_bytes // max(1, order - 1))
     counts = map_batches(texts, lambda batches: _count(batches, order, shards), _TALLIES)
-    table = materialize(parcels.deliver(counts, shards, _build_shard, _SHARD))
+    # The shuffled counts outweigh the model, and would still be on disk when its copies reach the executors.
+    table = materialize_and_drop_shuffles(parcels.deliver(counts, shards, _build_shard, _SHARD))
+    release_scratch(docs.sparkSession)
     word_bytes = "sum(length(words) + length(counts) + length(excess))"
     sizes = "sum(tokens)", "sum(length(counts))", "sum(length(cells))", word_bytes
     return LanguageModel(table, shards, order, *(size or 0 for size in table.selectExpr(*sizes).first()))

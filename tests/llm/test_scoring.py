@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -220,3 +222,17 @@ def test_a_model_of_nothing_scores_zero(spark):
     model = fit_language_model(documents(spark, []))
     assert tuple(model.score(documents(spark, [(1, "a b")])).first()) == (1, 3, 0, 0.0, 0.0)
     assert model.score(documents(spark, [])).count() == 0
+
+
+def test_a_fitted_model_leaves_no_shuffled_counts_on_disk(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    docs, earlier = documents(spark, [(seed, prose(seed, 2000)) for seed in range(20)]), shuffle_files()
+    model = fit_language_model(docs)
+    # Spark removes shuffle files in the background.
+    time.sleep(2)
+    assert sum(path.stat().st_size for path in shuffle_files() - earlier) < model.filter_bytes / 10
+    assert model.score(docs).where("n_known = 2001").count() == 20
