@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.lead_times import NIGHT, to_days
+from roomtide.functions.lead_times import NIGHT
 from roomtide.operators.reservations import (
     BOOKED_NIGHT,
     PAID_MEASURES,
@@ -35,7 +35,7 @@ class LiveDemand(LiveTable):
 
     A new version can take a booking out of a day, so counts cannot simply be added up. The current
     versions are kept in a table of their own, and the nights that a batch touches are counted
-    again from it. Days that come out empty are deleted.
+    again from it. Only days whose counts changed are written, and stored days that come out empty are deleted.
     """
 
     feed = "reservations"
@@ -54,7 +54,9 @@ class LiveDemand(LiveTable):
         commit_batch(self.versions, changed, batch)
         touched = materialize(self.versions.changes(batch).select(NIGHT).distinct())
         bookings = paid_bookings(self.versions.read_matching(touched))
-        days = to_days(touched).join(
-            demand_by_day(bookings, PAID_MEASURES), [*self.keys, "lead_time"], "left"
-        )
+        days = demand_by_day(bookings, PAID_MEASURES)
+        if self.table.last_commit() >= 0:
+            counts, day = F.struct(*PAID_MEASURES), [*self.keys, "lead_time"]
+            stored = self.table.read_matching(touched).select(*day, counts.alias("stored"))
+            days = days.join(stored, day, "full").where(~counts.eqNullSafe(F.col("stored"))).drop("stored")
         self.table.commit(days, batch, deleted=F.isnull("gross_bookings"))

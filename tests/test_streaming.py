@@ -31,6 +31,23 @@ def test_demand_is_taken_back_when_a_booking_changes(spark, tmp_path):
     assert after(3, booked_at=before(4), price=0.0) == []
 
 
+def test_a_batch_writes_only_the_days_whose_demand_changed(spark, tmp_path):
+    live = LiveDemand(spark, f"{tmp_path}/demand")
+
+    def written(updated, leads):
+        versions = [
+            booking(reservation_id=number, booked_at=before(lead), pms_updated_at=before(updated))
+            for number, lead in leads.items()
+        ]
+        stored = deliver(live, tmp_path, versions)
+        changed = live.table.changes(live.table.last_commit()).collect()
+        return [sorted(row.lead_time for row in rows) for rows in (changed, stored)]
+
+    assert written(5, {1: 5, 2: 6}) == [[5, 6], [5, 6]]
+    assert written(4, {1: 4}) == [[4, 5], [4, 6]]
+    assert written(3, {1: 4}) == [[], [4, 6]]
+
+
 def test_a_late_rate_corrects_only_the_days_before_the_next_one(spark, tmp_path):
     live = LiveOwnPrices(spark, f"{tmp_path}/prices")
     deliver(live, tmp_path, [rate(100.0, 5), rate(120.0, 1)])
