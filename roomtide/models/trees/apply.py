@@ -97,8 +97,8 @@ def _score_in_jvm(
     arrays = {"test": F.col("tests"), "scored": F.call_udf(SCORE_FOREST, *case, _as_argument(variants or (), trees))}
     results = [*(f"test.{name}" if name in of_row else name for name in columns), "scored.prediction"]
     if explain:
-        points, weights = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
-        quadrature = F.lit([((points + 1) / 2).tolist(), (weights / 2).tolist()])
+        rules = map(np.polynomial.legendre.leggauss, range(1, _QUADRATURE_POINTS + 1))
+        quadrature = F.lit([part.tolist() for points, weights in rules for part in ((points + 1) / 2, weights / 2)])
         arrays["explained"] = F.call_udf(EXPLAIN_FOREST, *case, F.size("features"), quadrature)
         results += ["explained.base_value", "features", "explained.contributions"]
     if variants:
