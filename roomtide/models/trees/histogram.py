@@ -41,10 +41,10 @@ def tree_draws(seed: int, features: int, params: TreeSettings) -> tuple[np.ndarr
 def _cuts(values: np.ndarray, weight: np.ndarray, max_bins: int) -> np.ndarray:
     """Values that cut a feature into a bin per distinct value, or into bins of about equal weight."""
     present = ~np.isnan(values)
-    distinct, which = np.unique(values[present], return_inverse=True)
+    distinct = np.unique(values[present])
     if len(distinct) <= max_bins:
         return distinct[:-1]
-    mass = np.bincount(which, weight[present])
+    mass = np.bincount(distinct.searchsorted(values[present]), weight[present])
     bin_no = np.floor((mass.cumsum() - mass / 2) * max_bins / mass.sum())
     return distinct[:-1][np.diff(bin_no) > 0]
 
