@@ -7,6 +7,7 @@ before the shuffle, and the same code runs on a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -109,20 +110,18 @@ def interval_price_days(nights: DataFrame) -> DataFrame:
     return to_days(nights, "price", "live").where("price IS NOT NULL")
 
 
-def market_by_night(routed_prices: DataFrame) -> DataFrame:
+def market_by_night(routed_prices: DataFrame, keys: Sequence[str] = tuple(NIGHT)) -> DataFrame:
     """Night rows of a hotel's ``market``: per lead time, its competitors' prices in ascending order.
 
     A group has one price per competitor, so it is no longer than the list in one hotel's settings.
+    Gaps travel as NaN, which Spark can take out in compiled code; nulls would need an interpreted lambda.
     """
+    leads = (F.expr(f"coalesce(price[{lead}], double('NaN')) AS lead_{lead}") for lead in LEAD_TIMES)
+    market = per_lead_time("sort_array(array_remove(prices.lead_{lead}, double('NaN')))")
     return (
-        routed_prices.groupBy(NIGHT)
-        .agg(F.collect_list("price").alias("prices"))
-        .select(
-            *NIGHT,
-            per_lead_time("sort_array(array_compact(transform(prices, p -> p[{lead}])))").alias(
-                "market"
-            ),
-        )
+        routed_prices.groupBy(*keys)
+        .agg(F.collect_list(F.struct(*leads)).alias("prices"))
+        .select(*NIGHT, market.alias("market"))
     )
 
 

@@ -7,16 +7,30 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
 
 from roomtide.errors import InputError
 from roomtide.session import task_count
 from roomtide.sources import files
 
+FILE_NO = "file_no"
+
 _NIGHT = "stored_night"
 _NIGHT_NAME = "coalesce(string(stay_date), 'none')"
 # A night is written in one more file for each so many tasks, so that any cluster is kept busy.
 _TASKS_PER_FILE = 128
+# Columns of these types can be aggregated in a hash table, without a sort.
+_FIXED_WIDTH = (BooleanType, DateType, NumericType)
+
+
+def _file_no(keys: Sequence[str], tasks: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), tasks // _TASKS_PER_FILE + 1)
+
+
+def deal_by_night(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows dealt out as a table writes them. Grouping them by ``keys`` and ``FILE_NO`` leaves them in place."""
+    tasks = task_count(rows.sparkSession)
+    return rows.withColumn(FILE_NO, _file_no(keys, tasks)).repartition(tasks, "stay_date", FILE_NO)
 
 
 class KeyedTable:
@@ -25,14 +39,18 @@ class KeyedTable:
     A commit counts once its marker file exists, so a writer that stops midway leaves the table as it
     was. Its state file lists, for every night, the commits that a reader needs. A night that has more than
     ``compact_every`` of them is written out whole; other nights are left alone. There must be one writer
-    at a time, and the keys must include ``stay_date``.
+    at a time, and the keys must include ``stay_date``. If ``is_dealt``, commits come by way of ``deal_by_night``
+    and are not shuffled again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16, is_dealt: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.is_dealt = is_dealt
         self._markers = f"{path}/committed"
 
     def _state(self) -> dict:
@@ -55,9 +73,9 @@ class KeyedTable:
     def _publish(self, rows: DataFrame, deleted: Column, number: int, replaces: Sequence[str] = ()) -> None:
         name = f"{number:010d}-{'snapshot' if replaces else 'changes'}"
         rows = rows.withColumns({"_commit": F.lit(number).cast("long"), "_deleted": deleted})
-        tasks = task_count(self.spark)
-        file_no = F.pmod(F.xxhash64(*self.keys), tasks // _TASKS_PER_FILE + 1)
-        by_night = rows.withColumn(_NIGHT, F.expr(_NIGHT_NAME)).repartition(tasks, _NIGHT, file_no)
+        by_night, tasks = rows.withColumn(_NIGHT, F.expr(_NIGHT_NAME)), task_count(self.spark)
+        if replaces or not self.is_dealt:
+            by_night = by_night.repartition(tasks, _NIGHT, _file_no(self.keys, tasks))
         by_night.write.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy=_NIGHT)
         earlier = self._state()["nights"] if self.last_commit() >= 0 else {}
         nights = {night: commits for night, commits in earlier.items() if night not in replaces}
@@ -74,9 +92,16 @@ class KeyedTable:
             same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
             rows = rows.alias("stored").join(wanted.alias("wanted"), same, "semi")
         if any(len(names) > 1 for names in commits.values()):
-            latest_first = Window.partitionBy(self.keys).orderBy(F.desc("_commit"))
-            rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
-        return rows.where("NOT _deleted").drop("_age", "_commit", "_deleted")
+            rows = self._latest(rows)
+        return rows.where("NOT _deleted").drop("_commit", "_deleted")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [field for field in rows.schema if field.name not in self.keys]
+        if all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+            latest = (F.max_by(field.name, "_commit").alias(field.name) for field in values)
+            return rows.groupBy(self.keys).agg(*latest).select(rows.columns)
+        latest_first = Window.partitionBy(self.keys).orderBy(F.desc("_commit"))
+        return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
     def last_commit(self) -> int:
         """The number of the latest commit; -1 for a table that has none."""

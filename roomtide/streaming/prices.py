@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.functions.lead_times import DAY, NIGHT
 from roomtide.operators import prices
 from roomtide.operators.hotels import active_hotels, competitor_listings, route_to_hotels
-from roomtide.operators.joins import shuffle_join
 from roomtide.operators.price_series import competitor_series
 from roomtide.session import materialize
 from roomtide.settings import IntervalSettings, PanelSettings
-from roomtide.sources.keyed_table import KeyedTable
+from roomtide.sources.keyed_table import FILE_NO, KeyedTable, deal_by_night
 from roomtide.streaming.live_table import LiveTable, commit_batch
 
 _COMPETITOR_NIGHT = ["competitor_id", "stay_date"]
@@ -67,6 +66,7 @@ class LiveMarket(LiveTable):
         settings: IntervalSettings = IntervalSettings(),
     ):
         super().__init__(spark, folder)
+        self.table.is_dealt = True
         self.settings = settings
         self.listings = materialize(competitor_listings(active_hotels(hotels)).drop("token"))
         self.competitor_prices = KeyedTable(spark, f"{folder}/competitor_prices", _COMPETITOR_NIGHT)
@@ -78,7 +78,9 @@ class LiveMarket(LiveTable):
     def apply(self, changed: DataFrame, batch: int) -> None:
         commit_batch(self.competitor_prices, changed, batch)
         repriced = self.competitor_prices.changes(batch)
-        touched = materialize(route_to_hotels(repriced, self.listings).select(NIGHT).distinct())
-        needed = shuffle_join(touched, self.listings, ["hotel_id"]).select(_COMPETITOR_NIGHT).distinct()
-        routed = competitor_series(touched, self.listings, self.competitor_prices.read_matching(needed))
-        self.table.commit(prices.market_days(prices.market_by_night(routed)), batch)
+        touched = route_to_hotels(repriced, self.listings).select(NIGHT).distinct()
+        stay_dates = materialize(repriced.select("stay_date").distinct())
+        stored = self.competitor_prices.read_matching(stay_dates.hint("broadcast"))
+        routed = competitor_series(touched, self.listings, stored).where("price IS NOT NULL").select(*NIGHT, "price")
+        market = prices.market_by_night(deal_by_night(routed, NIGHT), [*NIGHT, FILE_NO])
+        self.table.commit(prices.market_days(market), batch)

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from roomtide.queries.sql import standalone_sql
+from roomtide.sources.keyed_table import KeyedTable
 from roomtide.sources.tables import Sources
 from roomtide.streaming.prices import LiveCompetitorLows, LiveMarket, LiveOwnPrices
 from roomtide.streaming.reservations import LiveDemand, LiveReservations
@@ -91,6 +93,34 @@ def test_a_stream_that_dies_in_a_batch_resumes_without_losing_or_doubling(
     assert_same_rows(resumed, run_sql(standalone_sql(statement), odd_tables))
 
 
+def test_market_days_are_written_by_the_task_that_works_them_out(spark, tmp_path, odd_tables, monkeypatch, capsys):
+    write, sources = DataFrameWriter.parquet, Sources.from_folder(spark, odd_tables)
+    live, plans = LiveMarket(spark, str(tmp_path), sources["hotels"]), []
+
+    def explain_and_write(writer, path, **options):
+        if path.startswith(live.table.path):
+            writer._df.explain()
+            plans.append(capsys.readouterr().out)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    live.replay(sources, batches=1)
+    (plan,) = plans
+    assert "Exchange" not in plan[: plan.index("partial_collect_list")]
+    assert {len(list(night.glob("*.parquet"))) for night in tmp_path.glob("table/*/stored_night=*")} == {1}
+
+
+def test_versions_of_numbers_are_merged_without_a_sort(spark, tmp_path, capsys):
+    table, night = KeyedTable(spark, str(tmp_path), ["hotel_id", "stay_date"]), before(0).date()
+    for prices in [{"inn": 1.0, "lodge": 2.0, "camp": 3.0, None: 4.0}, {"inn": None, "camp": -1.0, None: 5.0}]:
+        rows = [(price, hotel, night) for hotel, price in prices.items()]
+        frame = spark.createDataFrame(rows, "price double, hotel_id string, stay_date date")
+        table.commit(frame, deleted=frame.price.eqNullSafe(-1))
+    table.read().explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert set(table.read().collect()) == {(None, "inn", night), (2.0, "lodge", night), (5.0, None, night)}
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, tmp_path, odd_tables):
     options, live = spark.conf.getAll, LiveReservations(spark, str(tmp_path))
     live.replay(Sources.from_folder(spark, odd_tables), batches=4)
