@@ -1,7 +1,11 @@
 """What passes between Spark and the numerical code in Python workers."""
 
 import re
+from datetime import date
 
+import pyarrow as pa
+
+from roomtide.models import tasks
 from roomtide.plans.models import FoldPlan, GlmPlan
 from tests.builders import demand_lines, write_tables
 
@@ -14,3 +18,18 @@ def test_the_penalty_search_gets_no_dates_or_terms_back_with_every_penalty(spark
     returned = re.findall(r"(\w+)#", step.rpartition("[")[2])
     assert "test_mae" in returned and not {"terms", "test_dates"} & set(returned)
     assert not search.where("selected AND inner_mae > 0").isEmpty()
+
+
+def test_the_arrays_of_a_column_are_converted_in_one_go(monkeypatch):
+    calls, vector = [], tasks.vector
+    monkeypatch.setattr(tasks, "vector", lambda values: calls.append(values) or vector(values))
+    days = [[date(1970, 1, day) for day in range(1, 1 + count)] for count in (1, 3, 0, 2)]
+    part = pa.table({"fold": [0, 1, 2, 3], "dates": days, "terms": [["a"], ["b", "c"], ["d"], []]})
+    records = tasks._records(pa.concat_tables([part.slice(1), part.slice(0, 1)]))
+    assert [(own["fold"], own["dates"].tolist(), own["terms"].tolist()) for own in records] == [
+        (1, [0, 1, 2], ["b", "c"]),
+        (2, [], ["d"]),
+        (3, [0, 1], []),
+        (0, [0], ["a"]),
+    ]
+    assert len(calls) == 2
